@@ -28,11 +28,21 @@ def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def name_at(index: str, names: Iterable[str]) -> str:
+    """The name that a 0-based index stands for."""
+    return f"cast({array(map(text, names))} AS array<string>)[int({index})]"
+
+
 def is_finite(value: str) -> str:
     """False for NaN too, which Spark sorts above infinity."""
     return f"abs(double({value})) < {INFINITY}"
 
 
+def is_missing(value: str) -> str:
+    """Whether a number is null or NaN."""
+    return f"({value} IS NULL OR isnan({value}))"
+
+
 def finite(value: str) -> str:
     """The value as a double, or null if it is NaN or infinite."""
     return f"if({is_finite(value)}, double({value}), NULL)"

@@ -43,7 +43,7 @@ def chain(*steps: Step) -> Step:
 
         def back(slope):
             for way_back in reversed(ways_back):
-                slope = way_back(slope)
+                slope = None if slope is None else way_back(slope)
             return slope
 
         return value, back
@@ -61,8 +61,8 @@ def residual(*steps: Step) -> Step:
     return run
 
 
-def linear(name: str, diagonal: bool = False) -> Step:
-    """Map the last axis through layer ``name``. A diagonal kernel stays diagonal in training."""
+def linear(name: str, first: bool = False) -> Step:
+    """Map the last axis through layer ``name``. Training need not go back beyond the ``first`` layer."""
 
     def run(weights, value):
         kernel, bias = weights.layers[name]
@@ -72,11 +72,34 @@ def linear(name: str, diagonal: bool = False) -> Step:
             slope = slope.reshape(len(rows), -1)
             if weights.gradients is not None:
                 kernel_gradient, bias_gradient = weights.gradients[name]
-                kernel_gradient += np.diag((rows * slope).sum(0)) if diagonal else rows.T @ slope
-                bias_gradient += slope.sum(0)
+                kernel_gradient += rows.T @ slope
+                bias_gradient += np.ones(len(rows), slope.dtype) @ slope
+                if first:
+                    return None
             return (slope @ kernel.T).reshape(value.shape)
 
-        return (rows @ kernel + bias).reshape(*value.shape[:-1], len(bias)), back
+        mapped = rows @ kernel
+        mapped += bias
+        return mapped.reshape(*value.shape[:-1], len(bias)), back
+
+    return run
+
+
+def rescale(name: str) -> Step:
+    """Like ``linear`` for a layer whose kernel is diagonal, and stays so in training."""
+
+    def run(weights, windows):
+        kernel, bias = weights.layers[name]
+        factors = kernel.diagonal().copy()
+
+        def back(slope):
+            if weights.gradients is not None:
+                kernel_gradient, bias_gradient = weights.gradients[name]
+                kernel_gradient += np.diag(np.einsum("wsf,wsf->f", windows, slope))
+                bias_gradient += slope.sum((0, 1))
+            return slope * factors
+
+        return windows * factors + bias, back
 
     return run
 

@@ -15,6 +15,7 @@ from lapsewatch.models.layers import (
     long_short_term_memory,
     normalise,
     relu,
+    rescale,
     residual,
     sigmoid,
     time_mean,
@@ -33,19 +34,19 @@ SCALE_LAYER = "scale"
 
 _HEAD = chain(linear("head"), relu, linear("out"))
 LOGITS = {
-    "logistic": chain(flatten, linear("out")),
-    "dense": chain(flatten, *(chain(linear(name), relu) for name in DENSE_LAYERS), _HEAD),
-    "pooled": chain(time_mean, linear("linear"), _HEAD),
+    "logistic": chain(flatten, linear("out", first=True)),
+    "dense": chain(flatten, *(chain(linear(name, first=name == "h1"), relu) for name in DENSE_LAYERS), _HEAD),
+    "pooled": chain(time_mean, linear("linear", first=True), _HEAD),
     "mixer": chain(
-        chain(transpose, linear("time"), relu, transpose),
+        chain(transpose, linear("time", first=True), relu, transpose),
         residual(linear("up"), relu, linear("down")),
-        chain(normalise, linear("norm", diagonal=True)),
+        chain(normalise, rescale("norm")),
         time_mean,
         _HEAD,
     ),
-    "conv": chain(with_adjacent_steps, linear("filters"), relu, time_mean, _HEAD),
-    "lstm": chain(linear("input"), long_short_term_memory, _HEAD),
-    "gru": chain(linear("input"), gated_recurrence, _HEAD),
+    "conv": chain(with_adjacent_steps, linear("filters", first=True), relu, time_mean, _HEAD),
+    "lstm": chain(linear("input", first=True), long_short_term_memory, _HEAD),
+    "gru": chain(linear("input", first=True), gated_recurrence, _HEAD),
 }
 
 
@@ -98,7 +99,7 @@ class Network:
 
     def logits(self, windows: np.ndarray) -> tuple[np.ndarray, Callable]:
         """One logit per window, as a column, and the way back to the windows' cells."""
-        scaling = [linear(SCALE_LAYER)] if SCALE_LAYER in self.layers else []
+        scaling = [rescale(SCALE_LAYER)] if SCALE_LAYER in self.layers else []
         return chain(*scaling, LOGITS[self.kind])(Weights(self.layers), windows)
 
     def scores(self, windows: np.ndarray) -> np.ndarray:

@@ -18,20 +18,31 @@ BLOCK_WINDOWS = 192
 
 def churn_score(network: Network) -> Column:
     """The churn probability, or null for a window that is not complete and finite."""
-    well_formed = is_well_formed(*network.shape)
     if network.kind == "logistic" and SCALE_LAYER not in network.layers:
-        return F.when(well_formed, F.expr(f"1 / (1 + exp(-({linear_logit(network)})))"))
+        return F.when(is_well_formed(*network.shape), F.expr(f"1 / (1 + exp(-({linear_logit(network)})))"))
 
-    def score(cells: pa.Array) -> pa.Array:
-        present = cells.is_valid().to_numpy(zero_copy_only=False)
-        windows = cells.flatten().to_numpy().reshape(-1, *network.shape)
+    def score(x: pa.Array) -> pa.Array:
+        rows, windows = _well_formed_windows(x, *network.shape)
         padded = np.pad(windows, [(0, -len(windows) % BLOCK_WINDOWS), (0, 0), (0, 0)])
         blocks = padded.reshape(-1, BLOCK_WINDOWS, *network.shape)
-        scores = np.zeros(len(cells))
-        scores[present] = np.ravel([network.scores(block) for block in blocks])[: len(windows)]
-        return pa.array(scores, mask=~present)
+        scores = np.full(len(x), np.nan)
+        scores[rows] = np.ravel([network.scores(block) for block in blocks])[: len(windows)]
+        return pa.array(scores, mask=np.isnan(scores))
 
-    return F.arrow_udf(score, "double")(F.when(well_formed, F.flatten("x")))
+    return F.arrow_udf(score, "double")("x")
+
+
+def _well_formed_windows(x: pa.ListArray, steps: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The row numbers and cells of a batch's complete, finite windows.
+
+    The cells cross into Python anyway, where one vectorised check is far cheaper than Spark's.
+    """
+    rows = np.flatnonzero(x.value_lengths().fill_null(0).to_numpy() == steps)
+    widths = x.take(rows).flatten().value_lengths().fill_null(0).to_numpy()
+    rows = rows[(widths.reshape(-1, steps) == width).all(1)]
+    windows = x.take(rows).flatten().flatten().to_numpy(zero_copy_only=False).reshape(-1, steps, width)
+    finite = np.isfinite(windows).all((1, 2))
+    return rows[finite], windows[finite]
 
 
 def linear_logit(network: Network) -> str:

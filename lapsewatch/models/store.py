@@ -11,7 +11,7 @@ from lapsewatch.models.network import SCALE_LAYER, Network, kernel_shapes
 from lapsewatch.runtime import local_table
 from lapsewatch.schema import MEASURES, NETWORK_WEIGHTS, WINDOW_STEPS
 from lapsewatch.sources import files
-from lapsewatch.sources.tables import write_table
+from lapsewatch.sources.tables import read_table, write_table
 
 
 def read_networks(
@@ -30,6 +30,11 @@ def read_networks(
     return {kind: Network(kind, layers[kind], tuple(features), steps) for kind in kinds}
 
 
+def saved_network(spark: SparkSession, data_dir: str, kind: str) -> Network:
+    """One model from a folder's ``network_weights`` table."""
+    return read_networks(read_table(spark, data_dir, "network_weights"), [kind])[kind]
+
+
 def model_folder(output: str, name: str) -> str:
     return files.inside(files.inside(output, "models"), name)
 

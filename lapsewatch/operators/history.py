@@ -17,8 +17,8 @@ from lapsewatch.schema import AMOUNTS
 TRACKED_AMOUNTS = ("prem_amt", "pos_amt", "claim_amt")
 LAGS = (1, 2, 3)
 
-# SQL for a value that sorts a policy's records in history order.
-HISTORY_ORDER = "struct(year_month_trans IS NULL, year_month_trans, record_id)"
+# SQL for one number that sorts records in history order. Unlike a struct, it allows hash aggregation.
+HISTORY_ORDER = f"cast(coalesce(year_month_trans, {2**31}) AS decimal(10, 0)) * {2**64}BD + record_id"
 
 
 def policy_records(records: DataFrame) -> DataFrame:

@@ -71,19 +71,19 @@ def _midpoint(low: float | None, high: float | None) -> float | None:
 
 def column_medians(table: DataFrame, columns: Sequence[str]) -> dict[str, ColumnMedians]:
     """Count the gaps and find the exact medians of all ``columns`` together."""
-    cells = as_cells(table, {name: sql.known(sql.quoted(name)) for name in columns})
+    cells = as_cells(table, (sql.known(sql.quoted(name)) for name in columns))
     medians = dict.fromkeys(columns, ColumnMedians())
-    for row in values_at_ranks(cells, ["column_name"], sql.array(_median_ranks())).collect():
+    for row in values_at_ranks(cells, ["column_index"], sql.array(_median_ranks())).collect():
         infinite = row.minus_infinite + row.plus_infinite
         of_known, lower, upper, of_finite = map(_midpoint, row.picked[::2], row.picked[1::2])
         finite_medians = (_midpoint(lower, upper), of_finite) if row.n_total > infinite else ()
-        medians[row.column_name] = ColumnMedians(row.n_total, row.missing, infinite, of_known, *finite_medians)
+        medians[columns[row.column_index]] = ColumnMedians(row.n_total, row.missing, infinite, of_known, *finite_medians)
     return medians
 
 
 def with_missing_flags(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``<name>_miss``: 1 where the numeric column is null or NaN, else 0."""
-    flags = (f"int({sql.known(sql.quoted(name))} IS NULL) AS {sql.quoted(name + '_miss')}" for name in columns)
+    flags = (f"int({sql.is_missing(sql.quoted(name))}) AS {sql.quoted(name + '_miss')}" for name in columns)
     return table.selectExpr("*", *flags)
 
 
@@ -91,7 +91,8 @@ def filled(table: DataFrame, fills: Mapping[str, Fill]) -> DataFrame:
     """Replace the values that are not finite. The filled columns become doubles."""
     columns = {}
     for name, fill in fills.items():
-        value = sql.quoted(name)
-        replacement = f"if({sql.known(value)} IS NULL, {sql.number(fill.missing)}, {sql.number(fill.infinite)})"
-        columns[name] = F.expr(f"coalesce({sql.finite(value)}, {replacement})")
+        value, replacement = f"double({sql.quoted(name)})", sql.number(fill.missing)
+        if fill.infinite != fill.missing:
+            replacement = f"if(abs({value}) = {sql.INFINITY}, {sql.number(fill.infinite)}, {replacement})"
+        columns[name] = F.expr(f"if({sql.is_finite(value)}, {value}, {replacement})")
     return table.withColumns(columns)

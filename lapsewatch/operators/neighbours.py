@@ -35,7 +35,12 @@ _FOUND = "found array<struct<neighbour_id: bigint, distance: double>>"
 
 
 def nearest_neighbours(
-    points: DataFrame, k: int = NEIGHBOURS, reach: float = 1.0, decimals: int = 6, capacity: int = CELL_CAPACITY
+    points: DataFrame,
+    k: int = NEIGHBOURS,
+    reach: float = 1.0,
+    decimals: int = 6,
+    capacity: int = CELL_CAPACITY,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Each point's ``k`` nearest others by Euclidean distance at ``decimals`` places, then by id.
 
@@ -43,6 +48,7 @@ def nearest_neighbours(
         points: A unique bigint ``id`` and a ``vector`` of finite doubles, all of one length.
         reach: 1 for the exact answer. Less visits fewer cells, and each returned distance is then
             at most ``1 / reach`` times the true one.
+        max_rows: A known bound on the number of points, which can save counting them.
 
     Returns:
         ``id``, ``neighbour_rank`` from 1, ``neighbour_id`` and ``distance``.
@@ -53,9 +59,9 @@ def nearest_neighbours(
     # Ties go to small ids, so only the first k + 1 copies of a vector can be anyone's neighbour.
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     distinct = packed.withColumn("copy", copy).where(F.col("copy") <= k + 1)
-    members, levels = _partition(
-        distinct.selectExpr("*", "0L AS home", "double('inf') AS radius", "1D AS reach", "0L AS cell"), k, capacity
-    )
+    members = distinct.selectExpr("*", "0L AS home", "double('inf') AS radius", "1D AS reach", "0L AS cell")
+    fits_one_cell = max_rows is not None and max_rows <= capacity
+    members, levels = (members, []) if fits_one_cell else _partition(members, k, capacity)
 
     def search_home(cell: pa.Table) -> pa.Table:
         return cell.append_column("found", _search(cell, cell, k, unit)["found"])

@@ -23,7 +23,7 @@ from lapsewatch.operators.imputation import (
 )
 from lapsewatch.operators.record_features import LOGGED_AMOUNTS, with_record_features
 from lapsewatch.runtime import broadcast_if_small, staged
-from lapsewatch.schema import AMOUNTS, KEY_COLUMNS, REQUIRED_COLUMNS, require_columns
+from lapsewatch.schema import AMOUNTS, KEY_COLUMNS, PROVENANCE_COLUMNS, REQUIRED_COLUMNS, require_columns
 from lapsewatch.sources import files
 from lapsewatch.sources.tables import write_table
 
@@ -64,6 +64,7 @@ def raw_features(records: DataFrame) -> list[str]:
 def derive_features(records: DataFrame, labels_ahead: Sequence[int] = ()) -> Derived:
     """Clean the amounts and add the record and history features, leaving gaps open."""
     require_columns(records, ("record_id", *REQUIRED_COLUMNS))
+    records = records.drop(*PROVENANCE_COLUMNS)
     types = dict(records.dtypes)
     records = records.withColumns({name: to_number(F.col(name)) for name in AMOUNTS if types[name] == "string"})
     raw = raw_features(records)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapsewatch.functions import sql
-from lapsewatch.operators.quantiles import QUARTILES, as_cells, exact_quartiles, for_sketching
-from lapsewatch.runtime import broadcast_if_small
+from lapsewatch.operators.correlation import pairwise_correlations
+from lapsewatch.operators.quantiles import QUARTILES, as_cells, exact_quartiles, per_column, with_blank_cells
+from lapsewatch.runtime import broadcast_if_small, in_few_tasks
 
 # Sketch sizes: distinct counts within about 0.5%, and counts within 0.03% of a column's values.
 DISTINCT_SKETCH_BITS = 15
@@ -23,24 +24,12 @@ def categorical_columns(table: DataFrame) -> list[str]:
     return [field.name for field in table.schema if not isinstance(field.dataType, T.NumericType)]
 
 
-def _per_column(table: DataFrame, columns: Sequence[str], *measures: str) -> DataFrame:
-    """One row per column from a single aggregation; ``{0}`` in a measure stands for the column."""
-
-    def row(name: str, column: str) -> str:
-        return f"struct({sql.text(name)} AS column_name, {', '.join(m.format(column) for m in measures)})"
-
-    if not columns:
-        return table.selectExpr(f"inline(array({row('', '0D')}))").where("false")
-    return table.selectExpr(f"inline({sql.array(row(name, sql.quoted(name)) for name in columns)})")
-
-
 def _finite_cells(table: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    return as_cells(table, {name: sql.finite(sql.quoted(name)) for name in columns}, keep)
+    return as_cells(table, (sql.finite(sql.quoted(name)) for name in columns), keep)
 
 
-def _text_cells(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    cells = as_cells(table, {name: f"string({sql.quoted(name)})" for name in columns})
-    return cells.withColumn("value", F.col("value").cast("string"))
+def _named(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return summary.selectExpr(f"{sql.name_at('column_index', columns)} AS column_name", "* EXCEPT (column_index)")
 
 
 def overview(table: DataFrame) -> DataFrame:
@@ -56,7 +45,7 @@ def missing_values(table: DataFrame) -> DataFrame:
     """Each column's kind and its null or NaN values, ranked worst first."""
     numeric = numeric_columns(table)
     known = table.withColumns({name: F.expr(sql.known(sql.quoted(name))) for name in numeric})
-    counts = _per_column(known, table.columns, "count(*) AS num_rows", "count_if({0} IS NULL) AS missing_count")
+    counts = per_column(known, table.columns, "count(*) AS num_rows", "count_if({0} IS NULL) AS missing_count")
     worst_first = Window.partitionBy("num_rows").orderBy(F.desc("missing_count"), "column_name")
     return counts.select(
         "column_name",
@@ -71,7 +60,7 @@ def missing_values(table: DataFrame) -> DataFrame:
 def describe_numbers(table: DataFrame) -> DataFrame:
     """Counts, moments, extremes and exact quartiles of each numeric column."""
     columns, value = numeric_columns(table), sql.finite("{0}")
-    moments = _per_column(
+    moments = per_column(
         table,
         columns,
         f"count({value}) AS value_count",
@@ -81,7 +70,7 @@ def describe_numbers(table: DataFrame) -> DataFrame:
         f"min({value}) AS min_value",
         f"max({value}) AS max_value",
     )
-    quartiles = exact_quartiles(_finite_cells(table, columns), ["column_name"]).drop("value_count")
+    quartiles = _named(exact_quartiles(_finite_cells(table, columns), ["column_index"]), columns)
     return moments.join(quartiles, "column_name", "left").select(
         "column_name", "value_count", "infinite_count", "mean", "std", "min_value", *QUARTILES, "max_value"
     )
@@ -89,18 +78,16 @@ def describe_numbers(table: DataFrame) -> DataFrame:
 
 def describe_categories(table: DataFrame) -> DataFrame:
     """Each text column's exact number of distinct values and its commonest; ties take the smallest."""
-    counts = _text_cells(table, categorical_columns(table)).groupBy("column_name", "value").agg(F.count("value").alias("n"))
-    names = F.explode(F.lit(categorical_columns(table)).cast("array<string>")).alias("column_name")
-    without_rows = table.sparkSession.range(1).select(names, F.lit(None).alias("value"), F.lit(0).alias("n"))
-    return (
-        counts.union(without_rows)
-        .groupBy("column_name")
-        .agg(
-            F.count("value").alias("unique_values"),
-            F.expr("min_by(value, struct(-n, value)) AS most_frequent"),
-            F.max("n").alias("most_frequent_count"),
-        )
+    columns = categorical_columns(table)
+    cells = as_cells(table, (f"string({sql.quoted(name)})" for name in columns), kind="string")
+    counts = cells.where("value IS NOT NULL").groupBy("column_index", "value").agg(F.count("*").alias("n"))
+    counts = with_blank_cells(counts, len(columns))
+    summary = counts.groupBy("column_index").agg(
+        F.count("value").alias("unique_values"),
+        F.expr("min_by(value, struct(-coalesce(n, 0), value)) AS most_frequent"),
+        F.expr("coalesce(max(n), 0) AS most_frequent_count"),
     )
+    return _named(summary, columns)
 
 
 def estimate_categories(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -109,8 +96,8 @@ def estimate_categories(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     If no value stands out from the sketch's error, any value is as good as the commonest.
     """
     hashed = "if({0} IS NULL, NULL, xxhash64({0}))"
-    sketches = _per_column(
-        for_sketching(table),
+    sketches = per_column(
+        in_few_tasks(table),
         columns,
         "count({0}) AS value_count",
         f"hll_sketch_estimate(hll_sketch_agg({hashed}, {DISTINCT_SKETCH_BITS})) AS unique_values",
@@ -144,7 +131,7 @@ def monthly_churn(table: DataFrame) -> DataFrame:
 def box_statistics(table: DataFrame, reach: float = 1.5) -> DataFrame:
     """The figures of a box plot for each numeric column and ``churn`` value."""
     columns = [name for name in numeric_columns(table) if name != "churn"]
-    keys = ["column_name", "churn"]
+    keys = ["column_index", "churn"]
     cells = _finite_cells(table.where("churn IS NOT NULL"), columns, keep=["churn"]).where("value IS NOT NULL")
     boxes = broadcast_if_small(exact_quartiles(cells, keys))
     low_fence, high_fence = f"q25 - {reach}D * (q75 - q25)", f"q75 + {reach}D * (q75 - q25)"
@@ -156,50 +143,9 @@ def box_statistics(table: DataFrame, reach: float = 1.5) -> DataFrame:
         f"count_if(value < {low_fence}) AS low_outliers",
         f"count_if(value > {high_fence}) AS high_outliers",
     ]
-    return cells.join(boxes, keys).groupBy(keys).agg(*map(F.expr, figures))
+    return _named(cells.join(boxes, keys).groupBy(keys).agg(*map(F.expr, figures)), columns)
 
 
 def correlations(table: DataFrame) -> DataFrame:
-    """Pearson correlation of all numeric columns, each pair over the rows where both are finite.
-
-    Grouping by one column of the pair keeps the query's size linear in the number of columns.
-    Each group yields the other column's spread, and the mirrored group supplies its own.
-    """
-    columns = numeric_columns(table)
-    values = [f"v{index}" for index in range(len(columns))]
-    centred = table.selectExpr(*(f"{value} AS {name}" for value, name in zip(_centred(table, columns), values)))
-    all_null = table.sparkSession.range(1).selectExpr(*(f"double(NULL) AS {name}" for name in values))
-    moments = [
-        f"struct(count({v}) AS pairs, covar_pop(a, {v}) AS covariance, if(min({v}) < max({v}), stddev_pop({v}), 0) AS spread)"
-        for v in (f"if(a IS NULL, NULL, {name})" for name in values or ["0D"])
-    ]
-    sides = (
-        centred.union(all_null)
-        .selectExpr("*", f"posexplode(cast({sql.array(values)} AS array<double>)) AS (index_a, a)")
-        .groupBy("index_a")
-        .agg(F.expr(f"{sql.array(moments)} AS moments"))
-        .selectExpr("index_a", "posexplode(moments) AS (index_b, side)")
-    )
-    both_sides = "OVER (PARTITION BY least(index_a, index_b), greatest(index_a, index_b))"
-    spreads = f"min(side.spread) {both_sides} * max(side.spread) {both_sides}"
-    names = f"cast({sql.array(map(sql.text, columns))} AS array<string>)"
-    return sides.selectExpr("*", f"try_divide(max(side.covariance) {both_sides}, {spreads}) AS ratio").selectExpr(
-        f"{names}[index_a] AS column_a",
-        f"{names}[index_b] AS column_b",
-        "side.pairs",
-        f"if({sql.is_finite('ratio')}, if(index_a = index_b, 1D, least(greatest(ratio, -1D), 1D)), NULL) AS correlation",
-    )
-
-
-def _centred(table: DataFrame, columns: Sequence[str]) -> list[str]:
-    """SQL for each column minus a typical value, so that large offsets cost no precision."""
-    names = [sql.quoted(name) for name in columns]
-    typical = [f"percentile_approx({sql.finite(name)}, 0.5, 10)" for name in names]
-    centres = table.selectExpr(*typical).first() if names else []
-    whole = {name for name, kind in table.dtypes if kind == "bigint"}
-    return [
-        f"double(try_subtract({name}, {int(centre)}L))"
-        if column in whole and centre and 2**53 < abs(centre) < 2**62
-        else f"{sql.finite(name)} - {sql.number(centre or 0)}"
-        for column, name, centre in zip(columns, names, centres)
-    ]
+    """The correlation of each pair of numeric columns, over the rows where both are finite."""
+    return pairwise_correlations(table, numeric_columns(table))

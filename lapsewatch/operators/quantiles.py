@@ -1,55 +1,66 @@
 """Exact and estimated quartiles of many columns at once."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
 from lapsewatch.functions import sql
 from lapsewatch.operators.histogram import values_at_ranks
+from lapsewatch.runtime import in_few_tasks, local_table
 
 QUARTILES = ("q25", "q50", "q75")
 
-# Estimates are off by at most 1 / SKETCH_ACCURACY in rank.
-SKETCH_ACCURACY = 2_000
-SKETCHES_PER_CORE = 2
+# A KLL sketch of this size (Karnin et al., 2016) keeps the rank error well below 0.1%.
+SKETCH_SIZE = 8_192
 
 
-def as_cells(table: DataFrame, values: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and named SQL expression: ``keep``, ``column_name`` and ``value``."""
-    if not values:
-        return table.where("false").selectExpr(*keep, "'' AS column_name", "0D AS value")
-    wide = table.selectExpr(*keep, *(f"{value} AS {sql.quoted(name)}" for name, value in values.items()))
-    return wide.unpivot(list(keep), [sql.quoted(name) for name in values], "column_name", "value")
+def as_cells(table: DataFrame, values: Iterable[str], keep: Sequence[str] = (), kind: str = "double") -> DataFrame:
+    """One row per input row and SQL expression: ``keep``, ``column_index`` and ``value``.
+
+    Grouping cells by index is markedly faster than by name; ``sql.name_at`` restores the names.
+    """
+    return table.selectExpr(*keep, f"posexplode(cast({sql.array(values)} AS array<{kind}>)) AS (column_index, value)")
+
+
+def with_blank_cells(cells: DataFrame, column_count: int) -> DataFrame:
+    """Add an all-null row per column, so that a summary lists even the columns without values."""
+    blanks = local_table(cells.sparkSession, [[index] for index in range(column_count)], "column_index int")
+    return cells.unionByName(blanks.coalesce(1), allowMissingColumns=True)
+
+
+def per_column(table: DataFrame, columns: Sequence[str], *measures: str) -> DataFrame:
+    """One row per ``column_name`` from a single aggregation; ``{0}`` in a measure stands for the column."""
+
+    def row(name: str, column: str) -> str:
+        return f"struct({sql.text(name)} AS column_name, {', '.join(m.format(column) for m in measures)})"
+
+    if not columns:
+        return table.selectExpr(f"inline(array({row('', '0D')}))").where("false")
+    return table.selectExpr(f"inline({sql.array(row(name, sql.quoted(name)) for name in columns)})")
 
 
 def exact_quartiles(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, ``value_count`` and the linearly interpolated quartiles of ``cells.value``."""
+    """Per key, the linearly interpolated quartiles of ``cells.value``."""
     ranks = [f"({quarter} * (n_total - 1) + {up}) div 4" for quarter in (1, 2, 3) for up in (0, 3)]
     quartiles = []
     for index, name in enumerate(QUARTILES):
         lower, upper = f"picked[{2 * index}]", f"picked[{2 * index + 1}]"
         quartiles.append(f"{lower} + ({upper} - {lower}) * ({index + 1} * (n_total - 1) % 4 / 4) AS {name}")
-    return values_at_ranks(cells, keys, sql.array(ranks)).selectExpr(*keys, "n_total AS value_count", *quartiles)
-
-
-def for_sketching(table: DataFrame) -> DataFrame:
-    """Read ``table`` in few long tasks, because every task adds sketches to the final merge."""
-    return table.coalesce(SKETCHES_PER_CORE * table.sparkSession.sparkContext.defaultParallelism)
+    return values_at_ranks(cells, keys, sql.array(ranks)).selectExpr(*keys, *quartiles)
 
 
 def estimated_quartiles(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, exact counts and extremes and sketched quartiles of the finite values, in one scan."""
-    summaries = []
-    for name in columns:
-        value = sql.finite(sql.quoted(name))
-        summaries.append(
-            f"struct({sql.text(name)} AS column_name, count(*) AS num_rows, count({value}) AS value_count,"
-            f" min({value}) AS min_value, max({value}) AS max_value,"
-            f" percentile_approx({value}, array(0.25, 0.5, 0.75), {SKETCH_ACCURACY}) AS quartiles)"
-        )
-    quartiles = [f"quartiles[{index}] AS {name}" for index, name in enumerate(QUARTILES)]
-    return (
-        for_sketching(table)
-        .selectExpr(f"inline({sql.array(summaries)})")
-        .selectExpr("column_name", "num_rows", "value_count", "min_value", *quartiles, "max_value")
+    finite = table.selectExpr(*(f"{sql.finite(name)} AS {name}" for name in map(sql.quoted, columns)))
+    sketches = per_column(
+        in_few_tasks(finite),
+        columns,
+        *("count(*) AS num_rows", "count({0}) AS value_count", "min({0}) AS min_value", "max({0}) AS max_value"),
+        f"kll_sketch_agg_double({{0}}, {SKETCH_SIZE}) AS sketch",
+    )
+    quartiles = "if(value_count > 0, kll_sketch_get_quantile_double(sketch, array(0.25D, 0.5D, 0.75D)), NULL)"
+    return sketches.selectExpr("*", f"{quartiles} AS quartiles").selectExpr(
+        *("column_name", "num_rows", "value_count", "min_value"),
+        *(f"quartiles[{index}] AS {name}" for index, name in enumerate(QUARTILES)),
+        "max_value",
     )

@@ -59,25 +59,28 @@ class Rebalancing:
         weights = self.class_weights(counts)
         return samples.withColumn("weight", F.lit([weights.get(0, 0.0), weights.get(1, 0.0)])[F.col("label")])
 
-    def oversampled(self, windows: DataFrame, counts: LabelCounts) -> DataFrame:
-        """The windows plus synthetic ones of the rarer label (SMOTE, Chawla et al., 2002).
-
-        A synthetic window lies a random ``gap`` of the way from a random ``base_id`` to one of its
-        neighbours. Draws are joined as ids, and windows are fetched only for the chosen pairs.
-        """
-        real = windows.selectExpr(
+    def originals(self, windows: DataFrame) -> DataFrame:
+        """Real windows in the layout of the synthetic ones."""
+        return windows.selectExpr(
             *("window_id", "false AS synthetic", "label", "x"),
             *("bigint(NULL) AS base_id", "bigint(NULL) AS neighbour_id", "double(NULL) AS gap"),
         )
-        needed = sum(self.synthetic_counts(counts))
+
+    def synthetic(self, windows: DataFrame, counts: LabelCounts) -> DataFrame:
+        """New windows of the rarer label (SMOTE, Chawla et al., 2002).
+
+        Each lies a random ``gap`` of the way from a random ``base_id`` to one of its neighbours.
+        Draws are joined as ids, and cells are fetched only for the chosen pairs.
+        """
+        spark, needed = windows.sparkSession, sum(self.synthetic_counts(counts))
         if not needed:
-            return real
+            return self.originals(windows).where("false")
 
         label, pair_count = minority_label(counts), min(counts) * self.neighbours
         minority = checkpointed(windows.where(F.col("label") == label).select("window_id", "x"))
-        pairs = checkpointed(window_neighbours(minority, k=self.neighbours, reach=self.reach))
+        pairs = checkpointed(window_neighbours(minority, k=self.neighbours, reach=self.reach, max_rows=min(counts)))
         pairs = with_position(pairs, ["window_id", "neighbour_rank"], "pair", max_rows=pair_count)
-        draws = windows.sparkSession.range(needed).select(
+        draws = spark.range(needed).select(
             (random_index("pair", pair_count, "id", seed=self.seed) + 1).alias("pair"),
             random_share("gap", "id", seed=self.seed).alias("gap"),
         )
@@ -86,13 +89,18 @@ class Rebalancing:
         chosen = draws.join(pairs, "pair").selectExpr(
             "window_id AS base_id", "neighbour_id", "if(distance = 0, window_id, neighbour_id) AS far_id", "gap"
         )
-        synthetic = (
+        return (
             chosen.join(minority.toDF("base_id", "base"), "base_id")
             .join(minority.toDF("far_id", "far"), "far_id")
             .withColumn("x", interpolate("base", "far", "gap"))
-            .selectExpr("NULL", "true", str(label), "x", "base_id", "neighbour_id", "gap")
+            .selectExpr(
+                *("bigint(NULL) AS window_id", "true AS synthetic", f"{label} AS label", "x"),
+                *("base_id", "neighbour_id", "gap"),
+            )
         )
-        return real.union(synthetic)
+
+    def oversampled(self, windows: DataFrame, counts: LabelCounts) -> DataFrame:
+        return self.originals(windows).union(self.synthetic(windows, counts))
 
     def apply(self, windows: DataFrame, counts: LabelCounts) -> DataFrame:
         """Oversample, then weigh the classes as they stand after that."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapsewatch.functions import sql
 from lapsewatch.functions.windows import step_name
 from lapsewatch.operators.history import policy_records, with_history_features
-from lapsewatch.operators.quantiles import as_cells
+from lapsewatch.operators.quantiles import as_cells, with_blank_cells
 from lapsewatch.schema import WINDOW_STEPS
 
 
@@ -26,15 +26,18 @@ def churn_by_recent_payments(records: DataFrame, steps: int = WINDOW_STEPS) -> D
 
 def label_correlations(samples: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each feature's mean per ``label`` (0 or 1) and its Pearson correlation with that label."""
-    cells = as_cells(samples, {name: f"double({sql.quoted(name)})" for name in features}, keep=["label"])
+    cells = as_cells(samples, (f"double({sql.quoted(name)})" for name in features), keep=["label"])
+    cells = with_blank_cells(cells, len(features))
     varies = "min(value) < max(value) AND min(label) < max(label)"
     pearson = "try_divide(covar_pop(value, label), stddev_pop(value) * sqrt(avg(label) * (1 - avg(label))))"
-    return cells.groupBy(F.col("column_name").alias("feature")).agg(
-        F.count("*").alias("pairs"),
+    summaries = cells.groupBy("column_index").agg(
+        F.expr(sql.name_at("column_index", features)).alias("feature"),
+        F.count("label").alias("pairs"),
         F.expr("avg(if(label = 0, value, NULL)) AS mean_stayed"),
         F.expr("avg(if(label = 1, value, NULL)) AS mean_churned"),
         F.expr(f"if({varies}, {pearson}, NULL) AS correlation"),
     )
+    return summaries.drop("column_index")
 
 
 def mean_paths(rows: DataFrame, features: Sequence[str], steps: int = WINDOW_STEPS) -> DataFrame:

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.draws import DEFAULT_SEED, random_long
 from lapsewatch.functions.windows import is_well_formed
-from lapsewatch.operators.histogram import values_at_ranks
 from lapsewatch.runtime import broadcast_if_small, checkpointed
 
 TEST_SHARE = Fraction(1, 5)
 
+# A quantile of n uniform draws strays more than this over sqrt(n) less than once in 10 ** 7 times.
+_BAND = 3.0
+
 
 class LabelCounts(NamedTuple):
     """Samples per label; the label is the index."""
@@ -26,15 +28,27 @@ class LabelCounts(NamedTuple):
     churned: int
 
 
-class Split(NamedTuple):
-    """Samples with a ``split`` column of 'train' or 'test', and the size of each side."""
+class Holdout(NamedTuple):
+    """A rule that sends each sample to 'train' or 'test', and the size of each side.
+
+    The rule needs only a sample's key and label. It can thus be drawn up on those narrow columns
+    and applied later to windows that have not been built yet.
+    """
 
-    samples: DataFrame
+    is_test: Column
     train_counts: LabelCounts
     test_counts: LabelCounts
+    policy_strata: DataFrame | None = None
 
-    def side(self, name: str) -> DataFrame:
-        return self.samples.where(F.col("split") == name).drop("split")
+    def assign(self, samples: DataFrame) -> DataFrame:
+        """Add the column ``split``."""
+        known = samples
+        if self.policy_strata is not None:
+            known = samples.where("pol_num IS NOT NULL").join(self.policy_strata, "pol_num", "left")
+        return known.select(samples["*"], F.when(self.is_test, "test").otherwise("train").alias("split"))
+
+    def side(self, samples: DataFrame, name: str) -> DataFrame:
+        return self.assign(samples).where(F.col("split") == name).drop("split")
 
 
 def usable_windows(windows: DataFrame) -> DataFrame:
@@ -46,38 +60,39 @@ def count_labels(samples: DataFrame) -> LabelCounts:
     return LabelCounts(*samples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
 
 
-def split_stratified(
+def stratified_holdout(
     samples: DataFrame, key: str = "window_id", test_share: Fraction = TEST_SHARE, seed: int = DEFAULT_SEED
-) -> Split:
+) -> Holdout:
     """Hold out ``ceil(test_share * N)`` samples, with label 1 getting its share to the nearest row."""
     counts = count_labels(samples)
     held_out = math.ceil(sum(counts) * test_share)
     churned = math.floor(Fraction(held_out * counts.churned, sum(counts) or 1) + Fraction(1, 2))
     quotas = LabelCounts(held_out - churned, churned)
-
-    draw = random_long("split", key, seed=seed)
-    stayed_cutoff, churned_cutoff = _cutoffs(samples, draw, f"if(label = 1, {quotas.churned}L, {quotas.stayed}L)")
-    is_test = draw <= F.when(F.col("label") == 1, churned_cutoff).otherwise(stayed_cutoff)
+    if_stayed, if_churned = _smallest_draws(samples, random_long("split", key, seed=seed), counts, quotas)
     remaining = LabelCounts(counts.stayed - quotas.stayed, counts.churned - quotas.churned)
-    return Split(samples.withColumn("split", _side(is_test)), remaining, quotas)
+    return Holdout(F.when(F.col("label") == 1, if_churned).otherwise(if_stayed), remaining, quotas)
 
 
-def split_by_policy(windows: DataFrame, test_share: Fraction = TEST_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
+def policy_holdout(windows: DataFrame, test_share: Fraction = TEST_SHARE, seed: int = DEFAULT_SEED) -> Holdout:
     """Hold out whole policies: ``ceil(test_share * n)`` of those that ever churn and of the rest.
 
     The two strata's cutoffs lie close together, and only the few policies between them need
-    their stratum looked up.
+    their stratum looked up. Windows without a policy belong to neither side.
     """
-    windows = windows.where("pol_num IS NOT NULL")
-    policies = checkpointed(windows.groupBy("pol_num").agg(F.max("label").alias("label")))
-    draw = random_long("policy split", "pol_num", seed=seed)
-    top, bottom = test_share.as_integer_ratio()
-    cutoffs = _cutoffs(policies, draw, f"(n_total * {top} + {bottom - 1}) div {bottom}")
-    if_stayed, if_churned = (F.coalesce(draw <= cutoff, F.lit(False)) for cutoff in cutoffs)
-    doubtful = policies.where(if_stayed != if_churned).selectExpr("pol_num", "label = 1 AS ever_churned")
-    is_test = F.when(F.col("ever_churned"), if_churned).otherwise(if_stayed)
-    joined = windows.join(broadcast_if_small(doubtful), "pol_num", "left")
-    return joined.select(*windows.columns, _side(is_test).alias("split"))
+    policies = checkpointed(
+        windows.where("pol_num IS NOT NULL")
+        .groupBy("pol_num")
+        .agg(*map(F.expr, ["max(label) AS label", "count_if(label = 0) AS stayed", "count_if(label = 1) AS churned"]))
+    )
+    strata = count_labels(policies)
+    quotas = LabelCounts(*(math.ceil(size * test_share) for size in strata))
+    if_stayed, if_churned = _smallest_draws(policies, random_long("policies", "pol_num", seed=seed), strata, quotas)
+
+    policies = policies.withColumnRenamed("label", "stratum")
+    is_test = F.when(F.col("stratum") == 1, if_churned).otherwise(if_stayed)
+    sides = {side: LabelCounts(*sums) for side, *sums in policies.groupBy(is_test).sum("stayed", "churned").collect()}
+    doubtful = broadcast_if_small(policies.where(if_stayed != if_churned).select("pol_num", "stratum"))
+    return Holdout(is_test, *(sides.get(side, LabelCounts(0, 0)) for side in (False, True)), doubtful)
 
 
 def sample_rows(table: DataFrame, size: int, key: str = "window_id", seed: int = DEFAULT_SEED) -> DataFrame:
@@ -85,12 +100,24 @@ def sample_rows(table: DataFrame, size: int, key: str = "window_id", seed: int =
     return table.orderBy(random_long("sample", key, seed=seed)).limit(size)
 
 
-def _cutoffs(units: DataFrame, draw: Column, quota: str) -> list[Column]:
-    """The largest held-out draw for labels 0 and 1; null where nothing is held out."""
-    last = values_at_ranks(units.select("label", draw.alias("value")), ["label"], f"array({quota} - 1)")
-    found = dict(last.selectExpr("label", "picked[0]").collect())
-    return [F.lit(found.get(label)).cast("bigint") for label in (0, 1)]
+def _smallest_draws(
+    units: DataFrame, draw: Column, counts: LabelCounts, quotas: LabelCounts, band: float = _BAND
+) -> list[Column]:
+    """For each label, the condition that a draw is among that label's ``quota`` smallest.
 
+    Draws are uniform, so the last one taken lies in a narrow band around a known place. One scan
+    counts the draws below the band and sorts the few inside: some thousands per million units.
+    """
 
-def _side(is_test: Column) -> Column:
-    return F.when(is_test, "test").otherwise("train")
+    def edge(sign: int) -> str:
+        shares = [(quota + sign * band * math.sqrt(count)) / (count or 1) for count, quota in zip(counts, quotas)]
+        stayed, churned = (min(max(int((share - 0.5) * 2**64), -(2**63)), 2**63 - 1) for share in shares)
+        return f"if(label = 1, {churned}L, {stayed}L)"
+
+    in_band = f"sort_array(collect_list(draw) FILTER (WHERE draw BETWEEN {edge(-1)} AND {edge(1)}))"
+    place = f"if(label = 1, {quotas.churned}L, {quotas.stayed}L) - 1 - count_if(draw < {edge(-1)})"
+    draws = units.select("label", draw.alias("draw")).groupBy("label")
+    cutoffs = dict(draws.agg(F.expr(f"get({in_band}, try_cast({place} AS int))")).collect())
+    if any(quota and cutoffs[label] is None for label, quota in enumerate(quotas)):
+        return _smallest_draws(units, draw, counts, quotas, 2 * band)
+    return [draw <= cutoffs[label] if quota else F.lit(False) for label, quota in enumerate(quotas)]

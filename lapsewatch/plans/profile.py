@@ -16,7 +16,8 @@ from lapsewatch.sources.extracts import inferred_table, read_extracts
 
 def profile_extracts(spark: SparkSession, extracts: str, output: str) -> DataFrame:
     """Profile the readable lines of all files below ``extracts``, with types inferred from content."""
-    return profile_table(staged(inferred_table(read_extracts(spark, extracts))), output)
+    table = inferred_table(read_extracts(spark, extracts))
+    return profile_table(staged(table) if table.columns else table, output)
 
 
 def profile_table(table: DataFrame, output: str) -> DataFrame:

@@ -54,7 +54,7 @@ _MEDIAN = "nullif(quantile_disc(@, 0.5) / 2 - quantile_disc(-(@), 0.5) / 2, 'NaN
 def _filled(source: str, columns) -> str:
     """Both filling steps, applied to ``columns`` of ``source``."""
     return f"""(
-  WITH known AS MATERIALIZED (SELECT * REPLACE ({each("nullif(@::DOUBLE, 'NaN'::DOUBLE) AS @", columns)}) FROM {source}),
+  WITH known AS MATERIALIZED (SELECT * REPLACE ({each("if(isnan(@::DOUBLE), NULL, @::DOUBLE) AS @", columns)}) FROM {source}),
   first_medians AS (SELECT {each(_MEDIAN + " AS @", columns)} FROM known),
   half AS MATERIALIZED (SELECT k.* REPLACE ({each("coalesce(k.@, m.@) AS @", columns)}) FROM known k, first_medians m),
   second_medians AS (SELECT {each("median(@) FILTER (isfinite(@)) AS @", columns)} FROM half)
@@ -97,7 +97,8 @@ _UNFILLED = f"""(
 
 FEATURE_TABLE = f"SELECT * FROM {_filled(_UNFILLED, _DOUBLES)}"
 
-FEATURE_CELLS = f"""unnest([{each("'@'", FEATURES)}]) AS feature, unnest([{each("@::DOUBLE", FEATURES)}]) AS value"""
+_FEATURE_NAMES = f"""unnest([{each("'@'", FEATURES)}]) AS feature"""
+FEATURE_CELLS = f"""{_FEATURE_NAMES}, unnest([{each("@::DOUBLE", FEATURES)}]) AS value"""
 
 
 def input_cells(table: str) -> str:
@@ -111,22 +112,23 @@ def input_cells(table: str) -> str:
 
 FEATURE_MANIFEST = f"""
 WITH unfilled AS MATERIALIZED {_UNFILLED},
-cells AS (SELECT feature, nullif(value, 'NaN'::DOUBLE) AS value FROM {input_cells("unfilled")})
+cells AS (SELECT record_id, feature, nullif(value, 'NaN'::DOUBLE) AS value FROM {input_cells("unfilled")})
 SELECT feature,
        CAST(row_number() OVER (
          ORDER BY list_position([{each("'@'", FEATURES)}, {each("'@_miss'", _FLAG_ORDER)}], feature)
        ) AS INT) AS feature_position,
        CASE WHEN feature_position <= 8 THEN 'raw' WHEN feature_position <= 46 THEN 'derived' ELSE 'flag' END AS origin,
-       count(*) - count(value) AS missing_count, count(*) FILTER (isinf(value)) AS infinite_count,
+       count(record_id) - count(value) AS missing_count, count(*) FILTER (isinf(value)) AS infinite_count,
        {each(_MEDIAN, ["value"])} AS median
-FROM cells GROUP BY feature"""
+FROM cells FULL JOIN (SELECT {_FEATURE_NAMES}) USING (feature) GROUP BY feature"""
 
 FEATURE_CHURN_CORRELATION = f"""
 WITH paired AS (SELECT *, lead(churn) OVER ({IN_HISTORY}) AS label FROM ({FEATURE_TABLE}))
-SELECT feature, count(*) AS pairs, avg(value) FILTER (label = 0) AS mean_stayed,
+SELECT feature, count(label) AS pairs, avg(value) FILTER (label = 0) AS mean_stayed,
        avg(value) FILTER (label = 1) AS mean_churned,
        CASE WHEN min(value) < max(value) AND min(label) < max(label) THEN corr(value, label) END AS correlation
-FROM (SELECT label, {FEATURE_CELLS} FROM paired WHERE label IN (0, 1)) GROUP BY feature"""
+FROM (SELECT label, {FEATURE_CELLS} FROM paired WHERE label IN (0, 1))
+RIGHT JOIN (SELECT {_FEATURE_NAMES}) USING (feature) GROUP BY feature"""
 
 _FITTED = (*ATTRIBUTES, "insur_type_freq")
 

@@ -21,7 +21,7 @@ def csv_extract_ingest(spark: SparkSession, data_dir: str, output: str | None =
     extracts = restore_extracts(read_table(spark, data_dir, "extract_lines"))
     records, quarantine = ingest_extracts(spark, extracts.folder, output or new_folder(spark, "ingest"))
     rejected = quarantine.selectExpr("line_id", "file_id", "reason AS status")
-    accepted = records.selectExpr("line_id", "file_id", "'ok' AS status", *RECORD_TYPES)
+    accepted = records.selectExpr("record_id AS line_id", "file_id", "'ok' AS status", *RECORD_TYPES)
     return accepted.unionByName(rejected, allowMissingColumns=True)
 
 

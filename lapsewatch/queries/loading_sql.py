@@ -57,7 +57,7 @@ SELECT file_id, column_name, column_position, count(field) AS present, count(fie
 FROM {ACCEPTED_FIELDS} GROUP BY file_id, column_name, column_position"""
 
 CSV_TABLE_EXPORT = f"""
-SELECT * REPLACE ({each("nullif(@, 'NaN'::DOUBLE) AS @", (*AMOUNTS, "sum_assured"))},
+SELECT * REPLACE ({each("CASE WHEN NOT isnan(@) THEN @ END AS @", (*AMOUNTS, "sum_assured"))},
                   {each("nullif(@, '') AS @", ("insur_type", "agent_code", "remark"))})
 FROM policy_months"""
 

@@ -8,7 +8,7 @@ from lapsewatch.functions.windows import is_well_formed
 from lapsewatch.models import attribution
 from lapsewatch.models.network import NETWORK_KINDS, Network
 from lapsewatch.models.scoring import churn_score, score_log
-from lapsewatch.models.store import read_networks
+from lapsewatch.models.store import read_networks, saved_network
 from lapsewatch.operators.comparison import leaderboard
 from lapsewatch.operators.splits import usable_windows
 from lapsewatch.operators.thresholds import usable_scores
@@ -20,10 +20,6 @@ from lapsewatch.sources.csv_tables import write_report
 from lapsewatch.sources.tables import read_table
 
 
-def saved_network(spark: SparkSession, data_dir: str, kind: str) -> Network:
-    return read_networks(read_table(spark, data_dir, "network_weights"), [kind])[kind]
-
-
 def _windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "window_samples")
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.queries.scoring import saved_network
+from lapsewatch.models.store import saved_network
 from lapsewatch.runtime import new_folder
 from lapsewatch.sources.replay import replay_table, restore_extracts
 from lapsewatch.sources.tables import read_table

@@ -88,6 +88,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def in_few_tasks(table: DataFrame) -> DataFrame:
+    """Read ``table`` in about two tasks per core, when every task adds a summary to a final merge."""
+    return table.coalesce(2 * table.sparkSession.sparkContext.defaultParallelism)
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few rows, such as model weights, handed to Spark through Arrow."""
     struct = T.StructType.fromDDL(schema)

@@ -17,7 +17,7 @@ from lapsewatch.runtime import broadcast_limit, checkpointed, row_bytes
 FAN_OUT = 1 << 16
 
 # Buckets about 3% wide, in value order. All doubles together fill fewer than 100,000 of them.
-_MAGNITUDE = "if(value = 0, 0, signum(double(value)) * (rint(32 * ln(abs(double(value)))) + 25000))"
+_MAGNITUDE = "coalesce(int(signum(double(value)) * (least(32 * ln(abs(double(value))), 25000) + 25000)), 0)"
 
 
 def adaptive_histogram(
@@ -34,7 +34,7 @@ def adaptive_histogram(
         Disjoint buckets with their smallest and largest value as ``low`` and ``high``. ``n`` counts
         their values; it and each of ``sums`` come with ``<name>_before``, over the lower buckets,
         and ``<name>_total``. ``missing``, ``minus_infinite`` and ``plus_infinite`` count those
-        values for the whole key. Null values form a bucket with an ``n`` of 0.
+        values for the whole key. A bucket of only nulls has an ``n`` of 0.
     """
     measures = [F.expr(measure) for measure in _bucket_measures(sums)]
     cells = cells.withColumn("magnitude", F.expr(_MAGNITUDE))

@@ -12,34 +12,11 @@ and a table without long groups gets the plain window.
 """
 
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.draws import random_share
-
-SLICE_ROWS_SETTING = "spark.lapsewatch.sliceRows"
-DEFAULT_SLICE_ROWS = 25_000
-SAMPLES_PER_SLICE = 256
-CUTS_PER_SHUFFLE_PARTITION = 16
-MAX_CUTS = 32_768
-
-_LOSSLESS_JSON = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
-
-
-class _Slices(NamedTuple):
-    """A constant, sorted array with one entry for each slice of each long group.
-
-    ``start`` is the slice's first key. The slice needs the rows from ``context_from`` up to its
-    start, and the slice before it needs the rows from that start up to ``context_until``.
-    """
-
-    entries: Column
-    count: int
+from lapsewatch.operators.slices import plan_slices
 
 
 def ordered_window(
@@ -63,13 +40,8 @@ def ordered_window(
     """
     shifted = shifted or {}
     offsets = [0, *(offset for _, offset in shifted.values())]
-    slices = _plan_slices(table, group, order, -min(offsets), max(offsets), max_rows)
-    if slices:
-        located = table.withColumn("_home", _home_slice(slices, group, order))
-        rows = located.withColumn("_slice", F.explode(_served_slices(slices, [*group, *order])))
-        partition = [*group, "_slice"]
-    else:
-        rows, partition = table, group or ["0"]
+    slices = plan_slices(table, group, order, -min(offsets), max(offsets), max_rows)
+    rows, partition = (slices.with_context(table), [*group, "_slice"]) if slices else (table, group or ["0"])
 
     over = f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)}"
     added = [
@@ -77,16 +49,16 @@ def ordered_window(
         for name, (source, offset) in shifted.items()
     ]
     for name in running:
-        own = f"if(_slice = _home, {name}, 0)" if slices else name
+        own = f"if(_is_context, 0, {name})" if slices else name
         total = f"sum({own}) OVER ({over} ROWS BETWEEN UNBOUNDED PRECEDING AND"
         added += [f"{total} CURRENT ROW) AS {name}_so_far", f"{total} UNBOUNDED FOLLOWING) AS {name}_total"]
     rows = rows.selectExpr("*", *added)
     if not slices:
         return rows
-    rows = rows.where("_slice = _home")
+    rows = rows.where("NOT _is_context")
     if running:
-        rows = _add_other_slices(rows, located, group, running)
-    return rows.drop("_home", "_slice")
+        rows = _add_other_slices(rows, slices.long_groups(table), group, running)
+    return rows.drop("_slice", "_is_context")
 
 
 def with_position(table: DataFrame, order: Sequence[str], name: str, max_rows: int | None = None) -> DataFrame:
@@ -95,96 +67,18 @@ def with_position(table: DataFrame, order: Sequence[str], name: str, max_rows: i
     return numbered.withColumnRenamed("_row_so_far", name).drop("_row", "_row_total")
 
 
-def _plan_slices(
-    table: DataFrame, group: Sequence[str], order: Sequence[str], before: int, after: int, max_rows: int | None
-) -> _Slices | None:
-    """Choose cuts for the long groups, or return None if there is no such group.
-
-    Sampled keys are real rows, so the range that reaches ``before`` sampled keys back from a cut
-    is certain to hold the ``before`` rows that precede it.
-    """
-    settings = table.sparkSession.conf
-    slice_rows = int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    if max_rows is not None and max_rows <= slice_rows:
-        return None
-    max_cuts = min(MAX_CUTS, CUTS_PER_SHUFFLE_PARTITION * int(settings.get("spark.sql.shuffle.partitions")))
-    stride = max(min(SAMPLES_PER_SLICE, slice_rows // 2), before, after, 1)
-    keys = table.select(*group, *order)
-    draw = random_share("slices", *group, *order)
-
-    rate = min(1.0, stride / slice_rows)
-    sizes = keys.where(draw < rate).groupBy(*group).agg(F.expr("count(*) AS _sampled")).select("_sampled")
-    longest = sizes.where(f"_sampled > {stride + after}").orderBy(F.desc("_sampled")).take(max_cuts)
-    if not longest:
-        return None
-
-    rate *= min(1.0, stride * max_cuts / (2 * sum(size for (size,) in longest)))
-    in_order = Window.partitionBy(*group or [F.lit(0)]).orderBy(*order)
-    sample = keys.where(draw < rate).withColumn("start", F.struct(*group, *order))
-    cuts = sample.select(
-        "start",
-        F.lag("start", before).over(in_order).alias("context_from"),
-        F.lead("start", after).over(in_order).alias("context_until"),
-        (F.row_number().over(in_order) - 1).alias("earlier"),
-    ).where(f"earlier > 0 AND earlier % {stride} = 0 AND context_until IS NOT NULL")
-
-    group_start = F.struct(
-        *(F.col("start")[name].alias(name) for name in group), *(F.lit(None).alias(name) for name in order)
-    )
-    first_slice = F.struct(
-        group_start.alias("start"), F.lit(None).alias("context_from"), F.lit(None).alias("context_until")
-    )
-    later_slice = F.struct("start", "context_from", "context_until")
-    entries = (
-        cuts.limit(max_cuts)
-        .select(F.explode(F.array(first_slice, later_slice)).alias("entry"))
-        .agg(F.sort_array(F.collect_set("entry")).alias("entries"))
-    )
-    as_json, count = entries.select(F.to_json("entries", _LOSSLESS_JSON), F.size("entries")).first()
-    if not count:
-        return None
-    return _Slices(F.from_json(F.lit(as_json), entries.schema["entries"].dataType, _LOSSLESS_JSON), count)
-
-
-def _home_slice(slices: _Slices, group: Sequence[str], order: Sequence[str]) -> Column:
-    """Binary search for the slice that owns a row; -1 for rows of uncut groups."""
-    key = F.struct(*group, *order)
-    strides = F.lit([1 << power for power in reversed(range(slices.count.bit_length()))])
-
-    def advance(at: Column, stride: Column) -> Column:
-        return F.when(F.get(slices.entries, at + stride)["start"] <= key, at + stride).otherwise(at)
-
-    def if_same_group(at: Column) -> Column:
-        same = F.lit(True)
-        for name in group:
-            same &= F.get(slices.entries, at)["start"][name].eqNullSafe(F.col(name))
-        return F.when(same, at).otherwise(-1)
-
-    return F.aggregate(strides, F.lit(-1), advance, if_same_group)
-
-
-def _served_slices(slices: _Slices, key_columns: Sequence[str]) -> Column:
-    """A row's own slice, and each adjacent one that needs it as context."""
-    key, home = F.struct(*key_columns), F.col("_home")
-    first = F.when(key < F.get(slices.entries, home)["context_until"], home - 1).otherwise(home)
-    last = F.when(key >= F.get(slices.entries, home + 1)["context_from"], home + 1).otherwise(home)
-    return F.sequence(first, last)
-
-
-def _add_other_slices(
-    rows: DataFrame, located: DataFrame, group: Sequence[str], running: Sequence[str]
-) -> DataFrame:
+def _add_other_slices(rows: DataFrame, sliced: DataFrame, group: Sequence[str], running: Sequence[str]) -> DataFrame:
     """Extend totals within a slice to its group. The broadcast has at most 2 * MAX_CUTS rows."""
-    totals = located.where("_home >= 0").groupBy(*group, "_home").agg(*(F.sum(n).alias(n) for n in running))
+    totals = sliced.groupBy(*group, "_slice").agg(*(F.sum(name).alias(name) for name in running))
     partition = f"PARTITION BY {', '.join(group or ['0'])}"
     others = totals.selectExpr(
-        "_home",
-        *(f"sum({n}) OVER ({partition} ORDER BY _home) - {n} AS _other_{n}_so_far" for n in running),
+        "_slice",
+        *(f"sum({n}) OVER ({partition} ORDER BY _slice) - {n} AS _other_{n}_so_far" for n in running),
         *(f"sum({n}) OVER ({partition}) - {n} AS _other_{n}_total" for n in running),
-    )
+    ).where("_slice > 0")
     names = [f"{name}_{reach}" for name in running for reach in ("so_far", "total")]
     return (
-        rows.join(F.broadcast(others), "_home", "left")
+        rows.join(F.broadcast(others), "_slice", "left")
         .withColumns({name: F.expr(f"{name} + coalesce(_other_{name}, 0)") for name in names})
         .drop(*(f"_other_{name}" for name in names))
     )

@@ -49,18 +49,16 @@ def exact_quartiles(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     return values_at_ranks(cells, keys, sql.array(ranks)).selectExpr(*keys, *quartiles)
 
 
-def estimated_quartiles(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column, exact counts and extremes and sketched quartiles of the finite values, in one scan."""
-    finite = table.selectExpr(*(f"{sql.finite(name)} AS {name}" for name in map(sql.quoted, columns)))
-    sketches = per_column(
-        in_few_tasks(finite),
-        columns,
-        *("count(*) AS num_rows", "count({0}) AS value_count", "min({0}) AS min_value", "max({0}) AS max_value"),
-        f"kll_sketch_agg_double({{0}}, {SKETCH_SIZE}) AS sketch",
-    )
-    quartiles = "if(value_count > 0, kll_sketch_get_quantile_double(sketch, array(0.25D, 0.5D, 0.75D)), NULL)"
-    return sketches.selectExpr("*", f"{quartiles} AS quartiles").selectExpr(
-        *("column_name", "num_rows", "value_count", "min_value"),
-        *(f"quartiles[{index}] AS {name}" for index, name in enumerate(QUARTILES)),
-        "max_value",
-    )
+def estimated_quartiles(table: DataFrame, columns: Sequence[str], extremes: bool = False) -> DataFrame:
+    """Per column, the exact count and sketched quartiles of the finite values, from one scan."""
+    value = sql.finite("{0}")
+    measures = ["count(*) AS num_rows", f"kll_sketch_agg_double({value}, {SKETCH_SIZE}) AS sketch"]
+    if extremes:
+        measures += [f"min({value}) AS min_value", f"max({value}) AS max_value"]
+    count = "kll_sketch_get_n_double(sketch)"
+    quartiles = [
+        f"if({count} > 0, kll_sketch_get_quantile_double(sketch, {quarter / 4}D), NULL) AS {name}"
+        for quarter, name in enumerate(QUARTILES, 1)
+    ]
+    sketches = per_column(in_few_tasks(table), columns, *measures)
+    return sketches.selectExpr("* EXCEPT (sketch)", f"{count} AS value_count", *quartiles)

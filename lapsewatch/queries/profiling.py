@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.periods import month_start
 from lapsewatch.operators import profiling
 from lapsewatch.operators.quality import audit_policies
-from lapsewatch.operators.quantiles import estimated_quartiles
+from lapsewatch.operators.quantiles import QUARTILES, estimated_quartiles
 from lapsewatch.plans.profile import profile_extracts
 from lapsewatch.runtime import new_folder
 from lapsewatch.sources.replay import restore_extracts
@@ -71,7 +71,8 @@ def panel_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_numeric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched quartiles of every numeric column from a single scan."""
     fields = _fields(spark, data_dir)
-    return estimated_quartiles(fields, profiling.numeric_columns(fields)).drop("num_rows")
+    quartiles = estimated_quartiles(fields, profiling.numeric_columns(fields), extremes=True)
+    return quartiles.select("column_name", "value_count", "min_value", *QUARTILES, "max_value")
 
 
 def approx_categorical_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.models.network import LOGITS
+from lapsewatch.models.network import MODEL_KINDS
 from lapsewatch.models.training import Training
 from lapsewatch.operators.rebalancing import Rebalancing
 from lapsewatch.plans.backtest import backtest
@@ -33,10 +33,13 @@ STREAMS = {
     "scores": ScoreMonitor,
 }
 
-_EXTRACTS, _RECORDS = "folder of CSV extracts", "Parquet table of policy records"
+_EXTRACTS = "a CSV extract, or a folder of them"
+_RECORDS = "Parquet table of policy records"
+_INFER = "load whichever columns the files deliver, instead of the standard ones"
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the job that the arguments name, and print its summary if it has one."""
     options = _parser().parse_args(arguments)
     summary = options.job(spark or build_session(options.master), options)
     if summary is not None:
@@ -45,7 +48,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load CSV extracts into a typed table and set unreadable lines aside."""
-    return ingest_extracts(spark, options.input, options.output).quarantine.groupBy("reason").count()
+    _, quarantine = ingest_extracts(spark, options.input, options.output, options.infer_columns)
+    return quarantine.groupBy("reason").count()
 
 
 def _profile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -55,13 +59,15 @@ def _profile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _features(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the table of model features and print their names in order."""
-    print(*build_feature_table(spark.read.parquet(options.input), options.output)[1].model_inputs, sep="\n")
+    _, preparation = build_feature_table(spark.read.parquet(options.input), options.output)
+    print(*preparation.model_inputs, sep="\n")
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Train, rank, explain and save churn models."""
     settings = Settings(
         kinds=tuple(options.models),
+        infer_columns=options.infer_columns,
         steps=options.steps,
         horizon=options.horizon,
         test_share=options.test_share,
@@ -119,14 +125,15 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(job=job)
         return subparser
 
-    command(_ingest, _EXTRACTS)
+    command(_ingest, _EXTRACTS).add_argument("--infer-columns", action="store_true", help=_INFER)
     command(_profile, _EXTRACTS)
     command(_features, _RECORDS)
 
     train, defaults = command(_train, _EXTRACTS), Settings()
-    train.add_argument("--models", nargs="+", choices=LOGITS, default=defaults.kinds)
+    train.add_argument("--infer-columns", action="store_true", help=_INFER)
+    train.add_argument("--models", nargs="+", choices=MODEL_KINDS, default=defaults.kinds)
     train.add_argument("--epochs", type=int, default=defaults.training.epochs)
-    train.add_argument("--batch-size", type=int, default=defaults.training.batch_size)
+    train.add_argument("--batch-size", type=int, help="windows per update; by default it grows with the data")
     train.add_argument("--steps", type=int, default=defaults.steps, help="records per window")
     train.add_argument("--horizon", type=int, default=defaults.horizon, help="records from a window to its label")
     train.add_argument("--test-share", type=Fraction, default=defaults.test_share)

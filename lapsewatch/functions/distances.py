@@ -1,68 +1,103 @@
 """NumPy helpers that compare a bounded group of vectors with another inside one task."""
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 
-BLOCK_ROWS = 256
+BLOCK_ROWS = 128
+MEASURED_AT_ONCE = 1_024
 
-# A generous bound on the relative error of a squared distance taken from dot products.
+# A generous bound on the relative error of a squared distance that is taken from dot products.
 _DOT_PRODUCT_ERROR = 1e-11
 
 
-def as_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    """Packed vectors of one length as the rows of a matrix."""
-    return np.frombuffer(b"".join(vectors.to_pylist()), np.float64).reshape(len(vectors), -1)
+class Finds(NamedTuple):
+    """One entry per neighbour, ordered by the row of the point that found it and then by nearness."""
 
+    rows: np.ndarray
+    neighbour_ids: np.ndarray
+    distances: np.ndarray
 
-def _squared_distances(rows: np.ndarray, columns: np.ndarray):
-    """Yield, for blocks of rows: their slice, fast squared distances, and a bound on the error."""
-    centre = np.median(columns[:15], axis=0)
-    rows, columns = rows - centre, columns - centre
-    row_norms, column_norms = np.einsum("ij,ij->i", rows, rows), np.einsum("ij,ij->i", columns, columns)
-    for start in range(0, len(rows), BLOCK_ROWS):
-        block = slice(start, start + BLOCK_ROWS)
-        norms = row_norms[block, None] + column_norms
-        yield block, norms - 2 * (rows[block] @ columns.T), _DOT_PRODUCT_ERROR * norms
+    @property
+    def ranks(self) -> np.ndarray:
+        """Each entry's place among its point's entries, from 1."""
+        return np.arange(1, len(self.rows) + 1) - np.searchsorted(self.rows, self.rows)
 
 
-def reachable_pivots(points: np.ndarray, radii: np.ndarray | None, pivots: np.ndarray):
-    """Index pairs of each point with its nearest pivot, and with all whose region its radius reaches.
+def pack_vectors(vectors: pa.Array) -> pa.Array:
+    """Vectors as bytes, which Spark moves and compares at once. Adding 0 turns -0.0 into 0.0."""
+    matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1) + 0.0
+    return pa.array([row.tobytes() for row in matrix], pa.binary())
+
+
+def reachable_pivots(points: pa.Table, pivots: pa.Table, radii: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Row pairs of each point with its nearest pivot, and with all whose region its radius reaches.
 
     A pivot's region lies beyond the plane midway between it and the point's nearest pivot, so the
     distance to that plane is a lower bound for everything in the region.
     """
-    apart = np.sqrt(np.vstack([squared + error for _, squared, error in _squared_distances(pivots, pivots)]))
+    centres = _matrix(pivots)
+    between_pivots = [squared + _error(norms, squared) for _, norms, squared in _squared_distances(centres, centres)]
+    apart = np.sqrt(np.vstack(between_pivots))
     reached = np.zeros((len(points), len(pivots)), bool)
-    for block, squared, error in _squared_distances(points, pivots):
+    for block, norms, squared in _squared_distances(_matrix(points), centres):
         nearest = np.nan_to_num(squared, nan=np.inf).argmin(1)
         own = np.arange(len(nearest)), nearest
         if radii is not None:
-            gap = squared - error - (squared[own] + error[own])[:, None]
+            gap = squared - squared[own][:, None] - 2 * _error(norms, squared)
             reached[block] = ~(gap > 2 * radii[block, None] * apart[nearest])
         reached[block][own] = True
     return reached.nonzero()
 
 
-def closest_members(
-    points: np.ndarray, ids: np.ndarray, radii: np.ndarray, members: np.ndarray, member_ids: np.ndarray, k: int, unit: float
-):
-    """(point index, member id, distance) of each point's ``k`` nearest other members within its radius.
+def closest_members(points: pa.Table, members: pa.Table, k: int, unit: float) -> Finds:
+    """Each point's ``k`` nearest other members within its ``radius``.
 
     Fast distances shortlist the candidates, which are then measured exactly and ordered by their
     distance in whole ``unit`` steps and by id.
     """
+    vectors, member_vectors, radii = _matrix(points), _matrix(members), points["radius"].to_numpy()
     shortlist = []
-    for block, squared, error in _squared_distances(points, members):
-        is_other = ids[block, None] != member_ids
-        reach = radii[block]
+    for block, norms, squared in _squared_distances(vectors, member_vectors):
+        reach = radii[block, None]
         if len(members) > k:
-            kth = np.partition(np.where(is_other, squared + error, np.inf), k - 1, axis=1)[:, k - 1]
-            reach = np.fmin(reach, np.sqrt(kth) + unit)
-        shortlist.append(np.argwhere(is_other & ~(squared - error > reach[:, None] ** 2)) + [block.start, 0])
-    pairs = np.vstack(shortlist)
-    chunks = np.array_split(pairs, len(pairs) // (8 * BLOCK_ROWS) + 1)
-    distances = np.concatenate([np.linalg.norm(points[c[:, 0]] - members[c[:, 1]], axis=1) for c in chunks])
-    owners, found = pairs[:, 0], member_ids[pairs[:, 1]]
-    order = np.lexsort((found, np.rint(distances / unit), owners))
-    kept = order[np.arange(len(owners)) - np.searchsorted(owners, owners) < k]
-    return owners[kept], found[kept], distances[kept]
+            # The k + 1 nearest members hold k others, even if the point itself is among them.
+            enough = np.partition(squared, k, axis=1)[:, [k]]
+            reach = np.fmin(reach, np.sqrt(enough + _error(norms, enough)) + unit)
+        too_far = squared > reach**2 + _error(norms, reach**2)
+        shortlist.append(np.flatnonzero(~too_far) + block.start * len(members))
+    rows, columns = np.divmod(np.concatenate(shortlist), len(members))
+
+    chunks = np.array_split(np.arange(len(rows)), len(rows) // MEASURED_AT_ONCE + 1)
+    distances = np.concatenate([np.linalg.norm(vectors[rows[c]] - member_vectors[columns[c]], axis=1) for c in chunks])
+    ids = members["id"].to_numpy()[columns]
+    order = np.lexsort((ids, np.rint(distances / unit), rows))
+    order = order[ids[order] != points["id"].to_numpy()[rows[order]]]
+    finds = Finds(rows[order], ids[order], distances[order])
+    return Finds(*(column[finds.ranks <= k] for column in finds))
+
+
+def _matrix(points: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(points["vector"].to_pylist()), np.float64).reshape(len(points), -1)
+
+
+def _squared_distances(rows: np.ndarray, columns: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """For blocks of rows: their slice, their squared norms and their fast squared distances."""
+    centre = np.median(columns[:15], axis=0)
+    columns = columns - centre
+    column_norms = np.einsum("ij,ij->i", columns, columns)
+    for start in range(0, len(rows), BLOCK_ROWS):
+        block = slice(start, start + BLOCK_ROWS)
+        centred = rows[block] - centre
+        norms = np.einsum("ij,ij->i", centred, centred)[:, None]
+        squared = (-2 * centred) @ columns.T
+        squared += column_norms
+        squared += norms
+        yield block, norms, squared
+
+
+def _error(norms: np.ndarray, squared: np.ndarray) -> np.ndarray:
+    """How far off a fast squared distance can be, for a point with that squared norm."""
+    return _DOT_PRODUCT_ERROR * (norms + np.abs(squared))

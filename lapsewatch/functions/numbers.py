@@ -11,9 +11,13 @@ _NUMBER = r"\A\s*+[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|(?i:infinity|
 _INTEGER = r"\A\s*+[+-]?\d++\s*+\z"
 
 
+def is_number(text: Column) -> Column:
+    return text.rlike(_NUMBER)
+
+
 def to_number(text: Column) -> Column:
     """The double that the text spells, such as ``12.5``, ``1e3`` or ``-inf``; otherwise null."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    return F.when(is_number(text), text.try_cast("double"))
 
 
 def to_integer(text: Column) -> Column:
@@ -27,5 +31,5 @@ def to_whole_number(text: Column, kind: str = "bigint") -> Column:
     The value goes through a decimal, because a double would corrupt long identifiers.
     """
     exact = text.try_cast("decimal(38, 18)")
-    is_whole = (to_number(text) % 1 == 0) & (exact % 1 == 0)
+    is_whole = (to_number(text) % 1).eqNullSafe(0) & (exact % 1 == 0)
     return F.coalesce(to_integer(text), F.when(is_whole, exact.try_cast("bigint"))).try_cast(kind)

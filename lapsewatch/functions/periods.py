@@ -3,17 +3,21 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.numbers import to_whole_number
+
 FIRST_YEAR, LAST_YEAR = 1900, 2200
 SECONDS_PER_DAY = 86_400
 
-_PERIOD = r"\A\s*+(\d{6}|\d{4}-\d{2}(?:-\d{2})?)\s*+\z"
+_WHITE_SPACE = " \t\n\v\f\r"
+_PERIOD = r"\A\d{4}(?:\d{2}|-\d{2}|-\d{2}-\d{2})\z"
 
 
 def to_period_date(text: Column) -> Column:
     """Read ``yyyyMM``, ``yyyy-MM`` or ``yyyy-MM-dd``; anything but a real date gives null."""
-    period = F.regexp_replace(F.regexp_extract(text, _PERIOD, 1), r"\A(\d{4})(\d{2})", "$1-$2")
-    date = period.try_cast("date")
-    return F.when(F.year(date).between(FIRST_YEAR, LAST_YEAR), date)
+    period = F.btrim(text, F.lit(_WHITE_SPACE))
+    plausible = period.rlike(_PERIOD) & period.substr(1, 4).between(str(FIRST_YEAR), str(LAST_YEAR))
+    with_dash = F.when(period.contains("-"), period).otherwise(F.overlay(period, F.lit("-"), 5, 0))
+    return F.when(plausible, with_dash.try_cast("date"))
 
 
 def month_number(date: Column) -> Column:
@@ -21,6 +25,11 @@ def month_number(date: Column) -> Column:
     return F.year(date) * 100 + F.month(date)
 
 
+def to_month(text: Column) -> Column:
+    """A whole number as it stands, or else the yyyymm of whatever ``to_period_date`` can read."""
+    return F.coalesce(to_whole_number(text, "int"), month_number(to_period_date(text)))
+
+
 def is_valid_month(month: Column) -> Column:
     """Whether an integer is a plausible yyyymm; false for null."""
     in_range = month.between(FIRST_YEAR * 100, LAST_YEAR * 100 + 12)
@@ -38,4 +47,5 @@ def month_index(month: Column) -> Column:
 
 
 def utc_day(instant: Column) -> Column:
+    """The date of a timestamp in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))

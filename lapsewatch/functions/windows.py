@@ -8,9 +8,13 @@ from lapsewatch.schema import MEASURES, WINDOW_STEPS
 
 
 def is_well_formed(steps: int = WINDOW_STEPS, width: int = len(MEASURES)) -> Column:
-    """Whether column ``x`` holds exactly ``steps`` by ``width`` finite numbers; never null."""
-    full_step = f"size(step) = {width} AND forall(step, cell -> {sql.is_finite('cell')})"
-    return F.expr(f"coalesce(size(x) = {steps} AND forall(x, step -> {full_step}), false)")
+    """Whether column ``x`` holds exactly ``steps`` by ``width`` finite numbers; never null.
+
+    No lambda runs per cell. A step's maximum reveals NaN and infinity, and searching it for minus
+    infinity gives null, not false, if it holds a null.
+    """
+    finite = f"array_max(step) < {sql.INFINITY} AND NOT array_contains(step, -{sql.INFINITY})"
+    return F.expr(f"coalesce(size(x) = {steps} AND forall(x, step -> size(step) = {width} AND {finite}), false)")
 
 
 def interpolate(start: str, end: str, gap: str) -> Column:

@@ -1,0 +1,57 @@
+"""What each model costs to keep and to run, measured where it runs: inside the scoring tasks."""
+
+import time
+import tracemalloc
+from collections.abc import Iterator, Mapping
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lapsewatch.models.network import Network
+from lapsewatch.models.scoring import BLOCK_WINDOWS, score_batch
+
+# Weights are trained in single precision.
+BYTES_PER_PARAMETER = 4
+MEGABYTE = 1 << 20
+
+_READINGS = "model string, parameters bigint, windows bigint, seconds double, peak_bytes bigint"
+
+
+def scoring_costs(windows: DataFrame, networks: Mapping[str, Network]) -> DataFrame:
+    """Per model: its size, the processor time for scoring all ``windows``, and a task's working memory."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        peaks = {}
+        for batch in batches:
+            for name, network in networks.items():
+                if name not in peaks:
+                    peaks[name] = _peak_bytes(network, batch["x"][:BLOCK_WINDOWS])
+                started = time.process_time()
+                score_batch(network, batch["x"])
+                reading = {
+                    "model": name,
+                    "parameters": network.parameter_count,
+                    "windows": len(batch),
+                    "seconds": time.process_time() - started,
+                    "peak_bytes": peaks[name],
+                }
+                yield pa.RecordBatch.from_pylist([reading])
+
+    readings = windows.select("x").mapInArrow(measure, _READINGS)
+    return readings.groupBy("model", "parameters").agg(
+        (F.col("parameters") * BYTES_PER_PARAMETER / MEGABYTE).alias("size_mb"),
+        F.sum("windows").alias("windows"),
+        F.sum("seconds").alias("scoring_seconds"),
+        (1_000 * F.sum("seconds") / F.sum("windows")).alias("ms_per_window"),
+        (F.max("peak_bytes") / MEGABYTE).alias("working_mb"),
+    )
+
+
+def _peak_bytes(network: Network, x: pa.ListArray) -> int:
+    tracemalloc.start()
+    try:
+        score_batch(network, x)
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()

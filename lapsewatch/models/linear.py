@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from lapsewatch.models.loss import SCORE_MARGIN, FocalLoss
-from lapsewatch.models.shards import Shard, Shards
+from lapsewatch.models.shards import Block, Shards
 
 GRADIENT_TOLERANCE = 1e-6
 MAX_PASSES = 200
@@ -36,14 +36,14 @@ def fit_focal_logistic(
     with Shards(windows, rows, shape, np.float64) as shards:
         centre, spread = shards.standardisation(per_step=True)
 
-        def derivatives(shard: Shard, coefficients: np.ndarray) -> np.ndarray:
-            inputs = np.insert(((shard.windows - centre) / spread).reshape(-1, terms - 1), 0, 1, axis=1)
+        def derivatives(block: Block, coefficients: np.ndarray) -> np.ndarray:
+            inputs = np.insert(((block.windows - centre) / spread).reshape(-1, terms - 1), 0, 1, axis=1)
             logits = inputs @ coefficients
-            unclipped = shard.weights * (np.abs(logits) < math.log(1 / SCORE_MARGIN - 1))
-            convex = np.maximum(loss.curvatures(shard.labels, logits), 0)
+            unclipped = block.weights * (np.abs(logits) < math.log(1 / SCORE_MARGIN - 1))
+            convex = np.maximum(loss.curvatures(block.labels, logits), 0)
             return np.r_[
-                shard.weights @ loss.of_logits(shard.labels, logits),
-                (unclipped * loss.slopes(shard.labels, logits)) @ inputs,
+                block.weights @ loss.of_logits(block.labels, logits),
+                (unclipped * loss.slopes(block.labels, logits)) @ inputs,
                 ((inputs.T * (unclipped * convex)) @ inputs).ravel(),
             ]
 
@@ -51,7 +51,7 @@ def fit_focal_logistic(
         best, objective, step = np.zeros(terms), np.inf, np.zeros(terms)
         for _ in range(MAX_PASSES):
             trial = best - step
-            means = shards.total(partial(derivatives, coefficients=trial), zero) / max(rows, 1)
+            means = shards.sum_over_blocks(partial(derivatives, coefficients=trial), zero) / max(rows, 1)
             if means[0] + penalty @ trial**2 > objective:
                 step /= 2
                 continue

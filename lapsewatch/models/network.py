@@ -1,7 +1,8 @@
 """The seven kinds of window classifier, and a classifier together with its weights."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 
@@ -24,6 +25,7 @@ from lapsewatch.models.layers import (
 )
 
 NETWORK_KINDS = ("mixer", "lstm", "gru", "conv", "dense", "pooled")
+MODEL_KINDS = ("logistic", *NETWORK_KINDS)
 
 # Layer widths.
 HIDDEN_UNITS, DENSE_UNITS, HEAD_UNITS = 64, 128, 32
@@ -94,8 +96,13 @@ class Network:
 
     @property
     def parameter_count(self) -> int:
-        trained = [layer for name, layer in self.layers.items() if name != SCALE_LAYER]
-        return sum(kernel.size + bias.size for kernel, bias in trained)
+        """The number of trained values. The normalising layer trains only its diagonal."""
+        shapes = kernel_shapes(self.kind, *self.shape)
+        return sum(outputs * (2 if name == "norm" else inputs + 1) for name, (inputs, outputs) in shapes.items())
+
+    def in_single_precision(self) -> Self:
+        """A copy that computes twice as fast on single-precision windows."""
+        return replace(self, layers={name: tuple(map(np.float32, layer)) for name, layer in self.layers.items()})
 
     def logits(self, windows: np.ndarray) -> tuple[np.ndarray, Callable]:
         """One logit per window, as a column, and the way back to the windows' cells."""
@@ -103,4 +110,5 @@ class Network:
         return chain(*scaling, LOGITS[self.kind])(Weights(self.layers), windows)
 
     def scores(self, windows: np.ndarray) -> np.ndarray:
+        """Each window's probability of churn."""
         return sigmoid(self.logits(windows)[0][:, 0])

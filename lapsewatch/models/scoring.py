@@ -22,34 +22,41 @@ def churn_score(network: Network) -> Column:
         return F.when(is_well_formed(*network.shape), F.expr(f"1 / (1 + exp(-({linear_logit(network)})))"))
 
     def score(x: pa.Array) -> pa.Array:
-        rows, windows = _well_formed_windows(x, *network.shape)
-        padded = np.pad(windows, [(0, -len(windows) % BLOCK_WINDOWS), (0, 0), (0, 0)])
-        blocks = padded.reshape(-1, BLOCK_WINDOWS, *network.shape)
-        scores = np.full(len(x), np.nan)
-        scores[rows] = np.ravel([network.scores(block) for block in blocks])[: len(windows)]
-        return pa.array(scores, mask=np.isnan(scores))
+        return score_batch(network, x)
 
     return F.arrow_udf(score, "double")("x")
 
 
-def _well_formed_windows(x: pa.ListArray, steps: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The row numbers and cells of a batch's complete, finite windows.
+def score_batch(network: Network, x: pa.ListArray) -> pa.Array:
+    """``churn_score`` for one Arrow batch of windows."""
+    blocks = (x.slice(start, BLOCK_WINDOWS) for start in range(0, len(x), BLOCK_WINDOWS))
+    return pa.array(np.concatenate([_score_block(network, block) for block in blocks]), from_pandas=True)
 
-    The cells cross into Python anyway, where one vectorised check is far cheaper than Spark's.
+
+def _score_block(network: Network, x: pa.ListArray) -> np.ndarray:
+    """The scores of at most ``BLOCK_WINDOWS`` windows, with NaN for malformed ones.
+
+    The cells cross into Python anyway, so they are checked there rather than by Spark.
     """
+    steps, width = network.shape
     rows = np.flatnonzero(x.value_lengths().fill_null(0).to_numpy() == steps)
     widths = x.take(rows).flatten().value_lengths().fill_null(0).to_numpy()
     rows = rows[(widths.reshape(-1, steps) == width).all(1)]
-    windows = x.take(rows).flatten().flatten().to_numpy(zero_copy_only=False).reshape(-1, steps, width)
-    finite = np.isfinite(windows).all((1, 2))
-    return rows[finite], windows[finite]
+    cells = x.take(rows).flatten().flatten().to_numpy(zero_copy_only=False)
+
+    windows = np.full((BLOCK_WINDOWS, steps, width), np.nan)
+    windows[rows] = cells.reshape(-1, steps, width)
+    well_formed = np.isfinite(windows).all((1, 2))
+    windows[~well_formed] = 0
+    return np.where(well_formed, network.scores(windows), np.nan)[: len(x)]
 
 
 def linear_logit(network: Network) -> str:
     """SQL for the logit of an unscaled linear model, which needs no Python at all."""
     kernel, bias = network.layers["out"]
     weights = np.ndenumerate(kernel.reshape(network.shape))
-    return " + ".join([*(f"x[{step}][{at}] * {sql.number(weight)}" for (step, at), weight in weights), sql.number(bias[0])])
+    products = [f"x[{step}][{at}] * {sql.number(weight)}" for (step, at), weight in weights]
+    return " + ".join([*products, sql.number(bias[0])])
 
 
 def score_log(windows: DataFrame, networks: Mapping[str, Network]) -> DataFrame:

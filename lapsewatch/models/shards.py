@@ -1,11 +1,13 @@
 """Training windows, dealt at random into cached shards that iterative fits sum over.
 
-Which windows share a shard, their order and the order of every sum depend on the data alone. A
-fit therefore gives the same result on any cluster, and a lost shard is rebuilt exactly.
+A shard is one partition, and a task streams through it block by block. Which windows share a
+shard, their order and the order of every sum depend on the data alone. A fit therefore gives the
+same result on any cluster, and a shard that is lost with its executor is rebuilt exactly.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -16,27 +18,30 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.draws import DEFAULT_SEED, random_long
 
-MAX_SHARD_BYTES = 64 << 20
+BLOCK_ROWS = 1_024
+MAX_SHARD_BYTES = 128 << 20
+
+# Shards' results are added up in groups of this many, until they are small enough to collect.
 SUMMED_AT_ONCE = 32
+MAX_COLLECTED_BYTES = 4 << 20
 
-_PARTIAL_SUMS = "shard bigint, total binary"
 
+class Block(NamedTuple):
+    """Up to ``BLOCK_ROWS`` consecutive windows of one shard."""
 
-class Shard(NamedTuple):
-    number: int
     windows: np.ndarray
     labels: np.ndarray
     weights: np.ndarray
 
 
 def shard_count(rows: int, row_bytes: int) -> int:
-    """Enough shards to fit in memory. Below that, their number and size grow together."""
+    """Shards grow in number and size together, until their size reaches ``MAX_SHARD_BYTES``."""
     balanced = 1 << max(0, math.isqrt(rows // 256).bit_length() - 1)
     return max(balanced, math.ceil(rows * row_bytes / MAX_SHARD_BYTES))
 
 
 class Shards:
-    """Holds ``rows`` windows of ``shape`` with their ``label`` and ``weight`` until the block ends.
+    """Caches ``rows`` windows of ``shape`` with their ``label`` and ``weight`` for a ``with`` block.
 
     The columns other than ``x`` must tell the windows apart.
     """
@@ -47,59 +52,45 @@ class Shards:
         self.rows, self.shape, self.dtype = rows, shape, dtype
         self.count = shard_count(rows, math.prod(shape) * np.dtype(dtype).itemsize)
         place = random_long("shards", *(name for name in windows.columns if name != "x"), seed=seed)
-
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            limit, parts = np.finfo(dtype).max, []
-            for batch in batches:
-                number = batch["shard"][0].as_py()
-                cells = batch["cells"].flatten().to_numpy().reshape(len(batch), -1)
-                parts.append((batch["place"].to_numpy(), cells.clip(-limit, limit).astype(dtype)))
-            if parts:
-                places, cells = map(np.concatenate, zip(*parts))
-                yield pa.record_batch({"shard": [number], "cells": [cells[places.argsort()].tobytes()]})
-
-        self._packed = (
-            windows.select(place.alias("place"), F.concat(F.array("label", "weight"), F.flatten("x")).alias("cells"))
+        self._blocks = (
+            windows.select(place.alias("place"), "label", "weight", "x")
             .repartition(self.count, "place")
-            .withColumn("shard", F.spark_partition_id())
-            .mapInArrow(pack, "shard bigint, cells binary")
+            .sortWithinPartitions("place")
+            .mapInArrow(partial(_pack, dtype=dtype), "block binary")
         )
 
     def __enter__(self) -> Self:
-        self._packed.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        self._blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         return self
 
     def __exit__(self, *error) -> None:
-        self._packed.unpersist()
+        self._blocks.unpersist()
 
-    def total(self, work: Callable[[Shard], np.ndarray], zero: np.ndarray) -> np.ndarray:
+    def sum_over_shards(self, work: Callable[[Iterator[Block]], np.ndarray], zero: np.ndarray) -> np.ndarray:
         """The sum of ``work`` over all shards, in the shape and type of ``zero``.
 
-        The results are model-sized. They are added up in a tree, so no process receives more than
-        ``SUMMED_AT_ONCE`` of them.
+        Each result is as large as a model, so the cluster adds them up in a tree.
         """
-        shape, cell_type, sum_type = self.shape, self.dtype, zero.dtype
+        unpack = partial(_unpack, shape=self.shape, dtype=self.dtype)
+        shape, dtype = zero.shape, zero.dtype
 
         def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for number, packed in zip(batch["shard"].to_pylist(), batch["cells"]):
-                    cells = np.frombuffer(packed.as_buffer(), cell_type).reshape(-1, 2 + math.prod(shape))
-                    shard = Shard(number, cells[:, 2:].reshape(-1, *shape), cells[:, 0], cells[:, 1])
-                    result = np.asarray(work(shard), sum_type)
-                    yield pa.record_batch({"shard": [number], "total": [result.tobytes()]})
-
-        def add_up(partials: pa.Table) -> np.ndarray:
-            return sum(np.frombuffer(total.as_buffer(), sum_type) for total in partials.sort_by("shard")["total"])
-
-        def add_group(partials: pa.Table) -> pa.Table:
-            group = partials["shard"][0].as_py() // SUMMED_AT_ONCE
-            return pa.table({"shard": [group], "total": [add_up(partials).tobytes()]})
-
-        partials, remaining = self._packed.mapInArrow(visit, _PARTIAL_SUMS), self.count
-        while remaining > SUMMED_AT_ONCE:
-            partials = partials.groupBy(F.expr(f"shard div {SUMMED_AT_ONCE}")).applyInArrow(add_group, _PARTIAL_SUMS)
+            yield pa.record_batch({"total": [np.full(shape, work(unpack(batches)), dtype).tobytes()]})
+
+        def add_group(key: tuple[pa.Scalar], parts: pa.Table) -> pa.Table:
+            return pa.table({"part": [key[0].as_py()], "total": [_add_up(parts, dtype).tobytes()]})
+
+        parts = self._blocks.mapInArrow(visit, "total binary").withColumn("part", F.spark_partition_id())
+        remaining = self.count
+        while remaining > 1 and remaining * zero.nbytes > MAX_COLLECTED_BYTES:
+            groups = parts.groupBy(F.expr(f"part div {SUMMED_AT_ONCE}"))
+            parts = groups.applyInArrow(add_group, "part bigint, total binary")
             remaining = math.ceil(remaining / SUMMED_AT_ONCE)
-        return (zero.ravel() + add_up(partials.toArrow())).reshape(zero.shape)
+        return (zero.ravel() + _add_up(parts.toArrow(), dtype)).reshape(shape)
+
+    def sum_over_blocks(self, work: Callable[[Block], np.ndarray], zero: np.ndarray) -> np.ndarray:
+        """The sum of ``work`` over all blocks of all shards."""
+        return self.sum_over_shards(lambda blocks: sum(map(work, blocks)), zero)
 
     def standardisation(self, per_step: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """Mean and population deviation of each feature, or of each cell; 1 for a constant one."""
@@ -107,13 +98,37 @@ class Shards:
         centre = np.zeros(self.shape if per_step else self.shape[1:])
         values = max(1, self.rows * math.prod(self.shape) // centre.size)
 
-        def moments(shard: Shard) -> np.ndarray:
-            offsets = shard.windows - centre
-            return np.stack([offsets.sum(axes), np.square(offsets).sum(axes)])
+        def moments(block: Block) -> np.ndarray:
+            offsets = block.windows - centre
+            return np.stack([offsets.sum(axes), np.square(offsets, out=offsets).sum(axes)])
 
         # The second pass measures from the first one's mean, which avoids cancellation.
         for _ in range(2):
-            shift, square = self.total(moments, np.zeros((2, *centre.shape))) / values
+            shift, square = self.sum_over_blocks(moments, np.zeros((2, *centre.shape))) / values
             centre = centre + shift
         variance = square - shift * shift
         return centre, np.sqrt(np.where(variance > 1e-9 * square, variance, 1))
+
+
+def _pack(batches: Iterator[pa.RecordBatch], dtype) -> Iterator[pa.RecordBatch]:
+    """Store each block as the bytes of one matrix, which later passes get back without conversion."""
+    limit, pending = np.finfo(dtype).max, []
+    for batch in batches:
+        cells = batch["x"].flatten().flatten().to_numpy().reshape(len(batch), -1).clip(-limit, limit)
+        labels, weights = (batch[name].to_numpy()[:, None] for name in ("label", "weight"))
+        rows = np.vstack([*pending, np.hstack([labels, weights, cells], dtype=dtype)])
+        *full, last = np.split(rows, range(BLOCK_ROWS, len(rows), BLOCK_ROWS))
+        yield from (pa.record_batch({"block": [block.tobytes()]}) for block in full)
+        pending = [last]
+    yield from (pa.record_batch({"block": [block.tobytes()]}) for block in pending)
+
+
+def _unpack(batches: Iterator[pa.RecordBatch], shape: tuple[int, int], dtype) -> Iterator[Block]:
+    for batch in batches:
+        for packed in batch["block"]:
+            rows = np.frombuffer(packed.as_buffer(), dtype).reshape(-1, 2 + math.prod(shape))
+            yield Block(rows[:, 2:].reshape(-1, *shape), rows[:, 0], rows[:, 1])
+
+
+def _add_up(parts: pa.Table, dtype) -> np.ndarray:
+    return sum(np.frombuffer(total.as_buffer(), dtype) for total in parts.sort_by("part")["total"])

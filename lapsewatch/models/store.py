@@ -43,7 +43,8 @@ def save_network(spark: SparkSession, network: Network, output: str, name: str |
     """Store the weights and feature order under the model's name, replacing an earlier copy."""
     folder = model_folder(output, name or network.kind)
     rows = [
-        (f"{network.kind}.{layer}", network.kind, list(kernel), bias) for layer, (kernel, bias) in network.layers.items()
+        (f"{network.kind}.{layer}", network.kind, list(kernel), bias)
+        for layer, (kernel, bias) in network.layers.items()
     ]
     write_table(local_table(spark, rows, NETWORK_WEIGHTS).coalesce(1), folder, "weights")
     description = {"kind": network.kind, "steps": network.steps, "features": network.features}

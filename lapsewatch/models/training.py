@@ -7,7 +7,7 @@ of model share each pass over the data.
 
 import math
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,23 +18,36 @@ from lapsewatch.functions.draws import DEFAULT_SEED
 from lapsewatch.models.layers import Layers, Weights
 from lapsewatch.models.loss import FocalLoss
 from lapsewatch.models.network import LOGITS, SCALE_LAYER, Network, initial_layers, kernel_shapes
-from lapsewatch.models.shards import Shard, Shards
+from lapsewatch.models.shards import Block, Shards
 from lapsewatch.schema import WINDOW_STEPS
 
 # Adam's decay rates for the mean and the square of the gradient, and its stabiliser.
 MEAN_DECAY, SQUARE_DECAY, ADAM_EPSILON = 0.9, 0.999, 1e-7
+NEGLIGIBLE = 1e-25
+
+BATCH_SIZES = (32, 64, 128, 256)
+MIN_UPDATES_PER_EPOCH = 32
 
 
 @dataclass(frozen=True)
 class Training:
-    """How long and on which loss models are trained."""
+    """How long and on which loss models are trained.
+
+    Attributes:
+        batch_size: Windows per update. By default it grows with the data, because large batches
+            take half the time per window while small sets need many small steps.
+    """
 
     epochs: int = 30
-    batch_size: int = 32
+    batch_size: int | None = None
     learning_rate: float = 1e-3
     loss: FocalLoss = FocalLoss()
     seed: int = DEFAULT_SEED
 
+    def batch_size_for(self, shard_rows: float) -> int:
+        affordable = [size for size in BATCH_SIZES if shard_rows / size >= MIN_UPDATES_PER_EPOCH]
+        return self.batch_size or max(affordable, default=BATCH_SIZES[0])
+
 
 class Progress(NamedTuple):
     """All that is needed to carry on after ``epoch``.
@@ -71,47 +84,44 @@ class Trainer:
         return progress
 
     def start(self, shards: Shards) -> Progress:
+        """Fresh weights, and the scaling that the windows call for."""
         models = [initial_layers(kind, self.steps, len(self.features), self.settings.seed) for kind in self.kinds]
         weights = np.concatenate([part.ravel() for layers in models for layer in layers.values() for part in layer])
         state = np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)]).astype(np.float32)
         return Progress(0, state, *shards.standardisation(), np.zeros(len(self.kinds)))
 
     def next_epoch(self, shards: Shards, progress: Progress) -> Progress:
-        epoch, state, centre, spread, seconds = progress
-        rows = shards.rows
-        updates_before = epoch * math.ceil(rows / shards.count / self.settings.batch_size)
-
-        def train_shard(shard: Shard) -> np.ndarray:
-            order = np.random.default_rng([self.settings.seed, epoch, shard.number]).permutation(len(shard.labels))
-            windows = (shard.windows[order] - centre.astype(np.float32)) / spread.astype(np.float32)
-            shuffled = Shard(shard.number, windows, shard.labels[order], shard.weights[order])
-            trained, clock = progress.state.copy(), [time.process_time()]
-            for kind, own_state in self._by_kind(trained).items():
-                self._run_adam(kind, own_state, shuffled, updates_before)
-                clock.append(time.process_time())
-            return np.append(trained * (len(order) / rows), np.diff(clock).astype(np.float32))
-
-        if rows:
-            mixed = shards.total(train_shard, np.zeros(state.size + len(self.kinds), np.float32))
-            state, seconds = mixed[: state.size].reshape(state.shape), seconds + mixed[state.size :]
-        return Progress(epoch + 1, state, centre, spread, seconds)
+        """One pass over all windows. Each shard's result counts in proportion to its size."""
+        rows, state = shards.rows, progress.state
+        if not rows:
+            return progress._replace(epoch=progress.epoch + 1)
+        batch_size = self.settings.batch_size_for(rows / shards.count)
+        updates = progress.epoch * math.ceil(rows / shards.count / batch_size)
+
+        def train_shard(blocks: Iterator[Block]) -> np.ndarray:
+            trained, seen = state.copy(), 0
+            learners = [_Learner(self, kind, own, updates) for kind, own in self._by_kind(trained).items()]
+            for block in self._shuffled(blocks, progress):
+                seen += len(block.labels)
+                for learner in learners:
+                    learner.learn(block, batch_size)
+            return np.append(trained * (seen / rows), np.float32([learner.seconds for learner in learners]))
+
+        mixed = shards.sum_over_shards(train_shard, np.zeros(state.size + len(self.kinds), np.float32))
+        mean_state, seconds = np.split(mixed, [state.size])
+        return progress._replace(
+            epoch=progress.epoch + 1, state=mean_state.reshape(state.shape), seconds=progress.seconds + seconds
+        )
 
     def networks(self, progress: Progress) -> dict[str, Network]:
         """The models as they stand. They take unscaled windows."""
         scale = {SCALE_LAYER: (np.diag(1 / progress.spread), -progress.centre / progress.spread)}
         return {
-            kind: Network(kind, scale | self._layers(kind, state[0].astype(float)), tuple(self.features), self.steps)
+            kind: Network(kind, scale | self.layers(kind, state[0].astype(float)), tuple(self.features), self.steps)
             for kind, state in self._by_kind(progress.state).items()
         }
 
-    def _shapes(self, kind: str) -> dict[str, tuple[int, int]]:
-        return kernel_shapes(kind, self.steps, len(self.features))
-
-    def _by_kind(self, state: np.ndarray) -> dict[str, np.ndarray]:
-        sizes = [sum((inputs + 1) * outputs for inputs, outputs in self._shapes(kind).values()) for kind in self.kinds]
-        return dict(zip(self.kinds, np.split(state, np.cumsum(sizes)[:-1], axis=1)))
-
-    def _layers(self, kind: str, values: np.ndarray) -> Layers:
+    def layers(self, kind: str, values: np.ndarray) -> Layers:
         """Kernels and biases as views of one vector, so that Adam updates them all at once."""
         layers = {}
         for name, (inputs, outputs) in self._shapes(kind).items():
@@ -119,28 +129,58 @@ class Trainer:
             layers[name] = kernel.reshape(inputs, outputs), bias
         return layers
 
-    def _run_adam(self, kind: str, state: np.ndarray, shard: Shard, updates: int) -> None:
-        """One pass over the shard, changing ``state`` in place (Kingma and Ba, 2015)."""
-        values, mean, square = state
-        gradient = np.zeros_like(values)
-        weights = Weights(self._layers(kind, values), self._layers(kind, gradient))
-        for start in range(0, len(shard.labels), self.settings.batch_size):
-            batch = slice(start, start + self.settings.batch_size)
-            logits, back = LOGITS[kind](weights, shard.windows[batch])
-            slopes = shard.weights[batch] * self.settings.loss.slopes(shard.labels[batch], logits[:, 0])
-            gradient.fill(0)
-            back(slopes[:, None] / len(slopes))
-
-            # The moments are kept as decayed sums, and their scaling is folded into the step size.
-            updates += 1
-            mean_scale = (1 - MEAN_DECAY) / (1 - MEAN_DECAY**updates)
-            root_scale = math.sqrt((1 - SQUARE_DECAY) / (1 - SQUARE_DECAY**updates))
-            mean *= MEAN_DECAY
-            mean += gradient
-            square *= SQUARE_DECAY
-            square += np.square(gradient, out=gradient)
-            step = np.sqrt(square, out=gradient)
-            step += ADAM_EPSILON / root_scale
-            np.divide(mean, step, out=step)
-            step *= self.settings.learning_rate * mean_scale / root_scale
-            values -= step
+    def _shapes(self, kind: str) -> dict[str, tuple[int, int]]:
+        return kernel_shapes(kind, self.steps, len(self.features))
+
+    def _by_kind(self, state: np.ndarray) -> dict[str, np.ndarray]:
+        sizes = [sum((inputs + 1) * outputs for inputs, outputs in self._shapes(kind).values()) for kind in self.kinds]
+        return dict(zip(self.kinds, np.split(state, np.cumsum(sizes)[:-1], axis=1)))
+
+    def _shuffled(self, blocks: Iterator[Block], progress: Progress) -> Iterator[Block]:
+        """The blocks with their windows standardised and in this epoch's order."""
+        random = np.random.default_rng([self.settings.seed, progress.epoch])
+        for block in blocks:
+            order = random.permutation(len(block.labels))
+            windows = block.windows[order]
+            windows -= progress.centre.astype(windows.dtype)
+            windows /= progress.spread.astype(windows.dtype)
+            yield Block(windows, block.labels[order], block.weights[order])
+
+
+class _Learner:
+    """Adam (Kingma and Ba, 2015) for one model on one shard. It changes ``state`` in place."""
+
+    def __init__(self, trainer: Trainer, kind: str, state: np.ndarray, updates: int):
+        self.kind, self.settings, self.state, self.updates = kind, trainer.settings, state, updates
+        self.gradient = np.zeros_like(state[0])
+        self.weights = Weights(trainer.layers(kind, state[0]), trainer.layers(kind, self.gradient))
+        self.seconds = 0.0
+
+    def learn(self, block: Block, batch_size: int) -> None:
+        started = time.process_time()
+        for start in range(0, len(block.labels), batch_size):
+            windows, labels, weights = (column[start : start + batch_size] for column in block)
+            logits, back = LOGITS[self.kind](self.weights, windows)
+            slopes = weights * self.settings.loss.slopes(labels, logits[:, 0])
+            self.gradient.fill(0)
+            back(slopes[:, None] / batch_size)
+            self._update()
+        # The moments of idle units decay into subnormal numbers, on which processors are very slow.
+        np.putmask(self.state, np.abs(self.state) < NEGLIGIBLE, 0)
+        self.seconds += time.process_time() - started
+
+    def _update(self) -> None:
+        """The moments are kept as decayed sums, and their scaling is folded into the step size."""
+        values, mean, square = self.state
+        self.updates += 1
+        mean_scale = (1 - MEAN_DECAY) / (1 - MEAN_DECAY**self.updates)
+        root_scale = math.sqrt((1 - SQUARE_DECAY) / (1 - SQUARE_DECAY**self.updates))
+        mean *= MEAN_DECAY
+        mean += self.gradient
+        square *= SQUARE_DECAY
+        square += np.square(self.gradient, out=self.gradient)
+        step = np.sqrt(square, out=self.gradient)
+        step += ADAM_EPSILON / root_scale
+        np.divide(mean, step, out=step)
+        step *= self.settings.learning_rate * mean_scale / root_scale
+        values -= step

@@ -4,7 +4,7 @@ import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions import sql
@@ -13,7 +13,14 @@ from lapsewatch.operators.quantiles import as_cells
 
 
 class ColumnMedians(NamedTuple):
-    """What one column needs for filling. A median that is undefined is None."""
+    """What one column needs for filling. A median that is undefined is None.
+
+    Attributes:
+        known: The number of values that are neither null nor NaN; ``missing`` counts the others.
+        of_known: Their median, infinities included.
+        of_filled: The median of the finite values once the gaps have taken ``of_known``.
+        of_finite: The median of the finite values as they are.
+    """
 
     known: int = 0
     missing: int = 0
@@ -42,7 +49,7 @@ def finite_fill(medians: ColumnMedians) -> Fill:
 
 
 def _median_ranks() -> list[str]:
-    """The ranks behind all three medians, so that one search finds them.
+    """Four pairs of ranks whose midpoints give all three medians, so that one search finds them.
 
     Filling inserts its copies of the first median just before the upper middle rank. Each middle
     value of the filled column is thus one of those copies or an original value at a shifted rank.
@@ -54,11 +61,10 @@ def _median_ranks() -> list[str]:
     def middle(count: str) -> list[str]:
         return [f"(minus_infinite + ({count} - 1) div 2)", f"(minus_infinite + ({count}) div 2)"]
 
-    after_filling = [
-        f"CASE WHEN {rank} < {upper} THEN {rank} WHEN {rank} < {upper} + {copies} THEN {side} ELSE {rank} - {copies} END"
-        for rank in middle(f"{finite} + {copies}")
-        for side in (lower, upper)
-    ]
+    def before_filling(rank: str, side: str) -> str:
+        return f"if({rank} < {upper}, {rank}, if({rank} < {upper} + {copies}, {side}, {rank} - {copies}))"
+
+    after_filling = [before_filling(rank, side) for rank in middle(f"{finite} + {copies}") for side in (lower, upper)]
     return [lower, upper, *after_filling, *middle(finite)]
 
 
@@ -77,7 +83,8 @@ def column_medians(table: DataFrame, columns: Sequence[str]) -> dict[str, Column
         infinite = row.minus_infinite + row.plus_infinite
         of_known, lower, upper, of_finite = map(_midpoint, row.picked[::2], row.picked[1::2])
         finite_medians = (_midpoint(lower, upper), of_finite) if row.n_total > infinite else ()
-        medians[columns[row.column_index]] = ColumnMedians(row.n_total, row.missing, infinite, of_known, *finite_medians)
+        name = columns[row.column_index]
+        medians[name] = ColumnMedians(row.n_total, row.missing, infinite, of_known, *finite_medians)
     return medians
 
 
@@ -87,6 +94,12 @@ def with_missing_flags(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return table.selectExpr("*", *flags)
 
 
+def flagged_names(columns: Sequence[str]) -> Column:
+    """An array of those of ``columns`` whose flag is set."""
+    lists = (f"if({sql.quoted(name + '_miss')} = 1, array({sql.text(name)}), array())" for name in columns)
+    return F.expr(f"concat({', '.join(['cast(array() AS array<string>)', *lists])})")
+
+
 def filled(table: DataFrame, fills: Mapping[str, Fill]) -> DataFrame:
     """Replace the values that are not finite. The filled columns become doubles."""
     columns = {}

@@ -11,180 +11,195 @@ grows with the input except the number of tasks.
 """
 
 from collections.abc import Callable
-from functools import partial
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.distances import as_matrix, closest_members, reachable_pivots
+from lapsewatch.functions import sql
+from lapsewatch.functions.distances import closest_members, pack_vectors, reachable_pivots
 from lapsewatch.functions.draws import random_index, random_long
-from lapsewatch.runtime import broadcast_if_small, checkpointed
+from lapsewatch.runtime import broadcast_if_small, checkpointed, local_table, shuffle_partitions
 
 NEIGHBOURS = 3
-CELL_CAPACITY = 2_048
-MAX_PIVOTS = 127
-MAX_LEVELS = 8
 
 # The part of its search radius that a point explores when near neighbours are good enough.
 APPROXIMATE_REACH = 0.3
 
+# A cell's number holds one byte for each pivot on the way to it. The root is cell 0.
+MAX_PIVOTS = 255
+MAX_LEVELS = 7
+
 _POINTS = "id bigint, vector binary, copy int, home bigint, radius double, reach double, cell bigint"
-_FOUND = "found array<struct<neighbour_id: bigint, distance: double>>"
+_FINDS = "id bigint, found array<struct<neighbour_id: bigint, distance: double>>"
+_POINTS_WITH_FINDS = _FINDS + _POINTS.removeprefix("id bigint")
 
 
-def nearest_neighbours(
-    points: DataFrame,
-    k: int = NEIGHBOURS,
-    reach: float = 1.0,
-    decimals: int = 6,
-    capacity: int = CELL_CAPACITY,
-    max_rows: int | None = None,
-) -> DataFrame:
-    """Each point's ``k`` nearest others by Euclidean distance at ``decimals`` places, then by id.
+class CellSizes(NamedTuple):
+    """A cell of more than ``largest`` points is split into ``typical`` ones. Tasks take ``visitors`` at a time."""
 
-    Args:
-        points: A unique bigint ``id`` and a ``vector`` of finite doubles, all of one length.
-        reach: 1 for the exact answer. Less visits fewer cells, and each returned distance is then
-            at most ``1 / reach`` times the true one.
-        max_rows: A known bound on the number of points, which can save counting them.
+    typical: int = 1_000
+    largest: int = 10_000
+    visitors: int = 2_000
 
-    Returns:
-        ``id``, ``neighbour_rank`` from 1, ``neighbour_id`` and ``distance``.
-    """
-    unit = 10.0**-decimals
-    packed = checkpointed(points.select("id", F.arrow_udf(_pack, "binary")("vector").alias("vector")))
-
-    # Ties go to small ids, so only the first k + 1 copies of a vector can be anyone's neighbour.
-    copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    distinct = packed.withColumn("copy", copy).where(F.col("copy") <= k + 1)
-    members = distinct.selectExpr("*", "0L AS home", "double('inf') AS radius", "1D AS reach", "0L AS cell")
-    fits_one_cell = max_rows is not None and max_rows <= capacity
-    members, levels = (members, []) if fits_one_cell else _partition(members, k, capacity)
-
-    def search_home(cell: pa.Table) -> pa.Table:
-        return cell.append_column("found", _search(cell, cell, k, unit)["found"])
-
-    at_home = checkpointed(members.groupBy("cell").applyInArrow(search_home, f"{_POINTS}, {_FOUND}"))
-    finds = at_home.select("id", "found")
-    if levels:
-        visitors = _visits(at_home, levels, k, reach, unit, capacity)
-        search = partial(_search, k=k, unit=unit)
-        finds = finds.union(_meet(visitors, members, search, f"id bigint, {_FOUND}", capacity)[0])
-
-    nearest_first = Window.partitionBy("id").orderBy(F.rint(F.col("distance") / unit), "neighbour_id")
-    neighbours = (
-        finds.select("id", F.inline("found"))
-        .select("id", F.row_number().over(nearest_first).alias("neighbour_rank"), "neighbour_id", "distance")
-        .where(F.col("neighbour_rank") <= k)
-    )
-    return _with_further_copies(neighbours, packed, at_home.where(F.col("copy") == k + 1))
-
-
-def _partition(points: DataFrame, k: int, capacity: int) -> tuple[DataFrame, list[DataFrame]]:
-    """Split cells until none exceeds ``capacity``. Returns the points and each level's pivots."""
-    points, settled, levels = checkpointed(points), [], []
-    for level in range(MAX_LEVELS):
-        crowded = checkpointed(points.groupBy("cell").count().where(F.col("count") > capacity))
-        if crowded.isEmpty():
-            break
-        by_chance = Window.partitionBy("cell").orderBy(random_long(f"pivots {level}", "id"))
-        wanted = F.greatest(F.ceil(4 * F.col("count") / capacity), F.lit(k + 1))
-        pivots = checkpointed(
-            points.select("cell", "id", "vector", F.row_number().over(by_chance).alias("pivot"))
-            .where(F.col("pivot") <= MAX_PIVOTS)
-            .join(crowded, "cell")
-            .where(F.col("pivot") <= wanted)
-            .drop("count")
-        )
-        moved, stayed = _meet(points, pivots, _descend, _POINTS, capacity)
-        points = checkpointed(moved)
-        settled.append(stayed)
-        levels.append(pivots)
-    for stayed in settled:
-        points = points.unionByName(stayed)
-    return points, levels
-
-
-def _visits(at_home: DataFrame, levels: list[DataFrame], k: int, reach: float, unit: float, capacity: int) -> DataFrame:
-    """One row for each point and each other cell that could hold a closer neighbour."""
-    kth = f"get(found, {k - 1}).distance"
-    travelling = at_home.selectExpr(
-        *("id", "vector", "copy", "cell AS home"),
-        f"coalesce({kth} + {unit!r}D, radius) AS radius",
-        f"if({kth} IS NULL, 1D, {reach!r}D) AS reach",
-        "0L AS cell",
-    )
-    arrived = []
-    for pivots in levels:
-        moved, stayed = _meet(travelling, pivots, partial(_explore, k=k, unit=unit), _POINTS, capacity)
-        travelling = checkpointed(moved.where("cell <> home"))
-        arrived.append(stayed)
-    for stayed in arrived[1:]:
-        travelling = travelling.unionByName(stayed)
-    return travelling
-
-
-def _meet(
-    visitors: DataFrame, hosts: DataFrame, work: Callable, schema: str, capacity: int
-) -> tuple[DataFrame, DataFrame]:
-    """Apply ``work`` to each cell's hosts and its visitors, about ``capacity`` of those at a time.
-
-    Returns the results, and the visitors whose cell has no hosts.
-    """
-    loads = visitors.groupBy("cell").agg(F.ceil(F.count("*") / capacity).alias("shards"))
-    loads = broadcast_if_small(loads.join(hosts.select("cell").distinct(), "cell"))
-    guests = visitors.join(loads, "cell").withColumn("shard", random_index("shard", F.col("shards"), "id"))
-    hosts = hosts.join(loads, "cell").withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
-    guests, hosts = (side.toDF(*side.columns).groupBy("cell", "shard") for side in (guests, hosts))
-    met = guests.cogroup(hosts).applyInArrow(lambda left, right: work(left, right), schema)
-    return met, visitors.join(loads, "cell", "left_anti")
 
+class _Level(NamedTuple):
+    """The cells that were split in one step, and the pivots that they were split by."""
 
-def _with_further_copies(neighbours: DataFrame, points: DataFrame, last_copies: DataFrame) -> DataFrame:
-    """Copies of a vector beyond those that were searched share the last searched one's neighbours."""
-    if last_copies.isEmpty():
-        return neighbours
-    neighbours = checkpointed(neighbours)
-    shared = last_copies.select("id", "vector").join(neighbours, "id").withColumnRenamed("id", "last_id")
-    further = points.join(broadcast_if_small(shared), "vector").where("id > last_id")
-    return neighbours.union(further.select(neighbours.columns))
+    cells: DataFrame
+    pivots: DataFrame
 
 
-def _pack(vectors: pa.Array) -> pa.Array:
-    """Vectors as bytes, which Spark moves and compares at once. Adding 0 turns -0.0 into 0.0."""
-    matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1) + 0.0
-    return pa.array([row.tobytes() for row in matrix], pa.binary())
+@dataclass(frozen=True)
+class NeighbourSearch:
+    """Finds each point's ``k`` nearest others by Euclidean distance at ``decimals`` places, then by id.
 
+    Attributes:
+        reach: 1 for the exact answer. Less visits fewer cells, and each returned distance is then
+            at most ``1 / reach`` times the true one.
+    """
 
-def _to_children(points: pa.Table, pivots: pa.Table, radii: np.ndarray | None) -> pa.Table:
-    rows, chosen = reachable_pivots(as_matrix(points["vector"]), radii, as_matrix(pivots["vector"]))
-    children = pivots["cell"].to_numpy() * (MAX_PIVOTS + 1) + pivots["pivot"].to_numpy()
-    return points.drop_columns(["cell", "shards", "shard"]).take(rows).append_column("cell", pa.array(children[chosen]))
+    k: int = NEIGHBOURS
+    reach: float = 1.0
+    decimals: int = 6
+    sizes: CellSizes = CellSizes()
+
+    @property
+    def unit(self) -> float:
+        return 10.0**-self.decimals
+
+    def among_windows(self, windows: DataFrame, count: int) -> DataFrame:
+        """``among_points`` by ``window_id``, measured over all of the windows' unscaled cells."""
+        points = windows.select(F.col("window_id").alias("id"), F.flatten("x").alias("vector"))
+        return self.among_points(points, count).withColumnRenamed("id", "window_id")
+
+    def among_points(self, points: DataFrame, count: int) -> DataFrame:
+        """Rows of ``id``, ``neighbour_rank`` from 1, ``neighbour_id`` and ``distance``.
+
+        Args:
+            points: A unique bigint ``id`` and a ``vector`` of finite doubles, all of one length.
+            count: The number of points.
+        """
+        packed = checkpointed(points.select("id", F.arrow_udf(pack_vectors, "binary")("vector").alias("vector")))
+
+        # Ties go to small ids, so only the first k + 1 copies of a vector can be anyone's neighbour.
+        copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+        distinct = packed.withColumn("copy", copy).where(F.col("copy") <= self.k + 1)
+        members = distinct.selectExpr("*", "0L AS home", f"{sql.INFINITY} AS radius", "1D AS reach", "0L AS cell")
+
+        root = F.broadcast(local_table(points.sparkSession, [(0, count)], "cell bigint, count bigint"))
+        members, loads, levels = self._partition(members, root)
+        at_home = checkpointed(self._meet(members, members, loads, self._search_at_home, _POINTS_WITH_FINDS))
+        finds = at_home.select("id", "found")
+        if levels:
+            visitors, loads = self._visits(at_home, root, levels)
+            finds = finds.union(self._meet(visitors, members, loads, self._search, _FINDS))
+
+        nearest_first = Window.partitionBy("id").orderBy(F.rint(F.col("distance") / self.unit), "neighbour_id")
+        neighbours = (
+            finds.select("id", F.inline("found"))
+            .select("id", F.row_number().over(nearest_first).alias("neighbour_rank"), "neighbour_id", "distance")
+            .where(F.col("neighbour_rank") <= self.k)
+        )
+        return _with_further_copies(neighbours, packed, at_home.where(F.col("copy") == self.k + 1))
+
+    def _partition(self, points: DataFrame, loads: DataFrame) -> tuple[DataFrame, DataFrame, list[_Level]]:
+        """Split cells until none is crowded. Returns the points, their cells' sizes and the levels."""
+        levels = []
+        for depth in range(MAX_LEVELS):
+            crowded = loads.where(F.col("count") > self.sizes.largest)
+            if crowded.isEmpty():
+                break
+            by_chance = Window.partitionBy("cell").orderBy(random_long(f"pivots {depth}", "id"))
+            wanted = F.greatest(F.ceil(F.col("count") / self.sizes.typical), F.lit(self.k + 1))
+            pivots = checkpointed(
+                points.join(crowded, "cell")
+                .withColumn("pivot", F.row_number().over(by_chance))
+                .where((F.col("pivot") <= MAX_PIVOTS) & (F.col("pivot") <= wanted))
+                .select("cell", "id", "vector", "pivot")
+            )
+            moved = checkpointed(self._meet(points, pivots, crowded, _to_children, _POINTS))
+            points = moved.unionByName(points.join(crowded, "cell", "left_anti"))
+            loads = _loads(points)
+            levels.append(_Level(crowded.select("cell"), pivots))
+        return points, loads, levels
+
+    def _visits(self, at_home: DataFrame, loads: DataFrame, levels: list[_Level]) -> tuple[DataFrame, DataFrame]:
+        """A row for each point and each other cell that could hold a closer neighbour, and their count per cell."""
+        kth = f"get(found, {self.k - 1}).distance"
+        visitors = at_home.selectExpr(
+            "id",
+            "vector",
+            "copy",
+            "cell AS home",
+            f"coalesce({kth} + {sql.number(self.unit)}, radius) AS radius",
+            f"if({kth} IS NULL, 1D, {sql.number(self.reach)}) AS reach",
+            "0L AS cell",
+        )
+        for cells, pivots in levels:
+            moved = self._meet(visitors.join(cells, "cell", "left_semi"), pivots, loads, self._explore, _POINTS)
+            arrived = visitors.join(cells, "cell", "left_anti")
+            visitors = checkpointed(moved.where("cell <> home")).unionByName(arrived)
+            loads = _loads(visitors)
+        return visitors, loads
+
+    def _meet(self, visitors: DataFrame, hosts: DataFrame, loads: DataFrame, work: Callable, schema: str) -> DataFrame:
+        """Apply ``work`` to the visitors and hosts of each cell in ``loads``, sharing busy cells out."""
+
+        def meet(guests: pa.Table, residents: pa.Table) -> pa.Table:
+            return work(guests.drop_columns("shard"), residents) if len(guests) and len(residents) else pa.table({})
+
+        shards = F.ceil(F.col("count") / self.sizes.visitors)
+        sides = [
+            visitors.join(loads, "cell").withColumn("shard", random_index("shard", shards, "id")),
+            hosts.join(loads, "cell").withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1))),
+        ]
+        # The work is heavy for its bytes, so adaptive execution must not merge these partitions.
+        tasks = shuffle_partitions(visitors.sparkSession)
+        left, right = (
+            side.toDF(*side.columns).drop("count").repartition(tasks, "cell", "shard").groupBy("cell", "shard")
+            for side in sides
+        )
+        return left.cogroup(right).applyInArrow(meet, schema)
+
+    def _search(self, points: pa.Table, members: pa.Table) -> pa.Table:
+        finds = closest_members(points, members, self.k, self.unit)
+        entries = pa.StructArray.from_arrays([finds.neighbour_ids, finds.distances], ["neighbour_id", "distance"])
+        offsets = np.searchsorted(finds.rows, np.arange(len(points) + 1)).astype(np.int32)
+        return pa.table({"id": points["id"], "found": pa.ListArray.from_arrays(offsets, entries)})
 
+    def _search_at_home(self, points: pa.Table, members: pa.Table) -> pa.Table:
+        return points.append_column("found", self._search(points, members)["found"])
 
-def _descend(points: pa.Table, pivots: pa.Table) -> pa.Table:
-    return _to_children(points, pivots.sort_by("pivot"), None)
+    def _explore(self, points: pa.Table, pivots: pa.Table) -> pa.Table:
+        """Pivots are points too, so the k-th nearest of them tightens the radius on the way down."""
+        finds = closest_members(points, pivots, self.k, self.unit)
+        radii, is_kth = points["radius"].to_numpy().copy(), finds.ranks == self.k
+        np.fmin.at(radii, finds.rows[is_kth], finds.distances[is_kth] + self.unit)
+        points = points.drop_columns("radius").append_column("radius", pa.array(radii))
+        return _to_children(points, pivots, radii * points["reach"].to_numpy())
 
 
-def _explore(points: pa.Table, pivots: pa.Table, k: int, unit: float) -> pa.Table:
-    """Pivots are points too, so the k-th nearest of them tightens the radius on the way down."""
-    owners, _, distances = _closest(points, pivots, k, unit)
-    radii = points["radius"].to_numpy().copy()
-    is_kth = np.arange(len(owners)) - np.searchsorted(owners, owners) == k - 1
-    np.fmin.at(radii, owners[is_kth], distances[is_kth] + unit)
-    points = points.set_column(points.schema.get_field_index("radius"), "radius", pa.array(radii))
-    return _to_children(points, pivots.sort_by("pivot"), radii * points["reach"].to_numpy())
+def _loads(points: DataFrame) -> DataFrame:
+    return broadcast_if_small(points.groupBy("cell").count())
 
 
-def _closest(points: pa.Table, members: pa.Table, k: int, unit: float):
-    ids, radii, member_ids = points["id"].to_numpy(), points["radius"].to_numpy(), members["id"].to_numpy()
-    return closest_members(as_matrix(points["vector"]), ids, radii, as_matrix(members["vector"]), member_ids, k, unit)
+def _to_children(points: pa.Table, pivots: pa.Table, radii: np.ndarray | None = None) -> pa.Table:
+    """Send each point on to its nearest pivot's cell, and to every other one that its radius reaches."""
+    pivots = pivots.sort_by("pivot")
+    rows, chosen = reachable_pivots(points, pivots, radii)
+    children = pivots["cell"].to_numpy() * (MAX_PIVOTS + 1) + pivots["pivot"].to_numpy()
+    return points.drop_columns("cell").take(rows).append_column("cell", pa.array(children[chosen]))
 
 
-def _search(points: pa.Table, members: pa.Table, k: int, unit: float) -> pa.Table:
-    owners, neighbour_ids, distances = _closest(points, members, k, unit)
-    finds = pa.StructArray.from_arrays([neighbour_ids, distances], ["neighbour_id", "distance"])
-    offsets = np.searchsorted(owners, np.arange(len(points) + 1)).astype(np.int32)
-    return pa.table({"id": points["id"], "found": pa.ListArray.from_arrays(offsets, finds)})
+def _with_further_copies(neighbours: DataFrame, points: DataFrame, last_copies: DataFrame) -> DataFrame:
+    """Copies of a vector beyond those that were searched share the last searched one's neighbours."""
+    if last_copies.isEmpty():
+        return neighbours
+    neighbours = checkpointed(neighbours)
+    shared = last_copies.select("id", "vector").join(neighbours, "id").withColumnRenamed("id", "last_id")
+    further = points.join(broadcast_if_small(shared), "vector").where("id > last_id")
+    return neighbours.union(further.select(neighbours.columns))

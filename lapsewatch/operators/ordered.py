@@ -26,22 +26,25 @@ def ordered_window(
     *,
     shifted: Mapping[str, tuple[str, int]] | None = None,
     running: Sequence[str] = (),
+    merge_ties: bool = False,
     max_rows: int | None = None,
 ) -> DataFrame:
     """Add values of neighbouring rows and running totals, within ``group`` by ascending ``order``.
 
     Args:
-        table: Rows that are unique in ``group`` and ``order`` together. It is read more than
-            once, so stage it first if it is costly.
+        table: Rows that are unique in ``group`` and ``order`` together, unless ``merge_ties``. It
+            is read more than once, so stage it first if it is costly.
         shifted: New column name to (source column, offset); -1 is the previous row, 1 the next.
         running: Integer columns. Each adds ``<name>_so_far``, which includes the row itself, and
             ``<name>_total`` for the whole group.
+        merge_ties: First reduce rows with equal keys to one, which holds their ``running`` sums.
         max_rows: A known bound on the table's size, which can save the sampling pass.
     """
     shifted = shifted or {}
     offsets = [0, *(offset for _, offset in shifted.values())]
-    slices = plan_slices(table, group, order, -min(offsets), max(offsets), max_rows)
-    rows, partition = (slices.with_context(table), [*group, "_slice"]) if slices else (table, group or ["0"])
+    rows = _sums(table, [*group, *order], running) if merge_ties else table
+    slices = plan_slices(rows, group, order, -min(offsets), max(offsets), max_rows)
+    rows, partition = (slices.with_context(rows), [*group, "_slice"]) if slices else (rows, group or ["0"])
 
     over = f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)}"
     added = [
@@ -67,9 +70,13 @@ def with_position(table: DataFrame, order: Sequence[str], name: str, max_rows: i
     return numbered.withColumnRenamed("_row_so_far", name).drop("_row", "_row_total")
 
 
+def _sums(table: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    return table.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in columns))
+
+
 def _add_other_slices(rows: DataFrame, sliced: DataFrame, group: Sequence[str], running: Sequence[str]) -> DataFrame:
     """Extend totals within a slice to its group. The broadcast has at most 2 * MAX_CUTS rows."""
-    totals = sliced.groupBy(*group, "_slice").agg(*(F.sum(name).alias(name) for name in running))
+    totals = _sums(sliced, [*group, "_slice"], running)
     partition = f"PARTITION BY {', '.join(group or ['0'])}"
     others = totals.selectExpr(
         "_slice",

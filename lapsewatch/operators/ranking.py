@@ -31,11 +31,11 @@ def score_curve(
 
     ``with_next`` adds the two counts of the next lower score.
     """
-    counts = scores.groupBy(*group, (0.0 - F.col("score")).alias("safety")).agg(
-        F.expr("count_if(label = 1) AS churned"), F.expr("count_if(label = 0) AS stayed")
-    )
+    rows = scores.selectExpr(*group, "0 - score AS safety", "label AS churned", "1 - label AS stayed")
     shifted = {"next_churned": ("churned", 1), "next_stayed": ("stayed", 1)} if with_next else {}
-    curve = ordered_window(counts, group, ["safety"], shifted=shifted, running=["churned", "stayed"], max_rows=max_rows)
+    curve = ordered_window(
+        rows, group, ["safety"], shifted=shifted, running=["churned", "stayed"], merge_ties=True, max_rows=max_rows
+    )
     return curve.withColumn("score", 0.0 - F.col("safety")).drop("safety")
 
 
@@ -69,7 +69,7 @@ def estimated_ranking_quality(scores: DataFrame) -> DataFrame:
     buckets = adaptive_histogram(
         cells, ["model"], f"({mixes_labels}) OR ({moves_precision})", ["churned", "stayed"], BUCKET_FAN_OUT
     )
-    curve = buckets.selectExpr("*", "churned_before + churned AS churned_so_far", "stayed_before + stayed AS stayed_so_far")
+    curve = buckets.selectExpr("*", *(f"{name}_before + {name} AS {name}_so_far" for name in ("churned", "stayed")))
     midway = "(churned_before + (churned + 1) / 2) / (n_before + (n + 1) / 2)"
     return _curve_metrics(curve, ["model"], f"if(low = high, {_PRECISION}, {midway})")
 

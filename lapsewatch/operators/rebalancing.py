@@ -9,22 +9,17 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.draws import DEFAULT_SEED, random_index, random_share
 from lapsewatch.functions.windows import interpolate
-from lapsewatch.operators.neighbours import APPROXIMATE_REACH, NEIGHBOURS, nearest_neighbours
+from lapsewatch.operators.neighbours import APPROXIMATE_REACH, NeighbourSearch
 from lapsewatch.operators.ordered import with_position
 from lapsewatch.operators.splits import LabelCounts
 from lapsewatch.runtime import checkpointed
 
 
 def minority_label(counts: LabelCounts) -> int:
+    """The rarer label; 1 on a tie."""
     return int(counts.churned <= counts.stayed)
 
 
-def window_neighbours(windows: DataFrame, **search) -> DataFrame:
-    """``nearest_neighbours`` of windows, measured over all of their unscaled cells."""
-    points = windows.select(F.col("window_id").alias("id"), F.flatten("x").alias("vector"))
-    return nearest_neighbours(points, **search).withColumnRenamed("id", "window_id")
-
-
 @dataclass(frozen=True)
 class Rebalancing:
     """How a training set is rebalanced.
@@ -32,19 +27,18 @@ class Rebalancing:
     Attributes:
         minority_ratio: The size that the rarer class is brought to, relative to the other.
         churn_boost: An extra factor on the weight of label 1.
-        reach: How thoroughly neighbours are searched; 1 finds the exact ones.
+        search: How many neighbours a window has, and how thoroughly they are searched.
     """
 
     minority_ratio: Fraction = Fraction(2, 5)
     churn_boost: float = 6.0
-    neighbours: int = NEIGHBOURS
-    reach: float = APPROXIMATE_REACH
+    search: NeighbourSearch = NeighbourSearch(reach=APPROXIMATE_REACH)
     seed: int = DEFAULT_SEED
 
     def synthetic_counts(self, counts: LabelCounts) -> LabelCounts:
         """Nothing is added if the ratio is met, or if the rarer class has too few neighbours."""
         shortfall = math.floor(self.minority_ratio * max(counts)) - min(counts)
-        added = max(0, shortfall) if min(counts) > self.neighbours else 0
+        added = max(0, shortfall) if min(counts) > self.search.k else 0
         return LabelCounts(0, added) if minority_label(counts) else LabelCounts(added, 0)
 
     def balanced_counts(self, counts: LabelCounts) -> LabelCounts:
@@ -76,9 +70,9 @@ class Rebalancing:
         if not needed:
             return self.originals(windows).where("false")
 
-        label, pair_count = minority_label(counts), min(counts) * self.neighbours
+        label, pair_count = minority_label(counts), min(counts) * self.search.k
         minority = checkpointed(windows.where(F.col("label") == label).select("window_id", "x"))
-        pairs = checkpointed(window_neighbours(minority, k=self.neighbours, reach=self.reach, max_rows=min(counts)))
+        pairs = checkpointed(self.search.among_windows(minority, min(counts)))
         pairs = with_position(pairs, ["window_id", "neighbour_rank"], "pair", max_rows=pair_count)
         draws = spark.range(needed).select(
             (random_index("pair", pair_count, "id", seed=self.seed) + 1).alias("pair"),

@@ -48,7 +48,9 @@ def mean_paths(rows: DataFrame, features: Sequence[str], steps: int = WINDOW_STE
     with the same role, of which there are at most 3 ** steps, are added up first.
     """
     labels = [f"churn_ahead{steps - step}" for step in range(steps)]
-    role = sql.array(f"if(policy_age_month > {at} AND {label} IN (0, 1), {label}, NULL)" for at, label in enumerate(labels))
+    role = sql.array(
+        f"if(policy_age_month > {at} AND {label} IN (0, 1), {label}, NULL)" for at, label in enumerate(labels)
+    )
     totals = sql.array(f"struct({sql.text(n)} AS feature, sum(double({sql.quoted(n)})) AS total)" for n in features)
     cells = (
         rows.groupBy(F.expr(f"{role} AS role"))

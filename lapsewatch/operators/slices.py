@@ -14,6 +14,9 @@ SAMPLES_PER_SLICE = 256
 CUTS_PER_SHUFFLE_PARTITION = 16
 MAX_CUTS = 32_768
 
+# A table that is known to fill no more slices than this is sorted faster than it is sampled.
+TOO_FEW_SLICES = 4
+
 # Keys of any type travel to and from the query as JSON.
 _LOSSLESS_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -82,7 +85,7 @@ def plan_slices(
     """
     settings = table.sparkSession.conf
     slice_rows = int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    if max_rows is not None and max_rows <= slice_rows:
+    if max_rows is not None and max_rows <= TOO_FEW_SLICES * slice_rows:
         return None
     max_cuts = min(MAX_CUTS, CUTS_PER_SHUFFLE_PARTITION * int(settings.get("spark.sql.shuffle.partitions")))
     stride = max(min(SAMPLES_PER_SLICE, slice_rows // 2), before, after, 1)

@@ -103,10 +103,15 @@ def _lowest_best(sweep: DataFrame, objective: str) -> DataFrame:
     return sweep.withColumn("place", place).where("place = 1").drop("place")
 
 
+def profit_by_threshold(scores: DataFrame, payoff: Payoff = Payoff(), grid: Grid = COST_GRID) -> DataFrame:
+    """``threshold_sweep`` with each threshold's ``utility`` under that payoff."""
+    utility = F.expr(payoff.utility).alias("utility")
+    return threshold_sweep(scores, grid).select("model", "grid_index", "threshold", utility, *OUTCOMES, *RATES)
+
+
 def most_profitable_threshold(scores: DataFrame, payoff: Payoff = Payoff(), grid: Grid = COST_GRID) -> DataFrame:
     """Each model's threshold with the highest utility, however negative; the lowest wins ties."""
-    best = _lowest_best(threshold_sweep(scores, grid).withColumn("utility", F.expr(payoff.utility)), "utility")
-    return best.select("model", "grid_index", "threshold", "utility", *OUTCOMES, *RATES)
+    return _lowest_best(profit_by_threshold(scores, payoff, grid), "utility")
 
 
 def best_f1_threshold(scores: DataFrame) -> DataFrame:

@@ -9,7 +9,9 @@ from lapsewatch.schema import KEY_COLUMNS
 from lapsewatch.sources.files import inside
 from lapsewatch.sources.tables import write_table
 
-_MANIFEST = "feature string, feature_position int, origin string, missing_count bigint, infinite_count bigint, median double"
+_MANIFEST = (
+    "feature string, feature_position int, origin string, missing_count bigint, infinite_count bigint, median double"
+)
 
 
 def build_feature_table(records: DataFrame, output: str) -> tuple[DataFrame, Preparation]:

@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.numbers import to_number, to_whole_number
-from lapsewatch.functions.periods import month_start, to_period_date
+from lapsewatch.functions.numbers import to_number
+from lapsewatch.functions.periods import month_start, to_month
 from lapsewatch.operators import profiling
 from lapsewatch.operators.quantiles import QUARTILES
 from lapsewatch.runtime import in_parallel, staged
@@ -58,7 +58,6 @@ def profile_table(table: DataFrame, output: str) -> DataFrame:
 
 def _monthly_churn(table: DataFrame) -> DataFrame:
     """Monthly churn from a month and a label of whatever type the data suggested."""
-    period = F.col("year_month_trans").cast("string")
-    month = F.coalesce(month_start(to_whole_number(period, "int")), F.trunc(to_period_date(period), "month"))
+    month = month_start(to_month(F.col("year_month_trans").cast("string")))
     label = to_number(F.col("churn").cast("string"))
     return profiling.monthly_churn(table.select(month.alias("month_start"), label.alias("churn")))

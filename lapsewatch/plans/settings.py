@@ -18,6 +18,9 @@ class Settings:
     """Everything that decides what a training job produces.
 
     Attributes:
+        kinds: The kinds of model to train.
+        infer_columns: Take whichever columns the extracts deliver, instead of the standard ones.
+            Every further numeric column then becomes a feature.
         steps: Records per window.
         horizon: How many records after a window its label lies.
         by_policy: Hold out whole policies. Otherwise a policy's overlapping windows fall on both
@@ -26,6 +29,7 @@ class Settings:
     """
 
     kinds: tuple[str, ...] = NETWORK_KINDS
+    infer_columns: bool = False
     steps: int = WINDOW_STEPS
     horizon: int = 1
     test_share: Fraction = TEST_SHARE

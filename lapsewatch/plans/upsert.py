@@ -38,7 +38,8 @@ class RecordStore:
 
     def load(self, records: DataFrame) -> None:
         """Fill the store with historic records, unless that has been done."""
-        self.table.load(records.selectExpr("*", "'kept' AS change", "NULL AS sent_at", "NULL AS feed_id", "NULL AS previous"))
+        no_message = dict.fromkeys(("sent_at", "feed_id", "previous"), F.lit(None))
+        self.table.load(records.withColumns({"change": F.lit("kept"), **no_message}))
 
     def merge(self, feed: DataFrame, batch: int | None = None) -> DataFrame:
         """Apply the valid messages and set the others aside. Returns the records that changed.

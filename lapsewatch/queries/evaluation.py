@@ -36,6 +36,11 @@ def cost_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return thresholds.most_profitable_threshold(_scores(spark, data_dir))
 
 
+def profit_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's profit at every candidate threshold, which shows how much the exact choice matters."""
+    return thresholds.profit_by_threshold(_scores(spark, data_dir))
+
+
 def f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's threshold with the highest F1."""
     return thresholds.best_f1_threshold(_scores(spark, data_dir)).select("model", "grid_index", "threshold", "f1")
@@ -78,7 +83,7 @@ def focal_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def metrics_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's ranking quality within each product; unknown products form one null group."""
     products = read_table(spark, data_dir, "policy_months").selectExpr("record_id AS sample_id", "insur_type")
-    scores = _scores(spark, data_dir).join(products, "sample_id", "left").select("model", "insur_type", "label", "score")
+    scores = _scores(spark, data_dir).join(products, "sample_id", "left").drop("sample_id", "scored_at")
     return ranking.ranking_quality(checkpointed(scores), ["model", "insur_type"])
 
 

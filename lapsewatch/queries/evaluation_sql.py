@@ -36,12 +36,15 @@ FROM {_curve(scores, group)} GROUP BY ALL"""
 
 CONFUSION_METRICS = f"SELECT *, {_RATES} FROM (SELECT model, {outcomes('0.5')} FROM {USABLE_SCORES} GROUP BY model)"
 
-COST_THRESHOLD = f"""
+PROFIT_CURVE = f"""
 SELECT model, grid_index, threshold, 5 * tp - 10 * fn - fp AS utility, tn, fp, fn, tp, {_RATES}
-FROM {_sweep(0.05, 0.95, 90)} QUALIFY row_number() OVER (PARTITION BY model ORDER BY utility DESC, grid_index) = 1"""
+FROM {_sweep(0.05, 0.95, 90)}"""
+
+COST_THRESHOLD = f"{PROFIT_CURVE} QUALIFY row_number() OVER (PARTITION BY model ORDER BY utility DESC, grid_index) = 1"
 
 F1_THRESHOLD = f"""
-SELECT model, CASE WHEN f1 > 0 THEN grid_index END AS grid_index, CASE WHEN f1 > 0 THEN threshold ELSE 0.5 END AS threshold, f1
+SELECT model, CASE WHEN f1 > 0 THEN grid_index END AS grid_index,
+       CASE WHEN f1 > 0 THEN threshold ELSE 0.5 END AS threshold, f1
 FROM (SELECT *, {_RATES} FROM {_sweep(0.1, 0.9, 80)}
       QUALIFY row_number() OVER (PARTITION BY model ORDER BY f1 DESC, grid_index) = 1)"""
 
@@ -83,7 +86,8 @@ SELECT DISTINCT model, 'inf'::DOUBLE, 1, 0 / all_ones FROM curve"""
 FOCAL_LOSS = f"""
 SELECT model, count(*) AS samples, avg(-(0.25 + 0.5 * label) * (1 - p) * (1 - p) * ln(p)) AS focal_loss,
        avg(-ln(p)) AS cross_entropy
-FROM (SELECT *, least(greatest(score, 1e-7), 1 - 1e-7) AS clipped, CASE label WHEN 1 THEN clipped ELSE 1 - clipped END AS p
+FROM (SELECT *, least(greatest(score, 1e-7), 1 - 1e-7) AS clipped,
+             CASE label WHEN 1 THEN clipped ELSE 1 - clipped END AS p
       FROM {USABLE_SCORES})
 GROUP BY model"""
 
@@ -93,10 +97,12 @@ FROM ({RANKING_METRICS}) JOIN ({COST_THRESHOLD}) USING (model) JOIN {_RECALLS} U
 
 MODEL_LEADERBOARD = f"""
 WITH calls AS (
-  SELECT model, threshold, {outcomes("threshold")} FROM {USABLE_SCORES} JOIN ({F1_THRESHOLD}) USING (model) GROUP BY ALL),
+  SELECT model, threshold, {outcomes("threshold")}
+  FROM {USABLE_SCORES} JOIN ({F1_THRESHOLD}) USING (model) GROUP BY ALL),
 board AS (
   SELECT model, CAST(row_number() OVER (ORDER BY round(auc_pr, 9) DESC NULLS LAST, model) AS INT) AS model_rank,
          samples, threshold AS f1_threshold, {_RATES}, auc_roc, auc_pr, ks, recall_at_10
   FROM ({RANKING_METRICS}) JOIN calls USING (model) JOIN {_RECALLS} USING (model))
-SELECT *, auc_roc IS NOT NULL AND row_number() OVER (ORDER BY round(auc_roc, 9) DESC NULLS LAST, model_rank) = 1 AS is_best
+SELECT *, auc_roc IS NOT NULL
+          AND row_number() OVER (ORDER BY round(auc_roc, 9) DESC NULLS LAST, model_rank) = 1 AS is_best
 FROM board"""

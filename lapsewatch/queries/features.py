@@ -5,7 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewatch.functions import sql
 from lapsewatch.operators import history
 from lapsewatch.operators.encoding import product_shares, with_product_share
-from lapsewatch.operators.imputation import column_medians, filled, finite_fill, two_step_fill, with_missing_flags
+from lapsewatch.operators.imputation import (
+    column_medians,
+    filled,
+    finite_fill,
+    flagged_names,
+    two_step_fill,
+    with_missing_flags,
+)
 from lapsewatch.operators.preparation import SHARE_FEATURE, Derived, Preparation, derive_features, prepare_features
 from lapsewatch.operators.quantiles import estimated_quartiles
 from lapsewatch.operators.record_features import RECORD_FEATURES, with_record_features
@@ -14,7 +21,7 @@ from lapsewatch.plans.features import build_feature_table, list_model_inputs
 from lapsewatch.runtime import new_folder
 from lapsewatch.schema import ATTRIBUTES, KEY_COLUMNS
 from lapsewatch.sources.files import inside
-from lapsewatch.sources.tables import read_table, table_path
+from lapsewatch.sources.tables import read_table
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,12 +67,11 @@ def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build and store all model features. ``missing`` names the columns that a row lacked."""
-    records = spark.read.parquet(table_path(data_dir, "policy_months"))
+    records = read_table(spark, data_dir, "policy_months", as_stored=True)
     stored, preparation = build_feature_table(records, output or new_folder(spark, "features"))
-    lacking = (f"if({sql.quoted(name + '_miss')} = 1, {sql.text(name)}, NULL)" for name in sorted(preparation.flagged))
-    missing = f"cast(array_compact({sql.array(lacking)}) AS array<string>) AS missing"
     keys = [name for name in KEY_COLUMNS if name in stored.columns]
-    return stored.selectExpr(*keys, *map(sql.quoted, preparation.features), missing)
+    missing = flagged_names(sorted(preparation.flagged)).alias("missing")
+    return stored.select(*keys, *map(sql.quoted, preparation.features), missing)
 
 
 def feature_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +83,8 @@ def fitted_transform_apply(spark: SparkSession, data_dir: str, output: str | Non
     """Fit shares and medians on history, save them, and prepare the feed from the loaded copy."""
     folder = inside(output or new_folder(spark, "features"), "preparation")
     features = [*ATTRIBUTES, SHARE_FEATURE]
-    Preparation.fit(Derived(_records(spark, data_dir), features, features), finite_fill, flag_all=True).save(spark, folder)
+    known = Derived(_records(spark, data_dir), features, may_lack=features)
+    Preparation.fit(known, finite_fill, flag_all=True).save(spark, folder)
     preparation = Preparation.load(spark, folder)
     messages = read_table(spark, data_dir, "policy_feed").select("feed_id", "insur_type", *ATTRIBUTES).distinct()
     return preparation.apply(messages).select("feed_id", *preparation.model_inputs)

@@ -22,12 +22,13 @@ _COUNTERS = f"""CAST(sum((prem_amt = 0)::INT) {_BEFORE} AS INT) AS zero_prem_3m,
   row_number() OVER ({IN_HISTORY}) AS policy_age_month,
   (policy_age_month = 1)::INT AS is_first_month,
   CAST(sum(declined) OVER ({IN_HISTORY} ROWS 2 PRECEDING) AS INT) AS prem_decline_streak"""
-_CLAIMS = f"CAST(sum((claim_count > 0)::INT) OVER ({IN_HISTORY} ROWS UNBOUNDED PRECEDING) AS BIGINT) AS months_since_claim"
+_CLAIMS = f"sum((claim_count > 0)::INT) OVER ({IN_HISTORY} ROWS UNBOUNDED PRECEDING)::BIGINT AS months_since_claim"
 _PER_AMOUNT = each(f"{_LAGS}, {_ROLLING}, {_CHANGE}", _TRACKED)
 
 
 def _with_declines(histories: str) -> str:
-    return f"(SELECT *, coalesce(prem_amt < lag(prem_amt) OVER ({IN_HISTORY}), false)::INT AS declined FROM {histories})"
+    declined = f"coalesce(prem_amt < lag(prem_amt) OVER ({IN_HISTORY}), false)::INT"
+    return f"(SELECT *, {declined} AS declined FROM {histories})"
 
 
 def history_features(histories: str) -> str:
@@ -54,7 +55,8 @@ _MEDIAN = "nullif(quantile_disc(@, 0.5) / 2 - quantile_disc(-(@), 0.5) / 2, 'NaN
 def _filled(source: str, columns) -> str:
     """Both filling steps, applied to ``columns`` of ``source``."""
     return f"""(
-  WITH known AS MATERIALIZED (SELECT * REPLACE ({each("if(isnan(@::DOUBLE), NULL, @::DOUBLE) AS @", columns)}) FROM {source}),
+  WITH known AS MATERIALIZED (
+    SELECT * REPLACE ({each("if(isnan(@::DOUBLE), NULL, @::DOUBLE) AS @", columns)}) FROM {source}),
   first_medians AS (SELECT {each(_MEDIAN + " AS @", columns)} FROM known),
   half AS MATERIALIZED (SELECT k.* REPLACE ({each("coalesce(k.@, m.@) AS @", columns)}) FROM known k, first_medians m),
   second_medians AS (SELECT {each("median(@) FILTER (isfinite(@)) AS @", columns)} FROM half)

@@ -39,7 +39,8 @@ def _typed(name: str, kind: str) -> str:
 
 
 CSV_EXTRACT_INGEST = f"""
-SELECT line_id, file_id, status, {", ".join(_typed(*column) for column in RECORD_TYPES.items())} FROM {_CHECKED_LINES}"""
+SELECT line_id, file_id, status, {", ".join(_typed(*column) for column in RECORD_TYPES.items())}
+FROM {_CHECKED_LINES}"""
 
 ACCEPTED_FIELDS = f"""(
   SELECT *, {as_number("field")} AS number FROM (

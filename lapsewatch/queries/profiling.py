@@ -60,7 +60,8 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn rate of each calendar month."""
-    return profiling.monthly_churn(_fields(spark, data_dir).withColumn("month_start", month_start(F.col("year_month_trans"))))
+    dated = _fields(spark, data_dir).withColumn("month_start", month_start(F.col("year_month_trans")))
+    return profiling.monthly_churn(dated)
 
 
 def panel_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ SELECT *, CASE WHEN isfinite(raw) THEN raw END AS value FROM (
   FROM policy_months)"""
 
 _QUARTILES = each("quantile_cont(value, 0.@) AS q@", (25, 50, 75))
-_DESCRIPTION = f"avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min_value, {_QUARTILES}, max(value) AS max_value"
+_DESCRIPTION = f"""avg(value) AS mean, stddev_samp(value) AS std,
+  min(value) AS min_value, {_QUARTILES}, max(value) AS max_value"""
 _PEARSON = "CASE WHEN min(a.value) < max(a.value) AND min(b.value) < max(b.value) THEN corr(a.value, b.value) END"
 
 TABLE_OVERVIEW = """

@@ -27,7 +27,8 @@ FROM (SELECT *, {_BALANCED} AS balanced_windows
 
 TRAINING_SET_BUILD = f"""
 WITH sizes AS (
-  SELECT count(*) AS n, count(*) FILTER (label = 1) AS ones, (n + 4) // 5 AS test, (2 * test * ones + n) // (2 * n) AS test_ones
+  SELECT count(*) AS n, count(*) FILTER (label = 1) AS ones, (n + 4) // 5 AS test,
+         (2 * test * ones + n) // (2 * n) AS test_ones
   FROM ({FIXED_WINDOW_SEQUENCES}) WHERE label IN (0, 1)),
 sides AS (
   SELECT unnest([0, 1]) AS label, unnest([test - test_ones, test_ones]) AS held_out,

@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 from lapsewatch.functions import sql
 from lapsewatch.functions.windows import is_well_formed
 from lapsewatch.models import attribution
-from lapsewatch.models.network import NETWORK_KINDS, Network
+from lapsewatch.models.efficiency import scoring_costs
+from lapsewatch.models.network import MODEL_KINDS, NETWORK_KINDS, Network
 from lapsewatch.models.scoring import churn_score, score_log
 from lapsewatch.models.store import read_networks, saved_network
 from lapsewatch.operators.comparison import leaderboard
-from lapsewatch.operators.splits import usable_windows
+from lapsewatch.operators.splits import sample_rows, usable_windows
 from lapsewatch.operators.thresholds import usable_scores
 from lapsewatch.plans.explain import explain_networks
 from lapsewatch.plans.risk import write_call_list
+from lapsewatch.plans.settings import EXPLAINED_WINDOWS
 from lapsewatch.runtime import checkpointed, new_folder, spread
 from lapsewatch.schema import MEASURES, WINDOW_STEPS
 from lapsewatch.sources.csv_tables import write_report
@@ -31,7 +33,8 @@ def _scores(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 
 def score_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every window's score under the saved linear model; null for a malformed window."""
-    return _scores(spark, data_dir, "logistic")
+    score = churn_score(saved_network(spark, data_dir, "logistic"))
+    return _windows(spark, data_dir).select("window_id", score.alias("score"))
 
 
 def score_dense_network(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,12 +69,18 @@ def score_gru_network(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_saved_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score the labelled windows with all seven saved models, then write and return their leaderboard."""
-    networks = read_networks(read_table(spark, data_dir, "network_weights"), ["logistic", *NETWORK_KINDS])
+    networks = read_networks(read_table(spark, data_dir, "network_weights"), MODEL_KINDS)
     scores = score_log(usable_windows(spread(_windows(spark, data_dir))), networks)
     board = leaderboard(usable_scores(checkpointed(scores.withColumn("score", F.round("score", 9)))))
     return write_report(board, output or new_folder(spark, "reports"), "leaderboard", "model_rank")
 
 
+def model_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each saved model's size, and the time and memory that it takes to score every window."""
+    networks = read_networks(read_table(spark, data_dir, "network_weights"), MODEL_KINDS)
+    return scoring_costs(spread(_windows(spark, data_dir)), networks)
+
+
 def retention_call_list(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write and return the tenth of live policies that the saved recurrent network finds riskiest."""
     records = read_table(spark, data_dir, "policy_months")
@@ -101,10 +110,17 @@ def network_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.attribute_network(spread(windows), network, attribution.mean_window(windows, network.shape))
 
 
+def baseline_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean of the sampled windows, against which ``explain_models`` measures every cell."""
+    sample = sample_rows(_windows(spark, data_dir).where(is_well_formed()), EXPLAINED_WINDOWS)
+    return attribution.mean_cells(sample, MEASURES, WINDOW_STEPS)
+
+
 def explain_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """For each saved network, the importance of every cell and measure on a sample of windows."""
     networks = read_networks(read_table(spark, data_dir, "network_weights"), NETWORK_KINDS)
-    sample, importance, _ = explain_networks(_windows(spark, data_dir), networks, output or new_folder(spark, "reports"))
+    output = output or new_folder(spark, "reports")
+    sample, importance, _ = explain_networks(_windows(spark, data_dir), networks, output)
     steps, width = range(WINDOW_STEPS), len(MEASURES)
     by_step = sql.array(f"slice(cells, {step * width + 1}, {width})" for step in steps)
     totals = (" + ".join(f"cells[{step * width + at}]" for step in steps) for at in range(width))

@@ -10,7 +10,8 @@ _CELLS = f"(SELECT window_id, flatten(x) AS cells FROM window_samples WHERE {WEL
 SCORE_LOGISTIC_MODEL = f"""
 WITH well_formed AS MATERIALIZED {_CELLS}
 SELECT window_id, score FROM window_samples
-LEFT JOIN (SELECT window_id, 1 / (1 + exp(-list_dot_product(cells, w) - intercept)) AS score FROM well_formed, {LINEAR_MODEL})
+LEFT JOIN (SELECT window_id, 1 / (1 + exp(-list_dot_product(cells, w) - intercept)) AS score
+           FROM well_formed, {LINEAR_MODEL})
 USING (window_id)"""
 
 LOGISTIC_ATTRIBUTION = f"""

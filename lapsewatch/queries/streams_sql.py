@@ -56,5 +56,6 @@ GROUP BY sent_day"""
 
 STREAM_SCORE_MONITOR = f"""
 SELECT model, date_trunc('month', make_timestamp(epoch_us(scored_at)))::DATE AS month_start, {outcomes("0.5")},
-       5 * tp - 10 * fn - fp AS utility, coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1, avg(score) AS mean_score
+       5 * tp - 10 * fn - fp AS utility, coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1,
+       avg(score) AS mean_score
 FROM {USABLE_SCORES} GROUP BY model, month_start"""

@@ -64,7 +64,8 @@ def focal_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     windows = usable_windows(read_table(spark, data_dir, "window_samples")).select("window_id", "label", "x")
     counts = count_labels(windows)
     fit = fit_focal_logistic(Rebalancing().weighted(windows, counts), sum(counts), (WINDOW_STEPS, len(MEASURES)))
-    terms = [(term, *values, fit.objective) for term, values in enumerate(zip(fit.centre, fit.spread, fit.coefficients))]
+    per_term = zip(fit.centre, fit.spread, fit.coefficients)
+    terms = [(term, *values, fit.objective) for term, values in enumerate(per_term)]
     return local_table(spark, terms, "term int, centre double, spread double, coefficient double, objective double")
 
 
@@ -81,7 +82,8 @@ def early_warning_classifier(spark: SparkSession, data_dir: str, output: str | N
 
 def policy_summary_classifiers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train a linear and a tree model on one summary row per policy and score every policy with both."""
-    return classify_policy_summaries(read_table(spark, data_dir, "policy_months"), output or new_folder(spark, "models"))
+    records = read_table(spark, data_dir, "policy_months")
+    return classify_policy_summaries(records, output or new_folder(spark, "models"))
 
 
 def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

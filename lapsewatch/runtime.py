@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lapsewatch.functions.sql import quoted
+from lapsewatch.sources.files import create_scratch
+from lapsewatch.sources.tables import parquet_writer
 
 BROADCAST_BYTES_SETTING = "spark.lapsewatch.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -50,10 +52,15 @@ def checkpointed(table: DataFrame) -> DataFrame:
 
 
 def staged(table: DataFrame) -> DataFrame:
-    """Compute ``table`` once as Parquet, for large results whose readers prune columns."""
-    path = new_folder(table.sparkSession, "stage")
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    """Compute ``table`` once as Parquet, for large results whose readers prune columns.
+
+    The files lie in a folder of their own that lasts as long as the application.
+    """
+    spark = table.sparkSession
+    folder = new_folder(spark, "stage")
+    create_scratch(spark, folder)
+    parquet_writer(table).save(folder, mode="append")
+    return spark.read.schema(table.schema).parquet(folder)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -82,6 +89,10 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if size <= broadcast_limit(table.sparkSession) else table
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has few splits, ahead of heavy work per row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

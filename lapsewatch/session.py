@@ -1,19 +1,12 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""The Spark settings that the jobs are tuned for. They affect speed and memory, never results."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results never depend on these, so the library also works in a session made elsewhere.
-RECOMMENDED_SETTINGS = {
+# Settings for a session that the library starts itself.
+STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Windows and features are far larger than the rows that are shuffled to make them.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # The JVM only interprets longer methods, which wide feature tables would otherwise generate.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -21,10 +14,38 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Settings that a running session accepts too.
+TUNING = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Windows and features are far larger than the rows that are shuffled to make them.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The JVM only interprets longer methods, which wide feature tables would otherwise generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Wide windows reach Python in batches that fit a processor's cache.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
+
+# Streams remember every message, so their state belongs on disk rather than on the heap.
+STREAM_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("lapsewatch")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    return with_defaults(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
+
+
+def with_defaults(spark: SparkSession, settings: Mapping[str, str] = TUNING) -> SparkSession:
+    """Give the session each of ``settings`` that its owner has left unset."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

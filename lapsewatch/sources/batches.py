@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from lapsewatch.runtime import local_table
 from lapsewatch.sources import files
+from lapsewatch.sources.tables import parquet_writer
 
 # The initial load of a table precedes a stream's first micro-batch, which has number 0.
 INITIAL_BATCH = -1
@@ -42,8 +43,8 @@ class BatchLog:
         if not self.has(batch):
             fields = T.StructType.fromDDL(self.schema)
             typed = rows.selectExpr(*(f"cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields))
-            writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.mode("overwrite").parquet(self._folder(batch))
+            writer = parquet_writer(typed).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            writer.save(self._folder(batch), mode="overwrite")
         return self.read([batch])
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:

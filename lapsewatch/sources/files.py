@@ -36,6 +36,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def create_scratch(spark: SparkSession, folder: str) -> None:
+    """Create a folder that does not exist yet, and have it removed again when the application ends."""
+    system, location = _locate(spark, folder)
+    if system.exists(location) or not system.mkdirs(location):
+        raise OSError(f"Could not create the new folder {folder}")
+    system.deleteOnExit(location)
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, location = _locate(spark, path)
     stream = system.open(location)

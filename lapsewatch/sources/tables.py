@@ -1,8 +1,9 @@
-"""The six input tables, each stored as ``<folder>/<name>.parquet``."""
+"""Parquet tables: the six inputs, each stored as ``<folder>/<name>.parquet``, and the jobs' outputs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from lapsewatch import schema
+from lapsewatch.session import with_defaults
 from lapsewatch.sources.files import inside
 
 TABLE_SCHEMAS = {
@@ -14,18 +15,31 @@ TABLE_SCHEMAS = {
     "network_weights": schema.NETWORK_WEIGHTS,
 }
 
+# Flags and codes fit a dictionary of this size. Continuous features give theirs up early, which
+# halves the time that writing them takes.
+DICTIONARY_BYTES = 32 << 10
+
 
 def table_path(folder: str, name: str) -> str:
     return inside(folder, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table with its declared schema, which saves opening a file to infer one."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, as_stored: bool = False) -> DataFrame:
+    """Read an input table with its declared schema or, ``as_stored``, with whatever columns it has.
+
+    Every ready-made query starts here, so this is also where a session that was made elsewhere
+    gets the library's tuning for the settings that it has left unset.
+    """
+    reader = with_defaults(spark).read
+    return (reader if as_stored else reader.schema(TABLE_SCHEMAS[name])).parquet(table_path(folder, name))
+
+
+def parquet_writer(table: DataFrame) -> DataFrameWriter:
+    return table.write.format("parquet").option("parquet.dictionary.page.size", DICTIONARY_BYTES)
 
 
 def write_table(table: DataFrame, folder: str, name: str) -> DataFrame:
     """Store ``table`` as Parquet in place of the output ``name``, and return the stored rows."""
     path = inside(folder, name)
-    table.write.mode("overwrite").parquet(path)
+    parquet_writer(table).save(path, mode="overwrite")
     return table.sparkSession.read.schema(table.schema).parquet(path)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from lapsewatch.plans.ingest import QUARANTINE_SCHEMA, RECORDS_SCHEMA, sort_out
 from lapsewatch.runtime import checkpointed, in_parallel
 from lapsewatch.sources.batches import BatchLog
-from lapsewatch.sources.extracts import REJECTIONS, check_lines, identify_lines, scan_text
+from lapsewatch.sources.extracts import REJECTIONS, check_lines, identify_lines, scan_text, with_policy_record
 from lapsewatch.sources.files import inside
 from lapsewatch.sources.replay import Arrivals
 from lapsewatch.streaming.job import StreamJob
@@ -47,7 +47,7 @@ class ExtractLoader(StreamJob):
         earlier = self.files.read(self.files.batches(until=batch - 1))
         lines_before = earlier.selectExpr("coalesce(sum(lines), 0)").first()[0]
         lines = checkpointed(identify_lines(text, self.arrivals.folder, lines_before))
-        records, quarantine = sort_out(check_lines(lines))
+        records, quarantine = sort_out(with_policy_record(check_lines(lines)))
         sizes = lines.groupBy("file_id", "file").agg(F.count("*").alias("lines"))
         in_parallel(
             self.spark,

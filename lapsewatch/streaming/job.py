@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lapsewatch.session import STREAM_STATE, with_defaults
 from lapsewatch.sources.batches import KeyedTable
 from lapsewatch.sources.files import inside
 from lapsewatch.sources.replay import Arrivals
@@ -34,6 +35,7 @@ class StreamJob(ABC):
 
     def start(self, **trigger) -> list[StreamingQuery]:
         """Start with a trigger such as ``processingTime="10 minutes"``."""
+        with_defaults(self.spark, STREAM_STATE)
         return [writer.trigger(**trigger).start() for writer in self.writers()]
 
     def catch_up(self) -> DataFrame:

@@ -55,4 +55,5 @@ class LatestRisk(StreamJob):
         records = checkpointed(records.select(*KEY_COLUMNS, *self.network.features, "change"))
         changed = records.where("change <> 'kept'").select("pol_num").distinct()
         scores = latest_risk(filled(records, self.fills), self.network).join(changed, "pol_num")
-        self.scores.upsert(touched.join(scores, "pol_num", "left").withColumn("retired", F.isnull("end_record_id")), batch)
+        updates = touched.join(scores, "pol_num", "left").withColumn("retired", F.isnull("end_record_id"))
+        self.scores.upsert(updates, batch)

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from lapsewatch.operators.ordered import SLICE_ROWS_SETTING
+from lapsewatch.operators.slices import SLICE_ROWS_SETTING
 from lapsewatch.runtime import BROADCAST_BYTES_SETTING
 from lapsewatch.session import build_session
 from tests import odd_tables

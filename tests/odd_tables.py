@@ -27,8 +27,12 @@ _ARROW_TYPES = {
     "array<array<double>>": pa.list_(pa.list_(pa.float64())),
 }
 _PRODUCTS = ["LIFE"] * 4 + ["life", "LIFE ", "", "NA", 'A "B", C', "café", "café", None]
-_REMARKS = ["a\nb", "a\r\nb", "a\rb", "\r", "\n", " padded\t", "back\\", '\\"', '"', '""', "#1", "\0", "📞", "x" * 20_000]
-_AMOUNT_TEXTS = ["0", "40.", ".5", " 12.5 ", "\t7\n", "1e3", "-3", "+INF", "-Infinity", "1,000", "1d", "NaN", "١٢", "", None]
+_REMARKS = [
+    "a\nb", "a\r\nb", "a\rb", "\r", "\n", " padded\t", "back\\", '\\"', '"', '""', "#1", "\0", "📞", "x" * 20_000
+]
+_AMOUNT_TEXTS = [
+    "0", "40.", ".5", " 12.5 ", "\t7\n", "1e3", "-3", "+INF", "-Infinity", "1,000", "1d", "NaN", "١٢", "", None
+]
 _PERIOD_TEXTS = ["2025-13", "2025-02-30", "2025-3", "03/2025", "189912", "2201-01", "20250301", "202503 ", "", None]
 
 
@@ -57,7 +61,10 @@ def _record(chance: random.Random) -> dict:
     return {
         "pol_num": chance.choice([GROUP_POLICY, chance.randrange(-3, 30), _rarely(chance, chance.randrange(30), None)]),
         "year_month_trans": _rarely(chance, 202400 + chance.randint(1, 12), None, 0, -5, 202313, 999999, 202311),
-        **{a: _rarely(chance, chance.choice([0, 0, 0.1, 50, 80.5]), None, NAN, INF, -INF, -1, -0.0, 1e7) for a in AMOUNTS},
+        **{
+            amount: _rarely(chance, chance.choice([0, 0, 0.1, 50, 80.5]), None, NAN, INF, -INF, -1, -0.0, 1e7)
+            for amount in AMOUNTS
+        },
         "pay_freq_type": _rarely(chance, chance.randint(1, 6), None, 0, -1, 9),
         "insur_type": chance.choice(_PRODUCTS),
         "churn": _rarely(chance, int(chance.random() < 0.2), None, 2, -1),
@@ -96,7 +103,8 @@ def _policy_feed(chance: random.Random) -> list[dict]:
 def _extract_lines(chance: random.Random) -> list[dict]:
     required = "POL_NUM,YEAR_MONTH_TRANS,PREM,PREM_AMT,POS_AMT,CLAIM_AMT,CLAIM_COUNT,PAY_FREQ_TYPE"
     plain = [
-        f"{chance.randrange(9)},2024{chance.randint(1, 12):02},50,{chance.random():.2f},0,0,0,1,LIFE,{chance.randrange(2)}"
+        f"{chance.randrange(9)},2024{chance.randint(1, 12):02},50,{chance.random():.2f},"
+        f"0,0,0,1,LIFE,{chance.randrange(2)}"
         for _ in range(60)
     ]
     # These lines are broken on purpose.
@@ -111,7 +119,11 @@ def _extract_lines(chance: random.Random) -> list[dict]:
         2: ["﻿" + ",".join(f'"{name}"' for name in reversed(required.split(","))), "1,2,3,4,5,6,202401,8"],
         3: [required.replace(",PREM,", ","), *plain[:3], '"', ""],
         4: ["prem," + required, *plain[:2]],
-        5: [required + ",Churn,CHURN,a.b `c`,,PREM,it's", "1,202401,1,2,3,4,5,6,0,1,7,x,9,3.5", "2,202402,1,2,3,4,5,6,1"],
+        5: [
+            required + ",Churn,CHURN,a.b `c`,,PREM,it's",
+            "1,202401,1,2,3,4,5,6,0,1,7,x,9,3.5",
+            "2,202402,1,2,3,4,5,6,1",
+        ],
         6: [HEADER],
         -7: [None, *plain[:2]],
     }

@@ -64,7 +64,8 @@ def assert_valid_cutoffs(cutoffs, scores: pa.Table) -> None:
 
 
 def test_quartiles(spark, data_dir):
-    cells, rows = run_sql(NUMERIC_CELLS, data_dir).to_pandas(), profiling.approx_numeric_quartiles(spark, data_dir).collect()
+    cells = run_sql(NUMERIC_CELLS, data_dir).to_pandas()
+    rows = profiling.approx_numeric_quartiles(spark, data_dir).collect()
     assert len(rows) == 11
     for row in rows:
         values = cells.value[cells.column_name == row.column_name].dropna().to_numpy()
@@ -94,7 +95,8 @@ def test_feature_medians(spark, data_dir):
 
 
 def test_categories(spark, data_dir):
-    records, rows = read_rows(data_dir, "policy_months"), profiling.approx_categorical_summary(spark, data_dir).collect()
+    records = read_rows(data_dir, "policy_months")
+    rows = profiling.approx_categorical_summary(spark, data_dir).collect()
     assert [row.column_name for row in rows] == ["pol_num", "insur_type", "agent_code", "remark"]
     for row in rows:
         counts = Counter(str(record[row.column_name]) for record in records if record[row.column_name] is not None)

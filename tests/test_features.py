@@ -18,7 +18,8 @@ CLAIMS = [0, 1, 0, 0, 2, 0, 0, 0, 1]
 @pytest.fixture
 def policy(spark):
     rows = [(-month, 202400 + month, paid, claims) for month, paid, claims in zip(MONTHS, PAID, CLAIMS)]
-    return local_table(spark, rows, "record_id bigint, year_month_trans int, prem_amt double, claim_count double").selectExpr(
+    schema = "record_id bigint, year_month_trans int, prem_amt double, claim_count double"
+    return local_table(spark, rows, schema).selectExpr(
         "*", "1L AS pol_num", "100D AS prem", "0D AS pos_amt", "0D AS claim_amt", "1 AS pay_freq_type", "0 AS churn"
     )
 
@@ -27,7 +28,9 @@ def test_history_features(policy):
     found = derive_features(policy).rows.orderBy("year_month_trans").toArrow().to_pydict()
     assert found["prem_amt_lag1"] == [None, *PAID[:-1]]
     assert found["prem_amt_roll3"] == pytest.approx([None, 100, 90, 60, 26.666667, 40, 60, 70, 30])
-    assert found["prem_amt_std3"] == pytest.approx([None, None, 14.142136, 52.915026, 46.188022, 69.282032, 60, 45.825757, 30])
+    assert found["prem_amt_std3"] == pytest.approx(
+        [None, None, 14.142136, 52.915026, 46.188022, 69.282032, 60, 45.825757, 30]
+    )
     assert found["prem_amt_delta1"] == [None, -20, -80, 0, 120, -60, -30, -30, 0]
     assert found["prem_amt_decline_flag"] == [0, 1, 1, 0, 0, 1, 1, 1, 0]
     assert found["zero_prem_3m"] == [None, 0, 0, 1, 2, 2, 1, 0, 1]
@@ -36,7 +39,8 @@ def test_history_features(policy):
 
 
 def test_windows_and_summary(policy):
-    assert sorted(row.label_month for row in sliding_windows(policy, ["prem_amt"]).collect()) == [202408, 202409, 202410]
+    windows = sliding_windows(policy, ["prem_amt"]).collect()
+    assert sorted(window.label_month for window in windows) == [202408, 202409, 202410]
     (early,) = sliding_windows(policy, ["prem_amt"], horizon=3).collect()
     assert (early.x, early.label_month) == ([[paid] for paid in PAID[:6]], 202410)
     assert sliding_windows(policy, ["prem_amt"], steps=1).count() == 8

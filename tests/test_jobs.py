@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 
 from lapsewatch.cli import main
 from lapsewatch.models.network import NETWORK_KINDS
+from lapsewatch.models.store import load_network
 from lapsewatch.plans import model_selection
 from lapsewatch.plans.backtest import backtest
 from lapsewatch.queries import profiling, training
 from lapsewatch.queries.evaluation_sql import MODEL_LEADERBOARD, RANKING_METRICS, TARGETING_REPORT
+from lapsewatch.schema import REQUIRED_COLUMNS
 from lapsewatch.sources.tables import read_table
 from tests import brute_force
 from tests.compare import assert_same_rows, run_sql
@@ -32,11 +34,12 @@ def test_main_job(spark, small_dir, tmp_path):
         SELECT model, board.samples AS test_windows, churners AS test_churners, model_rank, auc_roc, auc_pr,
                board.ks, f1, f1_threshold, cost_threshold, board.recall_at_10, is_best
         FROM ({MODEL_LEADERBOARD}) board JOIN ({TARGETING_REPORT}) USING (model)"""
-    assert_same_rows(result.drop("train_windows"), run_sql(recomputed, model_scores=pq.read_table(tmp_path / "test_scores")))
+    scores = pq.read_table(tmp_path / "test_scores")
+    assert_same_rows(result.drop("train_windows"), run_sql(recomputed, model_scores=scores))
     best = result.where("is_best").first()
     assert best.auc_roc >= 0.7 and f"**{best.model}**" in (tmp_path / "summary.md").read_text()
     assert {folder.name for folder in (tmp_path / "models").iterdir()} == set(NETWORK_KINDS)
-    for report in ("leaderboard", "targeting_report", "lift_table", "attribution_importance", "training_effort"):
+    for report in ("leaderboard", "targeting_report", "lift_table", "attribution_importance", "model_efficiency"):
         assert {row["model"] for row in brute_force.read_report(tmp_path / report)} == set(NETWORK_KINDS)
 
 
@@ -56,6 +59,25 @@ def test_command_line_trains_and_scores_even_if_explaining_fails(spark, extracts
     assert len(scores) == (records.pol_num.value_counts() >= 4).sum() and scores.score.between(0, 1).all()
 
 
+def test_a_single_file_with_its_own_columns_can_be_trained_on(spark, tmp_path):
+    # Made-up policies with text numbers, dated months, no age or cover, and two further columns.
+    lines = [",".join(REQUIRED_COLUMNS).upper() + ",CHURN,No. calls,STATUS"]
+    for policy in range(60):
+        leaving = policy % 4 == 0
+        for month in range(12, 0, -1):
+            calls = "NA" if month == 2 else 5 * leaving + month % 2
+            lines.append(f"P-{policy},2024-{month:02}-28,10,junk,0,0,0,1,{int(leaving)},{calls},open")
+    (tmp_path / "book.csv").write_text("\n".join(lines))
+
+    options = ["--infer-columns", "--models", "conv", "--epochs", "5"]
+    main(["train", str(tmp_path / "book.csv"), str(tmp_path / "run"), *options], spark)
+    features = load_network(spark, str(tmp_path / "run" / "models" / "conv")).features
+    assert {"no. calls", "no. calls_miss"} <= set(features) and not {"status", "insured_age"} & set(features)
+    assert set(pq.read_table(tmp_path / "run" / "test_windows")["label_month"].to_pylist()) == {*range(202407, 202413)}
+    (result,) = brute_force.read_report(tmp_path / "run" / "leaderboard")
+    assert int(result["samples"]) == 60 * 6 // 5 and float(result["auc_roc"]) > 0.95
+
+
 def test_profile_writes_every_report(spark, small_dir, tmp_path):
     rows = profiling.profile_report(spark, small_dir, str(tmp_path)).first().num_rows
     reports = {folder.name: brute_force.read_report(folder) for folder in tmp_path.iterdir()}
@@ -77,7 +99,8 @@ def test_backtest_is_blind_to_later_records(spark, medium_dir, tmp_path):
         assert list(row[2:]) == pytest.approx(list(recomputed.values()))
 
     start = quarters[0].quarter_start
-    earlier = read_table(spark, medium_dir, "policy_months").where(F.col("year_month_trans") < start.year * 100 + start.month + 3)
+    next_quarter = start.year * 100 + start.month + 3
+    earlier = read_table(spark, medium_dir, "policy_months").where(F.col("year_month_trans") < next_quarter)
     (alone,) = backtest(earlier, str(tmp_path / "earlier"), quarters=1).collect()
     assert list(alone[1:]) == pytest.approx(list(quarters[0][1:]), rel=1e-12)
 

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lapsewatch.operators.ordered import SLICE_ROWS_SETTING, ordered_window, with_position
+from lapsewatch.operators.ordered import ordered_window, with_position
+from lapsewatch.operators.slices import SLICE_ROWS_SETTING
 from tests.compare import assert_same_rows
 
 SHIFTS = {"back9": ("id", -9), "back1": ("id", -1), "ahead3": ("id", 3)}

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.csv_text import split_fields
+from lapsewatch.functions.csv_text import split_fields, unquoted
 from lapsewatch.functions.numbers import to_number, to_whole_number
 from lapsewatch.functions.periods import to_period_date
 from lapsewatch.plans.ingest import ingest_extracts
@@ -29,7 +29,9 @@ def evaluate(spark, function, texts) -> dict:
 
 def test_numbers(spark):
     expected = {"12.5": 12.5, " .5\t": 0.5, "40.": 40, "007": 7, "1e3": 1_000, "\v-INF\f": -math.inf, "1e999": math.inf}
-    expected |= dict.fromkeys(["abc", "1,000", "1_000", "1d", "1f", "0x1F", "NaN", "", ".", "1e", "- 1", "１", "\0001", None])
+    expected |= dict.fromkeys(
+        ["abc", "1,000", "1_000", "1d", "1f", "0x1F", "NaN", "", ".", "1e", "- 1", "１", "\0001", None]
+    )
     assert evaluate(spark, to_number, expected) == expected
 
 
@@ -41,17 +43,24 @@ def test_whole_numbers_keep_every_digit(spark):
 
 def test_periods(spark):
     expected = {"202503": date(2025, 3, 1), " 2025-03\n": date(2025, 3, 1), "2024-02-29": date(2024, 2, 29)}
-    expected |= dict.fromkeys(["2025-13", "2025-02-29", "2025-3", "03/2025", "189912", "220101", "2025", "2025-03-01T", None])
+    expected |= dict.fromkeys(
+        ["2025-13", "2025-02-29", "2025-3", "03/2025", "189912", "220101", "2025", "2025-03-01T", None]
+    )
     assert evaluate(spark, to_period_date, expected) == expected
 
 
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(st.text('a, "\\\té📞'), min_size=2), min_size=5), st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
+@given(
+    st.lists(st.lists(st.text('a, "\\\té📞'), min_size=2), min_size=5),
+    st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
+)
 def test_fields_survive_a_standard_csv_writer(spark, records, quoting):
     text = io.StringIO()
     csv.writer(text, quoting=quoting).writerows(records)
     expected = dict(zip(text.getvalue().splitlines(), records))
-    assert evaluate(spark, split_fields, expected) == expected
+    lines = local_table(spark, [[line] for line in expected], "line string")
+    split = lines.withColumn("fields", split_fields(F.col("line")))
+    assert dict(split.selectExpr("line", f"transform(fields, field -> {unquoted('field')})").collect()) == expected
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, configure, tmp_path):
@@ -78,7 +87,8 @@ def test_export_is_standard_csv_and_replaces_only_itself(spark, odd_dir, tmp_pat
         csv_table_export(spark, odd_dir, str(tmp_path))
     parts = (io.StringIO(part.read_bytes().decode(), newline="") for part in (tmp_path / "policy_months").glob("*.csv"))
     remarks = [(int(row["record_id"]), row["remark"]) for part in parts for row in csv.DictReader(part)]
-    assert sorted(remarks) == sorted((row["record_id"], row["remark"] or "") for row in read_rows(odd_dir, "policy_months"))
+    stored = [(row["record_id"], row["remark"] or "") for row in read_rows(odd_dir, "policy_months")]
+    assert sorted(remarks) == sorted(stored)
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 

@@ -22,7 +22,9 @@ def operators(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}$", plan, re.MULTILINE))
 
 
-@pytest.mark.parametrize("query", [features.lag_features, features.behaviour_counters, sequences.fixed_window_sequences])
+@pytest.mark.parametrize(
+    "query", [features.lag_features, features.behaviour_counters, sequences.fixed_window_sequences]
+)
 def test_history_takes_one_shuffle_of_the_needed_columns(spark, small_dir, plan_of, query):
     plan = plan_of(query(spark, small_dir))
     assert [operators(plan, name) for name in ("Exchange", "Sort", "Window")] == [1, 1, 1]

@@ -45,7 +45,8 @@ def test_keyed_table_across_snapshots_and_unfinished_writes(spark, tmp_path, mon
     for batch in range(5):
         rows = [(None, batch, False), (batch, batch, False), (batch - 2, 0, True)]
         table.upsert(local_table(spark, rows, "key int, value int, retired boolean"), batch)
-        expected.append({key: value for key, value in expected[-1].items() if key != batch - 2} | {None: batch, batch: batch})
+        remaining = {key: value for key, value in expected[-1].items() if key != batch - 2}
+        expected.append(remaining | {None: batch, batch: batch})
     (tmp_path / "changes" / "batch=5").mkdir()
     (tmp_path / "changes" / "batch=5" / "part-0.parquet").write_text("a write that never finished")
 
@@ -88,7 +89,9 @@ def test_stream_survives_a_crash_and_reversed_arrival(
     log, inbox = pq.read_table(Path(odd_dir, f"{source}.parquet")), tmp_path / "inbox"
     inbox.mkdir()
     size = -(-len(log) // 4)
-    inputs = (read_table(spark, odd_dir, "policy_months"), saved_network(spark, odd_dir, "logistic")) if job is LatestRisk else ()
+    inputs = []
+    if job is LatestRisk:
+        inputs = [read_table(spark, odd_dir, "policy_months"), saved_network(spark, odd_dir, "logistic")]
 
     def deliver_and_run(*parts: int):
         for part in parts:

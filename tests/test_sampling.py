@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lapsewatch.operators.neighbours import APPROXIMATE_REACH, nearest_neighbours
+from lapsewatch.operators.neighbours import APPROXIMATE_REACH, CellSizes, NeighbourSearch
 from lapsewatch.operators.rebalancing import Rebalancing
 from lapsewatch.operators.splits import LabelCounts, stratified_holdout
 from lapsewatch.plans.training_set import build_training_set
@@ -20,9 +20,10 @@ from tests.compare import assert_same_rows
 
 
 def search(spark, points: dict, **options) -> dict[int, list[tuple[int, float]]]:
-    table = local_table(spark, [(key, point.ravel()) for key, point in points.items()], "id bigint, vector array<double>")
+    vectors = [(key, point.ravel()) for key, point in points.items()]
+    table = local_table(spark, vectors, "id bigint, vector array<double>")
     found = {}
-    for row in nearest_neighbours(table, **options).orderBy("neighbour_rank").collect():
+    for row in NeighbourSearch(**options).among_points(table, len(points)).orderBy("neighbour_rank").collect():
         found.setdefault(row.id, []).append((row.neighbour_id, row.distance))
     return found
 
@@ -35,7 +36,9 @@ def test_stratified_split_has_exact_sizes(spark, odd_dir):
     assert sum(held_out) == math.floor(len(held_out) * sum(row.label for row in rows) / len(rows) + 0.5)
 
 
-@pytest.mark.parametrize(("rows", "expected"), [(0, (0, 0)), (1, (0, 1)), (2, (0, 1)), (30, (3, 3)), (40_001, (4_000, 4_001))])
+@pytest.mark.parametrize(
+    ("rows", "expected"), [(0, (0, 0)), (1, (0, 1)), (2, (0, 1)), (30, (3, 3)), (40_001, (4_000, 4_001))]
+)
 def test_split_is_even_and_ignores_partitioning(spark, rows, expected):
     samples = spark.range(rows).selectExpr("id AS window_id", "int(1 - id % 2) AS label")
     first, second = (stratified_holdout(s).side(s, "test").collect() for s in (samples, samples.repartition(5)))
@@ -50,7 +53,9 @@ def test_policies_stay_on_one_side(spark, odd_dir):
     usable = brute_force.windows(odd_dir, (0, 1))
     rows = brute_force.read_rows(odd_dir, "window_samples")
     assert len(windows) == sum(row["window_id"] in usable and row["pol_num"] is not None for row in rows)
-    policies = windows.groupby("pol_num").agg(label=("label", "max"), sides=("split", "nunique"), split=("split", "first"))
+    policies = windows.groupby("pol_num").agg(
+        label=("label", "max"), sides=("split", "nunique"), split=("split", "first")
+    )
     assert set(policies.sides) == {1}
     for _, stratum in policies.groupby("label"):
         assert (stratum.split == "test").sum() == math.ceil(len(stratum) / 5)
@@ -72,7 +77,7 @@ def test_neighbours_are_exact_across_cells_ties_and_copies(spark, as_if_large):
         np.array([1e12, 0, -0.0, 0]),
     ]
     points = dict(zip(random.permutation(len(cloud)).tolist(), cloud))
-    found, expected = search(spark, points, capacity=24), brute_force.nearest(points)
+    found, expected = search(spark, points, sizes=CellSizes(6, 24, 24)), brute_force.nearest(points)
     assert found.keys() == expected.keys()
     np.testing.assert_allclose([found[key] for key in expected], list(expected.values()), rtol=1e-12)
 
@@ -85,7 +90,8 @@ def test_a_tiny_class_gets_all_its_members_as_neighbours(spark, count):
 
 def test_near_neighbours_are_mostly_the_true_ones(spark, medium_dir):
     points = brute_force.windows(medium_dir)
-    found, expected = search(spark, points, reach=APPROXIMATE_REACH, capacity=128), brute_force.nearest(points)
+    found = search(spark, points, reach=APPROXIMATE_REACH, sizes=CellSizes(32, 128, 128))
+    expected = brute_force.nearest(points)
     assert all(len({other for other, _ in found[key]} - {key}) == 3 for key in points)
     hits = [distance <= expected[key][-1][1] + 1e-9 for key in points for _, distance in found[key]]
     assert np.mean(hits) >= 0.9
@@ -115,7 +121,8 @@ def test_synthetic_windows_lie_between_neighbours(spark, odd_dir, as_if_large):
 
 
 @pytest.mark.parametrize(
-    ("counts", "added"), [((100, 10), (0, 30)), ((10, 100), (30, 0)), ((100, 3), (0, 0)), ((100, 41), (0, 0)), ((5, 0), (0, 0))]
+    ("counts", "added"),
+    [((100, 10), (0, 30)), ((10, 100), (30, 0)), ((100, 3), (0, 0)), ((100, 41), (0, 0)), ((5, 0), (0, 0))],
 )
 def test_number_of_synthetic_windows(counts, added):
     assert Rebalancing().synthetic_counts(LabelCounts(*counts)) == added

@@ -10,7 +10,7 @@ from lapsewatch.models.layers import sigmoid
 from lapsewatch.models.network import LOGITS, NETWORK_KINDS
 from lapsewatch.models.store import read_networks, saved_network
 from lapsewatch.plans.explain import explain_networks
-from lapsewatch.queries import scoring
+from lapsewatch.queries import sampling, scoring
 from lapsewatch.queries.common_sql import valid_month
 from lapsewatch.queries.evaluation_sql import MODEL_LEADERBOARD
 from lapsewatch.queries.features_sql import FEATURE_TABLE
@@ -41,7 +41,8 @@ def test_scores(spark, request, data, kind):
     scores = getattr(scoring, f"score_{kind}_network")(spark, data_dir)
     assert_same_rows(scores, pa.table({"window_id": list(expected), "score": list(expected.values())}), 1e-12)
     found = dict(scores.collect())
-    assert len({(x.tobytes(), found[key]) for key, x in windows.items()}) == len({x.tobytes() for x in windows.values()})
+    cells = {key: x.tobytes() for key, x in windows.items()}
+    assert len({(cells[key], found[key]) for key in cells}) == len(set(cells.values())), "equal windows score equally"
 
 
 def test_a_missing_layer_is_named(spark, small_dir):
@@ -62,8 +63,27 @@ def test_comparison_of_saved_models(spark, odd_dir, tmp_path):
     assert [row["model_rank"] for row in brute_force.read_report(tmp_path / "leaderboard")] == list("1234567")
 
 
+def test_efficiency_covers_every_model_and_window(spark, odd_dir):
+    costs = {row.model: row for row in scoring.model_efficiency(spark, odd_dir).collect()}
+    assert set(costs) == set(LOGITS)
+    assert {row.windows for row in costs.values()} == {len(brute_force.read_rows(odd_dir, "window_samples"))}
+    for kind, row in costs.items():
+        layers = [layer for layer in brute_force.read_rows(odd_dir, "network_weights") if layer["model"] == kind]
+        assert row.parameters == sum(np.count_nonzero(layer["kernel"]) + len(layer["bias"]) for layer in layers)
+        assert row.scoring_seconds > 0
+    assert costs["dense"].working_mb > costs["logistic"].working_mb > 0
+
+
+def test_baseline_is_the_mean_of_the_sample(spark, odd_dir):
+    mean = np.mean([row.x for row in sampling.sample_windows(spark, odd_dir).collect()], axis=0)
+    expected = {(f"T-{6 - step}", MEASURES[at]): value for (step, at), value in np.ndenumerate(mean)}
+    found = {(row.step, row.feature): row.mean for row in scoring.baseline_window(spark, odd_dir).collect()}
+    assert found == pytest.approx(expected)
+
+
 def test_call_list(spark, medium_dir, tmp_path):
-    dated = f"SELECT * FROM ({FEATURE_TABLE}) WHERE {valid_month('year_month_trans')} ORDER BY year_month_trans, record_id"
+    dated = f"""
+        SELECT * FROM ({FEATURE_TABLE}) WHERE {valid_month("year_month_trans")} ORDER BY year_month_trans, record_id"""
     rows, model, candidates = run_sql(dated, medium_dir).to_pandas(), brute_force.saved_model(medium_dir, "gru"), []
     for policy, history in rows.groupby("pol_num"):
         last = history.iloc[-1]
@@ -73,7 +93,8 @@ def test_call_list(spark, medium_dir, tmp_path):
     calls = scoring.retention_call_list(spark, medium_dir, str(tmp_path)).orderBy("call_rank").collect()
     expected = [(policy, rank, record, pytest.approx(s)) for rank, (policy, record, s) in enumerate(candidates, 1)]
     assert list(map(tuple, calls)) == expected[: len(candidates) // 10]
-    assert [int(row["pol_num"]) for row in brute_force.read_report(tmp_path / "call_list")] == [c.pol_num for c in calls]
+    written = brute_force.read_report(tmp_path / "call_list")
+    assert [int(row["pol_num"]) for row in written] == [call.pol_num for call in calls]
 
 
 @pytest.mark.parametrize("kind", LOGITS)

@@ -26,7 +26,8 @@ def test_ranks_are_exact_after_several_refinements(spark, as_if_large):
         1 + random.integers(0, 50, 2_000) * np.finfo(float).eps,
         random.choice([-INF, -0.0, 0.0, INF], 2_000),
     ]
-    cells = local_table(spark, [(key, v) for key, values in enumerate(samples) for v in values], "key int, value double")
+    rows = [(key, value) for key, values in enumerate(samples) for value in values]
+    cells = local_table(spark, rows, "key int, value double")
     ranks = [0, 499, 1_000, 1_999]
     found = values_at_ranks(cells, ["key"], sql.array(map(str, [*ranks, 2_000])), fan_out=8).collect()
     assert {row.key: row.picked for row in found} == {key: [*np.sort(v)[ranks], None] for key, v in enumerate(samples)}

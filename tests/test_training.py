@@ -43,7 +43,8 @@ def test_focal_loss_and_its_derivatives():
 @pytest.mark.parametrize("kind", LOGITS)
 def test_weight_gradients_match_finite_differences(kind):
     random = np.random.default_rng(0)
-    layers = {name: (kernel, random.normal(0, 0.1, len(bias))) for name, (kernel, bias) in initial_layers(kind, 4, 3, 1).items()}
+    fresh = initial_layers(kind, 4, 3, 1)
+    layers = {name: (kernel, random.normal(0, 0.1, len(bias))) for name, (kernel, bias) in fresh.items()}
     gradients = {name: (np.zeros_like(kernel), np.zeros_like(bias)) for name, (kernel, bias) in layers.items()}
     windows = random.normal(size=(5, 4, 3))
     logits, back = LOGITS[kind](Weights(layers, gradients), windows)
@@ -60,6 +61,7 @@ def test_weight_gradients_match_finite_differences(kind):
 def test_sums_over_many_shards_go_through_a_tree(spark, monkeypatch):
     monkeypatch.setattr(shards_module, "MAX_SHARD_BYTES", 800)
     monkeypatch.setattr(shards_module, "SUMMED_AT_ONCE", 3)
+    monkeypatch.setattr(shards_module, "MAX_COLLECTED_BYTES", 100)
     windows = spark.range(1_000).selectExpr("id", "1 AS label", "1D AS weight", "array(array(1e9D + id, 0.1D)) AS x")
     with Shards(windows, 1_000, (1, 2), np.float64) as shards:
         assert shards.count == 20

@@ -7,22 +7,27 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.models.network import MODEL_KINDS
+from lapsewatch.models.store import read_networks
 from lapsewatch.models.training import Training
+from lapsewatch.operators.quality import audit_policies
 from lapsewatch.operators.rebalancing import Rebalancing
 from lapsewatch.plans.backtest import backtest
 from lapsewatch.plans.evaluate import evaluate_scores
 from lapsewatch.plans.features import build_feature_table
 from lapsewatch.plans.ingest import ingest_extracts
-from lapsewatch.plans.model_selection import select_model
-from lapsewatch.plans.profile import profile_extracts
-from lapsewatch.plans.risk import score_policies
+from lapsewatch.plans.model_selection import select_model, train_and_rank
+from lapsewatch.plans.profile import profile_extracts, profile_table
+from lapsewatch.plans.risk import CALLED_SHARE, load_risk_model, score_policies, write_call_list
 from lapsewatch.plans.settings import Settings
 from lapsewatch.plans.upsert import FeatureStore, RecordStore
 from lapsewatch.session import build_session
-from lapsewatch.sources.replay import Arrivals
+from lapsewatch.sources.replay import FILES_PER_BATCH, Arrivals
+from lapsewatch.sources.tables import write_table
 from lapsewatch.streaming.extracts import ExtractLoader
+from lapsewatch.streaming.job import StreamJob
 from lapsewatch.streaming.monitors import FeedQuality, ScoreMonitor
 from lapsewatch.streaming.records import CurrentRecords, MonthlyChurn, PaymentHistory
+from lapsewatch.streaming.risk import LatestRisk
 
 STREAMS = {
     "extracts": ExtractLoader,
@@ -35,7 +40,9 @@ STREAMS = {
 
 _EXTRACTS = "a CSV extract, or a folder of them"
 _RECORDS = "Parquet table of policy records"
+_MODEL = "folder of a saved model"
 _INFER = "load whichever columns the files deliver, instead of the standard ones"
+_PARQUET = f"the input is a {_RECORDS} instead"
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -48,15 +55,23 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load CSV extracts into a typed table and set unreadable lines aside."""
-    _, quarantine = ingest_extracts(spark, options.input, options.output, options.infer_columns)
-    return quarantine.groupBy("reason").count()
+    records, quarantine = ingest_extracts(spark, options.input, options.output, options.infer_columns)
+    return records.selectExpr("'accepted' AS lines").union(quarantine.select("reason")).groupBy("lines").count()
 
 
 def _profile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Write the profiling reports for uncleaned CSV extracts."""
+    """Write the profiling reports for uncleaned data."""
+    if options.parquet:
+        return profile_table(spark.read.parquet(options.input), options.output)
     return profile_extracts(spark, options.input, options.output)
 
 
+def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Count each policy's repeated, skipped and late months."""
+    audit = write_table(audit_policies(spark.read.parquet(options.input)), options.output, "policy_audit")
+    return audit.drop("pol_num").groupBy().sum()
+
+
 def _features(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the table of model features and print their names in order."""
     _, preparation = build_feature_table(spark.read.parquet(options.input), options.output)
@@ -66,7 +81,7 @@ def _features(spark: SparkSession, options: argparse.Namespace) -> None:
 def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Train, rank, explain and save churn models."""
     settings = Settings(
-        kinds=tuple(options.models),
+        kinds=tuple(dict.fromkeys(options.models)),
         infer_columns=options.infer_columns,
         steps=options.steps,
         horizon=options.horizon,
@@ -76,6 +91,8 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         rebalancing=Rebalancing(seed=options.seed),
         training=Training(options.epochs, options.batch_size, seed=options.seed),
     )
+    if options.parquet:
+        return train_and_rank(spark.read.parquet(options.input), options.output, settings).orderBy("model_rank")
     return select_model(spark, options.input, options.output, settings).orderBy("model_rank")
 
 
@@ -84,6 +101,12 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     score_policies(spark.read.parquet(options.input), options.model, options.output)
 
 
+def _calls(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the list of live policies that are most likely to lapse next."""
+    features, network = load_risk_model(spark.read.parquet(options.input), options.model)
+    write_call_list(features, network, options.output, options.share)
+
+
 def _evaluate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write the leaderboard, campaign report, lift table and curves for logged scores."""
     return evaluate_scores(spark.read.parquet(options.input), options.output).leaderboard.orderBy("model_rank")
@@ -94,21 +117,33 @@ def _backtest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return backtest(spark.read.parquet(options.input), options.output, options.quarters)
 
 
-def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Merge feed messages into the stored records and refresh their history features."""
     features = FeatureStore(RecordStore(spark, options.output), options.output)
     if options.history:
         features.records.load(spark.read.parquet(options.history))
-    features.records.merge(spark.read.parquet(options.input))
+    changed = features.records.merge(spark.read.parquet(options.input))
     features.refresh()
+    return changed.groupBy("change").count()
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Follow a folder of arriving files, carrying on where the last run stopped."""
-    job = STREAMS[options.kind](spark, Arrivals(options.input, options.files_per_batch), options.output)
-    if options.every:
-        job.start(processingTime=options.every)
-        spark.streams.awaitAnyTermination()
+    arrivals = Arrivals(options.input, options.files_per_batch)
+    _follow(STREAMS[options.kind](spark, arrivals, options.output), options.every)
+
+
+def _rescore(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Follow the feed and rescore each policy whose records change."""
+    network = read_networks(spark.read.parquet(options.weights), [options.kind])[options.kind]
+    arrivals = Arrivals(options.input, options.files_per_batch)
+    _follow(LatestRisk(spark, arrivals, options.output, spark.read.parquet(options.history), network), options.every)
+
+
+def _follow(job: StreamJob, interval: str | None) -> None:
+    if interval:
+        job.start(processingTime=interval)
+        job.spark.streams.awaitAnyTermination()
     else:
         job.catch_up()
 
@@ -118,18 +153,43 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, such as local[8]; leave out under spark-submit")
     commands = parser.add_subparsers(required=True, metavar="job")
 
-    def command(job: Callable, source: str) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(job.__name__.lstrip("_"), help=job.__doc__, description=job.__doc__)
+    def command(name: str, job: Callable, source: str) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         subparser.add_argument("input", help=source)
         subparser.add_argument("output", help="folder for the results")
         subparser.set_defaults(job=job)
         return subparser
 
-    command(_ingest, _EXTRACTS).add_argument("--infer-columns", action="store_true", help=_INFER)
-    command(_profile, _EXTRACTS)
-    command(_features, _RECORDS)
+    command("ingest", _ingest, _EXTRACTS).add_argument("--infer-columns", action="store_true", help=_INFER)
+    command("profile", _profile, _EXTRACTS).add_argument("--parquet", action="store_true", help=_PARQUET)
+    command("audit", _audit, _RECORDS)
+    command("features", _features, _RECORDS)
+    _add_training_options(command("train", _train, _EXTRACTS))
+    command("score", _score, _RECORDS).add_argument("--model", required=True, help=_MODEL)
+
+    calls = command("calls", _calls, _RECORDS)
+    calls.add_argument("--model", required=True, help=_MODEL)
+    calls.add_argument("--share", type=Fraction, default=CALLED_SHARE, help="share of the live policies to list")
 
-    train, defaults = command(_train, _EXTRACTS), Settings()
+    command("evaluate", _evaluate, "Parquet table of model, sample_id, label and score")
+    command("backtest", _backtest, _RECORDS).add_argument("--quarters", type=int, default=4)
+
+    merge = command("merge", _merge, "Parquet table of feed messages")
+    merge.add_argument("--history", help=f"{_RECORDS} to start from")
+
+    stream = _add_stream_options(command("stream", _stream, "folder in which files arrive"))
+    stream.add_argument("--kind", choices=STREAMS, required=True)
+
+    rescore = _add_stream_options(command("rescore", _rescore, "folder in which feed files arrive"))
+    rescore.add_argument("--history", required=True, help=f"{_RECORDS} to start from")
+    rescore.add_argument("--weights", required=True, help="Parquet table of layers, for windows of the eight measures")
+    rescore.add_argument("--kind", choices=MODEL_KINDS, default="logistic")
+    return parser
+
+
+def _add_training_options(train: argparse.ArgumentParser) -> None:
+    defaults = Settings()
+    train.add_argument("--parquet", action="store_true", help=_PARQUET)
     train.add_argument("--infer-columns", action="store_true", help=_INFER)
     train.add_argument("--models", nargs="+", choices=MODEL_KINDS, default=defaults.kinds)
     train.add_argument("--epochs", type=int, default=defaults.training.epochs)
@@ -140,13 +200,8 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--by-policy", action="store_true", help="hold out whole policies")
     train.add_argument("--seed", type=int, default=defaults.seed)
 
-    command(_score, _RECORDS).add_argument("--model", required=True, help="folder of a saved model")
-    command(_evaluate, "Parquet table of model, sample_id, label and score")
-    command(_backtest, _RECORDS).add_argument("--quarters", type=int, default=4)
-    command(_merge, "Parquet table of feed messages").add_argument("--history", help=f"{_RECORDS} to start from")
 
-    stream = command(_stream, "folder in which files arrive")
-    stream.add_argument("--kind", choices=STREAMS, required=True)
-    stream.add_argument("--files-per-batch", type=int, default=Arrivals("").files_per_batch)
+def _add_stream_options(stream: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     stream.add_argument("--every", help="keep running at this interval, such as '10 minutes'")
-    return parser
+    return stream

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.sql import INFINITY
-from lapsewatch.runtime import broadcast_limit, checkpointed, row_bytes
+from lapsewatch.runtime import checkpointed, row_bytes, with_join_hint
 
 FAN_OUT = 1 << 16
 
@@ -49,11 +49,9 @@ def adaptive_histogram(
         size, fullest = ranges.selectExpr(f"sum({row_bytes(ranges.schema)})", "max(range_n)").first()
         if not size:
             return marked.drop("too_coarse")
-        if size <= broadcast_limit(cells.sparkSession):
-            ranges = F.broadcast(ranges)
         part = f"floor((value - range_low) / (range_high - range_low) * {fan_out})"
         finer = (
-            cells.join(ranges, [*keys, "magnitude"])
+            cells.join(with_join_hint(ranges, size), [*keys, "magnitude"])
             .where("value BETWEEN range_low AND range_high")
             .groupBy(*keys, "magnitude", "range_low", F.expr(f"if(range_n <= {fan_out}, value, {part})"))
             .agg(*measures)

@@ -109,3 +109,8 @@ def filled(table: DataFrame, fills: Mapping[str, Fill]) -> DataFrame:
             replacement = f"if(abs({value}) = {sql.INFINITY}, {sql.number(fill.infinite)}, {replacement})"
         columns[name] = F.expr(f"if({sql.is_finite(value)}, {value}, {replacement})")
     return table.withColumns(columns)
+
+
+def median_filled(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Fill ``columns`` by ``two_step_fill`` with the table's own medians."""
+    return filled(table, {name: two_step_fill(medians) for name, medians in column_medians(table, columns).items()})

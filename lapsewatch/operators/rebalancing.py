@@ -42,6 +42,7 @@ class Rebalancing:
         return LabelCounts(0, added) if minority_label(counts) else LabelCounts(added, 0)
 
     def balanced_counts(self, counts: LabelCounts) -> LabelCounts:
+        """The size of each class once the synthetic windows are added."""
         return LabelCounts(*map(sum, zip(counts, self.synthetic_counts(counts))))
 
     def class_weights(self, counts: LabelCounts) -> dict[int, float]:
@@ -50,6 +51,7 @@ class Rebalancing:
         return {label: sum(counts) / (2 * count) * boosts[label] for label, count in enumerate(counts) if count}
 
     def weighted(self, samples: DataFrame, counts: LabelCounts) -> DataFrame:
+        """Add each sample's class weight as ``weight``."""
         weights = self.class_weights(counts)
         return samples.withColumn("weight", F.lit([weights.get(0, 0.0), weights.get(1, 0.0)])[F.col("label")])
 
@@ -83,9 +85,11 @@ class Rebalancing:
         chosen = draws.join(pairs, "pair").selectExpr(
             "window_id AS base_id", "neighbour_id", "if(distance = 0, window_id, neighbour_id) AS far_id", "gap"
         )
+        # Spark takes any array for a few bytes, and might otherwise broadcast all of these windows.
+        cells = minority.hint("merge")
         return (
-            chosen.join(minority.toDF("base_id", "base"), "base_id")
-            .join(minority.toDF("far_id", "far"), "far_id")
+            chosen.join(cells.toDF("base_id", "base"), "base_id")
+            .join(cells.toDF("far_id", "far"), "far_id")
             .withColumn("x", interpolate("base", "far", "gap"))
             .selectExpr(
                 *("bigint(NULL) AS window_id", "true AS synthetic", f"{label} AS label", "x"),
@@ -94,6 +98,7 @@ class Rebalancing:
         )
 
     def oversampled(self, windows: DataFrame, counts: LabelCounts) -> DataFrame:
+        """The real windows together with the synthetic ones."""
         return self.originals(windows).union(self.synthetic(windows, counts))
 
     def apply(self, windows: DataFrame, counts: LabelCounts) -> DataFrame:

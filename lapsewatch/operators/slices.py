@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.draws import random_share
+from lapsewatch.runtime import shuffle_partitions
 
 SLICE_ROWS_SETTING = "spark.lapsewatch.sliceRows"
 DEFAULT_SLICE_ROWS = 25_000
@@ -83,11 +84,11 @@ def plan_slices(
     Sampled keys are real rows, so the range that reaches ``before`` sampled keys back from a cut
     is certain to hold the ``before`` rows that precede it, and likewise for ``after``.
     """
-    settings = table.sparkSession.conf
-    slice_rows = int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    spark = table.sparkSession
+    slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     if max_rows is not None and max_rows <= TOO_FEW_SLICES * slice_rows:
         return None
-    max_cuts = min(MAX_CUTS, CUTS_PER_SHUFFLE_PARTITION * int(settings.get("spark.sql.shuffle.partitions")))
+    max_cuts = min(MAX_CUTS, CUTS_PER_SHUFFLE_PARTITION * shuffle_partitions(spark))
     stride = max(min(SAMPLES_PER_SLICE, slice_rows // 2), before, after, 1)
     keys, draw = table.select(*group, *order), random_share("slices", *group, *order)
 

@@ -48,6 +48,7 @@ class Holdout(NamedTuple):
         return known.select(samples["*"], F.when(self.is_test, "test").otherwise("train").alias("split"))
 
     def side(self, samples: DataFrame, name: str) -> DataFrame:
+        """The samples of the side 'train' or 'test'."""
         return self.assign(samples).where(F.col("split") == name).drop("split")
 
 
@@ -95,6 +96,22 @@ def policy_holdout(windows: DataFrame, test_share: Fraction = TEST_SHARE, seed:
     return Holdout(is_test, *(sides.get(side, LabelCounts(0, 0)) for side in (False, True)), doubtful)
 
 
+def describe_split(assigned: DataFrame) -> DataFrame:
+    """Per ``split``: its windows, churn rate and policies, and the windows whose policy is on both sides.
+
+    Neighbouring windows of a policy share all but one record, so such windows flatter a test result.
+    """
+    policies = assigned.groupBy("pol_num", "split").agg(F.count("*").alias("windows"), F.sum("label").alias("churners"))
+    policies = policies.selectExpr("*", "count(pol_num) OVER (PARTITION BY pol_num) > 1 AS on_both_sides")
+    return policies.groupBy("split").agg(
+        F.sum("windows").alias("windows"),
+        F.sum("churners").alias("churners"),
+        (F.sum("churners") / F.sum("windows")).alias("churn_rate"),
+        F.count("pol_num").alias("policies"),
+        F.expr("sum(if(on_both_sides, windows, 0)) AS shared_policy_windows"),
+    )
+
+
 def sample_rows(table: DataFrame, size: int, key: str = "window_id", seed: int = DEFAULT_SEED) -> DataFrame:
     """``size`` rows drawn uniformly without replacement, or all if there are fewer."""
     return table.orderBy(random_long("sample", key, seed=seed)).limit(size)

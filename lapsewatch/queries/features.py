@@ -5,14 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewatch.functions import sql
 from lapsewatch.operators import history
 from lapsewatch.operators.encoding import product_shares, with_product_share
-from lapsewatch.operators.imputation import (
-    column_medians,
-    filled,
-    finite_fill,
-    flagged_names,
-    two_step_fill,
-    with_missing_flags,
-)
+from lapsewatch.operators.imputation import finite_fill, flagged_names, median_filled, with_missing_flags
 from lapsewatch.operators.preparation import SHARE_FEATURE, Derived, Preparation, derive_features, prepare_features
 from lapsewatch.operators.quantiles import estimated_quartiles
 from lapsewatch.operators.record_features import RECORD_FEATURES, with_record_features
@@ -61,8 +54,7 @@ def frequency_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment code, age and cover with gaps flagged, and gaps and infinities filled by medians."""
     records = _records(spark, data_dir).select("record_id", *ATTRIBUTES)
-    fills = {name: two_step_fill(medians) for name, medians in column_medians(records, ATTRIBUTES).items()}
-    return filled(with_missing_flags(records, ATTRIBUTES), fills)
+    return median_filled(with_missing_flags(records, ATTRIBUTES), ATTRIBUTES)
 
 
 def feature_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

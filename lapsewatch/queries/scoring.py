@@ -11,6 +11,8 @@ from lapsewatch.models.network import MODEL_KINDS, NETWORK_KINDS, Network
 from lapsewatch.models.scoring import churn_score, score_log
 from lapsewatch.models.store import read_networks, saved_network
 from lapsewatch.operators.comparison import leaderboard
+from lapsewatch.operators.history import policy_records
+from lapsewatch.operators.imputation import median_filled
 from lapsewatch.operators.splits import sample_rows, usable_windows
 from lapsewatch.operators.thresholds import usable_scores
 from lapsewatch.plans.explain import explain_networks
@@ -83,7 +85,7 @@ def model_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_call_list(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write and return the tenth of live policies that the saved recurrent network finds riskiest."""
-    records = read_table(spark, data_dir, "policy_months")
+    records = median_filled(policy_records(read_table(spark, data_dir, "policy_months")), MEASURES)
     return write_call_list(records, saved_network(spark, data_dir, "gru"), output or new_folder(spark, "reports"))
 
 

@@ -63,8 +63,10 @@ def staged(table: DataFrame) -> DataFrame:
     return spark.read.schema(table.schema).parquet(folder)
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+def with_join_hint(table: DataFrame, size: int) -> DataFrame:
+    """Choose how a join side travels from its measured ``size`` in bytes, not from Spark's estimate."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return F.broadcast(table) if size <= limit else table.hint("merge")
 
 
 def row_bytes(schema: T.StructType) -> str:
@@ -82,11 +84,11 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Compute a join side, measure it, and mark it for broadcast only if it is small.
 
     A broadcast keeps the other side, hot keys included, out of the shuffle. Beyond the limit the
-    join is an ordinary shuffled one, whose skewed partitions adaptive execution splits.
+    join is a sort-merge join, whose skewed partitions adaptive execution splits.
     """
     table = checkpointed(table)
     size = table.selectExpr(f"coalesce(sum({row_bytes(table.schema)}), 0)").first()[0]
-    return F.broadcast(table) if size <= broadcast_limit(table.sparkSession) else table
+    return with_join_hint(table, size)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

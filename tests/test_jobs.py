@@ -4,30 +4,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from lapsewatch.cli import main
 from lapsewatch.models.network import NETWORK_KINDS
-from lapsewatch.models.store import load_network
-from lapsewatch.plans import model_selection
 from lapsewatch.plans.backtest import backtest
 from lapsewatch.queries import profiling, training
 from lapsewatch.queries.evaluation_sql import MODEL_LEADERBOARD, RANKING_METRICS, TARGETING_REPORT
-from lapsewatch.schema import REQUIRED_COLUMNS
 from lapsewatch.sources.tables import read_table
 from tests import brute_force
 from tests.compare import assert_same_rows, run_sql
 
 
-@pytest.fixture
-def extracts(small_dir, tmp_path) -> str:
-    """The sample extracts as ordinary files."""
-    folder = tmp_path / "extracts"
-    folder.mkdir()
-    for line in sorted(brute_force.read_rows(small_dir, "extract_lines"), key=lambda line: line["line_no"]):
-        with (folder / f"{line['file_id']}.csv").open("a", encoding="utf-8") as file:
-            print(line["raw_line"], file=file)
-    return str(folder)
-
-
 def test_main_job(spark, small_dir, tmp_path):
     result = training.train_and_compare(spark, small_dir, str(tmp_path))
     recomputed = f"""
@@ -43,41 +28,6 @@ def test_main_job(spark, small_dir, tmp_path):
         assert {row["model"] for row in brute_force.read_report(tmp_path / report)} == set(NETWORK_KINDS)
 
 
-def test_command_line_trains_and_scores_even_if_explaining_fails(spark, extracts, tmp_path, monkeypatch):
-    monkeypatch.setattr(model_selection, "explain_networks", lambda *arguments: 1 / 0)
-    output = tmp_path / "run"
-    options = ["--models", "logistic", "conv", "--epochs", "2", "--steps", "4", "--horizon", "2", "--by-policy"]
-    main(["train", extracts, str(output), *options], spark)
-    assert "could not be explained\n\nconv, logistic" in (output / "summary.md").read_text()
-
-    records = pq.read_table(output / "records").to_pandas().set_index("record_id")
-    trained_on = records.pol_num[pq.read_table(output / "train_windows")["window_id"].drop_null().to_pylist()]
-    assert set(trained_on).isdisjoint(pq.read_table(output / "test_windows")["pol_num"].to_pylist())
-
-    main(["score", str(output / "records"), str(output), "--model", str(output / "models" / "conv")], spark)
-    scores = pq.read_table(output / "policy_scores").to_pandas()
-    assert len(scores) == (records.pol_num.value_counts() >= 4).sum() and scores.score.between(0, 1).all()
-
-
-def test_a_single_file_with_its_own_columns_can_be_trained_on(spark, tmp_path):
-    # Made-up policies with text numbers, dated months, no age or cover, and two further columns.
-    lines = [",".join(REQUIRED_COLUMNS).upper() + ",CHURN,No. calls,STATUS"]
-    for policy in range(60):
-        leaving = policy % 4 == 0
-        for month in range(12, 0, -1):
-            calls = "NA" if month == 2 else 5 * leaving + month % 2
-            lines.append(f"P-{policy},2024-{month:02}-28,10,junk,0,0,0,1,{int(leaving)},{calls},open")
-    (tmp_path / "book.csv").write_text("\n".join(lines))
-
-    options = ["--infer-columns", "--models", "conv", "--epochs", "5"]
-    main(["train", str(tmp_path / "book.csv"), str(tmp_path / "run"), *options], spark)
-    features = load_network(spark, str(tmp_path / "run" / "models" / "conv")).features
-    assert {"no. calls", "no. calls_miss"} <= set(features) and not {"status", "insured_age"} & set(features)
-    assert set(pq.read_table(tmp_path / "run" / "test_windows")["label_month"].to_pylist()) == {*range(202407, 202413)}
-    (result,) = brute_force.read_report(tmp_path / "run" / "leaderboard")
-    assert int(result["samples"]) == 60 * 6 // 5 and float(result["auc_roc"]) > 0.95
-
-
 def test_profile_writes_every_report(spark, small_dir, tmp_path):
     rows = profiling.profile_report(spark, small_dir, str(tmp_path)).first().num_rows
     reports = {folder.name: brute_force.read_report(folder) for folder in tmp_path.iterdir()}

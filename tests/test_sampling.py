@@ -16,7 +16,7 @@ from lapsewatch.queries import sampling
 from lapsewatch.runtime import local_table
 from lapsewatch.sources.tables import read_table
 from tests import brute_force
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 
 
 def search(spark, points: dict, **options) -> dict[int, list[tuple[int, float]]]:
@@ -61,6 +61,18 @@ def test_policies_stay_on_one_side(spark, odd_dir):
         assert (stratum.split == "test").sum() == math.ceil(len(stratum) / 5)
 
 
+def test_split_summary_counts_the_windows_of_shared_policies(spark, odd_dir):
+    expected = """
+        WITH sides AS (SELECT split, assigned.label, pol_num FROM assigned JOIN window_samples USING (window_id))
+        SELECT split, count(*) AS windows, sum(label)::BIGINT AS churners, avg(label) AS churn_rate,
+               count(DISTINCT pol_num) AS policies,
+               count(*) FILTER (EXISTS (FROM sides WHERE pol_num = own.pol_num AND split <> own.split))
+                 AS shared_policy_windows
+        FROM sides AS own GROUP BY split"""
+    assigned = sampling.stratified_split(spark, odd_dir).toArrow()
+    assert_same_rows(sampling.split_summary(spark, odd_dir), run_sql(expected, odd_dir, assigned=assigned))
+
+
 def test_sample_is_drawn_without_replacement(spark, odd_dir):
     drawn = [row.window_id for row in sampling.sample_windows(spark, odd_dir).collect()]
     assert len(set(drawn)) == 200

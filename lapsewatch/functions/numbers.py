@@ -12,6 +12,7 @@ _INTEGER = r"\A\s*+[+-]?\d++\s*+\z"
 
 
 def is_number(text: Column) -> Column:
+    """Whether the text spells a decimal number or an infinity, apart from surrounding white space."""
     return text.rlike(_NUMBER)
 
 

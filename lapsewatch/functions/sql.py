@@ -4,7 +4,7 @@ Operators that repeat an expression over dozens of columns spell it as SQL: one
 costs a single call into the JVM, where the Column API costs several calls per operator.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 INFINITY = "double('inf')"
 
@@ -24,7 +24,18 @@ def number(value: float | None) -> str:
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 
+def named(expressions: Mapping[str, str]) -> list[str]:
+    """Each expression under its key as its name."""
+    return [f"{expression} AS {quoted(name)}" for name, expression in expressions.items()]
+
+
+def struct(**fields: str) -> str:
+    """A struct of the named expressions."""
+    return f"struct({', '.join(named(fields))})"
+
+
 def array(items: Iterable[str]) -> str:
+    """An array of the expressions."""
     return f"array({', '.join(items)})"
 
 

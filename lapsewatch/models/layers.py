@@ -35,6 +35,8 @@ def _gate(value: np.ndarray) -> np.ndarray:
 
 
 def chain(*steps: Step) -> Step:
+    """Apply the steps one after another."""
+
     def run(weights, value):
         ways_back = []
         for step in steps:
@@ -52,6 +54,7 @@ def chain(*steps: Step) -> Step:
 
 
 def residual(*steps: Step) -> Step:
+    """Add the result of the steps to their input."""
     branch = chain(*steps)
 
     def run(weights, value):
@@ -61,8 +64,11 @@ def residual(*steps: Step) -> Step:
     return run
 
 
-def linear(name: str, first: bool = False) -> Step:
-    """Map the last axis through layer ``name``. Training need not go back beyond the ``first`` layer."""
+def linear(name: str, first: bool = False, order: str = "C") -> Step:
+    """Map the last axis through layer ``name``, giving a result in that memory ``order``.
+
+    Training need not go back beyond the ``first`` layer.
+    """
 
     def run(weights, value):
         kernel, bias = weights.layers[name]
@@ -76,9 +82,9 @@ def linear(name: str, first: bool = False) -> Step:
                 bias_gradient += np.ones(len(rows), slope.dtype) @ slope
                 if first:
                     return None
-            return (slope @ kernel.T).reshape(value.shape)
+            return np.matmul(slope, kernel.T, order=order).reshape(value.shape)
 
-        mapped = rows @ kernel
+        mapped = np.matmul(rows, kernel, order=order)
         mapped += bias
         return mapped.reshape(*value.shape[:-1], len(bias)), back
 
@@ -88,49 +94,64 @@ def linear(name: str, first: bool = False) -> Step:
 def rescale(name: str) -> Step:
     """Like ``linear`` for a layer whose kernel is diagonal, and stays so in training."""
 
-    def run(weights, windows):
+    def run(weights, value):
         kernel, bias = weights.layers[name]
         factors = kernel.diagonal().copy()
 
         def back(slope):
             if weights.gradients is not None:
                 kernel_gradient, bias_gradient = weights.gradients[name]
-                kernel_gradient += np.diag(np.einsum("wsf,wsf->f", windows, slope))
-                bias_gradient += slope.sum((0, 1))
+                kernel_gradient += np.diag((value * slope).reshape(-1, len(bias)).sum(0))
+                bias_gradient += slope.reshape(-1, len(bias)).sum(0)
             return slope * factors
 
-        return windows * factors + bias, back
+        return value * factors + bias, back
+
+    return run
+
+
+def limit(name: str) -> Step:
+    """Keep each feature between the bounds in the two rows of that layer's kernel."""
+
+    def run(weights, value):
+        (lowest, highest), _ = weights.layers[name]
+        limited = np.clip(value, lowest, highest)
+        return limited, lambda slope: slope * (limited == value)
 
     return run
 
 
 def relu(weights, value):
+    """Turn negative values into 0."""
     return np.maximum(value, 0), lambda slope: slope * (value > 0)
 
 
 def flatten(weights, windows):
+    """Lay each window's steps end to end."""
     return windows.reshape(len(windows), -1), lambda slope: slope.reshape(windows.shape)
 
 
 def transpose(weights, windows):
-    return windows.swapaxes(1, 2), lambda slope: slope.swapaxes(1, 2)
+    """Swap each window's steps and features."""
+    return windows.swapaxes(1, 2).copy(), lambda slope: slope.swapaxes(1, 2).copy()
 
 
 def time_mean(weights, windows):
+    """Average each feature over the steps."""
     steps = windows.shape[1]
-    return windows.mean(1), lambda slope: np.broadcast_to(slope[:, None] / steps, windows.shape)
+    return np.einsum("wsf->wf", windows) / steps, lambda slope: np.repeat(slope[:, None] / steps, steps, axis=1)
 
 
 def normalise(weights, value):
     """Give the last axis mean 0 and variance 1."""
-    centred = value - value.mean(-1, keepdims=True)
-    spread = np.sqrt((centred * centred).mean(-1, keepdims=True) + NORM_EPSILON)
-    unit = centred / spread
 
-    def back(slope):
-        return (slope - slope.mean(-1, keepdims=True) - unit * (slope * unit).mean(-1, keepdims=True)) / spread
+    def mean(cells):
+        return np.einsum("...f->...", cells)[..., None] / cells.shape[-1]
 
-    return unit, back
+    centred = value - mean(value)
+    factor = 1 / np.sqrt(mean(centred * centred) + NORM_EPSILON)
+    unit = centred * factor
+    return unit, lambda slope: (slope - mean(slope) - unit * mean(slope * unit)) * factor
 
 
 def with_adjacent_steps(weights, windows):
@@ -149,70 +170,74 @@ def with_adjacent_steps(weights, windows):
     return joined.reshape(count, steps, -1), back
 
 
-_from_state = linear("state")
+# In column order each gate's block of units is contiguous, which makes the arithmetic on it faster.
+_from_input, _from_state = linear("input", first=True, order="F"), linear("state", order="F")
+
+
+def _zero_state(weights: Weights, windows: np.ndarray) -> np.ndarray:
+    kernel, _ = weights.layers["state"]
+    return np.zeros((len(windows), len(kernel)), windows.dtype, order="F")
 
 
-def _blocks(value: np.ndarray, count: int) -> np.ndarray:
-    """Cut each row into ``count`` consecutive blocks, and put the blocks on the first axis."""
-    return np.ascontiguousarray(value.reshape(len(value), count, -1).swapaxes(0, 1))
+def _oldest_first(slopes: list) -> np.ndarray | None:
+    return None if slopes[0] is None else np.stack(slopes[::-1], axis=1)
 
 
-def long_short_term_memory(weights, inputs):
-    """Fold projected steps into a state with a memory cell (Hochreiter and Schmidhuber, 1997)."""
-    state = cell = np.zeros((len(inputs), inputs.shape[2] // 4), inputs.dtype)
+def long_short_term_memory(weights, windows):
+    """Fold the steps into a state with a memory cell (Hochreiter and Schmidhuber, 1997)."""
+    state = cell = _zero_state(weights, windows)
     history = []
-    for step in inputs.swapaxes(0, 1):
-        recurrent, state_back = _from_state(weights, state)
-        i, f, g, o = _blocks(step + recurrent, 4)
-        i, f, g, o = _gate(i), _gate(f), np.tanh(g), _gate(o)
-        kept, written = f * cell, i * g
+    for step in windows.swapaxes(0, 1):
+        (given, input_back), (held, state_back) = _from_input(weights, step), _from_state(weights, state)
+        write, keep, content, show = np.hsplit(given + held, 4)
+        write, keep, content, show = _gate(write), _gate(keep), np.tanh(content), _gate(show)
+        kept, written = keep * cell, write * content
         cell = kept + written
-        shown = np.tanh(cell)
-        state = o * shown
-        history.append((state_back, i, f, g, o, kept, written, shown, state))
+        squashed = np.tanh(cell)
+        state = show * squashed
+        history.append((input_back, state_back, write, keep, content, show, kept, written, squashed, state))
 
     def back(slope):
-        cell_slope, slopes = 0, np.empty_like(inputs)
-        for index in reversed(range(len(history))):
-            state_back, i, f, g, o, kept, written, shown, state = history[index]
-            cell_slope = cell_slope + slope * (o - state * shown)
+        cell_slope, step_slopes = 0, []
+        for input_back, state_back, write, keep, content, show, kept, written, squashed, state in reversed(history):
+            cell_slope = cell_slope + slope * (show - state * squashed)
             gates = np.hstack(
                 [
-                    cell_slope * written * (1 - i),
-                    cell_slope * kept * (1 - f),
-                    cell_slope * (i - written * g),
-                    slope * state * (1 - o),
+                    cell_slope * written * (1 - write),
+                    cell_slope * kept * (1 - keep),
+                    cell_slope * (write - written * content),
+                    slope * state * (1 - show),
                 ]
             )
-            slopes[:, index], slope, cell_slope = gates, state_back(gates), cell_slope * f
-        return slopes
+            step_slopes.append(input_back(gates))
+            slope, cell_slope = state_back(gates), cell_slope * keep
+        return _oldest_first(step_slopes)
 
     return state, back
 
 
-def gated_recurrence(weights, inputs):
-    """Fold projected steps into one gated state (Cho et al., 2014)."""
-    state = np.zeros((len(inputs), inputs.shape[2] // 3), inputs.dtype)
+def gated_recurrence(weights, windows):
+    """Fold the steps into one gated state (Cho et al., 2014)."""
+    state = _zero_state(weights, windows)
     history = []
-    for step in inputs.swapaxes(0, 1):
-        recurrent, state_back = _from_state(weights, state)
-        given, held = _blocks(step, 3), _blocks(recurrent, 3)
-        keep, reset = _gate(given[:2] + held[:2])
+    for step in windows.swapaxes(0, 1):
+        (given, input_back), (held, state_back) = _from_input(weights, step), _from_state(weights, state)
+        given, held = np.hsplit(given, 3), np.hsplit(held, 3)
+        keep, reset = _gate(given[0] + held[0]), _gate(given[1] + held[1])
         recalled = reset * held[2]
         candidate = np.tanh(given[2] + recalled)
         kept = keep * (state - candidate)
         state = candidate + kept
-        history.append((state_back, keep, reset, recalled, candidate, kept))
+        history.append((input_back, state_back, keep, reset, recalled, candidate, kept))
 
     def back(slope):
-        slopes = np.empty_like(inputs)
-        for index in reversed(range(len(history))):
-            state_back, keep, reset, recalled, candidate, kept = history[index]
+        step_slopes = []
+        for input_back, state_back, keep, reset, recalled, candidate, kept in reversed(history):
             replaced = slope * (1 - keep)
             inner = replaced * (1 - candidate * candidate)
             gates = [replaced * kept, inner * recalled * (1 - reset)]
-            slopes[:, index] = np.hstack([*gates, inner])
+            step_slopes.append(input_back(np.hstack([*gates, inner])))
             slope = slope * keep + state_back(np.hstack([*gates, inner * reset]))
-        return slopes
+        return _oldest_first(step_slopes)
 
     return state, back

@@ -1,6 +1,7 @@
 """A readable linear model, fitted to convergence with Newton steps that Spark sums up."""
 
 import math
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -8,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from lapsewatch.models.loss import SCORE_MARGIN, FocalLoss
+from lapsewatch.models.scaling import cell_moments
 from lapsewatch.models.shards import Block, Shards
 
 GRADIENT_TOLERANCE = 1e-6
@@ -23,6 +25,12 @@ class LinearFit(NamedTuple):
     objective: float
 
 
+class _Derivatives(NamedTuple):
+    objective: float
+    gradient: np.ndarray
+    curvature: np.ndarray
+
+
 def fit_focal_logistic(
     windows: DataFrame, rows: int, shape: tuple[int, int], ridge: float = 1e-3, loss: FocalLoss = FocalLoss()
 ) -> LinearFit:
@@ -32,33 +40,49 @@ def fit_focal_logistic(
     needs about ten such passes where gradient methods need hundreds.
     """
     terms = math.prod(shape) + 1
-    penalty = np.r_[0, np.full(terms - 1, ridge)]
-    with Shards(windows, rows, shape, np.float64) as shards:
-        centre, spread = shards.standardisation(per_step=True)
-
-        def derivatives(block: Block, coefficients: np.ndarray) -> np.ndarray:
-            inputs = np.insert(((block.windows - centre) / spread).reshape(-1, terms - 1), 0, 1, axis=1)
-            logits = inputs @ coefficients
-            unclipped = block.weights * (np.abs(logits) < math.log(1 / SCORE_MARGIN - 1))
-            convex = np.maximum(loss.curvatures(block.labels, logits), 0)
-            return np.r_[
-                block.weights @ loss.of_logits(block.labels, logits),
-                (unclipped * loss.slopes(block.labels, logits)) @ inputs,
-                ((inputs.T * (unclipped * convex)) @ inputs).ravel(),
-            ]
-
-        zero = np.zeros(1 + terms + terms**2)
-        best, objective, step = np.zeros(terms), np.inf, np.zeros(terms)
-        for _ in range(MAX_PASSES):
-            trial = best - step
-            means = shards.sum_over_blocks(partial(derivatives, coefficients=trial), zero) / max(rows, 1)
-            if means[0] + penalty @ trial**2 > objective:
-                step /= 2
-                continue
-            best, objective = trial, means[0] + penalty @ trial**2
-            gradient = means[1 : terms + 1] + 2 * penalty * best
-            if np.abs(gradient).max() <= GRADIENT_TOLERANCE:
-                return LinearFit(np.r_[0, centre.ravel()], np.r_[1, spread.ravel()], best, objective)
-            curvature = means[terms + 1 :].reshape(terms, terms) + np.diag(2 * penalty)
-            step = np.linalg.lstsq(curvature, gradient)[0]
+    penalty = np.insert(np.full(terms - 1, ridge), 0, 0)
+    shards = Shards(windows, rows, shape, np.float64)
+    centre, spread = cell_moments(shards)
+
+    def evaluate(coefficients: np.ndarray) -> _Derivatives:
+        work = partial(_loss_sums, centre=centre, spread=spread, coefficients=coefficients, loss=loss)
+        means = shards.sum_over_blocks(work, np.zeros(1 + terms + terms**2)) / max(rows, 1)
+        (mean_loss,), gradient, curvature = np.split(means, [1, 1 + terms])
+        return _Derivatives(
+            mean_loss + penalty @ coefficients**2,
+            gradient + 2 * penalty * coefficients,
+            curvature.reshape(terms, terms) + np.diag(2 * penalty),
+        )
+
+    coefficients, objective = _minimise(evaluate, np.zeros(terms))
+    return LinearFit(np.insert(centre, 0, 0), np.insert(spread, 0, 1), coefficients, objective)
+
+
+def _loss_sums(
+    block: Block, centre: np.ndarray, spread: np.ndarray, coefficients: np.ndarray, loss: FocalLoss
+) -> np.ndarray:
+    """A block's summed loss, gradient and curvature in one vector. Negative curvature counts as none."""
+    cells = ((block.windows - centre) / spread).reshape(len(block.windows), -1)
+    inputs = np.insert(cells, 0, 1, axis=1)
+    logits = inputs @ coefficients
+    # The loss is flat where the score is clipped.
+    weights = block.weights * (np.abs(logits) < math.log(1 / SCORE_MARGIN - 1))
+    slopes = weights * loss.slopes(block.labels, logits)
+    curvatures = weights * np.maximum(loss.curvatures(block.labels, logits), 0)
+    total = block.weights @ loss.of_logits(block.labels, logits)
+    return np.concatenate([[total], slopes @ inputs, ((inputs.T * curvatures) @ inputs).ravel()])
+
+
+def _minimise(evaluate: Callable[[np.ndarray], _Derivatives], start: np.ndarray) -> tuple[np.ndarray, float]:
+    """Newton's method, halving any step that would raise the objective."""
+    best, lowest, step = start, np.inf, np.zeros_like(start)
+    for _ in range(MAX_PASSES):
+        objective, gradient, curvature = evaluate(best - step)
+        if objective > lowest:
+            step /= 2
+            continue
+        best, lowest = best - step, objective
+        if np.abs(gradient).max() <= GRADIENT_TOLERANCE:
+            return best, lowest
+        step = np.linalg.lstsq(curvature, gradient)[0]
     raise RuntimeError(f"The linear model did not converge in {MAX_PASSES} passes.")

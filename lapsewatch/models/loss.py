@@ -18,6 +18,7 @@ def _label_probability(label: Column, score: Column) -> Column:
 
 
 def cross_entropy(label: Column, score: Column) -> Column:
+    """Minus the logarithm of the probability that the score gives to the true label."""
     return -F.log(_label_probability(label, score))
 
 

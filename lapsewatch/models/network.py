@@ -12,6 +12,7 @@ from lapsewatch.models.layers import (
     chain,
     flatten,
     gated_recurrence,
+    limit,
     linear,
     long_short_term_memory,
     normalise,
@@ -31,8 +32,9 @@ MODEL_KINDS = ("logistic", *NETWORK_KINDS)
 HIDDEN_UNITS, DENSE_UNITS, HEAD_UNITS = 64, 128, 32
 DENSE_LAYERS = tuple(f"h{depth}" for depth in range(1, 9))
 
-# An optional diagonal layer that standardises each feature before the first trained layer.
-SCALE_LAYER = "scale"
+# Optional layers that limit and then standardise each feature, before the first trained layer.
+LIMIT_LAYER, SCALE_LAYER = "limit", "scale"
+SCALING = {LIMIT_LAYER: limit(LIMIT_LAYER), SCALE_LAYER: rescale(SCALE_LAYER)}
 
 _HEAD = chain(linear("head"), relu, linear("out"))
 LOGITS = {
@@ -42,13 +44,12 @@ LOGITS = {
     "mixer": chain(
         chain(transpose, linear("time", first=True), relu, transpose),
         residual(linear("up"), relu, linear("down")),
-        chain(normalise, rescale("norm")),
-        time_mean,
+        chain(normalise, time_mean, rescale("norm")),
         _HEAD,
     ),
     "conv": chain(with_adjacent_steps, linear("filters", first=True), relu, time_mean, _HEAD),
-    "lstm": chain(linear("input", first=True), long_short_term_memory, _HEAD),
-    "gru": chain(linear("input", first=True), gated_recurrence, _HEAD),
+    "lstm": chain(long_short_term_memory, _HEAD),
+    "gru": chain(gated_recurrence, _HEAD),
 }
 
 
@@ -106,7 +107,7 @@ class Network:
 
     def logits(self, windows: np.ndarray) -> tuple[np.ndarray, Callable]:
         """One logit per window, as a column, and the way back to the windows' cells."""
-        scaling = [rescale(SCALE_LAYER)] if SCALE_LAYER in self.layers else []
+        scaling = [step for name, step in SCALING.items() if name in self.layers]
         return chain(*scaling, LOGITS[self.kind])(Weights(self.layers), windows)
 
     def scores(self, windows: np.ndarray) -> np.ndarray:

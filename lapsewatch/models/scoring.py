@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions import sql
 from lapsewatch.functions.windows import is_well_formed
-from lapsewatch.models.network import SCALE_LAYER, Network
+from lapsewatch.models.network import SCALING, Network
 
 # Windows are scored in blocks of exactly this size. Matrix routines then treat every row alike,
 # so equal windows get bit-equal scores wherever they lie in a batch.
@@ -18,7 +18,7 @@ BLOCK_WINDOWS = 192
 
 def churn_score(network: Network) -> Column:
     """The churn probability, or null for a window that is not complete and finite."""
-    if network.kind == "logistic" and SCALE_LAYER not in network.layers:
+    if network.kind == "logistic" and SCALING.keys().isdisjoint(network.layers):
         return F.when(is_well_formed(*network.shape), F.expr(f"1 / (1 + exp(-({linear_logit(network)})))"))
 
     def score(x: pa.Array) -> pa.Array:

@@ -1,22 +1,22 @@
-"""Training windows, dealt at random into cached shards that iterative fits sum over.
+"""Training windows, dealt at random into stored shards that iterative fits sum over.
 
 A shard is one partition, and a task streams through it block by block. Which windows share a
 shard, their order and the order of every sum depend on the data alone. A fit therefore gives the
-same result on any cluster, and a shard that is lost with its executor is rebuilt exactly.
+same result on any cluster. Shards lie in the shared folder, so a lost executor costs only its tasks.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
-from typing import NamedTuple, Self
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.draws import DEFAULT_SEED, random_long
+from lapsewatch.runtime import checkpointed
 
 BLOCK_ROWS = 1_024
 MAX_SHARD_BYTES = 128 << 20
@@ -41,7 +41,7 @@ def shard_count(rows: int, row_bytes: int) -> int:
 
 
 class Shards:
-    """Caches ``rows`` windows of ``shape`` with their ``label`` and ``weight`` for a ``with`` block.
+    """Stores ``rows`` windows of ``shape`` with their ``label`` and ``weight``, ready for many passes.
 
     The columns other than ``x`` must tell the windows apart.
     """
@@ -52,20 +52,13 @@ class Shards:
         self.rows, self.shape, self.dtype = rows, shape, dtype
         self.count = shard_count(rows, math.prod(shape) * np.dtype(dtype).itemsize)
         place = random_long("shards", *(name for name in windows.columns if name != "x"), seed=seed)
-        self._blocks = (
+        self._blocks = checkpointed(
             windows.select(place.alias("place"), "label", "weight", "x")
             .repartition(self.count, "place")
             .sortWithinPartitions("place")
             .mapInArrow(partial(_pack, dtype=dtype), "block binary")
         )
 
-    def __enter__(self) -> Self:
-        self._blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        return self
-
-    def __exit__(self, *error) -> None:
-        self._blocks.unpersist()
-
     def sum_over_shards(self, work: Callable[[Iterator[Block]], np.ndarray], zero: np.ndarray) -> np.ndarray:
         """The sum of ``work`` over all shards, in the shape and type of ``zero``.
 
@@ -92,23 +85,6 @@ class Shards:
         """The sum of ``work`` over all blocks of all shards."""
         return self.sum_over_shards(lambda blocks: sum(map(work, blocks)), zero)
 
-    def standardisation(self, per_step: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        """Mean and population deviation of each feature, or of each cell; 1 for a constant one."""
-        axes = (0,) if per_step else (0, 1)
-        centre = np.zeros(self.shape if per_step else self.shape[1:])
-        values = max(1, self.rows * math.prod(self.shape) // centre.size)
-
-        def moments(block: Block) -> np.ndarray:
-            offsets = block.windows - centre
-            return np.stack([offsets.sum(axes), np.square(offsets, out=offsets).sum(axes)])
-
-        # The second pass measures from the first one's mean, which avoids cancellation.
-        for _ in range(2):
-            shift, square = self.sum_over_blocks(moments, np.zeros((2, *centre.shape))) / values
-            centre = centre + shift
-        variance = square - shift * shift
-        return centre, np.sqrt(np.where(variance > 1e-9 * square, variance, 1))
-
 
 def _pack(batches: Iterator[pa.RecordBatch], dtype) -> Iterator[pa.RecordBatch]:
     """Store each block as the bytes of one matrix, which later passes get back without conversion."""

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.models.network import SCALE_LAYER, Network, kernel_shapes
+from lapsewatch.models.network import SCALING, Network, kernel_shapes
 from lapsewatch.runtime import local_table
 from lapsewatch.schema import MEASURES, NETWORK_WEIGHTS, WINDOW_STEPS
 from lapsewatch.sources import files
@@ -19,7 +19,8 @@ def read_networks(
 ) -> dict[str, Network]:
     """Assemble models from a table of layers. Only the layers that those kinds have are fetched."""
     needed = [f"{kind}.{name}" for kind in kinds for name in kernel_shapes(kind, steps, len(features))]
-    stored = weights.where(F.col("layer").isin(*needed, *(f"{kind}.{SCALE_LAYER}" for kind in kinds))).toArrow()
+    optional = [f"{kind}.{name}" for kind in kinds for name in SCALING]
+    stored = weights.where(F.col("layer").isin(*needed, *optional)).toArrow()
     names = stored["layer"].to_pylist()
     if absent := [name for name in needed if name not in names]:
         raise ValueError(f"Saved layers are missing: {', '.join(absent)}")
@@ -36,6 +37,7 @@ def saved_network(spark: SparkSession, data_dir: str, kind: str) -> Network:
 
 
 def model_folder(output: str, name: str) -> str:
+    """Where the model of that name lies in a job's output."""
     return files.inside(files.inside(output, "models"), name)
 
 
@@ -53,6 +55,7 @@ def save_network(spark: SparkSession, network: Network, output: str, name: str |
 
 
 def load_network(spark: SparkSession, folder: str) -> Network:
+    """Read what ``save_network`` stored in ``folder``."""
     description = json.loads(files.read_bytes(spark, files.inside(folder, "model.json")))
     weights = spark.read.schema(NETWORK_WEIGHTS).parquet(files.inside(folder, "weights"))
     kind = description["kind"]

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from lapsewatch.functions.draws import DEFAULT_SEED
 from lapsewatch.models.layers import Layers, Weights
 from lapsewatch.models.loss import FocalLoss
-from lapsewatch.models.network import LOGITS, SCALE_LAYER, Network, initial_layers, kernel_shapes
+from lapsewatch.models.network import LOGITS, Network, initial_layers, kernel_shapes
+from lapsewatch.models.scaling import Scaling, fit_scaling
 from lapsewatch.models.shards import Block, Shards
 from lapsewatch.schema import WINDOW_STEPS
 
@@ -29,13 +30,23 @@ BATCH_SIZES = (32, 64, 128, 256)
 MIN_UPDATES_PER_EPOCH = 32
 
 
+class Schedule(NamedTuple):
+    """How each shard is trained."""
+
+    epochs: int
+    batch_size: int
+    updates_per_epoch: int
+
+
 @dataclass(frozen=True)
 class Training:
     """How long and on which loss models are trained.
 
     Attributes:
-        batch_size: Windows per update. By default it grows with the data, because large batches
-            take half the time per window while small sets need many small steps.
+        batch_size: Windows per update, at most a block. By default it grows with the data, because
+            large batches take half the time per window while small sets need many small steps.
+        enough_updates: If set, large sets take fewer ``epochs``: just as many as give each shard
+            that many updates, but at least two.
     """
 
     epochs: int = 30
@@ -43,10 +54,16 @@ class Training:
     learning_rate: float = 1e-3
     loss: FocalLoss = FocalLoss()
     seed: int = DEFAULT_SEED
+    enough_updates: int | None = None
 
-    def batch_size_for(self, shard_rows: float) -> int:
+    def schedule(self, shards: Shards) -> Schedule:
+        """What these settings come to for shards of that size."""
+        shard_rows = max(shards.rows / shards.count, 1)
         affordable = [size for size in BATCH_SIZES if shard_rows / size >= MIN_UPDATES_PER_EPOCH]
-        return self.batch_size or max(affordable, default=BATCH_SIZES[0])
+        batch_size = self.batch_size or max(affordable, default=BATCH_SIZES[0])
+        updates = math.ceil(shard_rows / batch_size)
+        enough_epochs = max(2, math.ceil(self.enough_updates / updates)) if self.enough_updates else self.epochs
+        return Schedule(min(self.epochs, enough_epochs), batch_size, updates)
 
 
 class Progress(NamedTuple):
@@ -58,8 +75,7 @@ class Progress(NamedTuple):
 
     epoch: int
     state: np.ndarray
-    centre: np.ndarray
-    spread: np.ndarray
+    scaling: Scaling
     seconds: np.ndarray
 
 
@@ -73,14 +89,15 @@ class Trainer:
     settings: Training = Training()
 
     def shards(self, windows: DataFrame, rows: int) -> Shards:
+        """Deal out ``rows`` windows with a ``label`` and a ``weight``."""
         return Shards(windows, rows, (self.steps, len(self.features)), seed=self.settings.seed)
 
     def fit(self, windows: DataFrame, rows: int) -> Progress:
         """Train afresh on ``rows`` windows with a ``label`` and a ``weight``."""
-        with self.shards(windows, rows) as shards:
-            progress = self.start(shards)
-            while progress.epoch < self.settings.epochs:
-                progress = self.next_epoch(shards, progress)
+        shards = self.shards(windows, rows)
+        progress = self.start(shards)
+        for _ in range(self.settings.schedule(shards).epochs):
+            progress = self.next_epoch(shards, progress)
         return progress
 
     def start(self, shards: Shards) -> Progress:
@@ -88,15 +105,15 @@ class Trainer:
         models = [initial_layers(kind, self.steps, len(self.features), self.settings.seed) for kind in self.kinds]
         weights = np.concatenate([part.ravel() for layers in models for layer in layers.values() for part in layer])
         state = np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)]).astype(np.float32)
-        return Progress(0, state, *shards.standardisation(), np.zeros(len(self.kinds)))
+        return Progress(0, state, fit_scaling(shards), np.zeros(len(self.kinds)))
 
     def next_epoch(self, shards: Shards, progress: Progress) -> Progress:
         """One pass over all windows. Each shard's result counts in proportion to its size."""
         rows, state = shards.rows, progress.state
         if not rows:
             return progress._replace(epoch=progress.epoch + 1)
-        batch_size = self.settings.batch_size_for(rows / shards.count)
-        updates = progress.epoch * math.ceil(rows / shards.count / batch_size)
+        schedule = self.settings.schedule(shards)
+        updates = progress.epoch * schedule.updates_per_epoch
 
         def train_shard(blocks: Iterator[Block]) -> np.ndarray:
             trained, seen = state.copy(), 0
@@ -104,7 +121,7 @@ class Trainer:
             for block in self._shuffled(blocks, progress):
                 seen += len(block.labels)
                 for learner in learners:
-                    learner.learn(block, batch_size)
+                    learner.learn(block, schedule.batch_size)
             return np.append(trained * (seen / rows), np.float32([learner.seconds for learner in learners]))
 
         mixed = shards.sum_over_shards(train_shard, np.zeros(state.size + len(self.kinds), np.float32))
@@ -115,7 +132,7 @@ class Trainer:
 
     def networks(self, progress: Progress) -> dict[str, Network]:
         """The models as they stand. They take unscaled windows."""
-        scale = {SCALE_LAYER: (np.diag(1 / progress.spread), -progress.centre / progress.spread)}
+        scale = progress.scaling.as_layers()
         return {
             kind: Network(kind, scale | self.layers(kind, state[0].astype(float)), tuple(self.features), self.steps)
             for kind, state in self._by_kind(progress.state).items()
@@ -141,10 +158,7 @@ class Trainer:
         random = np.random.default_rng([self.settings.seed, progress.epoch])
         for block in blocks:
             order = random.permutation(len(block.labels))
-            windows = block.windows[order]
-            windows -= progress.centre.astype(windows.dtype)
-            windows /= progress.spread.astype(windows.dtype)
-            yield Block(windows, block.labels[order], block.weights[order])
+            yield Block(progress.scaling.apply(block.windows[order]), block.labels[order], block.weights[order])
 
 
 class _Learner:

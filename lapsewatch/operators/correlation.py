@@ -13,43 +13,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions import sql
-from lapsewatch.runtime import in_few_tasks, local_table
+from lapsewatch.operators.columns import with_blank_row
+from lapsewatch.runtime import in_few_tasks
 
-# For one column of a pair: its mean as a centre plus an offset, its squared deviations and its range.
-_SIDE = ("centre", "offset", "squares", "low", "high")
+# What a task reports for each of a pair's two columns, a and b: its mean as a centre plus an offset,
+# its summed squared deviations, and its range. ``products`` sums the products of their deviations.
+_PER_COLUMN = ("centre", "offset", "squares", "low", "high")
 _MOMENTS = "a bigint, b bigint, n double, products double, " + ", ".join(
-    f"{name}_{side} double" for name in _SIDE for side in "ab"
+    f"{name}_{side} double" for name in _PER_COLUMN for side in "ab"
 )
 
 
 def pairwise_correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per ordered pair of columns. The correlation is null if either is constant."""
     values = table.selectExpr(*(f"{sql.finite(sql.quoted(name))} AS v{at}" for at, name in enumerate(columns)))
-    blank = local_table(table.sparkSession, [[None]], "v double").selectExpr(*["v"] * len(columns))
-    moments = in_few_tasks(values).union(blank).mapInArrow(_task_moments, _MOMENTS)
+    pairs = _merge(with_blank_row(in_few_tasks(values)).mapInArrow(_task_moments, _MOMENTS))
 
-    pair = "OVER (PARTITION BY a, b)"
-    means = [f"centre_{s} - max_by(centre_{s}, n) {pair} + offset_{s} AS mean_{s}" for s in "ab"]
-    drifts = [f"mean_{s} - try_divide(sum(n * mean_{s}) {pair}, sum(n) {pair}) AS drift_{s}" for s in "ab"]
-    spreads = " * ".join(f"sqrt(sum(squares_{s} + n * drift_{s} * drift_{s}))" for s in "ab")
-    ratio = f"try_divide(sum(products + n * drift_a * drift_b), {spreads})"
-    defined = f"min(low_a) < max(high_a) AND min(low_b) < max(high_b) AND {sql.is_finite(ratio)}"
     name_a, name_b = sql.name_at("a", columns), sql.name_at("b", columns)
-    forward, mirrored = (f"struct({x} AS column_a, {y} AS column_b)" for x, y in [(name_a, name_b), (name_b, name_a)])
-    return (
-        moments.selectExpr("*", *means)
-        .selectExpr("*", *drifts)
-        .groupBy("a", "b")
-        .agg(
-            F.expr("bigint(sum(n)) AS pairs"),
-            F.expr(f"if({defined}, if(a = b, 1D, least(greatest({ratio}, -1D), 1D)), NULL) AS correlation"),
-        )
-        .selectExpr(f"inline(array_distinct(array({forward}, {mirrored})))", "pairs", "correlation")
+    both_ways = sql.array([sql.struct(column_a=name_a, column_b=name_b), sql.struct(column_a=name_b, column_b=name_a)])
+    within_bounds = "if(a = b, 1D, least(greatest(ratio, -1D), 1D))"
+    return pairs.selectExpr(
+        f"inline(array_distinct({both_ways}))",
+        "pairs",
+        f"if(both_vary AND {sql.is_finite('ratio')}, {within_bounds}, NULL) AS correlation",
     )
 
 
-def _extremes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.fmin.reduce(values, 1, initial=np.inf), np.fmax.reduce(values, 1, initial=-np.inf)
+def _merge(moments: DataFrame) -> DataFrame:
+    """Add up the tasks' moments, allowing for the drift of each task's means from the overall ones."""
+    pair = "OVER (PARTITION BY a, b)"
+    means = {f"mean_{side}": f"centre_{side} - max_by(centre_{side}, n) {pair} + offset_{side}" for side in "ab"}
+    drifts = {f"drift_{side}": f"mean_{side} - try_divide(sum(n * mean_{side}) {pair}, sum(n) {pair})" for side in "ab"}
+    totals = {
+        "pairs": "bigint(sum(n))",
+        "products": "sum(products + n * drift_a * drift_b)",
+        "squares_a": "sum(squares_a + n * drift_a * drift_a)",
+        "squares_b": "sum(squares_b + n * drift_b * drift_b)",
+        "both_vary": "min(low_a) < max(high_a) AND min(low_b) < max(high_b)",
+    }
+    return (
+        moments.selectExpr("*", *sql.named(means))
+        .selectExpr("*", *sql.named(drifts))
+        .groupBy("a", "b")
+        .agg(*map(F.expr, sql.named(totals)))
+        .selectExpr("*", "try_divide(products, sqrt(squares_a) * sqrt(squares_b)) AS ratio")
+    )
 
 
 def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,19 +72,29 @@ def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         values = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
         present = ~np.isnan(values)
         if np.isnan(centre).any():
-            typical = [np.median(column[has]) if has.any() else np.nan for column, has in zip(values, present)]
+            typical = [np.median(column[rows]) if rows.any() else np.nan for column, rows in zip(values, present)]
             centre = np.where(np.isnan(centre), typical, centre)
-        shifted, mask = np.where(present, values - centre[:, None], 0), present.astype(float)
+
+        shifted = np.where(present, values - centre[:, None], 0)
+        mask = present.astype(float)
         sums = np.stack([mask @ mask.T, shifted @ mask.T, np.square(shifted) @ mask.T, shifted @ shifted.T])
         totals = sums if totals is None else totals + sums
-        lows, highs = np.stack([_extremes(values.compress(has, axis=1)) for has in present], axis=2)
+        lows, highs = np.stack([_extremes(values.compress(rows, axis=1)) for rows in present], axis=2)
         low, high = np.minimum(low, lows), np.maximum(high, highs)
-    if totals is None:
-        return
-    n, first, second, cross = totals
-    offset = first / np.maximum(n, 1)
+    if totals is not None:
+        yield _one_row_per_pair(centre, totals, low, high)
+
+
+def _extremes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.fmin.reduce(values, 1, initial=np.inf), np.fmax.reduce(values, 1, initial=-np.inf)
+
+
+def _one_row_per_pair(centre: np.ndarray, totals: np.ndarray, low: np.ndarray, high: np.ndarray) -> pa.RecordBatch:
+    n, sums, squares, products = totals
+    offset = sums / np.maximum(n, 1)
+    per_column = (np.broadcast_to(centre[:, None], n.shape), offset, squares - sums * offset, low, high)
     a, b = np.triu_indices(len(n))
-    moments = {"a": a, "b": b, "n": n[a, b], "products": (cross - first * offset.T)[a, b]}
-    for name, matrix in zip(_SIDE, (centre[:, None] + 0 * n, offset, second - first * offset, low, high)):
+    moments = {"a": a, "b": b, "n": n[a, b], "products": (products - sums * offset.T)[a, b]}
+    for name, matrix in zip(_PER_COLUMN, per_column):
         moments |= {f"{name}_a": matrix[a, b], f"{name}_b": matrix[b, a]}
-    yield pa.record_batch({name: pa.array(column, from_pandas=True) for name, column in moments.items()})
+    return pa.record_batch({name: pa.array(column, from_pandas=True) for name, column in moments.items()})

@@ -8,7 +8,7 @@ even very large tables need about three scans.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.sql import INFINITY
@@ -36,12 +36,10 @@ def adaptive_histogram(
         and ``<name>_total``. ``missing``, ``minus_infinite`` and ``plus_infinite`` count those
         values for the whole key. A bucket of only nulls has an ``n`` of 0.
     """
-    measures = [F.expr(measure) for measure in _bucket_measures(sums)]
     cells = cells.withColumn("magnitude", F.expr(_MAGNITUDE))
-    buckets = cells.groupBy(*keys, "magnitude").agg(*measures)
-    columns = buckets.columns
+    buckets = cells.groupBy(*keys, "magnitude").agg(*_bucket_measures(sums))
+    too_coarse = F.expr(f"coalesce(low < high AND ({needs_detail}), false)")
     while True:
-        too_coarse = F.expr(f"coalesce(low < high AND ({needs_detail}), false)")
         marked = checkpointed(_with_totals(buckets, keys, sums).withColumn("too_coarse", too_coarse))
         ranges = marked.where("too_coarse").selectExpr(
             *keys, "magnitude", "low AS range_low", "high AS range_high", "n AS range_n"
@@ -49,15 +47,10 @@ def adaptive_histogram(
         size, fullest = ranges.selectExpr(f"sum({row_bytes(ranges.schema)})", "max(range_n)").first()
         if not size:
             return marked.drop("too_coarse")
-        part = f"floor((value - range_low) / (range_high - range_low) * {fan_out})"
-        finer = (
-            cells.join(with_join_hint(ranges, size), [*keys, "magnitude"])
-            .where("value BETWEEN range_low AND range_high")
-            .groupBy(*keys, "magnitude", "range_low", F.expr(f"if(range_n <= {fan_out}, value, {part})"))
-            .agg(*measures)
-        )
-        buckets = marked.where("NOT too_coarse").select(columns).union(finer.select(columns))
+        finer = _split_ranges(cells, with_join_hint(ranges, size), keys, sums, fan_out)
+        buckets = marked.where("NOT too_coarse").select(buckets.columns).union(finer.select(buckets.columns))
         if fullest <= fan_out:
+            # Every range was split into its distinct values, so there is nothing left to check.
             return _with_totals(buckets, keys, sums)
 
 
@@ -79,13 +72,26 @@ def values_at_ranks(cells: DataFrame, keys: Sequence[str], ranks: str, fan_out:
     return hits.selectExpr(*keys, *counts, f"transform({ranks}, rank -> {value}) AS picked")
 
 
-def _bucket_measures(sums: Sequence[str]) -> list[str]:
+def _split_ranges(
+    cells: DataFrame, ranges: DataFrame, keys: Sequence[str], sums: Sequence[str], fan_out: int
+) -> DataFrame:
+    """Rescan the cells, and cut each range into equal parts or, if it holds few, into its values."""
+    part = f"floor((value - range_low) / (range_high - range_low) * {fan_out})"
+    return (
+        cells.join(ranges, [*keys, "magnitude"])
+        .where("value BETWEEN range_low AND range_high")
+        .groupBy(*keys, "magnitude", "range_low", F.expr(f"if(range_n <= {fan_out}, value, {part})"))
+        .agg(*_bucket_measures(sums))
+    )
+
+
+def _bucket_measures(sums: Sequence[str]) -> list[Column]:
     return [
-        "min(value) AS low",
-        "max(value) AS high",
-        "count(value) AS n",
-        "count(*) - count(value) AS null_values",
-        *(f"sum({name}) AS {name}" for name in sums),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+        F.count("value").alias("n"),
+        (F.count("*") - F.count("value")).alias("null_values"),
+        *(F.sum(name).alias(name) for name in sums),
     ]
 
 

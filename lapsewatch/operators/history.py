@@ -28,7 +28,7 @@ def policy_records(records: DataFrame) -> DataFrame:
 
 
 def along_history(
-    records: DataFrame, shifted: Mapping[str, tuple[str, int]], running: Sequence[str] = ()
+    records: DataFrame, shifted: Mapping[str, tuple[str, int]] | None = None, running: Sequence[str] = ()
 ) -> DataFrame:
     """Apply ``ordered_window`` to each policy's history, however long that is."""
     dated = records.withColumn("_undated", F.col("year_month_trans").isNull())
@@ -37,15 +37,16 @@ def along_history(
 
 
 def latest_records(records: DataFrame, count: int) -> DataFrame:
-    """Each policy's last ``count`` records, with ``recency`` 1 for the very last.
+    """Each policy's last ``count`` records, with ``_recency`` 1 for the very last.
 
     Spark applies such a limit within each task before it shuffles, so long histories stay put.
     """
     newest_first = Window.partitionBy("pol_num").orderBy(F.desc_nulls_first("year_month_trans"), F.desc("record_id"))
-    return records.withColumn("recency", F.row_number().over(newest_first)).where(F.col("recency") <= count)
+    return records.withColumn("_recency", F.row_number().over(newest_first)).where(F.col("_recency") <= count)
 
 
 def _earlier(amount: str) -> list[str]:
+    """The working columns that hold an amount's earlier values, the latest first."""
     return [f"_{amount}_back{lag}" for lag in LAGS]
 
 
@@ -97,10 +98,12 @@ COUNTER_FEATURES = {
 }
 HISTORY_FEATURES = AMOUNT_FEATURES | COUNTER_FEATURES
 
+# The features that need a running count: the column that is counted, and its value in each record.
 _RUNNING_COUNTS = {"policy_age_month": ("_record", "1"), "months_since_claim": ("_claim", sql.flag("claim_count > 0"))}
 
 
 def history_feature_type(name: str) -> str:
+    """The Spark type of one of ``HISTORY_FEATURES``."""
     if name in _RUNNING_COUNTS:
         return "bigint"
     return "int" if name in COUNTER_FEATURES or name.endswith("_flag") else "double"
@@ -118,7 +121,6 @@ def with_history_features(
     shifted = {name: (amount, -lag) for amount in TRACKED_AMOUNTS for lag, name in zip(LAGS, _earlier(amount))}
     labels = {f"churn_ahead{ahead}": ("churn", ahead) for ahead in labels_ahead}
     counted = dict(_RUNNING_COUNTS[name] for name in names if name in _RUNNING_COUNTS)
-    marked = records.selectExpr("*", *(f"{value} AS {name}" for name, value in counted.items()))
-    return along_history(marked, shifted | labels, list(counted)).selectExpr(
-        *map(sql.quoted, records.columns), *(f"{HISTORY_FEATURES[name]} AS {name}" for name in names), *labels
-    )
+    placed = along_history(records.selectExpr("*", *sql.named(counted)), shifted | labels, running=list(counted))
+    features = sql.named({name: HISTORY_FEATURES[name] for name in names})
+    return placed.selectExpr(*map(sql.quoted, records.columns), *features, *labels)

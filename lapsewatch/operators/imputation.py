@@ -2,14 +2,15 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from itertools import batched
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lapsewatch.functions import sql
+from lapsewatch.operators.columns import as_cells
 from lapsewatch.operators.histogram import values_at_ranks
-from lapsewatch.operators.quantiles import as_cells
 
 
 class ColumnMedians(NamedTuple):
@@ -48,24 +49,36 @@ def finite_fill(medians: ColumnMedians) -> Fill:
     return Fill(medians.of_finite, medians.of_finite)
 
 
+def _middle_ranks(count: str, skipped: str = "0") -> list[str]:
+    """SQL for the two middle ranks of ``count`` values that follow ``skipped`` smaller ones."""
+    return [f"({skipped} + ({count} - 1) div 2)", f"({skipped} + ({count}) div 2)"]
+
+
 def _median_ranks() -> list[str]:
-    """Four pairs of ranks whose midpoints give all three medians, so that one search finds them.
+    """Four pairs of ranks among a column's known values, so that one search finds all three medians.
 
-    Filling inserts its copies of the first median just before the upper middle rank. Each middle
-    value of the filled column is thus one of those copies or an original value at a shifted rank.
-    """
-    finite = "(n_total - minus_infinite - plus_infinite)"
-    lower, upper = "((n_total - 1) div 2)", "(n_total div 2)"
-    copies = f"if({lower} >= minus_infinite AND {upper} < n_total - plus_infinite, missing, 0)"
+    The first pair's midpoint is the median of the known values, and the last pair's that of the
+    finite ones. The two pairs between them give the two middle values of the filled column.
 
-    def middle(count: str) -> list[str]:
-        return [f"(minus_infinite + ({count} - 1) div 2)", f"(minus_infinite + ({count}) div 2)"]
+    That column is never built. Filling inserts one copy of the first median per gap, just before
+    the upper middle rank: 1, 2, 4, inf and two gaps become 1, 2, 3, 3, 4, inf. A rank in it thus
+    lies before the copies, among them, or after them and shifted by their number.
+    """
+    lower, upper = _middle_ranks("n_total")
+    finite = "n_total - minus_infinite - plus_infinite"
+    finite_copies = f"if({lower} >= minus_infinite AND {upper} < n_total - plus_infinite, missing, 0)"
 
-    def before_filling(rank: str, side: str) -> str:
-        return f"if({rank} < {upper}, {rank}, if({rank} < {upper} + {copies}, {side}, {rank} - {copies}))"
+    def before_filling(rank: str) -> list[str]:
+        return [
+            f"CASE WHEN {rank} < {upper} THEN {rank}"
+            f" WHEN {rank} < {upper} + {finite_copies} THEN {middle}"
+            f" ELSE {rank} - {finite_copies} END"
+            for middle in (lower, upper)
+        ]
 
-    after_filling = [before_filling(rank, side) for rank in middle(f"{finite} + {copies}") for side in (lower, upper)]
-    return [lower, upper, *after_filling, *middle(finite)]
+    filled_lower, filled_upper = _middle_ranks(f"{finite} + {finite_copies}", skipped="minus_infinite")
+    of_finite = _middle_ranks(finite, skipped="minus_infinite")
+    return [lower, upper, *before_filling(filled_lower), *before_filling(filled_upper), *of_finite]
 
 
 def _midpoint(low: float | None, high: float | None) -> float | None:
@@ -75,17 +88,19 @@ def _midpoint(low: float | None, high: float | None) -> float | None:
     return None if math.isnan(middle) else middle
 
 
+def _read_medians(found: Row) -> ColumnMedians:
+    of_known, filled_lower, filled_upper, of_finite = (_midpoint(*pair) for pair in batched(found.picked, 2))
+    medians = ColumnMedians(found.n_total, found.missing, found.minus_infinite + found.plus_infinite, of_known)
+    if medians.known == medians.infinite:
+        return medians
+    return medians._replace(of_filled=_midpoint(filled_lower, filled_upper), of_finite=of_finite)
+
+
 def column_medians(table: DataFrame, columns: Sequence[str]) -> dict[str, ColumnMedians]:
     """Count the gaps and find the exact medians of all ``columns`` together."""
     cells = as_cells(table, (sql.known(sql.quoted(name)) for name in columns))
-    medians = dict.fromkeys(columns, ColumnMedians())
-    for row in values_at_ranks(cells, ["column_index"], sql.array(_median_ranks())).collect():
-        infinite = row.minus_infinite + row.plus_infinite
-        of_known, lower, upper, of_finite = map(_midpoint, row.picked[::2], row.picked[1::2])
-        finite_medians = (_midpoint(lower, upper), of_finite) if row.n_total > infinite else ()
-        name = columns[row.column_index]
-        medians[name] = ColumnMedians(row.n_total, row.missing, infinite, of_known, *finite_medians)
-    return medians
+    found = values_at_ranks(cells, ["column_index"], sql.array(_median_ranks())).collect()
+    return dict.fromkeys(columns, ColumnMedians()) | {columns[row.column_index]: _read_medians(row) for row in found}
 
 
 def with_missing_flags(table: DataFrame, columns: Sequence[str]) -> DataFrame:

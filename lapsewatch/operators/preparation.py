@@ -52,6 +52,7 @@ class Derived(NamedTuple):
     may_lack: list[str]
 
     def staged(self) -> Self:
+        """The same with the rows computed once, because fitting reads them several times."""
         return self._replace(rows=staged(self.rows))
 
 
@@ -64,7 +65,7 @@ def raw_features(records: DataFrame) -> list[str]:
 def derive_features(records: DataFrame, labels_ahead: Sequence[int] = ()) -> Derived:
     """Clean the amounts and add the record and history features, leaving gaps open."""
     require_columns(records, ("record_id", *REQUIRED_COLUMNS))
-    records = records.drop(*PROVENANCE_COLUMNS)
+    records = records.drop(*PROVENANCE_COLUMNS, *DERIVED_FEATURES, SHARE_FEATURE)
     types = dict(records.dtypes)
     records = records.withColumns({name: to_number(F.col(name)) for name in AMOUNTS if types[name] == "string"})
     raw = raw_features(records)
@@ -120,9 +121,9 @@ class Preparation:
         """Add the product share and the flags to derived rows, and fill their features."""
         if self.shares is not None:
             rows = with_product_share(rows, self.shares)
-        absences = {f"{n}_miss": F.expr(f"int({sql.quoted(n)} IS NULL)") for n in self.flagged if n not in self.fills}
-        flagged = with_missing_flags(rows, [name for name in self.flagged if name in self.fills])
-        return filled(flagged.withColumns(absences), self.fills)
+        features = [name for name in self.flagged if name in self.fills]
+        others = {f"{name}_miss": f"int({sql.quoted(name)} IS NULL)" for name in self.flagged if name not in features}
+        return filled(with_missing_flags(rows, features).selectExpr("*", *sql.named(others)), self.fills)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store everything in ``folder``, replacing an earlier copy."""
@@ -151,4 +152,5 @@ def prepare_features(records: DataFrame, labels_ahead: Sequence[int] = ()) -> tu
 
 
 def _presence(name: str) -> str:
+    """SQL for a one-byte stand-in that is null exactly where the column is."""
     return f"if({sql.quoted(name)} IS NULL, NULL, 0Y)"

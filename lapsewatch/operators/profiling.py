@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapsewatch.functions import sql
+from lapsewatch.operators.columns import as_cells, partial_sketches, per_column, with_blank_cells, with_blank_row
 from lapsewatch.operators.correlation import pairwise_correlations
-from lapsewatch.operators.quantiles import QUARTILES, as_cells, exact_quartiles, per_column, with_blank_cells
-from lapsewatch.runtime import broadcast_if_small, in_few_tasks
+from lapsewatch.operators.quantiles import QUARTILES, exact_quartiles
+from lapsewatch.runtime import broadcast_if_small
 
 # Sketch sizes: distinct counts within about 0.5%, and counts within 0.03% of a column's values.
 DISTINCT_SKETCH_BITS = 15
@@ -17,10 +18,12 @@ FREQUENT_ITEMS_TRACKED = 10_000
 
 
 def numeric_columns(table: DataFrame) -> list[str]:
+    """The names of the columns of any numeric type."""
     return [field.name for field in table.schema if isinstance(field.dataType, T.NumericType)]
 
 
 def categorical_columns(table: DataFrame) -> list[str]:
+    """The names of all other columns."""
     return [field.name for field in table.schema if not isinstance(field.dataType, T.NumericType)]
 
 
@@ -33,6 +36,7 @@ def _named(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def overview(table: DataFrame) -> DataFrame:
+    """One row with the number of rows, of columns, and of each kind of column."""
     return table.selectExpr(
         "count(*) AS num_rows",
         f"{len(table.columns)} AS num_columns",
@@ -96,19 +100,29 @@ def estimate_categories(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     If no value stands out from the sketch's error, any value is as good as the commonest.
     """
     hashed = "if({0} IS NULL, NULL, xxhash64({0}))"
-    sketches = per_column(
-        in_few_tasks(table),
+    tracked = FREQUENT_ITEMS_TRACKED
+    # Spark fails to combine frequent values in a task that has none, hence the blank row and the one task.
+    parts = partial_sketches(
+        with_blank_row(table),
         columns,
         "count({0}) AS value_count",
-        f"hll_sketch_estimate(hll_sketch_agg({hashed}, {DISTINCT_SKETCH_BITS})) AS unique_values",
-        f"approx_top_k(string({{0}}), 1, {FREQUENT_ITEMS_TRACKED}) FILTER (WHERE {{0}} IS NOT NULL) AS top",
-        "string(min({0})) AS smallest",
+        f"hll_sketch_agg({hashed}, {DISTINCT_SKETCH_BITS}) AS distinct_values",
+        f"approx_top_k_accumulate(string({{0}}), {tracked}) FILTER (WHERE {{0}} IS NOT NULL) AS frequent_values",
+        "string(min({0})) AS any_value",
+    )
+    sketches = per_column(
+        parts.repartition(1),
+        columns,
+        "coalesce(sum({0}.value_count), 0) AS value_count",
+        "hll_sketch_estimate(hll_union_agg({0}.distinct_values)) AS unique_values",
+        f"approx_top_k_estimate(approx_top_k_combine({{0}}.frequent_values, {tracked}), 1) AS top",
+        "min({0}.any_value) AS any_value",
     )
     return sketches.selectExpr(
         "column_name",
         "value_count",
         "least(unique_values, value_count) AS unique_values",
-        "coalesce(get(top, 0).item, smallest) AS most_frequent",
+        "coalesce(get(top, 0).item, any_value) AS most_frequent",
         "coalesce(get(top, 0).count, least(value_count, 1)) AS most_frequent_count",
     )
 

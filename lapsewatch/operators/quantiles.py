@@ -1,12 +1,12 @@
 """Exact and estimated quartiles of many columns at once."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from lapsewatch.functions import sql
+from lapsewatch.operators.columns import partial_sketches, per_column
 from lapsewatch.operators.histogram import values_at_ranks
-from lapsewatch.runtime import in_few_tasks, local_table
 
 QUARTILES = ("q25", "q50", "q75")
 
@@ -14,31 +14,6 @@ QUARTILES = ("q25", "q50", "q75")
 SKETCH_SIZE = 8_192
 
 
-def as_cells(table: DataFrame, values: Iterable[str], keep: Sequence[str] = (), kind: str = "double") -> DataFrame:
-    """One row per input row and SQL expression: ``keep``, ``column_index`` and ``value``.
-
-    Grouping cells by index is markedly faster than by name; ``sql.name_at`` restores the names.
-    """
-    return table.selectExpr(*keep, f"posexplode(cast({sql.array(values)} AS array<{kind}>)) AS (column_index, value)")
-
-
-def with_blank_cells(cells: DataFrame, column_count: int) -> DataFrame:
-    """Add an all-null row per column, so that a summary lists even the columns without values."""
-    blanks = local_table(cells.sparkSession, [[index] for index in range(column_count)], "column_index int")
-    return cells.unionByName(blanks.coalesce(1), allowMissingColumns=True)
-
-
-def per_column(table: DataFrame, columns: Sequence[str], *measures: str) -> DataFrame:
-    """One row per ``column_name`` from a single aggregation; ``{0}`` in a measure stands for the column."""
-
-    def row(name: str, column: str) -> str:
-        return f"struct({sql.text(name)} AS column_name, {', '.join(m.format(column) for m in measures)})"
-
-    if not columns:
-        return table.selectExpr(f"inline(array({row('', '0D')}))").where("false")
-    return table.selectExpr(f"inline({sql.array(row(name, sql.quoted(name)) for name in columns)})")
-
-
 def exact_quartiles(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the linearly interpolated quartiles of ``cells.value``."""
     ranks = [f"({quarter} * (n_total - 1) + {up}) div 4" for quarter in (1, 2, 3) for up in (0, 3)]
@@ -49,16 +24,28 @@ def exact_quartiles(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     return values_at_ranks(cells, keys, sql.array(ranks)).selectExpr(*keys, *quartiles)
 
 
-def estimated_quartiles(table: DataFrame, columns: Sequence[str], extremes: bool = False) -> DataFrame:
-    """Per column, the exact count and sketched quartiles of the finite values, from one scan."""
+def estimated_quartiles(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column, the exact count and extremes and the sketched quartiles of the finite values."""
     value = sql.finite("{0}")
-    measures = ["count(*) AS num_rows", f"kll_sketch_agg_double({value}, {SKETCH_SIZE}) AS sketch"]
-    if extremes:
-        measures += [f"min({value}) AS min_value", f"max({value}) AS max_value"]
+    parts = partial_sketches(
+        table,
+        columns,
+        "count(*) AS num_rows",
+        f"kll_sketch_agg_double({value}, {SKETCH_SIZE}) AS sketch",
+        f"min({value}) AS min_value",
+        f"max({value}) AS max_value",
+    )
+    sketches = per_column(
+        parts,
+        columns,
+        "coalesce(sum({0}.num_rows), 0) AS num_rows",
+        f"kll_merge_agg_double({{0}}.sketch, {SKETCH_SIZE}) AS sketch",
+        "min({0}.min_value) AS min_value",
+        "max({0}.max_value) AS max_value",
+    )
     count = "kll_sketch_get_n_double(sketch)"
-    quartiles = [
-        f"if({count} > 0, kll_sketch_get_quantile_double(sketch, {quarter / 4}D), NULL) AS {name}"
+    quartiles = {
+        name: f"if({count} > 0, kll_sketch_get_quantile_double(sketch, {quarter / 4}D), NULL)"
         for quarter, name in enumerate(QUARTILES, 1)
-    ]
-    sketches = per_column(in_few_tasks(table), columns, *measures)
-    return sketches.selectExpr("* EXCEPT (sketch)", f"{count} AS value_count", *quartiles)
+    }
+    return sketches.selectExpr("* EXCEPT (sketch)", f"{count} AS value_count", *sql.named(quartiles))

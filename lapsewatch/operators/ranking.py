@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.sql import INFINITY
+from lapsewatch.functions import sql
 from lapsewatch.operators.histogram import adaptive_histogram
 from lapsewatch.operators.ordered import ordered_window
 
@@ -31,6 +31,7 @@ def score_curve(
 
     ``with_next`` adds the two counts of the next lower score.
     """
+    # Rising safety is falling score. Subtracting from 0, unlike negating, never gives -0.0.
     rows = scores.selectExpr(*group, "0 - score AS safety", "label AS churned", "1 - label AS stayed")
     shifted = {"next_churned": ("churned", 1), "next_stayed": ("stayed", 1)} if with_next else {}
     curve = ordered_window(
@@ -76,11 +77,7 @@ def estimated_ranking_quality(scores: DataFrame) -> DataFrame:
 
 def _with_end_point(curve: DataFrame, point: dict[str, str], end_point: dict[str, str]) -> DataFrame:
     """The curve's points, plus one at an infinite threshold that each model's top score brings along."""
-
-    def spell(threshold: str, values: dict[str, str]) -> str:
-        return f"struct({threshold} AS threshold, {', '.join(f'{v} AS {name}' for name, v in values.items())})"
-
-    own, end = spell("score", point), spell(INFINITY, end_point)
+    own, end = sql.struct(threshold="score", **point), sql.struct(threshold=sql.INFINITY, **end_point)
     return curve.selectExpr("model", f"inline(if({_IS_TOP}, array({end}, {own}), array({own})))")
 
 

@@ -48,7 +48,7 @@ class Rebalancing:
     def class_weights(self, counts: LabelCounts) -> dict[int, float]:
         """For each label that occurs, a weight that evens out the classes, with churners boosted."""
         boosts = (1.0, self.churn_boost)
-        return {label: sum(counts) / (2 * count) * boosts[label] for label, count in enumerate(counts) if count}
+        return {label: counts.total / (2 * count) * boosts[label] for label, count in enumerate(counts) if count}
 
     def weighted(self, samples: DataFrame, counts: LabelCounts) -> DataFrame:
         """Add each sample's class weight as ``weight``."""
@@ -68,7 +68,7 @@ class Rebalancing:
         Each lies a random ``gap`` of the way from a random ``base_id`` to one of its neighbours.
         Draws are joined as ids, and cells are fetched only for the chosen pairs.
         """
-        spark, needed = windows.sparkSession, sum(self.synthetic_counts(counts))
+        spark, needed = windows.sparkSession, self.synthetic_counts(counts).total
         if not needed:
             return self.originals(windows).where("false")
 

@@ -28,4 +28,4 @@ RECORD_FEATURES = {
 
 def with_record_features(records: DataFrame) -> DataFrame:
     """Add the claim ratio, log amounts, payment frequency and activity flags to ``policy_records``."""
-    return records.selectExpr("*", *(f"{value} AS {name}" for name, value in RECORD_FEATURES.items()))
+    return records.selectExpr("*", *sql.named(RECORD_FEATURES))

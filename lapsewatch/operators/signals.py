@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions import sql
 from lapsewatch.functions.windows import step_name
+from lapsewatch.operators.columns import as_cells, with_blank_cells
 from lapsewatch.operators.history import policy_records, with_history_features
-from lapsewatch.operators.quantiles import as_cells, with_blank_cells
 from lapsewatch.schema import WINDOW_STEPS
 
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from lapsewatch.functions import sql
 from lapsewatch.functions.draws import random_share
 from lapsewatch.runtime import shuffle_partitions
 
@@ -81,8 +82,9 @@ def plan_slices(
 ) -> Slices | None:
     """Choose at most ``MAX_CUTS`` cuts for the long groups, or return None if there is no such group.
 
-    Sampled keys are real rows, so the range that reaches ``before`` sampled keys back from a cut
-    is certain to hold the ``before`` rows that precede it, and likewise for ``after``.
+    A cut falls on every ``stride``-th sampled key of a group. Sampled keys are real rows, so the
+    range that reaches ``before`` sampled keys back from a cut is certain to hold the ``before``
+    rows that precede it, and likewise for ``after``.
     """
     spark = table.sparkSession
     slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
@@ -90,18 +92,22 @@ def plan_slices(
         return None
     max_cuts = min(MAX_CUTS, CUTS_PER_SHUFFLE_PARTITION * shuffle_partitions(spark))
     stride = max(min(SAMPLES_PER_SLICE, slice_rows // 2), before, after, 1)
-    keys, draw = table.select(*group, *order), random_share("slices", *group, *order)
+
+    def sample(rate: float) -> DataFrame:
+        return table.select(*group, *order).where(random_share("slices", *group, *order) < rate)
 
     rate = min(1.0, stride / slice_rows)
-    sizes = keys.where(draw < rate).groupBy(*group).agg(F.expr("count(*) AS _sampled")).select("_sampled")
+    sizes = sample(rate).groupBy(*group).agg(F.count("*").alias("_sampled")).select("_sampled")
     longest = sizes.where(f"_sampled > {stride + after}").orderBy(F.desc("_sampled")).take(max_cuts)
     if not longest:
         return None
 
-    rate *= min(1.0, stride * max_cuts / (2 * sum(size for (size,) in longest)))
+    # If that would give too many cuts, a thinner sample makes fewer and longer slices. This also
+    # bounds the sampled keys of any one group, which are sorted in one task.
+    expected_cuts = sum(size for (size,) in longest) / stride
+    keys = sample(rate * min(1.0, max_cuts / (2 * expected_cuts))).withColumn("start", F.struct(*group, *order))
     in_order = Window.partitionBy(*group or [F.lit(0)]).orderBy(*order)
-    sample = keys.where(draw < rate).withColumn("start", F.struct(*group, *order))
-    cuts = sample.select(
+    cuts = keys.select(
         "start",
         F.lag("start", before).over(in_order).alias("context_from"),
         F.lead("start", after).over(in_order).alias("context_until"),
@@ -109,17 +115,17 @@ def plan_slices(
         F.expr(_fingerprint(group)).alias("fingerprint"),
     ).where(f"earlier > 0 AND earlier % {stride} = 0 AND context_until IS NOT NULL")
     entries = _entries(cuts.limit(max_cuts), group, order)
-    return Slices(group, order, sample.schema["start"].dataType.simpleString(), entries) if entries else None
+    return Slices(group, order, keys.schema["start"].dataType.simpleString(), entries) if entries else None
 
 
 def _entries(cuts: DataFrame, group: Sequence[str], order: Sequence[str]) -> list[Row]:
     """A slice for each cut, and one for the start of each cut group, whose key has a null order."""
     keys = ["start", "context_from", "context_until"]
-    group_start = ", ".join([*(f"start.{name}" for name in group), *(f"NULL AS {name}" for name in order)])
-    first = f"struct(struct({group_start}) AS start, NULL AS context_from, NULL AS context_until)"
-    entries = cuts.selectExpr("fingerprint", f"inline(array({first}, struct({', '.join(keys)})))").distinct()
+    group_start = sql.struct(**{name: f"start.{name}" for name in group}, **dict.fromkeys(order, "NULL"))
+    first_slice = sql.struct(start=group_start, context_from="NULL", context_until="NULL")
+    entries = cuts.selectExpr("fingerprint", f"inline(array({first_slice}, struct({', '.join(keys)})))").distinct()
     as_json = (F.to_json(key, _LOSSLESS_JSON).alias(key) for key in keys)
-    return entries.orderBy("start").select("fingerprint", *as_json).collect()
+    return entries.orderBy("start").select("fingerprint", *as_json).take(2 * MAX_CUTS)
 
 
 def _fingerprint(group: Sequence[str]) -> str:

@@ -5,6 +5,7 @@ takes counting, and applying it is a comparison, so the samples themselves are n
 """
 
 import math
+from collections.abc import Iterable
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -27,6 +28,14 @@ class LabelCounts(NamedTuple):
     stayed: int
     churned: int
 
+    @property
+    def total(self) -> int:
+        return self.stayed + self.churned
+
+    @property
+    def has_both(self) -> bool:
+        return self.stayed > 0 and self.churned > 0
+
 
 class Holdout(NamedTuple):
     """A rule that sends each sample to 'train' or 'test', and the size of each side.
@@ -58,6 +67,7 @@ def usable_windows(windows: DataFrame) -> DataFrame:
 
 
 def count_labels(samples: DataFrame) -> LabelCounts:
+    """Count the samples with label 0 and with label 1."""
     return LabelCounts(*samples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
 
 
@@ -65,9 +75,10 @@ def stratified_holdout(
     samples: DataFrame, key: str = "window_id", test_share: Fraction = TEST_SHARE, seed: int = DEFAULT_SEED
 ) -> Holdout:
     """Hold out ``ceil(test_share * N)`` samples, with label 1 getting its share to the nearest row."""
+    _check_share(test_share)
     counts = count_labels(samples)
-    held_out = math.ceil(sum(counts) * test_share)
-    churned = math.floor(Fraction(held_out * counts.churned, sum(counts) or 1) + Fraction(1, 2))
+    held_out = math.ceil(counts.total * test_share)
+    churned = math.floor(Fraction(held_out * counts.churned, counts.total or 1) + Fraction(1, 2))
     quotas = LabelCounts(held_out - churned, churned)
     if_stayed, if_churned = _smallest_draws(samples, random_long("split", key, seed=seed), counts, quotas)
     remaining = LabelCounts(counts.stayed - quotas.stayed, counts.churned - quotas.churned)
@@ -80,6 +91,7 @@ def policy_holdout(windows: DataFrame, test_share: Fraction = TEST_SHARE, seed:
     The two strata's cutoffs lie close together, and only the few policies between them need
     their stratum looked up. Windows without a policy belong to neither side.
     """
+    _check_share(test_share)
     policies = checkpointed(
         windows.where("pol_num IS NOT NULL")
         .groupBy("pol_num")
@@ -117,24 +129,39 @@ def sample_rows(table: DataFrame, size: int, key: str = "window_id", seed: int =
     return table.orderBy(random_long("sample", key, seed=seed)).limit(size)
 
 
+def _check_share(test_share: Fraction) -> None:
+    if not 0 <= test_share <= 1:
+        raise ValueError(f"The test share must lie from 0 to 1, not at {test_share}.")
+
+
+def _by_label(values: Iterable[int]) -> Column:
+    return F.array(*(F.lit(value).cast("bigint") for value in values))[F.col("label")]
+
+
+def _draw_at(share: float) -> int:
+    """The draw below which that share of all possible draws lies."""
+    return min(max(int((share - 0.5) * 2**64), -(2**63)), 2**63 - 1)
+
+
 def _smallest_draws(
     units: DataFrame, draw: Column, counts: LabelCounts, quotas: LabelCounts, band: float = _BAND
 ) -> list[Column]:
     """For each label, the condition that a draw is among that label's ``quota`` smallest.
 
     Draws are uniform, so the last one taken lies in a narrow band around a known place. One scan
-    counts the draws below the band and sorts the few inside: some thousands per million units.
+    counts the draws below the band and sorts those inside, whose number is about 6 * sqrt(n).
     """
 
-    def edge(sign: int) -> str:
-        shares = [(quota + sign * band * math.sqrt(count)) / (count or 1) for count, quota in zip(counts, quotas)]
-        stayed, churned = (min(max(int((share - 0.5) * 2**64), -(2**63)), 2**63 - 1) for share in shares)
-        return f"if(label = 1, {churned}L, {stayed}L)"
+    def edge(side: int) -> Column:
+        shares = ((quota + side * band * math.sqrt(count)) / max(count, 1) for count, quota in zip(counts, quotas))
+        return _by_label(map(_draw_at, shares))
+
+    lowest, highest = edge(-1), edge(1)
+    inside = F.sort_array(F.collect_list(F.when(draw.between(lowest, highest), draw)))
+    place_inside = _by_label(quotas) - 1 - F.count_if(draw < lowest)
+    cutoffs = dict(units.groupBy("label").agg(F.get(inside, place_inside.try_cast("int"))).collect())
 
-    in_band = f"sort_array(collect_list(draw) FILTER (WHERE draw BETWEEN {edge(-1)} AND {edge(1)}))"
-    place = f"if(label = 1, {quotas.churned}L, {quotas.stayed}L) - 1 - count_if(draw < {edge(-1)})"
-    draws = units.select("label", draw.alias("draw")).groupBy("label")
-    cutoffs = dict(draws.agg(F.expr(f"get({in_band}, try_cast({place} AS int))")).collect())
-    if any(quota and cutoffs[label] is None for label, quota in enumerate(quotas)):
+    missed_the_band = any(quota and cutoffs[label] is None for label, quota in enumerate(quotas))
+    if missed_the_band:
         return _smallest_draws(units, draw, counts, quotas, 2 * band)
     return [draw <= cutoffs[label] if quota else F.lit(False) for label, quota in enumerate(quotas)]

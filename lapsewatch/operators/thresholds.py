@@ -52,14 +52,24 @@ def usable_scores(scores: DataFrame) -> DataFrame:
     return scores.where("label IN (0, 1) AND score >= 0 AND score <= 1")
 
 
+def _outcome_conditions(predicts_churn: str) -> dict[str, str]:
+    return {
+        "tn": f"label = 0 AND NOT {predicts_churn}",
+        "fp": f"label = 0 AND {predicts_churn}",
+        "fn": f"label = 1 AND NOT {predicts_churn}",
+        "tp": f"label = 1 AND {predicts_churn}",
+    }
+
+
 def outcome_counts(threshold: float = DEFAULT_THRESHOLD) -> list[Column]:
     """Aggregates that count true and false negatives and positives."""
-    outcome = f"2 * label + int(score >= {sql.number(threshold)})"
-    return [F.expr(f"count_if({outcome} = {index}) AS {name}") for index, name in enumerate(OUTCOMES)]
+    conditions = _outcome_conditions(f"score >= {sql.number(threshold)}")
+    return [F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items()]
 
 
 def with_rates(counts: DataFrame) -> DataFrame:
-    return counts.selectExpr("*", *(f"{rate} AS {name}" for name, rate in RATES.items()))
+    """Add accuracy, precision, recall and F1 to the four outcome counts."""
+    return counts.selectExpr("*", *sql.named(RATES))
 
 
 def confusion(scores: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -70,32 +80,26 @@ def confusion(scores: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFr
 def threshold_sweep(scores: DataFrame, grid: Grid) -> DataFrame:
     """``confusion`` at every threshold of the grid, from a single scan.
 
-    Rows are counted by how many thresholds they reach, which leaves a model with at most one
-    more count than the grid has points.
+    Rows are first counted by how many thresholds they reach, which leaves a model with at most
+    one more count than the grid has points.
     """
-    thresholds = sql.array(map(sql.number, np.linspace(*grid)))
+    thresholds = F.expr(sql.array(map(sql.number, np.linspace(*grid))))
+    counts = scores.groupBy("model", "label", _thresholds_reached(grid, thresholds).alias("reached")).count()
+    calls = counts.select("*", F.posexplode(thresholds).alias("grid_index", "threshold"))
+    outcomes = [
+        F.expr(f"sum(if({condition}, count, 0)) AS {name}")
+        for name, condition in _outcome_conditions("reached > grid_index").items()
+    ]
+    return with_rates(calls.groupBy("model", "grid_index", "threshold").agg(*outcomes))
+
+
+def _thresholds_reached(grid: Grid, thresholds: Column) -> Column:
+    """Arithmetic finds the nearest threshold, and only that one needs an exact comparison."""
+    score = F.col("score")
     spacing = (grid.last - grid.first) / (grid.points - 1)
-    steps = f"rint((score - {sql.number(grid.first)}) / {sql.number(spacing)})"
-    nearest = f"int(least(greatest({steps}, 0), {grid.points - 1}))"
-    reached = F.expr(f"{nearest} + int(score >= {thresholds}[{nearest}]) AS reached")
-
-    def rows(count: str, side: str) -> str:
-        return f"aggregate(counts, 0L, (total, c) -> total + if(c.reached {side} grid_index, c.{count}, 0))"
-
-    return with_rates(
-        scores.groupBy("model", reached)
-        .agg(F.expr("count_if(label = 0) AS stayed"), F.expr("count_if(label = 1) AS churned"))
-        .groupBy("model")
-        .agg(F.expr("collect_list(struct(reached, stayed, churned)) AS counts"))
-        .selectExpr("model", "counts", f"posexplode({thresholds}) AS (grid_index, threshold)")
-        .selectExpr(
-            *("model", "grid_index", "threshold"),
-            f"{rows('stayed', '<=')} AS tn",
-            f"{rows('stayed', '>')} AS fp",
-            f"{rows('churned', '<=')} AS fn",
-            f"{rows('churned', '>')} AS tp",
-        )
-    )
+    steps = F.rint((score - grid.first) / spacing).cast("int")
+    nearest = F.least(F.greatest(steps, F.lit(0)), F.lit(grid.points - 1))
+    return nearest + (score >= thresholds[nearest]).cast("int")
 
 
 def _lowest_best(sweep: DataFrame, objective: str) -> DataFrame:

@@ -11,15 +11,18 @@ def each(template: str, names, separator: str = ", ") -> str:
 
 
 def trimmed(text: str) -> str:
+    """The text without surrounding ASCII white space."""
     return f"trim({text}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
 
 
 def as_number(text: str) -> str:
+    """The number that the text spells, or null."""
     pattern = r"(?i)[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity)"
     return f"CASE WHEN regexp_full_match({trimmed(text)}, '{pattern}') THEN try_cast({trimmed(text)} AS DOUBLE) END"
 
 
 def valid_month(month: str) -> str:
+    """Whether an integer is a plausible yyyymm."""
     return f"coalesce({month} // 100 BETWEEN 1900 AND 2200 AND {month} % 100 BETWEEN 1 AND 12, false)"
 
 
@@ -58,6 +61,7 @@ USABLE_SCORES = "(SELECT * FROM model_scores WHERE label IN (0, 1) AND score BET
 
 
 def outcomes(threshold: str) -> str:
+    """The four outcome counts at that threshold."""
     return f"""count(*) FILTER (label = 0 AND score < {threshold}) AS tn,
       count(*) FILTER (label = 0 AND score >= {threshold}) AS fp,
       count(*) FILTER (label = 1 AND score < {threshold}) AS fn,
@@ -65,6 +69,7 @@ def outcomes(threshold: str) -> str:
 
 
 def monthly_churn(source: str) -> str:
+    """Records and churn rate per valid month of ``source``."""
     return f"""
 SELECT make_date(year_month_trans // 100, year_month_trans % 100, 1) AS month_start,
        count(*) AS records, count(churn) AS labelled, avg(churn) AS churn_rate

@@ -32,11 +32,13 @@ def _with_declines(histories: str) -> str:
 
 
 def history_features(histories: str) -> str:
+    """Every history feature of the rows in ``histories``."""
     return f"(SELECT record_id, pol_num, {_PER_AMOUNT}, {_COUNTERS}, {_CLAIMS} FROM {_with_declines(histories)})"
 
 
 RECORD_FEATURES = f"""
-SELECT record_id, {_RATIO_AND_FLAGS}, (prem_amt = 0)::INT AS zero_prem_flag, has_claim AS claim_event FROM {HISTORIES}"""
+SELECT record_id, {_RATIO_AND_FLAGS}, (prem_amt = 0)::INT AS zero_prem_flag, has_claim AS claim_event
+FROM {HISTORIES}"""
 
 LAG_FEATURES = f"SELECT record_id, pol_num, {each(f'{_LAGS}, {_CHANGE}', _TRACKED)} FROM {HISTORIES}"
 

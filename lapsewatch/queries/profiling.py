@@ -72,7 +72,7 @@ def panel_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_numeric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched quartiles of every numeric column from a single scan."""
     fields = _fields(spark, data_dir)
-    quartiles = estimated_quartiles(fields, profiling.numeric_columns(fields), extremes=True)
+    quartiles = estimated_quartiles(fields, profiling.numeric_columns(fields))
     return quartiles.select("column_name", "value_count", "min_value", *QUARTILES, "max_value")
 
 

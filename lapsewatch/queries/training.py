@@ -63,7 +63,7 @@ def focal_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of a linear model of the standardised cells; term 0 is the intercept."""
     windows = usable_windows(read_table(spark, data_dir, "window_samples")).select("window_id", "label", "x")
     counts = count_labels(windows)
-    fit = fit_focal_logistic(Rebalancing().weighted(windows, counts), sum(counts), (WINDOW_STEPS, len(MEASURES)))
+    fit = fit_focal_logistic(Rebalancing().weighted(windows, counts), counts.total, (WINDOW_STEPS, len(MEASURES)))
     per_term = zip(fit.centre, fit.spread, fit.coefficients)
     terms = [(term, *values, fit.objective) for term, values in enumerate(per_term)]
     return local_table(spark, terms, "term int, centre double, spread double, coefficient double, objective double")

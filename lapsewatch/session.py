@@ -19,6 +19,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Windows and features are far larger than the rows that are shuffled to make them.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Scores and messages compress so well that even a megabyte of them is worth a task.
+    "spark.sql.files.openCostInBytes": "1m",
     # The JVM only interprets longer methods, which wide feature tables would otherwise generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Wide windows reach Python in batches that fit a processor's cache.

@@ -24,6 +24,7 @@ def inside(folder: str, name: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
@@ -45,6 +46,7 @@ def create_scratch(spark: SparkSession, folder: str) -> None:
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
@@ -54,6 +56,7 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, such as a model's description."""
     system, location = _locate(spark, path)
     stream = system.create(location)
     try:

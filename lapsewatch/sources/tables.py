@@ -17,10 +17,11 @@ TABLE_SCHEMAS = {
 
 # Flags and codes fit a dictionary of this size. Continuous features give theirs up early, which
 # halves the time that writing them takes.
-DICTIONARY_BYTES = 32 << 10
+DICTIONARY_BYTES = 8 << 10
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where the input table of that name lies."""
     return inside(folder, f"{name}.parquet")
 
 
@@ -35,6 +36,7 @@ def read_table(spark: SparkSession, folder: str, name: str, as_stored: bool = Fa
 
 
 def parquet_writer(table: DataFrame) -> DataFrameWriter:
+    """A Parquet writer with the options that suit tables of features."""
     return table.write.format("parquet").option("parquet.dictionary.page.size", DICTIONARY_BYTES)
 
 

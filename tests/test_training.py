@@ -1,6 +1,7 @@
 """Training: right gradients, repeatable results and accuracy on held-out windows."""
 
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -11,14 +12,17 @@ from lapsewatch.models import shards as shards_module
 from lapsewatch.models.layers import Weights
 from lapsewatch.models.loss import FocalLoss
 from lapsewatch.models.network import LOGITS, NETWORK_KINDS, initial_layers
+from lapsewatch.models.scaling import cell_moments
 from lapsewatch.models.shards import Shards
 from lapsewatch.models.store import load_network, model_folder
 from lapsewatch.models.training import Trainer, Training
+from lapsewatch.operators.splits import usable_windows
 from lapsewatch.plans.classifiers import classify_windows
 from lapsewatch.plans.resumable import train_with_history
 from lapsewatch.plans.settings import Settings
 from lapsewatch.queries import training
 from lapsewatch.queries.sequences_sql import EARLY_WARNING_SEQUENCES
+from lapsewatch.schema import MEASURES
 from lapsewatch.sources.tables import read_table
 from tests import brute_force
 from tests.compare import assert_same_rows, run_sql
@@ -63,9 +67,9 @@ def test_sums_over_many_shards_go_through_a_tree(spark, monkeypatch):
     monkeypatch.setattr(shards_module, "SUMMED_AT_ONCE", 3)
     monkeypatch.setattr(shards_module, "MAX_COLLECTED_BYTES", 100)
     windows = spark.range(1_000).selectExpr("id", "1 AS label", "1D AS weight", "array(array(1e9D + id, 0.1D)) AS x")
-    with Shards(windows, 1_000, (1, 2), np.float64) as shards:
-        assert shards.count == 20
-        centre, spread = shards.standardisation()
+    shards = Shards(windows, 1_000, (1, 2), np.float64)
+    assert shards.count == 20
+    (centre,), (spread,) = cell_moments(shards)
     np.testing.assert_allclose([*centre, *spread], [1e9 + 499.5, 0.1, np.arange(1_000).std(), 1], rtol=1e-12)
 
 
@@ -79,6 +83,14 @@ def test_networks_beat_chance_and_are_saved(spark, medium_dir, tmp_path, kind):
     np.testing.assert_allclose(saved.scores(x[:, ::-1] if kind == "pooled" else x), scored.score, atol=1e-9)
 
 
+def test_absurd_amounts_do_not_spoil_training(spark, medium_dir, tmp_path):
+    # One window in fifty is blown up on purpose, beyond the range of single precision.
+    blown_up = F.expr("transform(x, step -> transform(step, cell -> cell * if(window_id % 50 = 0, -1e40, 1)))")
+    samples = read_table(spark, medium_dir, "window_samples").withColumn("x", blown_up)
+    scored = classify_windows(samples, str(tmp_path), Settings(kinds=("conv",), training=Training(epochs=10)))
+    assert held_out_area(scored.toPandas()) >= 0.7
+
+
 def test_neither_test_windows_nor_row_order_affect_the_model(spark, odd_dir, tmp_path):
     samples = read_table(spark, odd_dir, "window_samples")
     first = classify_windows(samples, str(tmp_path), BRIEF)
@@ -88,6 +100,31 @@ def test_neither_test_windows_nor_row_order_affect_the_model(spark, odd_dir, tmp
     assert_same_rows(second.where("split = 'train'"), first.where("split = 'train'"), tolerance=0)
 
 
+def test_partitions_and_arrow_batches_do_not_change_the_model(spark, medium_dir, configure):
+    usable = usable_windows(read_table(spark, medium_dir, "window_samples"))
+    windows = usable.selectExpr("window_id", "explode(sequence(1, 5)) AS copy", "label", "1D AS weight", "x")
+    trainer = Trainer(["gru"], MEASURES, settings=BRIEF.training)
+    first = trainer.fit(windows, windows.count())
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 97)
+    second = trainer.fit(windows.repartition(7), windows.count())
+    np.testing.assert_array_equal(second.state, first.state)
+
+
+@pytest.mark.parametrize(
+    ("settings", "shard_rows", "expected"),
+    [
+        (Training(), 200, (30, 32, 7)),
+        (Training(), 5_000, (30, 128, 40)),
+        (Training(), 500_000, (30, 256, 1_954)),
+        (Training(batch_size=32), 500_000, (30, 32, 15_625)),
+        (Training(enough_updates=100), 5_000, (3, 128, 40)),
+        (Training(enough_updates=100), 500_000, (2, 256, 1_954)),
+    ],
+)
+def test_the_schedule_follows_the_size_of_the_shards(settings, shard_rows, expected):
+    assert settings.schedule(SimpleNamespace(rows=4 * shard_rows, count=4)) == expected
+
+
 @pytest.mark.parametrize("data", ["small_dir", "medium_dir", "odd_dir"])
 def test_linear_fit_reaches_a_minimum(spark, request, data):
     data_dir = request.getfixturevalue(data)

@@ -1,6 +1,7 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from fractions import Fraction
 
@@ -48,6 +49,8 @@ _PARQUET = f"the input is a {_RECORDS} instead"
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the job that the arguments name, and print its summary if it has one."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("lapsewatch").setLevel(logging.INFO)
     summary = options.job(spark or build_session(options.master), options)
     if summary is not None:
         summary.show(100, truncate=False)

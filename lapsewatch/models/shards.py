@@ -59,6 +59,10 @@ class Shards:
             .mapInArrow(partial(_pack, dtype=dtype), "block binary")
         )
 
+    def checksum(self) -> int | None:
+        """A number that changes if any window, label or weight does."""
+        return self._blocks.selectExpr("bit_xor(xxhash64(block))").first()[0]
+
     def sum_over_shards(self, work: Callable[[Iterator[Block]], np.ndarray], zero: np.ndarray) -> np.ndarray:
         """The sum of ``work`` over all shards, in the shape and type of ``zero``.
 

@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from lapsewatch.models import shards as shards_module
+from lapsewatch.models.journal import Journal
 from lapsewatch.models.layers import Weights
 from lapsewatch.models.loss import FocalLoss
 from lapsewatch.models.network import LOGITS, NETWORK_KINDS, initial_layers
@@ -18,7 +19,7 @@ from lapsewatch.models.store import load_network, model_folder
 from lapsewatch.models.training import Trainer, Training
 from lapsewatch.operators.splits import usable_windows
 from lapsewatch.plans.classifiers import classify_windows
-from lapsewatch.plans.resumable import train_with_history
+from lapsewatch.plans.resumable import fit_resumably, train_with_history
 from lapsewatch.plans.settings import Settings
 from lapsewatch.queries import training
 from lapsewatch.queries.sequences_sql import EARLY_WARNING_SEQUENCES
@@ -176,6 +177,30 @@ def test_a_stopped_run_resumes_to_the_same_history(spark, odd_dir, tmp_path, mon
         train_with_history(samples, str(tmp_path / "broken"), replace(BRIEF, seed=1))
 
 
+def test_a_long_fit_resumes_only_on_the_same_windows(spark, odd_dir, tmp_path, monkeypatch):
+    usable = usable_windows(read_table(spark, odd_dir, "window_samples"))
+    windows = usable.selectExpr("window_id", "label", "1D AS weight", "x")
+    trainer, rows = Trainer(["conv"], MEASURES, settings=BRIEF.training), windows.count()
+    unbroken = trainer.fit(windows, rows)
+    save, saved = Journal.save, []
+
+    def stop_after_two(journal, progress):
+        save(journal, progress)
+        saved.append(progress.epoch)
+        if saved == [1, 2]:
+            raise InterruptedError
+
+    monkeypatch.setattr(Journal, "save", stop_after_two)
+    monkeypatch.setattr("lapsewatch.plans.resumable.SECONDS_BETWEEN_SAVES", 0)
+    with pytest.raises(InterruptedError):
+        fit_resumably(trainer, windows, rows, str(tmp_path))
+    np.testing.assert_array_equal(fit_resumably(trainer, windows, rows, str(tmp_path)).state, unbroken.state)
+    assert saved == [1, 2, 3, 4]
+
+    fit_resumably(trainer, windows.withColumn("weight", F.lit(2.0)), rows, str(tmp_path))
+    assert saved == [1, 2, 3, 4] * 2
+
+
 def test_early_warning(spark, medium_dir, tmp_path):
     scored = training.early_warning_classifier(spark, medium_dir, str(tmp_path)).toArrow()
     labels = f"SELECT end_record_id, pol_num, label FROM ({EARLY_WARNING_SEQUENCES}) WHERE label IN (0, 1)"

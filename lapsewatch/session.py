@@ -1,6 +1,7 @@
 """The Spark settings that the jobs are tuned for. They affect speed and memory, never results."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,15 +28,6 @@ TUNING = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
 }
 
-# Streams remember every message, so their state belongs on disk rather than on the heap.
-STREAM_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, spark-submit decides where it runs."""
@@ -51,3 +43,19 @@ def with_defaults(spark: SparkSession, settings: Mapping[str, str] = TUNING) ->
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+@contextmanager
+def temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change the session's ``settings`` for the length of a ``with`` block."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -1,15 +1,11 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from lapsewatch.session import STREAM_STATE, with_defaults
-from lapsewatch.sources.batches import KeyedTable
 from lapsewatch.sources.files import inside
 from lapsewatch.sources.replay import Arrivals
 
@@ -35,7 +31,6 @@ class StreamJob(ABC):
 
     def start(self, **trigger) -> list[StreamingQuery]:
         """Start with a trigger such as ``processingTime="10 minutes"``."""
-        with_defaults(self.spark, STREAM_STATE)
         return [writer.trigger(**trigger).start() for writer in self.writers()]
 
     def catch_up(self) -> DataFrame:
@@ -50,33 +45,10 @@ class StreamJob(ABC):
         return self.result()
 
     def arriving(self, schema: str) -> DataFrame:
+        """The rows of the arriving Parquet files."""
         return self.arrivals.reader(self.spark).schema(schema).parquet(self.arrivals.folder)
 
     def each_batch(self, stream: DataFrame, name: str, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+        """Hand each micro-batch to ``process``, keeping the stream's progress under that name."""
         checkpoint = inside(inside(self.output, "progress"), name)
         return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
-
-    def mirror(self, aggregate: DataFrame, name: str, table: KeyedTable) -> DataStreamWriter:
-        """Upsert the rows of a streaming aggregate into ``table`` as they change."""
-
-        def store(changed: DataFrame, batch: int) -> None:
-            if table.changes.has(batch):
-                # The rows are stored already, but Spark commits its state only by producing them.
-                changed.write.format("noop").mode("append").save()
-            table.upsert(changed, batch)
-
-        return self.each_batch(aggregate, name, store).outputMode("update")
-
-
-def collapse_redeliveries(messages: DataFrame) -> DataFrame:
-    """Drop the copies of a message that lie close together, without any shuffle or state.
-
-    Streaming deduplication shuffles every row by its key. This comes before it, so that a sender
-    stuck in a retry loop cannot flood one task.
-    """
-
-    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["feed_id"].to_numpy(), return_index=True)[1])
-
-    return messages.mapInArrow(collapse, messages.schema)

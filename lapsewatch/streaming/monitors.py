@@ -10,7 +10,7 @@ from lapsewatch.operators.thresholds import OUTCOMES, RATES, Payoff, outcome_cou
 from lapsewatch.schema import AMOUNTS, MODEL_SCORES, POLICY_FEED, ddl
 from lapsewatch.sources.batches import KeyedTable
 from lapsewatch.sources.files import inside
-from lapsewatch.streaming.job import StreamJob, collapse_redeliveries
+from lapsewatch.streaming.stateful import StatefulJob, collapse_redeliveries
 
 # What counts as each fault, in a typed message.
 FAULTS = {
@@ -21,7 +21,7 @@ FAULTS = {
 }
 
 
-class FeedQuality(StreamJob):
+class FeedQuality(StatefulJob):
     """Deliveries, distinct messages and faulty messages per UTC day of sending."""
 
     @property
@@ -33,6 +33,7 @@ class FeedQuality(StreamJob):
         feed = self.arriving(POLICY_FEED).withColumn("sent_day", utc_day(F.col("sent_at")))
         checked = typed_messages(feed).selectExpr("feed_id", "sent_day", *(f"{c} AS {n}" for n, c in FAULTS.items()))
         firsts = collapse_redeliveries(checked).dropDuplicates(["feed_id"])
+        # Two kinds of row are counted together: each message once, and each delivery without its id.
         days = (
             firsts.unionByName(feed.select("sent_day"), allowMissingColumns=True)
             .groupBy("sent_day")
@@ -48,7 +49,7 @@ class FeedQuality(StreamJob):
         return self.days.read()
 
 
-class ScoreMonitor(StreamJob):
+class ScoreMonitor(StatefulJob):
     """Each model's hits, misses and profit at the default threshold, per UTC month of scoring."""
 
     @property

@@ -11,7 +11,8 @@ from lapsewatch.schema import POLICY_FEED, RECORD_TYPES, ddl
 from lapsewatch.sources.batches import KeyedTable
 from lapsewatch.sources.files import inside
 from lapsewatch.sources.replay import Arrivals
-from lapsewatch.streaming.job import StreamJob, collapse_redeliveries
+from lapsewatch.streaming.job import StreamJob
+from lapsewatch.streaming.stateful import StatefulJob, collapse_redeliveries
 
 PAYMENT_FEATURES = (
     *("prem_amt_lag1", "prem_amt_delta1", "prem_amt_roll3"),
@@ -19,7 +20,7 @@ PAYMENT_FEATURES = (
 )
 
 
-class CurrentRecords(StreamJob):
+class CurrentRecords(StatefulJob):
     """The newest version of every record and its number of versions.
 
     Spark's state holds the versions, so a batch costs time in proportion to its own size only.
@@ -68,6 +69,7 @@ class MonthlyChurn(StreamJob):
         return self.months.read().selectExpr("* EXCEPT (churn_sum)", "try_divide(churn_sum, labelled) AS churn_rate")
 
     def _process(self, feed: DataFrame, batch: int) -> None:
+        """Each changed record adds its new version to the stored totals and takes its previous one away."""
         versions = self.records.merge(feed, batch).selectExpr(
             "stack(2, 1, struct(pol_num, year_month_trans, churn), -1, previous) AS (sign, version)"
         )

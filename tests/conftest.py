@@ -1,11 +1,12 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from lapsewatch.operators.slices import SLICE_ROWS_SETTING
 from lapsewatch.runtime import BROADCAST_BYTES_SETTING
-from lapsewatch.session import build_session
+from lapsewatch.session import build_session, temporarily
 from tests import odd_tables
 
 pytest.register_assert_rewrite("tests.compare")
@@ -48,18 +49,8 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    earlier = {}
-
-    def change(name: str, value) -> None:
-        earlier.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, str(value))
-
-    yield change
-    for name, value in earlier.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(temporarily(spark, {name: str(value)}))
 
 
 @pytest.fixture

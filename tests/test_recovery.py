@@ -14,12 +14,13 @@ from lapsewatch.queries.common_sql import MESSAGES
 from lapsewatch.runtime import local_table
 from lapsewatch.sources import batches
 from lapsewatch.sources.batches import BatchLog, KeyedTable
-from lapsewatch.sources.replay import Arrivals
+from lapsewatch.sources.replay import Arrivals, replay_table
 from lapsewatch.sources.tables import read_table
 from lapsewatch.streaming.extracts import ExtractLoader
 from lapsewatch.streaming.monitors import FeedQuality, ScoreMonitor
 from lapsewatch.streaming.records import CurrentRecords, MonthlyChurn, PaymentHistory
 from lapsewatch.streaming.risk import LatestRisk
+from lapsewatch.streaming.stateful import STATE_PARTITIONS_SETTING
 from tests.compare import assert_same_rows, run_sql
 from tests.odd_tables import HEADER
 
@@ -104,6 +105,14 @@ def test_stream_survives_a_crash_and_reversed_arrival(
     assert_same_rows(deliver_and_run(1, 0), run_sql(statement, odd_dir))
 
 
+def test_state_is_partitioned_apart_from_the_session(spark, odd_dir, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 500)
+    configure(STATE_PARTITIONS_SETTING, 2)
+    ScoreMonitor(spark, replay_table(read_table(spark, odd_dir, "model_scores")), str(tmp_path)).catch_up()
+    assert len(list((tmp_path / "progress" / "model_months" / "state" / "0").glob("[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_each_extract_is_loaded_once(spark, tmp_path, monkeypatch):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

@@ -91,7 +91,7 @@ class NeighbourSearch:
         members = distinct.selectExpr("*", "0L AS home", f"{sql.INFINITY} AS radius", "1D AS reach", "0L AS cell")
 
         root = F.broadcast(local_table(points.sparkSession, [(0, count)], "cell bigint, count bigint"))
-        members, loads, levels = self._partition(members, root)
+        members, loads, levels = self._partition(checkpointed(members), root)
         at_home = checkpointed(self._meet(members, members, loads, self._search_at_home, _POINTS_WITH_FINDS))
         finds = at_home.select("id", "found")
         if levels:
@@ -122,7 +122,7 @@ class NeighbourSearch:
                 .select("cell", "id", "vector", "pivot")
             )
             moved = checkpointed(self._meet(points, pivots, crowded, _to_children, _POINTS))
-            points = moved.unionByName(points.join(crowded, "cell", "left_anti"))
+            points = moved.unionByName(points.join(crowded, "cell", "left_anti")) if levels else moved
             loads = _loads(points)
             levels.append(_Level(crowded.select("cell"), pivots))
         return points, loads, levels
@@ -130,6 +130,7 @@ class NeighbourSearch:
     def _visits(self, at_home: DataFrame, loads: DataFrame, levels: list[_Level]) -> tuple[DataFrame, DataFrame]:
         """A row for each point and each other cell that could hold a closer neighbour, and their count per cell."""
         kth = f"get(found, {self.k - 1}).distance"
+        # Until now every point's home was the root, which is where its journey starts.
         visitors = at_home.selectExpr(
             "id",
             "vector",
@@ -137,7 +138,7 @@ class NeighbourSearch:
             "cell AS home",
             f"coalesce({kth} + {sql.number(self.unit)}, radius) AS radius",
             f"if({kth} IS NULL, 1D, {sql.number(self.reach)}) AS reach",
-            "0L AS cell",
+            "home AS cell",
         )
         for cells, pivots in levels:
             moved = self._meet(visitors.join(cells, "cell", "left_semi"), pivots, loads, self._explore, _POINTS)
@@ -150,7 +151,10 @@ class NeighbourSearch:
         """Apply ``work`` to the visitors and hosts of each cell in ``loads``, sharing busy cells out."""
 
         def meet(guests: pa.Table, residents: pa.Table) -> pa.Table:
-            return work(guests.drop_columns("shard"), residents) if len(guests) and len(residents) else pa.table({})
+            if not len(guests) or not len(residents):
+                return pa.table({})
+            # In a fixed order, rounding decides a tie between two pivots the same way in every run.
+            return work(guests.drop_columns("shard").sort_by("id"), residents)
 
         shards = F.ceil(F.col("count") / self.sizes.visitors)
         sides = [

@@ -68,32 +68,30 @@ class Rebalancing:
         Each lies a random ``gap`` of the way from a random ``base_id`` to one of its neighbours.
         Draws are joined as ids, and cells are fetched only for the chosen pairs.
         """
-        spark, needed = windows.sparkSession, self.synthetic_counts(counts).total
+        needed = self.synthetic_counts(counts).total
         if not needed:
             return self.originals(windows).where("false")
 
-        label, pair_count = minority_label(counts), min(counts) * self.search.k
+        label = minority_label(counts)
         minority = checkpointed(windows.where(F.col("label") == label).select("window_id", "x"))
-        pairs = checkpointed(self.search.among_windows(minority, min(counts)))
-        pairs = with_position(pairs, ["window_id", "neighbour_rank"], "pair", max_rows=pair_count)
-        draws = spark.range(needed).select(
-            (random_index("pair", pair_count, "id", seed=self.seed) + 1).alias("pair"),
-            random_share("gap", "id", seed=self.seed).alias("gap"),
-        )
-        # All copies of a window share their neighbours. An equal window's own cells serve as well,
-        # which keeps a flood of copies from meeting at one join key.
-        chosen = draws.join(pairs, "pair").selectExpr(
-            "window_id AS base_id", "neighbour_id", "if(distance = 0, window_id, neighbour_id) AS far_id", "gap"
-        )
         # Spark takes any array for a few bytes, and might otherwise broadcast all of these windows.
         cells = minority.hint("merge")
+        # All copies of a window share their neighbours. An equal window's own cells serve as well,
+        # which keeps a flood of copies from meeting at one join key.
+        far_id = F.expr("if(distance = 0, base_id, neighbour_id)")
         return (
-            chosen.join(cells.toDF("base_id", "base"), "base_id")
+            self._draw_pairs(minority, min(counts), needed)
+            .withColumn("far_id", far_id)
+            .join(cells.toDF("base_id", "base"), "base_id")
             .join(cells.toDF("far_id", "far"), "far_id")
-            .withColumn("x", interpolate("base", "far", "gap"))
-            .selectExpr(
-                *("bigint(NULL) AS window_id", "true AS synthetic", f"{label} AS label", "x"),
-                *("base_id", "neighbour_id", "gap"),
+            .select(
+                F.lit(None).cast("bigint").alias("window_id"),
+                F.lit(True).alias("synthetic"),
+                F.lit(label).alias("label"),
+                interpolate("base", "far", "gap").alias("x"),
+                "base_id",
+                "neighbour_id",
+                "gap",
             )
         )
 
@@ -104,3 +102,14 @@ class Rebalancing:
     def apply(self, windows: DataFrame, counts: LabelCounts) -> DataFrame:
         """Oversample, then weigh the classes as they stand after that."""
         return self.weighted(self.oversampled(windows, counts), self.balanced_counts(counts))
+
+    def _draw_pairs(self, minority: DataFrame, size: int, needed: int) -> DataFrame:
+        """Draw ``needed`` pairs of a window and one of its neighbours, with replacement, and a gap for each."""
+        pair_count = size * self.search.k
+        pairs = checkpointed(self.search.among_windows(minority, size))
+        pairs = with_position(pairs, ["window_id", "neighbour_rank"], "pair", max_rows=pair_count)
+        draws = minority.sparkSession.range(needed).select(
+            (random_index("pair", pair_count, "id", seed=self.seed) + 1).alias("pair"),
+            random_share("gap", "id", seed=self.seed).alias("gap"),
+        )
+        return draws.join(pairs, "pair").selectExpr("window_id AS base_id", "neighbour_id", "distance", "gap")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions import sql
@@ -25,19 +25,40 @@ def churn_by_recent_payments(records: DataFrame, steps: int = WINDOW_STEPS) -> D
 
 
 def label_correlations(samples: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Each feature's mean per ``label`` (0 or 1) and its Pearson correlation with that label."""
+    """Each feature's mean per ``label`` (0 or 1) and its Pearson correlation with that label.
+
+    For two labels with shares p and q, that correlation is the gap between their means times
+    sqrt(p * q), over the feature's deviation. A mean and a variance per label therefore suffice.
+    """
     cells = as_cells(samples, (f"double({sql.quoted(name)})" for name in features), keep=["label"])
-    cells = with_blank_cells(cells, len(features))
-    varies = "min(value) < max(value) AND min(label) < max(label)"
-    pearson = "try_divide(covar_pop(value, label), stddev_pop(value) * sqrt(avg(label) * (1 - avg(label))))"
-    summaries = cells.groupBy("column_index").agg(
-        F.expr(sql.name_at("column_index", features)).alias("feature"),
-        F.count("label").alias("pairs"),
-        F.expr("avg(if(label = 0, value, NULL)) AS mean_stayed"),
-        F.expr("avg(if(label = 1, value, NULL)) AS mean_churned"),
-        F.expr(f"if({varies}, {pearson}, NULL) AS correlation"),
+    by_label = cells.groupBy("column_index", "label").agg(
+        F.count("*").alias("n"),
+        F.avg("value").alias("mean"),
+        F.var_pop("value").alias("variance"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+    )
+    combined = {
+        "pairs": "coalesce(sum(n), 0)",
+        "mean_stayed": "max(mean) FILTER (WHERE label = 0)",
+        "mean_churned": "max(mean) FILTER (WHERE label = 1)",
+        "churn_share": "sum(label * n) / sum(n)",
+        "within_labels": "sum(variance * n) / sum(n)",
+        "varies": "min(low) < max(high)",
+    }
+    return (
+        with_blank_cells(by_label, len(features))
+        .groupBy("column_index")
+        .agg(*map(F.expr, sql.named(combined)))
+        .withColumn("gap", F.expr("(mean_churned - mean_stayed) * sqrt(churn_share * (1 - churn_share))"))
+        .selectExpr(
+            f"{sql.name_at('column_index', features)} AS feature",
+            "pairs",
+            "mean_stayed",
+            "mean_churned",
+            "if(varies, try_divide(gap, sqrt(within_labels + gap * gap)), NULL) AS correlation",
+        )
     )
-    return summaries.drop("column_index")
 
 
 def mean_paths(rows: DataFrame, features: Sequence[str], steps: int = WINDOW_STEPS) -> DataFrame:
@@ -47,20 +68,27 @@ def mean_paths(rows: DataFrame, features: Sequence[str], steps: int = WINDOW_STE
     built: a record's role is the label of the window that holds it at each step, and records
     with the same role, of which there are at most 3 ** steps, are added up first.
     """
-    labels = [f"churn_ahead{steps - step}" for step in range(steps)]
-    role = sql.array(
-        f"if(policy_age_month > {at} AND {label} IN (0, 1), {label}, NULL)" for at, label in enumerate(labels)
-    )
-    totals = sql.array(f"struct({sql.text(n)} AS feature, sum(double({sql.quoted(n)})) AS total)" for n in features)
+
+    def window_label(step: int) -> str:
+        """The label of the window that holds the record at this step, or null if there is none."""
+        label = f"churn_ahead{steps - step}"
+        return f"if(policy_age_month > {step} AND {label} IN (0, 1), {label}, NULL)"
+
+    def mean(windows: str) -> Column:
+        return F.expr(f"sum(total) FILTER (WHERE {windows}) / sum(records) FILTER (WHERE {windows})")
+
+    role = F.expr(sql.array(map(window_label, range(steps))))
+    totals = (sql.struct(feature=sql.text(name), total=f"sum(double({sql.quoted(name)}))") for name in features)
     cells = (
-        rows.groupBy(F.expr(f"{role} AS role"))
-        .agg(F.count("*").alias("records"), F.expr(f"{totals} AS totals"))
+        rows.groupBy(role.alias("role"))
+        .agg(F.count("*").alias("records"), F.expr(sql.array(totals)).alias("totals"))
         .select("records", "totals", F.posexplode("role").alias("at", "label"))
         .where("label IS NOT NULL")
         .select(step_name(F.col("at"), steps).alias("step"), "label", "records", F.inline("totals"))
     )
-    means = {"mean_all": "true", "mean_stayed": "label = 0", "mean_churned": "label = 1"}
     return cells.groupBy("step", "feature").agg(
         F.sum("records").alias("windows"),
-        *(F.expr(f"sum(total) FILTER (WHERE {c}) / sum(records) FILTER (WHERE {c}) AS {n}") for n, c in means.items()),
+        mean("true").alias("mean_all"),
+        mean("label = 0").alias("mean_stayed"),
+        mean("label = 1").alias("mean_churned"),
     )

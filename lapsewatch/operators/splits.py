@@ -95,7 +95,11 @@ def policy_holdout(windows: DataFrame, test_share: Fraction = TEST_SHARE, seed:
     policies = checkpointed(
         windows.where("pol_num IS NOT NULL")
         .groupBy("pol_num")
-        .agg(*map(F.expr, ["max(label) AS label", "count_if(label = 0) AS stayed", "count_if(label = 1) AS churned"]))
+        .agg(
+            F.max("label").alias("label"),
+            F.expr("count_if(label = 0) AS stayed"),
+            F.expr("count_if(label = 1) AS churned"),
+        )
     )
     strata = count_labels(policies)
     quotas = LabelCounts(*(math.ceil(size * test_share) for size in strata))
@@ -103,9 +107,11 @@ def policy_holdout(windows: DataFrame, test_share: Fraction = TEST_SHARE, seed:
 
     policies = policies.withColumnRenamed("label", "stratum")
     is_test = F.when(F.col("stratum") == 1, if_churned).otherwise(if_stayed)
-    sides = {side: LabelCounts(*sums) for side, *sums in policies.groupBy(is_test).sum("stayed", "churned").collect()}
+    sides = {False: LabelCounts(0, 0), True: LabelCounts(0, 0)}
+    for held_out, stayed, churned in policies.groupBy(is_test).sum("stayed", "churned").collect():
+        sides[held_out] = LabelCounts(stayed, churned)
     doubtful = broadcast_if_small(policies.where(if_stayed != if_churned).select("pol_num", "stratum"))
-    return Holdout(is_test, *(sides.get(side, LabelCounts(0, 0)) for side in (False, True)), doubtful)
+    return Holdout(is_test, train_counts=sides[False], test_counts=sides[True], policy_strata=doubtful)
 
 
 def describe_split(assigned: DataFrame) -> DataFrame:
@@ -159,7 +165,8 @@ def _smallest_draws(
     lowest, highest = edge(-1), edge(1)
     inside = F.sort_array(F.collect_list(F.when(draw.between(lowest, highest), draw)))
     place_inside = _by_label(quotas) - 1 - F.count_if(draw < lowest)
-    cutoffs = dict(units.groupBy("label").agg(F.get(inside, place_inside.try_cast("int"))).collect())
+    by_label = units.where("label IN (0, 1)").groupBy("label")
+    cutoffs = dict(by_label.agg(F.get(inside, place_inside.try_cast("int"))).collect())
 
     missed_the_band = any(quota and cutoffs[label] is None for label, quota in enumerate(quotas))
     if missed_the_band:

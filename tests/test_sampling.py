@@ -109,6 +109,12 @@ def test_near_neighbours_are_mostly_the_true_ones(spark, medium_dir):
     assert np.mean(hits) >= 0.9
 
 
+def test_near_neighbours_do_not_depend_on_row_order(spark):
+    points = dict(enumerate(np.random.default_rng(0).integers(0, 3, (600, 12)) / 10))
+    options = {"reach": APPROXIMATE_REACH, "sizes": CellSizes(10, 200, 200)}
+    assert search(spark, points, **options) == search(spark, dict(reversed(points.items())), **options)
+
+
 def test_near_neighbour_query_reports_true_distances(spark, odd_dir):
     churners = brute_force.windows(odd_dir, [1])
     rows = sampling.approx_minority_neighbours(spark, odd_dir).orderBy("window_id", "neighbour_rank").collect()

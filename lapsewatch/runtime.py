@@ -63,20 +63,29 @@ def staged(table: DataFrame) -> DataFrame:
     return spark.read.schema(table.schema).parquet(folder)
 
 
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether data that measures ``size`` bytes may be sent to every executor."""
+    return size <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def with_join_hint(table: DataFrame, size: int) -> DataFrame:
     """Choose how a join side travels from its measured ``size`` in bytes, not from Spark's estimate."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(table) if size <= limit else table.hint("merge")
+    return F.broadcast(table) if fits_broadcast(table.sparkSession, size) else table.hint("merge")
 
 
-def row_bytes(schema: T.StructType) -> str:
+def row_bytes(schema: T.StructType, prefix: str = "") -> str:
     """SQL for the approximate size of a row in memory."""
-    sizes = [str(8 * (len(schema) + 1))]
+    sizes = [f"{8 * (len(schema) + 1)}L"]
     for field in schema:
-        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            sizes.append(f"coalesce(octet_length({quoted(field.name)}), 0)")
-        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
-            sizes.append(f"4 * coalesce(octet_length(to_json({quoted(field.name)})), 0)")
+        value, kind = prefix + quoted(field.name), field.dataType
+        if isinstance(kind, (T.StringType, T.BinaryType)):
+            sizes.append(f"coalesce(octet_length({value}), 0)")
+        elif isinstance(kind, T.StructType):
+            sizes.append(row_bytes(kind, f"{value}."))
+        elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+            sizes.append(f"coalesce(16 + 8L * array_size({value}), 0)")
+        elif isinstance(kind, (T.ArrayType, T.MapType)):
+            sizes.append(f"4L * coalesce(octet_length(to_json({value})), 0)")
     return " + ".join(sizes)
 
 
@@ -99,10 +108,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has few splits, ahead of heavy work per row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    splits = scan.rdd.getNumPartitions()
-    if cores <= splits <= 2 * cores:
-        # Spark cuts even a file of few row groups into a split per core, and most of those are empty.
-        splits = scan.select(F.spark_partition_id()).distinct().count()
+    if len(scan.inputFiles()) >= cores:
+        return scan
+    # Spark cuts even a file of few row groups into a split per core, and most of those are empty.
+    splits = scan.select(F.spark_partition_id()).distinct().count()
     return scan.repartition(cores) if splits < cores else scan
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.draws import random_long
-from lapsewatch.runtime import broadcast_if_small, checkpointed
+from lapsewatch.runtime import broadcast_if_small, staged
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -33,19 +33,21 @@ def relabel(table: DataFrame, column: str, components: DataFrame) -> DataFrame:
 
 
 def _between_different(edges: DataFrame) -> DataFrame:
-    return checkpointed(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    """A checkpoint would pass on Spark's size estimate, whose digits triple with every pass. A table does not."""
+    return staged(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
 def _choice(turn: int) -> Column:
     """The first of a node and its neighbours.
 
-    Their own order collapses stars at once. Every third pass draws a new order, which shrinks any
-    graph by a constant factor, so that even a chain needs only logarithmically many passes.
+    The first pass takes their own order. Later ones take a random order, which shrinks any graph by
+    a constant factor, so that even a chain needs only logarithmically many passes. Each order is
+    used twice, which collapses stars.
     """
-    if turn % 3 < 2:
+    if not turn:
         return F.least("node", F.min("other"))
 
     def drawn(name: str) -> Column:
-        return F.struct(random_long("contraction", name, seed=turn).alias("draw"), F.col(name).alias("id"))
+        return F.struct(random_long("contraction", name, seed=(turn - 1) // 2).alias("draw"), F.col(name).alias("id"))
 
     return F.least(drawn("node"), F.min(drawn("other")))["id"]

@@ -49,8 +49,8 @@ class Lexicon:
         """
         subsets, shared = self.subsets, self.shared
         if shared:
-            table = table.select(F.struct("*").alias("row"), whole_text(text).alias("text"))
-            rows = table.withColumn("hashes", map_texts(lambda texts: _look_up(texts, shared, subsets), "string", "text"))
+            hashes = map_texts(lambda texts: _look_up(texts, shared, subsets), "string", text)
+            rows = table.select(F.struct("*").alias("row"), hashes.alias("hashes"))
         else:
             rows = self._joined(table, text)
         itself = F.concat(F.md5(whole_text(F.col("row")[text])), F.lit("-" * (subsets - 1)))
@@ -63,7 +63,8 @@ class Lexicon:
             terms, masks = (field.to_numpy() for field in entries.flatten().flatten())
             return _hash_subsets(terms, masks, offsets_of(entries.value_lengths().to_numpy()), subsets)
 
-        terms = table.select(key.alias("key"), _terms(text).alias("terms")).select("key", F.explode("terms").alias("term"))
+        terms = table.select(key.alias("key"), _terms(text).alias("terms"))
+        terms = terms.select("key", F.explode("terms").alias("term"))
         entries = terms.join(self.terms.hint("merge"), "term").groupBy("key")
         entries = entries.agg(F.sort_array(F.collect_set(F.struct("term", "mask"))).alias("entries"))
         return beside(table, key, entries.select("key", F.arrow_udf(hash_subsets, "string")("entries").alias("hashes")))
@@ -94,7 +95,7 @@ def fit_lexicon(
 
     mask = F.aggregate(F.sequence(F.lit(subsets - 1), F.lit(0)), F.lit(0).cast("bigint"), add_subset)
     with releasing_shuffles(spark):
-        counts = docs.select(_terms("text").alias("terms")).select(F.explode("terms").alias("term")).groupBy("term").count()
+        counts = docs.select(_terms("text").alias("terms")).selectExpr("explode(terms) AS term").groupBy("term").count()
         terms = checkpointed(counts.where(idf.between(min_idf, max_idf)).select("term", mask.alias("mask")))
     if not fits_broadcast(spark, BYTES_PER_TERM * terms.count()):
         return Lexicon(terms, subsets, None)

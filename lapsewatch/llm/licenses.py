@@ -149,11 +149,16 @@ def fit_license_classifier(
     fitted = regression.fit(checkpointed(training.select("label", "features")))
     weights = fitted.coefficientMatrix.toArray().T.round(6).tolist()
     classifier = replace(classifier, weights=weights, intercepts=fitted.interceptVector.toArray().round(6).tolist())
+    return _calibrated(classifier, examples.where("held_out"))
 
-    margins = classifier.classify(examples.where("held_out"), ["id", "label"]).select(
-        "id", (F.col("label") < unknown).cast("double").alias("label"), array_to_vector(F.array("margin")).alias("features")
-    )
-    platt = LogisticRegression(regParam=1e-4, maxIter=20).fit(checkpointed(margins.repartition(1).sortWithinPartitions("id")))
+
+def _calibrated(classifier: LicenseClassifier, held_out: DataFrame) -> LicenseClassifier:
+    """Platt scaling: fit the chance that a paragraph states any licence to its margin over the unknown class."""
+    states_license = (F.col("label") < len(classifier.families)).cast("double")
+    margins = classifier.classify(held_out, ["id", "label"])
+    margins = margins.select("id", states_license.alias("label"), array_to_vector(F.array("margin")).alias("features"))
+    margins = checkpointed(margins.repartition(1).sortWithinPartitions("id"))
+    platt = LogisticRegression(regParam=1e-4, maxIter=20).fit(margins)
     return replace(classifier, slope=float(platt.coefficients[0]), shift=platt.intercept)
 
 
@@ -182,7 +187,8 @@ def _examples(sample: DataFrame, notices: Mapping[str, Sequence[str]], seed: int
     wording = [{"label": label, "text": text} for label, texts in enumerate(notices.values()) for text in texts]
 
     def one_of(choices: list, element_type: str, purpose: str) -> Column:
-        return constant(choices, f"array<{element_type}>")[random_index(purpose, len(choices), "id", seed=seed).cast("int")]
+        drawn = random_index(purpose, len(choices), "id", seed=seed).cast("int")
+        return constant(choices, f"array<{element_type}>")[drawn]
 
     def garbled(kept: float) -> Column:
         words = F.filter(_words("notice.text"), lambda _, at: random_share(f"keep {kept}", "id", at, seed=seed) < kept)

@@ -163,7 +163,8 @@ def _hold(visits: DataFrame, docs: DataFrame, minhash: MinHash) -> DataFrame:
     survivors = checkpointed(survivors)
     texts = docs.select(document_key().alias("key"), "text")
     texts = texts.join(broadcast_if_small(survivors.select("key").distinct()), "key").dropDuplicates(["key"])
-    meetings = survivors.join(texts.withColumn("text", F.make_valid_utf8("text")).hint("merge"), "key").groupBy("meeting")
+    texts = texts.withColumn("text", F.make_valid_utf8("text"))
+    meetings = survivors.join(texts.hint("merge"), "key").groupBy("meeting")
     return checkpointed(meetings.applyInArrow(lambda table: _verify(table, minhash), "a string, b string"))
 
 
@@ -199,4 +200,5 @@ def _verify(survivors: pa.Table, minhash: MinHash) -> pa.Table:
     names, groups = np.unique(survivors["component"].to_numpy(), return_inverse=True)
     merged = merge_similar(minhash, survivors["text"].combine_chunks(), partners, groups)
     moved = merged != groups
-    return pa.table({"a": pa.array(names[merged[moved]], pa.string()), "b": pa.array(names[groups[moved]], pa.string())})
+    names = pa.array(names, pa.string())
+    return pa.table({"a": names.take(merged[moved]), "b": names.take(groups[moved])})

@@ -93,7 +93,8 @@ def assess_quality(
         raise ValueError(f"Give between 1 and {MAX_RULES} rules, not {len(rules)}")
     votes = F.array(*(F.expr(rule.vote()) for rule in rules))
     voted = staged(quality_signals(docs)).withColumn("votes", votes)
-    model = fit_label_model({tuple(cast): count for cast, count in voted.groupBy("votes").count().collect()}, len(rules))
+    patterns = {tuple(cast): count for cast, count in voted.groupBy("votes").count().collect()}
+    model = fit_label_model(patterns, len(rules))
     judged = voted.withColumns({"quality": model.probability(F.col("votes")), "base_failed": F.expr(base_failure)})
     return Assessment(model, judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= min_quality)))
 

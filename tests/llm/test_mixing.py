@@ -32,7 +32,8 @@ def test_the_query_meets_the_targets(spark, small_dir, sample_docs):
     result = queries.source_mix(spark, small_dir)
     assert not corpus.runs_python(result)
     rows = result.collect()
-    assert {row.doc_id: row["size"] for row in rows} == {at: len(plain.words(doc.text)) for at, doc in sample_docs.items()}
+    sizes = {doc_id: len(plain.words(doc.text)) for doc_id, doc in sample_docs.items()}
+    assert {row.doc_id: row["size"] for row in rows} == sizes
     assert_follows_cyclic_weights(rows)
 
 

@@ -61,9 +61,9 @@ def test_bands_keep_to_the_miss_probability(threshold):
 
 
 def test_awkward_rows_are_grouped_and_one_row_of_each_group_stays(awkward):
-    assert corpus.sorted_rows(near_duplicate_groups(awkward).drop("n_shingles")) == corpus.sorted_rows(
-        [(doc_id, doc_id, True) for doc_id in (1, 2, 3, 4, 4, 6, 6, None, -7, 2**62)] + [(5, 4, False), (None, 6, False)]
-    )
+    leading = [(doc_id, doc_id, True) for doc_id in (1, 2, 3, 4, 4, 6, 6, None, -7, 2**62)]
+    groups = near_duplicate_groups(awkward).drop("n_shingles")
+    assert corpus.sorted_rows(groups) == corpus.sorted_rows([*leading, (5, 4, False), (None, 6, False)])
     kept = drop_near_duplicates(awkward)
     assert kept.dtypes == awkward.dtypes
     expected = [row for at, row in enumerate(corpus.AWKWARD) if at not in (4, 5, 9)]

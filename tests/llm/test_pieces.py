@@ -76,7 +76,8 @@ def test_awkward_rows_encode_and_decode(awkward, no_docs, piece_model, library):
 
 
 def test_broken_bytes_and_impossible_ids_have_a_reading(spark, piece_model, library):
-    row = spark.sql("SELECT string(X'61FF62') AS text, array(264, NULL, -1, 32000) AS ids, cast(NULL AS array<int>) AS no")
+    row = spark.sql("SELECT string(X'61FF62') AS text, array(264, NULL, -1, 32000) AS ids")
+    row = row.selectExpr("*", "cast(NULL AS array<int>) AS no")
     assert row.select(piece_model.encode("text"), piece_model.decode("ids"), piece_model.decode("no")).first() == (
         library.encode("a�b", add_eos=True),
         library.decode([264, 0, 0, 0]),

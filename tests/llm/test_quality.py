@@ -35,8 +35,8 @@ def test_expectation_maximisation_recovers_planted_accuracies():
 
 
 def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, medium_dir):
-    rows = queries.quality_rules(spark, medium_dir).drop("quality").join(read_corpus(spark, medium_dir, "labels"), "doc_id")
-    rows = rows.collect()
+    labels = read_corpus(spark, medium_dir, "labels")
+    rows = queries.quality_rules(spark, medium_dir).drop("quality").join(labels, "doc_id").collect()
     assert all(row.base_failed == (row.n_words < 50 or 2 * row.n_repeat_words > row.n_words) for row in rows)
     assert not any(row.kept for row in rows if row.base_failed)
     outcomes = Counter((row.quality, row.kept) for row in rows if not row.base_failed)

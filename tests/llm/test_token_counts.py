@@ -32,9 +32,9 @@ def test_suffix_sums_answer_every_limit_and_quantile(spark, as_if_large):
     histogram = length_histogram(local_table(spark, [[length or None] for length in lengths], "n int"), F.col("n"))
     assert corpus.sorted_rows(histogram) == expected_histogram(lengths)
     limits, shares = [*range(215), 999, 1000, 5000], [0, 0.01, 0.25, 0.5, 0.99, 1]
+    excess = {limit: [n - limit for n in lengths if n > limit] for limit in limits}
     assert corpus.sorted_rows(truncated_totals(histogram, limits)) == corpus.sorted_rows(
-        (limit, sum(n > limit for n in lengths), sum(max(n - limit, 0) for n in lengths), sum(min(n, limit) for n in lengths))
-        for limit in limits
+        (limit, len(excess[limit]), sum(excess[limit]), sum(min(n, limit) for n in lengths)) for limit in limits
     )
     expected = np.quantile(lengths, shares, method="inverted_cdf")
     assert dict(length_quantiles(histogram, shares).collect()) == dict(zip(shares, expected))
@@ -44,4 +44,4 @@ def test_awkward_rows_all_count(awkward, no_docs, piece_model):
     lengths = encoded_lengths(piece_model, [text for _, text, *_ in corpus.AWKWARD])
     assert corpus.sorted_rows(length_histogram(awkward, piece_model.count("text"))) == expected_histogram(lengths)
     nothing = length_histogram(no_docs, piece_model.count("text"))
-    assert nothing.collect() == truncated_totals(nothing, [8]).collect() == length_quantiles(nothing, [1]).collect() == []
+    assert nothing.isEmpty() and truncated_totals(nothing, [8]).isEmpty() and length_quantiles(nothing, [1]).isEmpty()

@@ -65,6 +65,7 @@ def test_trees_recognise_held_out_urls_by_spelling_and_suffix(spark, as_if_large
 
 
 def test_the_query_follows_the_rules_and_asks_the_trees_otherwise(spark, small_dir):
-    rows, verdicts = queries.url_filter(spark, small_dir).collect(), {r.host + r.path: r.verdict for r in queries.URL_RULES}
+    rows = queries.url_filter(spark, small_dir).collect()
+    verdicts = {rule.host + rule.path: rule.verdict for rule in queries.URL_RULES}
     assert len(rows) == read_corpus(spark, small_dir, "pages").count()
     assert all(row.verdict == verdicts.get(row.rule, BLOCK if row.block_probability > 0.5 else ALLOW) for row in rows)

@@ -1,12 +1,12 @@
 """Ways to summarise many columns in one scan: as cells grouped by column, or as one wide aggregate."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions import sql
-from lapsewatch.runtime import in_few_tasks, local_table
+from lapsewatch.runtime import local_table
 
 SKETCH_GROUPS = 64
 
@@ -30,11 +30,17 @@ def with_blank_row(table: DataFrame) -> DataFrame:
     return table.unionByName(table.sparkSession.range(0, 1, numPartitions=1).select(), allowMissingColumns=True)
 
 
-def per_column(table: DataFrame, columns: Sequence[str], *measures: str) -> DataFrame:
-    """One row per ``column_name`` from a single aggregation; ``{0}`` in a measure stands for the column."""
+def per_column(
+    table: DataFrame, columns: Sequence[str], *measures: str, constants: Mapping[str, float] | None = None
+) -> DataFrame:
+    """One row per ``column_name`` from a single aggregation.
+
+    In a measure, ``{0}`` stands for the column and ``{1}`` for its entry in ``constants``.
+    """
 
     def row(name: str, column: str) -> str:
-        return f"struct({sql.text(name)} AS column_name, {', '.join(measures).format(column)})"
+        constant = sql.number((constants or {}).get(name))
+        return f"struct({sql.text(name)} AS column_name, {', '.join(measures).format(column, constant)})"
 
     if not columns:
         return table.selectExpr(f"inline(array({row('', '0D')}))").where("false")
@@ -47,4 +53,4 @@ def partial_sketches(table: DataFrame, columns: Sequence[str], *measures: str) -
     Every task yields a sketch per column, and on a large cluster those are too many for one merge.
     """
     structs = {name: f"struct({', '.join(measures).format(sql.quoted(name))})" for name in columns}
-    return in_few_tasks(table).groupBy(F.spark_partition_id() % SKETCH_GROUPS).agg(*map(F.expr, sql.named(structs)))
+    return table.groupBy(F.spark_partition_id() % SKETCH_GROUPS).agg(*map(F.expr, sql.named(structs)))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions import sql
 from lapsewatch.operators.columns import with_blank_row
-from lapsewatch.runtime import in_few_tasks
 
 # What a task reports for each of a pair's two columns, a and b: its mean as a centre plus an offset,
 # its summed squared deviations, and its range. ``products`` sums the products of their deviations.
@@ -27,7 +26,7 @@ _MOMENTS = "a bigint, b bigint, n double, products double, " + ", ".join(
 def pairwise_correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per ordered pair of columns. The correlation is null if either is constant."""
     values = table.selectExpr(*(f"{sql.finite(sql.quoted(name))} AS v{at}" for at, name in enumerate(columns)))
-    pairs = _merge(with_blank_row(in_few_tasks(values)).mapInArrow(_task_moments, _MOMENTS))
+    pairs = _merge(with_blank_row(values).mapInArrow(_task_moments, _MOMENTS))
 
     name_a, name_b = sql.name_at("a", columns), sql.name_at("b", columns)
     both_ways = sql.array([sql.struct(column_a=name_a, column_b=name_b), sql.struct(column_a=name_b, column_b=name_a)])

@@ -38,7 +38,7 @@ def ordered_window(
         running: Integer columns. Each adds ``<name>_so_far``, which includes the row itself, and
             ``<name>_total`` for the whole group.
         merge_ties: First reduce rows with equal keys to one, which holds their ``running`` sums.
-        max_rows: A known bound on the table's size, which can save the sampling pass.
+        max_rows: A known bound on the size of a group, which can save the sampling pass.
     """
     shifted = shifted or {}
     offsets = [0, *(offset for _, offset in shifted.values())]

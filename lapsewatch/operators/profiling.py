@@ -10,7 +10,7 @@ from lapsewatch.functions import sql
 from lapsewatch.operators.columns import as_cells, partial_sketches, per_column, with_blank_cells, with_blank_row
 from lapsewatch.operators.correlation import pairwise_correlations
 from lapsewatch.operators.quantiles import QUARTILES, exact_quartiles
-from lapsewatch.runtime import broadcast_if_small
+from lapsewatch.runtime import broadcast_if_small, local_table
 
 # Sketch sizes: distinct counts within about 0.5%, and counts within 0.03% of a column's values.
 DISTINCT_SKETCH_BITS = 15
@@ -62,19 +62,25 @@ def missing_values(table: DataFrame) -> DataFrame:
 
 
 def describe_numbers(table: DataFrame) -> DataFrame:
-    """Counts, moments, extremes and exact quartiles of each numeric column."""
+    """Counts, moments, extremes and exact quartiles of each numeric column.
+
+    Deviations are summed around the median, so that a large offset costs no precision.
+    """
     columns, value = numeric_columns(table), sql.finite("{0}")
+    quartiles = _named(exact_quartiles(_finite_cells(table, columns), ["column_index"]), columns)
+    found = quartiles.collect()
     moments = per_column(
         table,
         columns,
         f"count({value}) AS value_count",
         f"count_if(abs(double({{0}})) = {sql.INFINITY}) AS infinite_count",
         f"avg({value}) AS mean",
-        f"stddev_samp({value}) * int(min({value}) < max({value})) AS std",
+        f"stddev_samp({value} - {{1}}) AS std",
         f"min({value}) AS min_value",
         f"max({value}) AS max_value",
+        constants={row.column_name: row.q50 for row in found},
     )
-    quartiles = _named(exact_quartiles(_finite_cells(table, columns), ["column_index"]), columns)
+    quartiles = local_table(table.sparkSession, found, quartiles.schema.toDDL())
     return moments.join(quartiles, "column_name", "left").select(
         "column_name", "value_count", "infinite_count", "mean", "std", "min_value", *QUARTILES, "max_value"
     )

@@ -29,12 +29,16 @@ def label_correlations(samples: DataFrame, features: Sequence[str]) -> DataFrame
 
     For two labels with shares p and q, that correlation is the gap between their means times
     sqrt(p * q), over the feature's deviation. A mean and a variance per label therefore suffice.
+    Both are taken around the values of one row, so that a large offset costs no precision.
     """
-    cells = as_cells(samples, (f"double({sql.quoted(name)})" for name in features), keep=["label"])
-    by_label = cells.groupBy("column_index", "label").agg(
+    values = [f"double({sql.quoted(name)})" for name in features]
+    origins = sql.array(sql.number(value or 0) for value in samples.selectExpr(*values).first() or [0])
+    offset = F.expr(f"value - {origins}[column_index]")
+    by_label = as_cells(samples, values, keep=["label"]).groupBy("column_index", "label").agg(
         F.count("*").alias("n"),
         F.avg("value").alias("mean"),
-        F.var_pop("value").alias("variance"),
+        F.avg(offset).alias("mean_offset"),
+        F.var_pop(offset).alias("variance"),
         F.min("value").alias("low"),
         F.max("value").alias("high"),
     )
@@ -42,6 +46,7 @@ def label_correlations(samples: DataFrame, features: Sequence[str]) -> DataFrame
         "pairs": "coalesce(sum(n), 0)",
         "mean_stayed": "max(mean) FILTER (WHERE label = 0)",
         "mean_churned": "max(mean) FILTER (WHERE label = 1)",
+        "difference": "max(mean_offset) FILTER (WHERE label = 1) - max(mean_offset) FILTER (WHERE label = 0)",
         "churn_share": "sum(label * n) / sum(n)",
         "within_labels": "sum(variance * n) / sum(n)",
         "varies": "min(low) < max(high)",
@@ -50,7 +55,7 @@ def label_correlations(samples: DataFrame, features: Sequence[str]) -> DataFrame
         with_blank_cells(by_label, len(features))
         .groupBy("column_index")
         .agg(*map(F.expr, sql.named(combined)))
-        .withColumn("gap", F.expr("(mean_churned - mean_stayed) * sqrt(churn_share * (1 - churn_share))"))
+        .withColumn("gap", F.expr("difference * sqrt(churn_share * (1 - churn_share))"))
         .selectExpr(
             f"{sql.name_at('column_index', features)} AS feature",
             "pairs",

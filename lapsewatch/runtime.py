@@ -23,6 +23,7 @@ from lapsewatch.sources.tables import parquet_writer
 
 BROADCAST_BYTES_SETTING = "spark.lapsewatch.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
+DEFAULT_LASTING_PARTITIONS = 16
 MAX_PARALLEL_ACTIONS = 8
 
 
@@ -105,6 +106,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def lasting_partitions(spark: SparkSession, setting: str) -> int:
+    """The parts of something that outlives the job: ``setting``, or else the shuffle partitions if those are set."""
+    chosen = spark.conf.get(setting, None) or spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(chosen or DEFAULT_LASTING_PARTITIONS)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has few splits, ahead of heavy work per row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
@@ -115,11 +122,6 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if splits < cores else scan
 
 
-def in_few_tasks(table: DataFrame) -> DataFrame:
-    """Read ``table`` in about two tasks per core, when every task adds a summary to a final merge."""
-    return table.coalesce(2 * table.sparkSession.sparkContext.defaultParallelism)
-
-
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few rows, such as model weights, handed to Spark through Arrow."""
     struct = T.StructType.fromDDL(schema)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from lapsewatch.runtime import shuffle_partitions
+from lapsewatch.runtime import lasting_partitions
 from lapsewatch.session import temporarily
 from lapsewatch.sources.batches import KeyedTable
 from lapsewatch.streaming.job import StreamJob
@@ -28,15 +28,14 @@ class StatefulJob(StreamJob):
     """A job whose table mirrors a streaming aggregate."""
 
     def start(self, **trigger) -> list[StreamingQuery]:
-        """Start with at most one state partition per core, unless the session says otherwise.
+        """Start with as many state partitions as the session asks for, whichever executors are alive.
 
         Every batch opens every partition, however empty, and the first start fixes their number.
         A stream copies the session's settings as it starts, so they need not stay changed.
         """
         conf = self.spark.conf
-        partitions = min(shuffle_partitions(self.spark), self.spark.sparkContext.defaultParallelism)
         settings = {name: conf.get(name, default) for name, default in STATE_DEFAULTS.items()}
-        settings["spark.sql.shuffle.partitions"] = conf.get(STATE_PARTITIONS_SETTING, str(partitions))
+        settings["spark.sql.shuffle.partitions"] = str(lasting_partitions(self.spark, STATE_PARTITIONS_SETTING))
         with temporarily(self.spark, settings):
             return super().start(**trigger)
 

@@ -5,8 +5,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from lapsewatch.queries import evaluation, features, scoring, sequences
-from lapsewatch.runtime import BROADCAST_BYTES_SETTING, broadcast_if_small, new_folder
+from lapsewatch.queries import evaluation, features, profiling, scoring, sequences
+from lapsewatch.runtime import BROADCAST_BYTES_SETTING, broadcast_if_small, lasting_partitions, new_folder
 
 
 @pytest.fixture
@@ -41,6 +41,20 @@ def test_no_python_cross_join_or_single_partition(spark, small_dir, as_if_large,
     assert not re.search("Python|InArrow|CartesianProduct|NestedLoop|SinglePartition", plan)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [profiling.correlation_matrix, profiling.approx_numeric_quartiles]
+    + [profiling.approx_categorical_summary, features.approx_feature_medians],
+)
+def test_summaries_keep_the_partitions_of_their_scan(spark, small_dir, plan_of, query):
+    assert not operators(plan_of(query(spark, small_dir)), "Coalesce")
+
+
+@pytest.mark.parametrize(("settings", "expected"), [({}, 16), ({"spark.sql.shuffle.partitions": "500"}, 500)])
+def test_lasting_partitions_do_not_depend_on_the_live_executors(settings, expected):
+    assert lasting_partitions(Mock(spec=["conf"], conf=settings), "spark.lapsewatch.statePartitions") == expected
+
+
 def test_policy_summary_combines_in_a_hash_table(spark, small_dir, plan_of):
     assert operators(plan_of(sequences.policy_summary(spark, small_dir)), "HashAggregate") == 2
 

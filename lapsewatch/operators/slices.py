@@ -1,5 +1,6 @@
 """Cutting the long groups of an ordered table into slices of similar size."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -91,7 +92,7 @@ def plan_slices(
     if max_rows is not None and max_rows <= TOO_FEW_SLICES * slice_rows:
         return None
     max_cuts = min(MAX_CUTS, CUTS_PER_SHUFFLE_PARTITION * shuffle_partitions(spark))
-    stride = max(min(SAMPLES_PER_SLICE, slice_rows // 2), before, after, 1)
+    stride = max(min(SAMPLES_PER_SLICE, 2 * math.isqrt(slice_rows)), before, after, 1)
 
     def sample(rate: float) -> DataFrame:
         return table.select(*group, *order).where(random_share("slices", *group, *order) < rate)

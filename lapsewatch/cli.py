@@ -8,13 +8,15 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.models.network import MODEL_KINDS
-from lapsewatch.models.store import read_networks
+from lapsewatch.models.store import load_network, read_networks
 from lapsewatch.models.training import Training
+from lapsewatch.operators.preparation import Preparation
 from lapsewatch.operators.quality import audit_policies
 from lapsewatch.operators.rebalancing import Rebalancing
 from lapsewatch.plans.backtest import backtest
 from lapsewatch.plans.evaluate import evaluate_scores
 from lapsewatch.plans.features import build_feature_table
+from lapsewatch.plans.horizons import HORIZONS, compare_horizons
 from lapsewatch.plans.ingest import ingest_extracts
 from lapsewatch.plans.model_selection import select_model, train_and_rank
 from lapsewatch.plans.profile import profile_extracts, profile_table
@@ -92,11 +94,13 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         by_policy=options.by_policy,
         seed=options.seed,
         rebalancing=Rebalancing(seed=options.seed),
-        training=Training(options.epochs, options.batch_size, seed=options.seed),
+        training=Training(options.epochs, options.batch_size, seed=options.seed, shard_rows=options.shard_rows),
     )
     if options.parquet:
-        return train_and_rank(spark.read.parquet(options.input), options.output, settings).orderBy("model_rank")
-    return select_model(spark, options.input, options.output, settings).orderBy("model_rank")
+        selection = train_and_rank(spark.read.parquet(options.input), options.output, settings)
+    else:
+        selection = select_model(spark, options.input, options.output, settings)
+    return selection.ranking.orderBy("model_rank")
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -120,6 +124,11 @@ def _backtest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return backtest(spark.read.parquet(options.input), options.output, options.quarters)
 
 
+def _horizons(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Measure how well churn can be foreseen at each distance."""
+    return compare_horizons(spark.read.parquet(options.input), options.output, options.horizons).orderBy("horizon")
+
+
 def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Merge feed messages into the stored records and refresh their history features."""
     features = FeatureStore(RecordStore(spark, options.output), options.output)
@@ -138,9 +147,12 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _rescore(spark: SparkSession, options: argparse.Namespace) -> None:
     """Follow the feed and rescore each policy whose records change."""
-    network = read_networks(spark.read.parquet(options.weights), [options.kind])[options.kind]
+    if options.model:
+        model = load_network(spark, options.model), Preparation.load(spark, options.model)
+    else:
+        model = read_networks(spark.read.parquet(options.weights), [options.kind])[options.kind], None
     arrivals = Arrivals(options.input, options.files_per_batch)
-    _follow(LatestRisk(spark, arrivals, options.output, spark.read.parquet(options.history), network), options.every)
+    _follow(LatestRisk(spark, arrivals, options.output, spark.read.parquet(options.history), *model), options.every)
 
 
 def _follow(job: StreamJob, interval: str | None) -> None:
@@ -176,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("evaluate", _evaluate, "Parquet table of model, sample_id, label and score")
     command("backtest", _backtest, _RECORDS).add_argument("--quarters", type=int, default=4)
+    command("horizons", _horizons, _RECORDS).add_argument("--horizons", type=int, nargs="+", default=HORIZONS)
 
     merge = command("merge", _merge, "Parquet table of feed messages")
     merge.add_argument("--history", help=f"{_RECORDS} to start from")
@@ -185,8 +198,10 @@ def _parser() -> argparse.ArgumentParser:
 
     rescore = _add_stream_options(command("rescore", _rescore, "folder in which feed files arrive"))
     rescore.add_argument("--history", required=True, help=f"{_RECORDS} to start from")
-    rescore.add_argument("--weights", required=True, help="Parquet table of layers, for windows of the eight measures")
-    rescore.add_argument("--kind", choices=MODEL_KINDS, default="logistic")
+    model = rescore.add_mutually_exclusive_group(required=True)
+    model.add_argument("--model", help=_MODEL)
+    model.add_argument("--weights", help="Parquet table of layers, for windows of the eight measures")
+    rescore.add_argument("--kind", choices=MODEL_KINDS, default="logistic", help="which model to take from --weights")
     return parser
 
 
@@ -196,7 +211,8 @@ def _add_training_options(train: argparse.ArgumentParser) -> None:
     train.add_argument("--infer-columns", action="store_true", help=_INFER)
     train.add_argument("--models", nargs="+", choices=MODEL_KINDS, default=defaults.kinds)
     train.add_argument("--epochs", type=int, default=defaults.training.epochs)
-    train.add_argument("--batch-size", type=int, help="windows per update; by default it grows with the data")
+    train.add_argument("--batch-size", type=int, default=defaults.training.batch_size, help="windows per update")
+    train.add_argument("--shard-rows", type=int, default=defaults.training.shard_rows, help="windows per task")
     train.add_argument("--steps", type=int, default=defaults.steps, help="records per window")
     train.add_argument("--horizon", type=int, default=defaults.horizon, help="records from a window to its label")
     train.add_argument("--test-share", type=Fraction, default=defaults.test_share)

@@ -1,6 +1,6 @@
 """Calendar months in their delivered spellings. Nothing here depends on the session's time zone."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.numbers import to_whole_number
@@ -25,6 +25,13 @@ def month_number(date: Column) -> Column:
     return F.year(date) * 100 + F.month(date)
 
 
+def with_month_numbers(records: DataFrame) -> DataFrame:
+    """The records with ``year_month_trans`` as yyyymm, for jobs that count in months even if it holds dates."""
+    if dict(records.dtypes).get("year_month_trans") != "date":
+        return records
+    return records.withColumn("year_month_trans", month_number(F.col("year_month_trans")))
+
+
 def to_month(text: Column) -> Column:
     """A whole number as it stands, or else the yyyymm of whatever ``to_period_date`` can read."""
     return F.coalesce(to_whole_number(text, "int"), month_number(to_period_date(text)))

@@ -110,17 +110,6 @@ def rescale(name: str) -> Step:
     return run
 
 
-def limit(name: str) -> Step:
-    """Keep each feature between the bounds in the two rows of that layer's kernel."""
-
-    def run(weights, value):
-        (lowest, highest), _ = weights.layers[name]
-        limited = np.clip(value, lowest, highest)
-        return limited, lambda slope: slope * (limited == value)
-
-    return run
-
-
 def relu(weights, value):
     """Turn negative values into 0."""
     return np.maximum(value, 0), lambda slope: slope * (value > 0)

@@ -12,7 +12,6 @@ from lapsewatch.models.layers import (
     chain,
     flatten,
     gated_recurrence,
-    limit,
     linear,
     long_short_term_memory,
     normalise,
@@ -32,9 +31,11 @@ MODEL_KINDS = ("logistic", *NETWORK_KINDS)
 HIDDEN_UNITS, DENSE_UNITS, HEAD_UNITS = 64, 128, 32
 DENSE_LAYERS = tuple(f"h{depth}" for depth in range(1, 9))
 
-# Optional layers that limit and then standardise each feature, before the first trained layer.
-LIMIT_LAYER, SCALE_LAYER = "limit", "scale"
-SCALING = {LIMIT_LAYER: limit(LIMIT_LAYER), SCALE_LAYER: rescale(SCALE_LAYER)}
+# An optional layer that shifts and scales each feature, before the first trained layer.
+SCALE_LAYER = "scale"
+
+# Cells of this size saturate any score, and are still far from overflowing on the way.
+SATURATING = 1e100
 
 _HEAD = chain(linear("head"), relu, linear("out"))
 LOGITS = {
@@ -95,21 +96,17 @@ class Network:
     def shape(self) -> tuple[int, int]:
         return self.steps, len(self.features)
 
-    @property
-    def parameter_count(self) -> int:
-        """The number of trained values. The normalising layer trains only its diagonal."""
-        shapes = kernel_shapes(self.kind, *self.shape)
-        return sum(outputs * (2 if name == "norm" else inputs + 1) for name, (inputs, outputs) in shapes.items())
-
     def in_single_precision(self) -> Self:
         """A copy that computes twice as fast on single-precision windows."""
         return replace(self, layers={name: tuple(map(np.float32, layer)) for name, layer in self.layers.items()})
 
     def logits(self, windows: np.ndarray) -> tuple[np.ndarray, Callable]:
         """One logit per window, as a column, and the way back to the windows' cells."""
-        scaling = [step for name, step in SCALING.items() if name in self.layers]
+        scaling = [rescale(SCALE_LAYER)] if SCALE_LAYER in self.layers else []
         return chain(*scaling, LOGITS[self.kind])(Weights(self.layers), windows)
 
     def scores(self, windows: np.ndarray) -> np.ndarray:
-        """Each window's probability of churn."""
+        """Each window's probability of churn. A window that could overflow is scored by its direction."""
+        if np.abs(windows).max(initial=0) > np.float64(SATURATING):
+            windows = windows / np.maximum(np.abs(windows).max((1, 2), keepdims=True) / SATURATING, 1)
         return sigmoid(self.logits(windows)[0][:, 0])

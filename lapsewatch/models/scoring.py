@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions import sql
 from lapsewatch.functions.windows import is_well_formed
-from lapsewatch.models.network import SCALING, Network
+from lapsewatch.models.network import SCALE_LAYER, Network
 
 # Windows are scored in blocks of exactly this size. Matrix routines then treat every row alike,
 # so equal windows get bit-equal scores wherever they lie in a batch.
@@ -18,19 +18,21 @@ BLOCK_WINDOWS = 192
 
 def churn_score(network: Network) -> Column:
     """The churn probability, or null for a window that is not complete and finite."""
-    if network.kind == "logistic" and SCALING.keys().isdisjoint(network.layers):
+    if network.kind == "logistic" and SCALE_LAYER not in network.layers:
         return F.when(is_well_formed(*network.shape), F.expr(f"1 / (1 + exp(-({linear_logit(network)})))"))
 
     def score(x: pa.Array) -> pa.Array:
-        return score_batch(network, x)
+        blocks = (x.slice(start, BLOCK_WINDOWS) for start in range(0, len(x), BLOCK_WINDOWS))
+        return pa.array(np.concatenate([_score_block(network, block) for block in blocks]), from_pandas=True)
 
     return F.arrow_udf(score, "double")("x")
 
 
-def score_batch(network: Network, x: pa.ListArray) -> pa.Array:
-    """``churn_score`` for one Arrow batch of windows."""
-    blocks = (x.slice(start, BLOCK_WINDOWS) for start in range(0, len(x), BLOCK_WINDOWS))
-    return pa.array(np.concatenate([_score_block(network, block) for block in blocks]), from_pandas=True)
+def score_array(network: Network, windows: np.ndarray) -> np.ndarray:
+    """What ``churn_score`` gives, bit for bit, for well-formed windows that a task already holds."""
+    padded = np.pad(windows, [(0, -len(windows) % BLOCK_WINDOWS), (0, 0), (0, 0)])
+    blocks = np.split(padded, len(padded) // BLOCK_WINDOWS)
+    return np.concatenate([network.scores(block) for block in blocks])[: len(windows)]
 
 
 def _score_block(network: Network, x: pa.ListArray) -> np.ndarray:

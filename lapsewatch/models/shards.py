@@ -19,7 +19,7 @@ from lapsewatch.functions.draws import DEFAULT_SEED, random_long
 from lapsewatch.runtime import checkpointed
 
 BLOCK_ROWS = 1_024
-MAX_SHARD_BYTES = 128 << 20
+SHARD_ROWS = 4_096
 
 # Shards' results are added up in groups of this many, until they are small enough to collect.
 SUMMED_AT_ONCE = 32
@@ -34,23 +34,23 @@ class Block(NamedTuple):
     weights: np.ndarray
 
 
-def shard_count(rows: int, row_bytes: int) -> int:
-    """Shards grow in number and size together, until their size reaches ``MAX_SHARD_BYTES``."""
-    balanced = 1 << max(0, math.isqrt(rows // 256).bit_length() - 1)
-    return max(balanced, math.ceil(rows * row_bytes / MAX_SHARD_BYTES))
-
-
 class Shards:
     """Stores ``rows`` windows of ``shape`` with their ``label`` and ``weight``, ready for many passes.
 
-    The columns other than ``x`` must tell the windows apart.
+    There is one shard per ``shard_rows`` windows. The columns other than ``x`` must tell the windows apart.
     """
 
     def __init__(
-        self, windows: DataFrame, rows: int, shape: tuple[int, int], dtype=np.float32, seed: int = DEFAULT_SEED
+        self,
+        windows: DataFrame,
+        rows: int,
+        shape: tuple[int, int],
+        dtype=np.float32,
+        seed: int = DEFAULT_SEED,
+        shard_rows: int = SHARD_ROWS,
     ):
         self.rows, self.shape, self.dtype = rows, shape, dtype
-        self.count = shard_count(rows, math.prod(shape) * np.dtype(dtype).itemsize)
+        self.count = max(1, math.ceil(rows / shard_rows))
         place = random_long("shards", *(name for name in windows.columns if name != "x"), seed=seed)
         self._blocks = checkpointed(
             windows.select(place.alias("place"), "label", "weight", "x")
@@ -85,6 +85,11 @@ class Shards:
             remaining = math.ceil(remaining / SUMMED_AT_ONCE)
         return (zero.ravel() + _add_up(parts.toArrow(), dtype)).reshape(shape)
 
+    def map_blocks(self, work: Callable[[Block], dict[str, np.ndarray]], schema: str) -> DataFrame:
+        """The rows that ``work`` makes of each block, which it gives as columns."""
+        unpack = partial(_unpack, shape=self.shape, dtype=self.dtype)
+        return self._blocks.mapInArrow(lambda batches: (pa.record_batch(work(b)) for b in unpack(batches)), schema)
+
     def sum_over_blocks(self, work: Callable[[Block], np.ndarray], zero: np.ndarray) -> np.ndarray:
         """The sum of ``work`` over all blocks of all shards."""
         return self.sum_over_shards(lambda blocks: sum(map(work, blocks)), zero)

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.models.network import SCALING, Network, kernel_shapes
+from lapsewatch.models.network import SCALE_LAYER, Network, kernel_shapes
 from lapsewatch.runtime import local_table
 from lapsewatch.schema import MEASURES, NETWORK_WEIGHTS, WINDOW_STEPS
 from lapsewatch.sources import files
@@ -19,7 +19,7 @@ def read_networks(
 ) -> dict[str, Network]:
     """Assemble models from a table of layers. Only the layers that those kinds have are fetched."""
     needed = [f"{kind}.{name}" for kind in kinds for name in kernel_shapes(kind, steps, len(features))]
-    optional = [f"{kind}.{name}" for kind in kinds for name in SCALING]
+    optional = [f"{kind}.{SCALE_LAYER}" for kind in kinds]
     stored = weights.where(F.col("layer").isin(*needed, *optional)).toArrow()
     names = stored["layer"].to_pylist()
     if absent := [name for name in needed if name not in names]:
@@ -28,6 +28,10 @@ def read_networks(
     for name, kernel, bias in zip(names, stored["kernel"], stored["bias"]):
         kind, layer = name.split(".")
         layers[kind][layer] = np.array(kernel.values.flatten()).reshape(len(kernel), -1), np.array(bias.values)
+    for kind in kinds:
+        shapes = kernel_shapes(kind, steps, len(features))
+        if any(layers[kind][name][0].shape != shape for name, shape in shapes.items()):
+            raise ValueError(f"The saved {kind} model does not take {steps} records of {len(features)} features.")
     return {kind: Network(kind, layers[kind], tuple(features), steps) for kind in kinds}
 
 

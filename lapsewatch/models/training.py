@@ -6,7 +6,6 @@ of model share each pass over the data.
 """
 
 import math
-import time
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -19,64 +18,44 @@ from lapsewatch.models.layers import Layers, Weights
 from lapsewatch.models.loss import FocalLoss
 from lapsewatch.models.network import LOGITS, Network, initial_layers, kernel_shapes
 from lapsewatch.models.scaling import Scaling, fit_scaling
-from lapsewatch.models.shards import Block, Shards
+from lapsewatch.models.shards import SHARD_ROWS, Block, Shards
 from lapsewatch.schema import WINDOW_STEPS
 
 # Adam's decay rates for the mean and the square of the gradient, and its stabiliser.
 MEAN_DECAY, SQUARE_DECAY, ADAM_EPSILON = 0.9, 0.999, 1e-7
 NEGLIGIBLE = 1e-25
 
-BATCH_SIZES = (32, 64, 128, 256)
-MIN_UPDATES_PER_EPOCH = 32
-
-
-class Schedule(NamedTuple):
-    """How each shard is trained."""
-
-    epochs: int
-    batch_size: int
-    updates_per_epoch: int
+# A window's gradient grows with its largest cell, but stops growing at this many spreads from the centre.
+MAX_LEVERAGE = 100.0
 
 
 @dataclass(frozen=True)
 class Training:
-    """How long and on which loss models are trained.
+    """How long and on which loss models are trained. None of it changes with the size of the data.
 
     Attributes:
-        batch_size: Windows per update, at most a block. By default it grows with the data, because
-            large batches take half the time per window while small sets need many small steps.
-        enough_updates: If set, large sets take fewer ``epochs``: just as many as give each shard
-            that many updates, but at least two.
+        batch_size: Windows per update, at most a block.
+        shard_rows: Windows that one task learns from in sequence, before the tasks' weights are
+            averaged. Larger shards give more updates per epoch, and smaller ones more parallel tasks.
     """
 
     epochs: int = 30
-    batch_size: int | None = None
+    batch_size: int = 32
     learning_rate: float = 1e-3
     loss: FocalLoss = FocalLoss()
     seed: int = DEFAULT_SEED
-    enough_updates: int | None = None
-
-    def schedule(self, shards: Shards) -> Schedule:
-        """What these settings come to for shards of that size."""
-        shard_rows = max(shards.rows / shards.count, 1)
-        affordable = [size for size in BATCH_SIZES if shard_rows / size >= MIN_UPDATES_PER_EPOCH]
-        batch_size = self.batch_size or max(affordable, default=BATCH_SIZES[0])
-        updates = math.ceil(shard_rows / batch_size)
-        enough_epochs = max(2, math.ceil(self.enough_updates / updates)) if self.enough_updates else self.epochs
-        return Schedule(min(self.epochs, enough_epochs), batch_size, updates)
+    shard_rows: int = SHARD_ROWS
 
 
 class Progress(NamedTuple):
     """All that is needed to carry on after ``epoch``.
 
     The rows of ``state`` are the weights of all models in sequence and Adam's two moments.
-    ``seconds`` is the task time that each model has used.
     """
 
     epoch: int
     state: np.ndarray
     scaling: Scaling
-    seconds: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -88,15 +67,16 @@ class Trainer:
     steps: int = WINDOW_STEPS
     settings: Training = Training()
 
-    def shards(self, windows: DataFrame, rows: int) -> Shards:
+    def shards(self, windows: DataFrame, rows: int, dtype=np.float32) -> Shards:
         """Deal out ``rows`` windows with a ``label`` and a ``weight``."""
-        return Shards(windows, rows, (self.steps, len(self.features)), seed=self.settings.seed)
+        shape = self.steps, len(self.features)
+        return Shards(windows, rows, shape, dtype, self.settings.seed, self.settings.shard_rows)
 
     def fit(self, windows: DataFrame, rows: int) -> Progress:
         """Train afresh on ``rows`` windows with a ``label`` and a ``weight``."""
         shards = self.shards(windows, rows)
         progress = self.start(shards)
-        for _ in range(self.settings.schedule(shards).epochs):
+        for _ in range(self.settings.epochs):
             progress = self.next_epoch(shards, progress)
         return progress
 
@@ -105,15 +85,14 @@ class Trainer:
         models = [initial_layers(kind, self.steps, len(self.features), self.settings.seed) for kind in self.kinds]
         weights = np.concatenate([part.ravel() for layers in models for layer in layers.values() for part in layer])
         state = np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)]).astype(np.float32)
-        return Progress(0, state, fit_scaling(shards), np.zeros(len(self.kinds)))
+        return Progress(0, state, fit_scaling(shards))
 
     def next_epoch(self, shards: Shards, progress: Progress) -> Progress:
         """One pass over all windows. Each shard's result counts in proportion to its size."""
         rows, state = shards.rows, progress.state
         if not rows:
             return progress._replace(epoch=progress.epoch + 1)
-        schedule = self.settings.schedule(shards)
-        updates = progress.epoch * schedule.updates_per_epoch
+        updates = progress.epoch * math.ceil(rows / shards.count / self.settings.batch_size)
 
         def train_shard(blocks: Iterator[Block]) -> np.ndarray:
             trained, seen = state.copy(), 0
@@ -121,14 +100,10 @@ class Trainer:
             for block in self._shuffled(blocks, progress):
                 seen += len(block.labels)
                 for learner in learners:
-                    learner.learn(block, schedule.batch_size)
-            return np.append(trained * (seen / rows), np.float32([learner.seconds for learner in learners]))
+                    learner.learn(block, self.settings.batch_size)
+            return trained * (seen / rows)
 
-        mixed = shards.sum_over_shards(train_shard, np.zeros(state.size + len(self.kinds), np.float32))
-        mean_state, seconds = np.split(mixed, [state.size])
-        return progress._replace(
-            epoch=progress.epoch + 1, state=mean_state.reshape(state.shape), seconds=progress.seconds + seconds
-        )
+        return Progress(progress.epoch + 1, shards.sum_over_shards(train_shard, np.zeros_like(state)), progress.scaling)
 
     def networks(self, progress: Progress) -> dict[str, Network]:
         """The models as they stand. They take unscaled windows."""
@@ -154,11 +129,13 @@ class Trainer:
         return dict(zip(self.kinds, np.split(state, np.cumsum(sizes)[:-1], axis=1)))
 
     def _shuffled(self, blocks: Iterator[Block], progress: Progress) -> Iterator[Block]:
-        """The blocks with their windows standardised and in this epoch's order."""
+        """The blocks with their windows scaled, their gradients bounded, and in this epoch's order."""
         random = np.random.default_rng([self.settings.seed, progress.epoch])
         for block in blocks:
             order = random.permutation(len(block.labels))
-            yield Block(progress.scaling.apply(block.windows[order]), block.labels[order], block.weights[order])
+            windows = progress.scaling.apply(block.windows[order])
+            excess = np.maximum(np.abs(windows).max((1, 2)) / MAX_LEVERAGE, 1)
+            yield Block(windows, block.labels[order], block.weights[order] / excess)
 
 
 class _Learner:
@@ -168,10 +145,8 @@ class _Learner:
         self.kind, self.settings, self.state, self.updates = kind, trainer.settings, state, updates
         self.gradient = np.zeros_like(state[0])
         self.weights = Weights(trainer.layers(kind, state[0]), trainer.layers(kind, self.gradient))
-        self.seconds = 0.0
 
     def learn(self, block: Block, batch_size: int) -> None:
-        started = time.process_time()
         for start in range(0, len(block.labels), batch_size):
             windows, labels, weights = (column[start : start + batch_size] for column in block)
             logits, back = LOGITS[self.kind](self.weights, windows)
@@ -181,7 +156,6 @@ class _Learner:
             self._update()
         # The moments of idle units decay into subnormal numbers, on which processors are very slow.
         np.putmask(self.state, np.abs(self.state) < NEGLIGIBLE, 0)
-        self.seconds += time.process_time() - started
 
     def _update(self) -> None:
         """The moments are kept as decayed sums, and their scaling is folded into the step size."""

@@ -1,16 +1,21 @@
 """A k-nearest-neighbour self-join that compares each point with nearby cells only.
 
-It follows the Voronoi partitioning of Lu et al. (2012), applied level by level:
+The exact search follows the Voronoi partitioning of Lu et al. (2012), applied level by level:
 
 1. Points are sent to the nearest of some random pivots, again and again, until every cell is small.
 2. Each point's neighbours within its own cell give it a search radius.
 3. It then visits just those other cells that this radius reaches, and the best finds are kept.
 
+On data without structure a radius reaches most cells. The approximate search therefore skips the
+visits, and repeats the first two steps with a fixed number of independent partitions instead. It
+measures its recall on a sample, and adds partitions only if that falls short.
+
 The pivots stay in tables, and a task sees one cell and a bounded share of its visitors, so nothing
 grows with the input except the number of tasks.
 """
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,19 +26,25 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions import sql
 from lapsewatch.functions.distances import closest_members, pack_vectors, reachable_pivots
-from lapsewatch.functions.draws import random_index, random_long
+from lapsewatch.functions.draws import random_index, random_long, random_share
 from lapsewatch.runtime import broadcast_if_small, checkpointed, local_table, shuffle_partitions
 
+logger = logging.getLogger(__name__)
+
 NEIGHBOURS = 3
 
-# The part of its search radius that a point explores when near neighbours are good enough.
-APPROXIMATE_REACH = 0.3
+# Measured on ``RECALL_SAMPLE`` points, this leaves room for sampling error above a true recall of 90%.
+APPROXIMATE_RECALL = 0.92
+RECALL_SAMPLE = 1_000
 
-# A cell's number holds one byte for each pivot on the way to it. The root is cell 0.
+# The partitions added in each turn. If the recall still falls short after the last, the search is exact.
+PARTITIONS_PER_TURN = (2, 10, 16, 32, 64)
+
+# A cell's number holds one byte for each pivot on the way to it. Each partition has its own root.
 MAX_PIVOTS = 255
 MAX_LEVELS = 7
 
-_POINTS = "id bigint, vector binary, copy int, home bigint, radius double, reach double, cell bigint"
+_POINTS = "id bigint, vector binary, copy int, home bigint, radius double, cell bigint"
 _FINDS = "id bigint, found array<struct<neighbour_id: bigint, distance: double>>"
 _POINTS_WITH_FINDS = _FINDS + _POINTS.removeprefix("id bigint")
 
@@ -58,12 +69,12 @@ class NeighbourSearch:
     """Finds each point's ``k`` nearest others by Euclidean distance at ``decimals`` places, then by id.
 
     Attributes:
-        reach: 1 for the exact answer. Less visits fewer cells, and each returned distance is then
-            at most ``1 / reach`` times the true one.
+        recall: 1 for the exact answer, or the share of the returned neighbours that must be among
+            the true ones. Up to ``sizes.largest`` points form one cell, so their answer is always exact.
     """
 
     k: int = NEIGHBOURS
-    reach: float = 1.0
+    recall: float = 1.0
     decimals: int = 6
     sizes: CellSizes = CellSizes()
 
@@ -88,33 +99,65 @@ class NeighbourSearch:
         # Ties go to small ids, so only the first k + 1 copies of a vector can be anyone's neighbour.
         copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
         distinct = packed.withColumn("copy", copy).where(F.col("copy") <= self.k + 1)
-        members = distinct.selectExpr("*", "0L AS home", f"{sql.INFINITY} AS radius", "1D AS reach", "0L AS cell")
-
-        root = F.broadcast(local_table(points.sparkSession, [(0, count)], "cell bigint, count bigint"))
-        members, loads, levels = self._partition(checkpointed(members), root)
-        at_home = checkpointed(self._meet(members, members, loads, self._search_at_home, _POINTS_WITH_FINDS))
-        finds = at_home.select("id", "found")
-        if levels:
-            visitors, loads = self._visits(at_home, root, levels)
-            finds = finds.union(self._meet(visitors, members, loads, self._search, _FINDS))
+        members = checkpointed(distinct.selectExpr("*", "0L AS home", f"{sql.INFINITY} AS radius", "0L AS cell"))
+        search = self._approximate if self.recall < 1 and count > self.sizes.largest else self._exact
+        return _with_further_copies(search(members, count), packed, members.where(F.col("copy") == self.k + 1))
+
+    def _exact(self, members: DataFrame, count: int, share: float = 1.0) -> DataFrame:
+        """The true neighbours of a random ``share`` of the members."""
+        root = _roots(members, [0], count)
+        members, loads, levels = self._partition(members, root, self.sizes.typical)
+        asking = members.where(random_share("recall", "id") < share)
+        at_home = self._meet(asking, members, loads, self._search_at_home, _POINTS_WITH_FINDS)
+        if not levels:
+            return self._nearest(at_home)
+        at_home = checkpointed(at_home)
+        visitors, loads = self._visits(at_home, root, levels)
+        abroad = self._meet(visitors, members, loads, self._search, _FINDS)
+        return self._nearest(at_home.select("id", "found").union(abroad))
+
+    def _approximate(self, members: DataFrame, count: int) -> DataFrame:
+        """The best finds within the members' own cells, over as few turns as reach the recall."""
+        truth = self._exact(members, count, RECALL_SAMPLE / count).groupBy("id").agg(F.max("distance").alias("bound"))
+        truth, wanted = broadcast_if_small(truth), self.k * members.count()
+        finds, first_root = local_table(members.sparkSession, [], _FINDS), 1
+        for partitions in PARTITIONS_PER_TURN:
+            roots, first_root = range(first_root, first_root + partitions), first_root + partitions
+            copies = members.withColumn("cell", F.explode(F.lit(list(roots)).cast("array<bigint>")))
+            copies, _, _ = self._partition(copies, _roots(members, roots, count), self.sizes.largest // 3)
+            cells = copies.repartition(shuffle_partitions(members.sparkSession), "cell").groupBy("cell")
+            finds = finds.union(checkpointed(cells.applyInArrow(lambda cell: self._search(cell, cell), _FINDS)))
+            neighbours = checkpointed(self._nearest(finds))
+            is_true = (F.col("distance") <= F.col("bound") + self.unit).cast("int")
+            found, recall = neighbours.join(truth, "id", "left").select(F.count("*"), F.avg(is_true)).first()
+            logger.info("%d partitions give a recall of %s", first_root - 1, recall)
+            if recall is None or wanted <= self.k * self.k:
+                break
+            if found == wanted and recall >= self.recall:
+                return neighbours
+        return self._exact(members, count)
 
+    def _nearest(self, finds: DataFrame) -> DataFrame:
+        """Each point's ``k`` best distinct finds."""
         nearest_first = Window.partitionBy("id").orderBy(F.rint(F.col("distance") / self.unit), "neighbour_id")
-        neighbours = (
+        return (
             finds.select("id", F.inline("found"))
-            .select("id", F.row_number().over(nearest_first).alias("neighbour_rank"), "neighbour_id", "distance")
+            .select("id", F.dense_rank().over(nearest_first).alias("neighbour_rank"), "neighbour_id", "distance")
             .where(F.col("neighbour_rank") <= self.k)
+            .distinct()
         )
-        return _with_further_copies(neighbours, packed, at_home.where(F.col("copy") == self.k + 1))
 
-    def _partition(self, points: DataFrame, loads: DataFrame) -> tuple[DataFrame, DataFrame, list[_Level]]:
+    def _partition(
+        self, points: DataFrame, loads: DataFrame, typical: int
+    ) -> tuple[DataFrame, DataFrame, list[_Level]]:
         """Split cells until none is crowded. Returns the points, their cells' sizes and the levels."""
         levels = []
         for depth in range(MAX_LEVELS):
             crowded = loads.where(F.col("count") > self.sizes.largest)
             if crowded.isEmpty():
                 break
-            by_chance = Window.partitionBy("cell").orderBy(random_long(f"pivots {depth}", "id"))
-            wanted = F.greatest(F.ceil(F.col("count") / self.sizes.typical), F.lit(self.k + 1))
+            by_chance = Window.partitionBy("cell").orderBy(random_long(f"pivots {depth}", "cell", "id"))
+            wanted = F.greatest(F.ceil(F.col("count") / typical), F.lit(self.k + 1))
             pivots = checkpointed(
                 points.join(crowded, "cell")
                 .withColumn("pivot", F.row_number().over(by_chance))
@@ -137,7 +180,6 @@ class NeighbourSearch:
             "copy",
             "cell AS home",
             f"coalesce({kth} + {sql.number(self.unit)}, radius) AS radius",
-            f"if({kth} IS NULL, 1D, {sql.number(self.reach)}) AS reach",
             "home AS cell",
         )
         for cells, pivots in levels:
@@ -184,7 +226,11 @@ class NeighbourSearch:
         radii, is_kth = points["radius"].to_numpy().copy(), finds.ranks == self.k
         np.fmin.at(radii, finds.rows[is_kth], finds.distances[is_kth] + self.unit)
         points = points.drop_columns("radius").append_column("radius", pa.array(radii))
-        return _to_children(points, pivots, radii * points["reach"].to_numpy())
+        return _to_children(points, pivots, radii)
+
+
+def _roots(points: DataFrame, cells: Iterable[int], count: int) -> DataFrame:
+    return F.broadcast(local_table(points.sparkSession, [(cell, count) for cell in cells], "cell bigint, count bigint"))
 
 
 def _loads(points: DataFrame) -> DataFrame:

@@ -22,8 +22,8 @@ from lapsewatch.operators.imputation import (
     with_missing_flags,
 )
 from lapsewatch.operators.record_features import LOGGED_AMOUNTS, with_record_features
-from lapsewatch.runtime import broadcast_if_small, staged
-from lapsewatch.schema import AMOUNTS, KEY_COLUMNS, PROVENANCE_COLUMNS, REQUIRED_COLUMNS, require_columns
+from lapsewatch.runtime import broadcast_if_small, in_parallel, staged
+from lapsewatch.schema import AMOUNTS, KEY_COLUMNS, REQUIRED_COLUMNS, require_columns
 from lapsewatch.sources import files
 from lapsewatch.sources.tables import write_table
 
@@ -55,6 +55,10 @@ class Derived(NamedTuple):
         """The same with the rows computed once, because fitting reads them several times."""
         return self._replace(rows=staged(self.rows))
 
+    def fully_measured(self) -> Self:
+        """The same, but fitting also finds the medians of the features that never have gaps."""
+        return self._replace(may_lack=list(dict.fromkeys([*self.may_lack, *self.features])))
+
 
 def raw_features(records: DataFrame) -> list[str]:
     """Every numeric input column is a feature, except the keys, the month and the label."""
@@ -63,13 +67,16 @@ def raw_features(records: DataFrame) -> list[str]:
 
 
 def derive_features(records: DataFrame, labels_ahead: Sequence[int] = ()) -> Derived:
-    """Clean the amounts and add the record and history features, leaving gaps open."""
+    """Clean the amounts and add the record and history features, leaving gaps open.
+
+    A derived feature replaces an input column of the same name. No other column is left out.
+    """
     require_columns(records, ("record_id", *REQUIRED_COLUMNS))
-    records = records.drop(*PROVENANCE_COLUMNS, *DERIVED_FEATURES, SHARE_FEATURE)
+    share = [SHARE_FEATURE] if "insur_type" in records.columns else []
+    records = records.drop(*DERIVED_FEATURES, *share)
     types = dict(records.dtypes)
     records = records.withColumns({name: to_number(F.col(name)) for name in AMOUNTS if types[name] == "string"})
     raw = raw_features(records)
-    share = [SHARE_FEATURE] if "insur_type" in types else []
 
     # Other columns matter only for being absent, so long remarks need not enter the shuffle.
     others = [name for name in types if name not in (*raw, *KEY_COLUMNS, "insur_type")]
@@ -101,24 +108,42 @@ class Preparation:
         """The ordered names of everything that a model receives."""
         return [*self.features, *self.flags]
 
+    def input_medians(self) -> dict[str, float | None]:
+        """The median before filling of each measured model input, flags included."""
+        medians = {name: self.medians[name].of_known for name in self.features if name in self.medians}
+        for name, flag in zip(self.flagged, self.flags):
+            ones, zeros = self.medians[name].missing, self.medians[name].known
+            medians[flag] = 0.5 if ones == zeros else float(ones > zeros)
+        return medians
+
     @classmethod
     def fit(
         cls, derived: Derived, fill: Callable[[ColumnMedians], Fill] = two_step_fill, flag_all: bool = False
     ) -> Self:
-        """Learn from ``derived.rows``. Only columns with a gap get a flag, unless ``flag_all``."""
-        rows, shares = derived.rows, None
-        if SHARE_FEATURE in derived.features:
-            shares = product_shares(rows)
-            rows = with_product_share(rows, shares)
-        not_features = [name for name in derived.may_lack if name not in derived.features]
-        rows = rows.withColumns({name: F.expr(_presence(name)) for name in not_features})
-        medians = column_medians(rows, derived.may_lack)
-        flagged = [name for name in derived.may_lack if flag_all or medians[name].missing]
-        fills = {name: fill(medians[name]) for name in derived.features if name in medians}
-        return cls(derived.features, flagged, medians, fills, shares)
+        """Learn from ``derived.rows``. Only columns with a gap get a flag, unless ``flag_all``.
+
+        A flag replaces an input column of the same name.
+        """
+        rows = derived.rows
+
+        def measure_features() -> tuple[DataFrame | None, dict[str, ColumnMedians]]:
+            shares = product_shares(rows) if "insur_type" in rows.columns else None
+            numeric = [name for name in derived.may_lack if name in derived.features]
+            return shares, column_medians(rows if shares is None else with_product_share(rows, shares), numeric)
+
+        others = [name for name in derived.may_lack if name not in derived.features]
+        (shares, medians), gaps = in_parallel(rows.sparkSession, [measure_features, lambda: _count_gaps(rows, others)])
+        medians, flags = medians | gaps, set()
+        for name in sorted(derived.may_lack, key=len):
+            if name not in flags and (flag_all or medians[name].missing):
+                flags.add(f"{name}_miss")
+        features = [name for name in derived.features if name not in flags]
+        fills = {name: fill(medians[name]) for name in features if name in medians}
+        return cls(features, [name for name in derived.may_lack if f"{name}_miss" in flags], medians, fills, shares)
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add the product share and the flags to derived rows, and fill their features."""
+        rows = rows.drop(*self.flags)
         if self.shares is not None:
             rows = with_product_share(rows, self.shares)
         features = [name for name in self.flagged if name in self.fills]
@@ -130,13 +155,14 @@ class Preparation:
         if self.shares is not None:
             write_table(self.shares, folder, "product_shares")
         content = {"features": self.features, "flagged": self.flagged, "medians": self.medians, "fills": self.fills}
+        content["has_shares"] = self.shares is not None
         files.write_bytes(spark, files.inside(folder, "preparation.json"), json.dumps(content, indent=1).encode())
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         content = json.loads(files.read_bytes(spark, files.inside(folder, "preparation.json")))
         shares = None
-        if SHARE_FEATURE in content["features"]:
+        if content["has_shares"]:
             stored = spark.read.schema(SHARES_SCHEMA).parquet(files.inside(folder, "product_shares"))
             shares = broadcast_if_small(stored)
         medians = {name: ColumnMedians(*values) for name, values in content["medians"].items()}
@@ -144,13 +170,20 @@ class Preparation:
         return cls(content["features"], content["flagged"], medians, fills, shares)
 
 
-def prepare_features(records: DataFrame, labels_ahead: Sequence[int] = ()) -> tuple[DataFrame, Preparation]:
+def prepare_features(
+    records: DataFrame, labels_ahead: Sequence[int] = (), measure_all: bool = False
+) -> tuple[DataFrame, Preparation]:
     """Fit on ``records`` and return their filled and flagged features with what was fitted."""
     derived = derive_features(records, labels_ahead).staged()
-    preparation = Preparation.fit(derived)
+    preparation = Preparation.fit(derived.fully_measured() if measure_all else derived)
     return preparation.apply(derived.rows), preparation
 
 
+def _count_gaps(rows: DataFrame, columns: Sequence[str]) -> dict[str, ColumnMedians]:
+    total, *known = rows.selectExpr("count(*)", *(f"count({sql.quoted(name)})" for name in columns)).first()
+    return {name: ColumnMedians(count, total - count) for name, count in zip(columns, known)}
+
+
 def _presence(name: str) -> str:
     """SQL for a one-byte stand-in that is null exactly where the column is."""
     return f"if({sql.quoted(name)} IS NULL, NULL, 0Y)"

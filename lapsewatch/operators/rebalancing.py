@@ -1,6 +1,7 @@
 """Making up for the rarity of churn with synthetic windows and class weights."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.draws import DEFAULT_SEED, random_index, random_share
 from lapsewatch.functions.windows import interpolate
-from lapsewatch.operators.neighbours import APPROXIMATE_REACH, NeighbourSearch
+from lapsewatch.operators.neighbours import APPROXIMATE_RECALL, NeighbourSearch
 from lapsewatch.operators.ordered import with_position
 from lapsewatch.operators.splits import LabelCounts
 from lapsewatch.runtime import checkpointed
@@ -32,7 +33,7 @@ class Rebalancing:
 
     minority_ratio: Fraction = Fraction(2, 5)
     churn_boost: float = 6.0
-    search: NeighbourSearch = NeighbourSearch(reach=APPROXIMATE_REACH)
+    search: NeighbourSearch = NeighbourSearch(recall=APPROXIMATE_RECALL)
     seed: int = DEFAULT_SEED
 
     def synthetic_counts(self, counts: LabelCounts) -> LabelCounts:
@@ -55,11 +56,12 @@ class Rebalancing:
         weights = self.class_weights(counts)
         return samples.withColumn("weight", F.lit([weights.get(0, 0.0), weights.get(1, 0.0)])[F.col("label")])
 
-    def originals(self, windows: DataFrame) -> DataFrame:
-        """Real windows in the layout of the synthetic ones."""
+    def originals(self, windows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Real windows in the layout of the synthetic ones, followed by the columns ``keep``."""
         return windows.selectExpr(
             *("window_id", "false AS synthetic", "label", "x"),
             *("bigint(NULL) AS base_id", "bigint(NULL) AS neighbour_id", "double(NULL) AS gap"),
+            *keep,
         )
 
     def synthetic(self, windows: DataFrame, counts: LabelCounts) -> DataFrame:

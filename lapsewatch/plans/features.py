@@ -34,17 +34,13 @@ def build_feature_table(records: DataFrame, output: str) -> tuple[DataFrame, Pre
 
 def list_model_inputs(records: DataFrame) -> DataFrame:
     """One row per model input, in order, with its gaps, infinities and median before filling."""
-    derived = derive_features(records).staged()
-    complete = [name for name in derived.features if name not in derived.may_lack]
-    fitted = Preparation.fit(derived._replace(may_lack=[*derived.may_lack, *complete]))
+    fitted = Preparation.fit(derive_features(records).staged().fully_measured())
     raw = raw_features(records)
 
     entries = []
     for name in fitted.features:
         column = fitted.medians[name]
         entries.append((name, "raw" if name in raw else "derived", column.missing, column.infinite, column.of_known))
-    for name, flag in zip(fitted.flagged, fitted.flags):
-        ones, zeros = fitted.medians[name].missing, fitted.medians[name].known
-        entries.append((flag, "flag", 0, 0, 0.5 if ones == zeros else float(ones > zeros)))
+    entries += [(name, "flag", 0, 0, median) for name, median in fitted.input_medians().items() if name in fitted.flags]
     numbered = [(name, position, *facts) for position, (name, *facts) in enumerate(entries, 1)]
     return local_table(records.sparkSession, numbered, _MANIFEST)

@@ -44,5 +44,5 @@ class Settings:
 ROUTINE = Settings(
     kinds=("conv",),
     rebalancing=Rebalancing(minority_ratio=Fraction(0), churn_boost=1.0),
-    training=Training(epochs=5, learning_rate=2e-3, enough_updates=200),
+    training=Training(epochs=5, learning_rate=2e-3),
 )

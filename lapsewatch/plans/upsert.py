@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from lapsewatch.operators.feed import current_messages, rejected_messages
 from lapsewatch.operators.history import HISTORY_FEATURES, history_feature_type, policy_records, with_history_features
 from lapsewatch.runtime import broadcast_if_small, checkpointed, in_parallel
-from lapsewatch.schema import AMOUNTS, POLICY_FEED, POLICY_MONTHS, ddl
-from lapsewatch.sources.batches import KeyedTable
+from lapsewatch.schema import AMOUNTS, POLICY_FEED, POLICY_MONTHS, RECORD_TYPES, ddl
+from lapsewatch.sources.batches import KeyedTable, Layout
 from lapsewatch.sources.files import inside
 
 # Beside a record lie its origin, the message that set it, and where its last version stood.
@@ -22,6 +22,12 @@ _STORED_RECORDS = (
     " previous struct<pol_num: bigint, year_month_trans: int, churn: int>"
 )
 
+# All that a merge needs to know of a record's stored version.
+_VERSIONS = (
+    "record_id bigint, pol_num bigint, year_month_trans int, churn int,"
+    " change string, sent_at timestamp_ltz, feed_id bigint"
+)
+
 
 def message_quarantine(spark: SparkSession, folder: str) -> KeyedTable:
     """The messages that could not be applied, each once, with the reason."""
@@ -29,17 +35,27 @@ def message_quarantine(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 class RecordStore:
-    """The current version of every record. ``change`` is 'kept', 'updated' or 'inserted'."""
+    """The current version of every record. ``change`` is 'kept', 'updated' or 'inserted'.
+
+    The ``table`` is bucketed by policy, and the narrow index ``versions`` by record, so that a
+    batch reads only the buckets of the records and policies that it names.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.table = KeyedTable(spark, inside(folder, "policy_records"), _STORED_RECORDS, ["record_id"])
+        self.spark, path, key = spark, inside(folder, "policy_records"), ["record_id"]
+        self.table = KeyedTable(spark, path, _STORED_RECORDS, key, by=["pol_num"], formerly_by=["previous.pol_num"])
+        self.versions = Layout(self.table.changes, inside(path, "versions"), _VERSIONS, key, by=key)
         self.quarantine = message_quarantine(spark, folder)
 
     def load(self, records: DataFrame) -> None:
         """Fill the store with historic records, unless that has been done."""
         no_message = dict.fromkeys(("sent_at", "feed_id", "previous"), F.lit(None))
-        self.table.load(records.withColumns({"change": F.lit("kept"), **no_message}))
+        rows = records.withColumns({"change": F.lit("kept"), **no_message})
+        in_parallel(self.spark, [lambda: self.table.load(rows), lambda: self.versions.load(rows)])
+
+    def current(self) -> DataFrame:
+        """The records in their usual columns alone, ready for the feature and training jobs."""
+        return self.table.read().select("record_id", *RECORD_TYPES)
 
     def merge(self, feed: DataFrame, batch: int | None = None) -> DataFrame:
         """Apply the valid messages and set the others aside. Returns the records that changed.
@@ -55,6 +71,7 @@ class RecordStore:
                 lambda: self.quarantine.upsert(rejected, self.quarantine.next_batch()),
             ],
         )
+        self.versions.compact(batch)
         return changed
 
     def touched_policies(self, after: int | None = None) -> DataFrame:
@@ -64,16 +81,11 @@ class RecordStore:
         return places.where("pol_num IS NOT NULL").groupBy("pol_num").agg(F.min("year_month_trans").alias("since"))
 
     def _changes(self, feed: DataFrame, batch: int) -> DataFrame:
-        # The semi-join comes first so that a small feed spares the stored table from the shuffle.
-        stored = (
-            self.table.read(until=batch - 1)
-            .join(feed.select("record_id").distinct(), "record_id", "left_semi")
-            .selectExpr(
-                "record_id",
-                "change AS earlier_change",
-                "struct(sent_at, feed_id) AS applied",
-                "struct(pol_num, year_month_trans, churn) AS previous",
-            )
+        stored = self.versions.look_up(feed.select("record_id").distinct(), until=batch - 1).selectExpr(
+            "record_id",
+            "change AS earlier_change",
+            "struct(sent_at, feed_id) AS applied",
+            "struct(pol_num, year_month_trans, churn) AS previous",
         )
         return (
             stored.join(current_messages(feed), "record_id", "right")
@@ -91,14 +103,16 @@ class FeatureStore:
         self.table = KeyedTable(records.spark, inside(folder, "history_features"), schema, ["record_id"])
 
     def refresh(self) -> None:
-        """Catch up with the records. Only touched policies are read, from their first change written."""
+        """Catch up with the records. Only the buckets of touched policies are read, and only changes written."""
         target, done = self.records.table.latest(), self.table.latest()
         if target is None or target == done:
             return
-        records = policy_records(self.records.table.read().select("record_id", "pol_num", "year_month_trans", *AMOUNTS))
+        columns = ["record_id", "pol_num", "year_month_trans", *AMOUNTS]
         if done is None:
+            records = policy_records(self.records.table.read().select(columns))
             self.table.load(with_history_features(records, self.names), target)
             return
-        touched = checkpointed(records.join(broadcast_if_small(self.records.touched_policies(done)), "pol_num"))
-        features = with_history_features(touched, self.names)
+        policies = broadcast_if_small(self.records.touched_policies(done))
+        touched = self.records.table.look_up(policies).select(columns).join(policies, "pol_num")
+        features = with_history_features(checkpointed(policy_records(touched)), self.names)
         self.table.upsert(features.where("year_month_trans IS NULL OR year_month_trans >= since"), target)

@@ -6,28 +6,32 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.periods import month_number, to_period_date
 from lapsewatch.operators.feed import typed_messages
 from lapsewatch.operators.history import HISTORY_FEATURES
-from lapsewatch.plans.ingest import ingest_extracts
+from lapsewatch.plans.ingest import load_lines
 from lapsewatch.plans.upsert import FeatureStore, RecordStore
 from lapsewatch.runtime import broadcast_if_small, new_folder, spread
 from lapsewatch.schema import AMOUNTS, POLICY_MONTHS, RECORD_TYPES
 from lapsewatch.sources.csv_tables import read_csv, write_csv
 from lapsewatch.sources.extracts import check_lines, infer_types, with_headers
-from lapsewatch.sources.replay import restore_extracts
+from lapsewatch.sources.replay import archived_file_id, restore_extracts, with_archive_ids
 from lapsewatch.sources.tables import read_table
 
 
 def csv_extract_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the archived extracts from CSV files; every data line comes back typed or with its fault."""
-    extracts = restore_extracts(read_table(spark, data_dir, "extract_lines"))
-    records, quarantine = ingest_extracts(spark, extracts.folder, output or new_folder(spark, "ingest"))
-    rejected = quarantine.selectExpr("line_id", "file_id", "reason AS status")
-    accepted = records.selectExpr("record_id AS line_id", "file_id", "'ok' AS status", *RECORD_TYPES)
-    return accepted.unionByName(rejected, allowMissingColumns=True)
+    archive = read_table(spark, data_dir, "extract_lines")
+    extracts = restore_extracts(archive, new_folder(spark, "extracts"))
+    return with_archive_ids(load_lines(spark, extracts, output or new_folder(spark, "ingest")), archive).select(
+        F.col("record_id").alias("line_id"),
+        archived_file_id(F.col("line_origin.file")).alias("file_id"),
+        F.col("line_status").alias("status"),
+        *RECORD_TYPES,
+    )
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column has in each delivered file, to notice extracts that drift."""
-    return infer_types(check_lines(with_headers(spread(read_table(spark, data_dir, "extract_lines")))), per_file=True)
+    lines = check_lines(with_headers(spread(read_table(spark, data_dir, "extract_lines"))))
+    return infer_types(lines, per_file=True).drop("finite")
 
 
 def csv_table_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

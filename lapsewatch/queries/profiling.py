@@ -19,8 +19,8 @@ def _fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every profiling report for the archived extracts and return one summary row per column."""
-    extracts = restore_extracts(read_table(spark, data_dir, "extract_lines"))
-    return profile_extracts(spark, extracts.folder, output or new_folder(spark, "profile"))
+    extracts = restore_extracts(read_table(spark, data_dir, "extract_lines"), new_folder(spark, "extracts"))
+    return profile_extracts(spark, extracts, output or new_folder(spark, "profile"))
 
 
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from lapsewatch.functions import sql
 from lapsewatch.functions.windows import is_well_formed
 from lapsewatch.models import attribution
-from lapsewatch.models.efficiency import scoring_costs
 from lapsewatch.models.network import MODEL_KINDS, NETWORK_KINDS, Network
 from lapsewatch.models.scoring import churn_score, score_log
 from lapsewatch.models.store import read_networks, saved_network
@@ -77,12 +76,6 @@ def compare_saved_models(spark: SparkSession, data_dir: str, output: str | None
     return write_report(board, output or new_folder(spark, "reports"), "leaderboard", "model_rank")
 
 
-def model_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each saved model's size, and the time and memory that it takes to score every window."""
-    networks = read_networks(read_table(spark, data_dir, "network_weights"), MODEL_KINDS)
-    return scoring_costs(spread(_windows(spark, data_dir)), networks)
-
-
 def retention_call_list(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write and return the tenth of live policies that the saved recurrent network finds riskiest."""
     records = median_filled(policy_records(read_table(spark, data_dir, "policy_months")), MEASURES)

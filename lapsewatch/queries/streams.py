@@ -1,10 +1,15 @@
-"""The streaming jobs, run over the logged tables in several batches until they have caught up."""
+"""The streaming jobs, run over the logged tables in several batches until they have caught up.
+
+The replayed files lie in ``output`` too, so a second call with the same folder carries on after a stop.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewatch.models.store import saved_network
 from lapsewatch.runtime import new_folder
-from lapsewatch.sources.replay import replay_table, restore_extracts
+from lapsewatch.sources.files import inside
+from lapsewatch.sources.replay import REPLAY_BATCHES, Arrivals, archived_file_id, replay_table, restore_extracts
 from lapsewatch.sources.tables import read_table
 from lapsewatch.streaming.extracts import ExtractLoader
 from lapsewatch.streaming.job import StreamJob
@@ -13,43 +18,48 @@ from lapsewatch.streaming.records import CurrentRecords, MonthlyChurn, PaymentHi
 from lapsewatch.streaming.risk import LatestRisk
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str, job: type[StreamJob], *inputs) -> DataFrame:
-    arrivals = replay_table(read_table(spark, data_dir, table))
-    return job(spark, arrivals, new_folder(spark, "stream"), *inputs).catch_up()
+def _replay(log: DataFrame, output: str | None, job: type[StreamJob], *inputs) -> DataFrame:
+    output = output or new_folder(log.sparkSession, "stream")
+    return job(log.sparkSession, replay_table(log, inside(output, "inbox")), output, *inputs).catch_up()
 
 
-def stream_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the archived extracts as arriving files and return the ledger per file."""
-    arrivals = restore_extracts(read_table(spark, data_dir, "extract_lines"))
-    return ExtractLoader(spark, arrivals, new_folder(spark, "stream")).catch_up()
+def stream_extract_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the archived extracts as they arrive, each whole in one of several deliveries, and return the ledger."""
+    archive, output = read_table(spark, data_dir, "extract_lines"), output or new_folder(spark, "stream")
+    loader = ExtractLoader(spark, Arrivals(inside(output, "inbox"), files_per_batch=None), output)
+    for delivery in range(REPLAY_BATCHES):
+        due = archive.where(F.pmod("file_id", F.lit(REPLAY_BATCHES)) == delivery)
+        restore_extracts(due, inside(loader.arrivals.folder, f"delivery-{delivery}"))
+        loader.catch_up()
+    return loader.ledger(archived_file_id(F.col("file")).alias("file_id"))
 
 
-def stream_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The current version of every record that the feed has sent."""
-    return _replay(spark, data_dir, "policy_feed", CurrentRecords)
+    return _replay(read_table(spark, data_dir, "policy_feed"), output, CurrentRecords)
 
 
-def stream_churn_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_churn_rate_by_month(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Monthly churn rates of the feed's records, with corrections taken into account."""
-    return _replay(spark, data_dir, "policy_feed", MonthlyChurn)
+    return _replay(read_table(spark, data_dir, "policy_feed"), output, MonthlyChurn)
 
 
-def stream_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_history_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Payment history features of the feed's records, revised whenever an earlier record arrives."""
-    return _replay(spark, data_dir, "policy_feed", PaymentHistory)
+    return _replay(read_table(spark, data_dir, "policy_feed"), output, PaymentHistory)
 
 
-def stream_latest_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_risk(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The saved linear model's latest score for every policy that the feed changes."""
-    history = read_table(spark, data_dir, "policy_months")
-    return _replay(spark, data_dir, "policy_feed", LatestRisk, history, saved_network(spark, data_dir, "logistic"))
+    history, network = read_table(spark, data_dir, "policy_months"), saved_network(spark, data_dir, "logistic")
+    return _replay(read_table(spark, data_dir, "policy_feed"), output, LatestRisk, history, network)
 
 
-def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_quality(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The feed's redeliveries and faulty messages, day by day."""
-    return _replay(spark, data_dir, "policy_feed", FeedQuality)
+    return _replay(read_table(spark, data_dir, "policy_feed"), output, FeedQuality)
 
 
-def stream_score_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each model's hits, misses and profit, month by month."""
-    return _replay(spark, data_dir, "model_scores", ScoreMonitor)
+    return _replay(read_table(spark, data_dir, "model_scores"), output, ScoreMonitor)

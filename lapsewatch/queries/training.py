@@ -2,26 +2,47 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewatch.functions import sql
 from lapsewatch.models.linear import fit_focal_logistic
 from lapsewatch.models.store import model_folder
 from lapsewatch.operators.rebalancing import Rebalancing
 from lapsewatch.operators.splits import count_labels, usable_windows
 from lapsewatch.plans.backtest import backtest
 from lapsewatch.plans.classifiers import classify_policy_summaries, classify_windows, rank_features, warn_early
-from lapsewatch.plans.model_selection import select_model
+from lapsewatch.plans.horizons import compare_horizons
+from lapsewatch.plans.model_selection import Selection, select_model
 from lapsewatch.plans.resumable import train_with_history
 from lapsewatch.plans.risk import RISK_MODEL, score_policies, train_risk_model
 from lapsewatch.plans.settings import Settings
 from lapsewatch.runtime import local_table, new_folder
 from lapsewatch.schema import MEASURES, WINDOW_STEPS
-from lapsewatch.sources.replay import restore_extracts
+from lapsewatch.sources.replay import restore_extracts, with_archive_ids
 from lapsewatch.sources.tables import read_table
 
 
+def _main_job(spark: SparkSession, data_dir: str, table: str, output: str | None, settings: Settings) -> Selection:
+    archive, output = read_table(spark, data_dir, table), output or new_folder(spark, "models")
+    extracts = restore_extracts(archive, new_folder(spark, "extracts"))
+    return select_model(spark, extracts, output, settings, lambda records: with_archive_ids(records, archive))
+
+
 def train_and_compare(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the main job on the archived extracts: train, rank, explain and save six models."""
-    extracts = restore_extracts(read_table(spark, data_dir, "extract_lines"))
-    return select_model(spark, extracts.folder, output or new_folder(spark, "models"))
+    return _main_job(spark, data_dir, "extract_lines", output, Settings()).ranking
+
+
+def training_history_by_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the main job and return each model's loss, accuracy and ROC area on both sides after every epoch."""
+    return _main_job(spark, data_dir, "extract_lines", output, Settings()).history
+
+
+def train_on_inferred_columns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the main job on extracts of unknown layout, and list the inputs that it found with their medians."""
+    ranking, _, preparation = _main_job(spark, data_dir, "wide_extract_lines", output, Settings(infer_columns=True))
+    names, medians = zip(*sorted(preparation.input_medians().items()))
+    inputs = {"features": sql.array(map(sql.text, names)), "medians": sql.array(map(sql.number, medians))}
+    sizes = ["model", "train_windows", "test_windows", "test_churners"]
+    return ranking.selectExpr(*sizes, *sql.named(inputs), *ranking.drop(*sizes).columns)
 
 
 def _classify(spark: SparkSession, data_dir: str, output: str | None, kind: str) -> DataFrame:
@@ -80,6 +101,11 @@ def early_warning_classifier(spark: SparkSession, data_dir: str, output: str | N
     return warn_early(read_table(spark, data_dir, "policy_months"), output or new_folder(spark, "models"))
 
 
+def early_warning_by_horizon(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Held-out ranking quality of a warning one to six records ahead, to choose how early to warn."""
+    return compare_horizons(read_table(spark, data_dir, "policy_months"), output or new_folder(spark, "horizons"))
+
+
 def policy_summary_classifiers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train a linear and a tree model on one summary row per policy and score every policy with both."""
     records = read_table(spark, data_dir, "policy_months")

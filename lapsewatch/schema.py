@@ -12,9 +12,6 @@ REQUIRED_COLUMNS = ("pol_num", "year_month_trans", *AMOUNTS, "pay_freq_type")
 # These identify, order or label a record, and are never model inputs.
 KEY_COLUMNS = ("record_id", "pol_num", "year_month_trans", "churn")
 
-# Loading and merging add these to say where a record came from. Models never see them.
-PROVENANCE_COLUMNS = ("file_id", "batch", "change", "sent_at", "feed_id", "previous", "versions")
-
 WINDOW_STEPS = 6
 
 # The fields of one monthly policy record, in table order.

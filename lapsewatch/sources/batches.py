@@ -4,20 +4,22 @@ A batch is a folder ``batch=N`` that counts once Spark has marked it complete. A
 half-way leaves nothing visible behind, and one that repeats a finished batch changes nothing.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lapsewatch.runtime import local_table
+from lapsewatch.runtime import lasting_partitions, local_table
 from lapsewatch.sources import files
 from lapsewatch.sources.tables import parquet_writer
 
 # The initial load of a table precedes a stream's first micro-batch, which has number 0.
 INITIAL_BATCH = -1
 BATCHES_PER_SNAPSHOT = 16
+BUCKETS_SETTING = "spark.lapsewatch.storeBuckets"
 
 
 @dataclass(frozen=True)
@@ -27,9 +29,10 @@ class BatchLog:
     spark: SparkSession
     path: str
     schema: str
+    partition_by: Sequence[str] = ()
 
     def has(self, batch: int) -> bool:
-        return files.exists(self.spark, files.inside(self._folder(batch), "_SUCCESS"))
+        return files.is_finished(self.spark, self.folder(batch))
 
     def batches(self, after: int | None = None, until: int | None = None) -> list[int]:
         """The finished batches' numbers, ascending, optionally within ``after < N <= until``."""
@@ -43,19 +46,23 @@ class BatchLog:
         if not self.has(batch):
             fields = T.StructType.fromDDL(self.schema)
             typed = rows.selectExpr(*(f"cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields))
-            writer = parquet_writer(typed).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.save(self._folder(batch), mode="overwrite")
+            writer = parquet_writer(typed.hint("rebalance", *self.partition_by) if self.partition_by else typed)
+            writer = writer.options(partitionOverwriteMode="static", **files.MARK_WHEN_FINISHED)
+            writer.save(self.folder(batch), mode="overwrite", partitionBy=list(self.partition_by) or None)
         return self.read([batch])
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all, with their ``batch`` number."""
-        folders = [self._folder(batch) for batch in (self.batches() if batches is None else batches)]
+        return self.read_folders([self.folder(batch) for batch in (self.batches() if batches is None else batches)])
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in these batches' or partitions' folders. No other folder is even listed."""
         schema = f"{self.schema}, batch bigint"
         if not folders:
             return local_table(self.spark, [], schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
-    def _folder(self, batch: int) -> str:
+    def folder(self, batch: int) -> str:
         return files.inside(self.path, f"batch={batch}")
 
     def _started(self, until: int | None) -> list[int]:
@@ -64,44 +71,70 @@ class BatchLog:
         return [batch for batch in numbers if until is None or batch <= until]
 
 
-class KeyedTable:
-    """A table in which a later batch replaces or retires the row with the same key.
+class Layout:
+    """Snapshots of some columns of a keyed table, hashed into buckets by the columns ``by``.
 
-    An upsert writes only the changed rows. Readers lay recent changes over the newest full
-    snapshot, and a fresh snapshot every few batches keeps that overlay short.
+    A reader takes each bucket that it needs from the snapshot that last rewrote it, and lays the
+    table's recent ``changes`` over it. ``formerly_by`` says where a changed row lay before, if an
+    update can move it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        self.keys = list(keys)
+    def __init__(
+        self,
+        changes: BatchLog,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        by: Sequence[str],
+        formerly_by: Sequence[str] | None = None,
+    ):
+        self.spark, self.changes, self.keys = changes.spark, changes, list(keys)
+        self.by, self.formerly_by = list(by), list(formerly_by or by)
         self.columns = T.StructType.fromDDL(schema).names
-        self.snapshots = BatchLog(spark, files.inside(path, "snapshots"), schema)
-        self.changes = BatchLog(spark, files.inside(path, "changes"), f"{schema}, retired boolean")
+        self.snapshots = BatchLog(self.spark, path, f"{schema}, bucket int", ["bucket"])
 
     def load(self, rows: DataFrame, batch: int = INITIAL_BATCH) -> None:
         """Store the table's whole content as of ``batch``."""
-        self.snapshots.append(rows, batch)
-
-    def latest(self) -> int | None:
-        """The number of the last finished batch, or None for a table that was never written."""
-        return max((n for n in (self.snapshots.latest(), self.changes.latest()) if n is not None), default=None)
-
-    def next_batch(self) -> int:
-        latest = self.latest()
-        return 0 if latest is None else latest + 1
-
-    def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store one row per changed key and return them. A true ``retired`` column removes the key."""
-        if "retired" not in rows.columns:
-            rows = rows.withColumn("retired", F.lit(False))
-        stored = self.changes.append(rows, batch)
-        if len(self.changes.batches(after=self.snapshots.latest(), until=batch)) >= BATCHES_PER_SNAPSHOT:
-            self.load(self.read(until=batch), batch)
-        return stored.select(self.columns)
+        buckets = lasting_partitions(self.spark, BUCKETS_SETTING) if self.by else 1
+        self._store(rows, batch, [batch] * buckets)
+
+    def compact(self, batch: int) -> None:
+        """Once enough changes have piled up, fold them into the buckets that they touch, and only those."""
+        snapshot = self.snapshots.latest()
+        pending = self.changes.batches(after=snapshot, until=batch)
+        if len(pending) < BATCHES_PER_SNAPSHOT:
+            return
+        if snapshot is None:
+            return self.load(self.read(batch), batch)
+        holders = self._holders(snapshot)
+        touched = _buckets_of(self.changes.read(pending), [self.by, self.formerly_by], len(holders))
+        rows = self._read(snapshot, batch, touched)
+        self._store(rows, batch, [batch if bucket in touched else holder for bucket, holder in enumerate(holders)])
 
     def read(self, until: int | None = None) -> DataFrame:
         """The current rows, or those that were current after batch ``until``."""
+        return self._read(self.snapshots.latest(until), until)
+
+    def look_up(self, wanted: DataFrame, until: int | None = None) -> DataFrame:
+        """Those of the rows whose ``by`` columns occur in ``wanted``, read from their buckets alone."""
         snapshot = self.snapshots.latest(until)
-        base = self.snapshots.read([] if snapshot is None else [snapshot]).select(self.columns)
+        buckets = None if snapshot is None else _buckets_of(wanted, [self.by], len(self._holders(snapshot)))
+        return self._read(snapshot, until, buckets).join(wanted, self.by, "left_semi")
+
+    def superseded(self) -> list[str]:
+        """The bucket folders that neither of the last two snapshots needs, and that may thus be removed."""
+        batches = self.snapshots.batches()
+        needed = {self._folder(*pair) for batch in batches[-2:] for pair in enumerate(self._holders(batch))}
+        stored = (self.snapshots.folder(batch) for batch in batches)
+        found = [(folder, name) for folder in stored for name in files.list_names(self.spark, folder)]
+        return sorted({files.inside(folder, name) for folder, name in found if name.startswith("bucket=")} - needed)
+
+    def _read(self, snapshot: int | None, until: int | None, buckets: Collection[int] | None = None) -> DataFrame:
+        holders = [] if snapshot is None else self._holders(snapshot)
+        chosen = range(len(holders)) if buckets is None else sorted(buckets)
+        folders = [self._folder(bucket, holders[bucket]) for bucket in chosen]
+        base = self.snapshots.read_folders([path for path in folders if files.exists(self.spark, path)])
+        base = base.select(self.columns)
         pending = self.changes.batches(after=snapshot, until=until)
         if not pending:
             return base
@@ -112,5 +145,69 @@ class KeyedTable:
         current = current.where("NOT retired").select(self.columns)
         if snapshot is None:
             return current
+        if len(chosen) < len(holders):
+            current = current.where(_bucket(self.by, len(holders)).isin(chosen))
         same_key = [base[key].eqNullSafe(changes[key]) for key in self.keys]
         return base.join(changes, same_key, "left_anti").union(current)
+
+    def _store(self, rows: DataFrame, batch: int, holders: list[int]) -> None:
+        if not self.snapshots.has(batch):
+            files.write_bytes(self.spark, self._manifest(batch), json.dumps(holders).encode())
+        self.snapshots.append(rows.withColumn("bucket", _bucket(self.by, len(holders))), batch)
+
+    def _holders(self, snapshot: int) -> list[int]:
+        """For each bucket, the number of the snapshot that has its rows."""
+        return json.loads(files.read_bytes(self.spark, self._manifest(snapshot)))
+
+    def _manifest(self, snapshot: int) -> str:
+        return files.inside(self.snapshots.path, f"_buckets-{snapshot}.json")
+
+    def _folder(self, bucket: int, snapshot: int) -> str:
+        return files.inside(self.snapshots.folder(snapshot), f"bucket={bucket}")
+
+
+class KeyedTable(Layout):
+    """A table in which a later batch replaces or retires the row with the same key.
+
+    An upsert writes only the changed rows. Buckets follow the keys unless ``by`` names other
+    columns, or none for a small table.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        by: Sequence[str] | None = None,
+        formerly_by: Sequence[str] | None = None,
+    ):
+        changes = BatchLog(spark, files.inside(path, "changes"), f"{schema}, retired boolean")
+        by = keys if by is None else by
+        super().__init__(changes, files.inside(path, "snapshots"), schema, keys, by, formerly_by)
+
+    def latest(self) -> int | None:
+        """The number of the last finished batch, or None for a table that was never written."""
+        return max((n for n in (self.snapshots.latest(), self.changes.latest()) if n is not None), default=None)
+
+    def next_batch(self) -> int:
+        latest = self.latest()
+        return 0 if latest is None else latest + 1
+
+    def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store one row per changed key and return them. A true ``retired`` column removes the key."""
+        if "retired" not in rows.columns:
+            rows = rows.withColumn("retired", F.lit(False))
+        stored = self.changes.append(rows, batch)
+        self.compact(batch)
+        return stored.select(self.columns)
+
+
+def _bucket(columns: Sequence[str], buckets: int) -> Column:
+    """Values are hashed as text, so that the width of an integer column cannot change its bucket."""
+    return F.pmod(F.xxhash64(F.lit(0), *(F.col(name).cast("string") for name in columns)), F.lit(buckets))
+
+
+def _buckets_of(rows: DataFrame, spellings: Sequence[Sequence[str]], buckets: int) -> set[int]:
+    found = rows.select(F.explode(F.array(*(_bucket(columns, buckets) for columns in spellings)))).distinct()
+    return {bucket for (bucket,) in found.collect()}

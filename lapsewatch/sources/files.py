@@ -6,6 +6,9 @@ from pyspark.sql import SparkSession
 
 _PLAIN_NAME = re.compile(r"\w[\w.=-]*")
 
+# Options that make a writer leave the mark that ``is_finished`` looks for.
+MARK_WHEN_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -29,6 +32,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark has completed its write of ``folder``."""
+    return exists(spark, inside(folder, "_SUCCESS"))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     system, location = _locate(spark, folder)

@@ -1,9 +1,12 @@
-"""Parquet tables: the six inputs, each stored as ``<folder>/<name>.parquet``, and the jobs' outputs."""
+"""Parquet tables: the inputs, each stored as ``<folder>/<name>.parquet``, and the jobs' outputs."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from lapsewatch import schema
-from lapsewatch.session import with_defaults
+from lapsewatch.functions.sql import quoted
+from lapsewatch.session import temporarily, with_defaults
 from lapsewatch.sources.files import inside
 
 TABLE_SCHEMAS = {
@@ -13,12 +16,16 @@ TABLE_SCHEMAS = {
     "window_samples": schema.WINDOW_SAMPLES,
     "model_scores": schema.MODEL_SCORES,
     "network_weights": schema.NETWORK_WEIGHTS,
+    "wide_extract_lines": schema.EXTRACT_LINES,
 }
 
 # Flags and codes fit a dictionary of this size. Continuous features give theirs up early, which
 # halves the time that writing them takes.
 DICTIONARY_BYTES = 8 << 10
 
+# A task writes this many partitions side by side, so that wide rows need not be sorted first.
+OPEN_FILES_PER_TASK = 8
+
 
 def table_path(folder: str, name: str) -> str:
     """Where the input table of that name lies."""
@@ -45,3 +52,11 @@ def write_table(table: DataFrame, folder: str, name: str) -> DataFrame:
     path = inside(folder, name)
     parquet_writer(table).save(path, mode="overwrite")
     return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def write_partitioned(table: DataFrame, folder: str, name: str, by: Sequence[str]) -> DataFrame:
+    """``write_table`` with one subfolder for each of the few values of the columns ``by``."""
+    spark, path = table.sparkSession, inside(folder, name)
+    with temporarily(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES_PER_TASK)}):
+        parquet_writer(table).option("partitionOverwriteMode", "static").save(path, mode="overwrite", partitionBy=by)
+    return spark.read.schema(table.schema).parquet(path).select(*map(quoted, table.columns))

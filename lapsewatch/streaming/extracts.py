@@ -1,13 +1,19 @@
 """A stream that loads CSV extracts as they land in a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lapsewatch.plans.ingest import QUARANTINE_SCHEMA, RECORDS_SCHEMA, sort_out
-from lapsewatch.runtime import checkpointed, in_parallel
+from lapsewatch.plans.ingest import LINES_SCHEMA, Ingested, as_stored, sort_out
 from lapsewatch.sources.batches import BatchLog
-from lapsewatch.sources.extracts import REJECTIONS, check_lines, identify_lines, scan_text, with_policy_record
+from lapsewatch.sources.extracts import (
+    REJECTIONS,
+    check_lines,
+    describe_splits,
+    identify_lines,
+    scan_text,
+    with_policy_record,
+)
 from lapsewatch.sources.files import inside
 from lapsewatch.sources.replay import Arrivals
 from lapsewatch.streaming.job import StreamJob
@@ -18,27 +24,27 @@ class ExtractLoader(StreamJob):
 
     def __init__(self, spark: SparkSession, arrivals: Arrivals, output: str):
         super().__init__(spark, arrivals, output)
-        self.records = BatchLog(spark, inside(output, "loaded_records"), RECORDS_SCHEMA)
-        self.quarantine = BatchLog(spark, inside(output, "rejected_lines"), QUARANTINE_SCHEMA)
-        self.files = BatchLog(spark, inside(output, "loaded_files"), "file_id bigint, file string, lines bigint")
+        self.lines = BatchLog(spark, inside(output, "loaded_lines"), LINES_SCHEMA)
+        self.files = BatchLog(spark, inside(output, "loaded_files"), "file string, lines bigint")
 
     def writers(self) -> list[DataStreamWriter]:
         text = scan_text(self.arrivals.reader(self.spark), self.arrivals.folder)
         return [self.each_batch(text, "extracts", self._process)]
 
+    def loaded(self) -> Ingested:
+        """The records and the quarantine so far."""
+        return sort_out(self.lines.read().drop("batch"))
+
     def result(self) -> DataFrame:
-        """The ledger: per file, its accepted and rejected lines, churners and distinct policies."""
-        entries = (
-            self.files.read()
-            .select("file_id")
-            .unionByName(self.quarantine.read().select("file_id", "reason"), allowMissingColumns=True)
-            .unionByName(
-                self.records.read().selectExpr("file_id", "'accepted' AS reason", "pol_num", "churn"),
-                allowMissingColumns=True,
-            )
-        )
-        return entries.groupBy("file_id").agg(
-            *(F.count_if(F.col("reason") == outcome).alias(outcome) for outcome in ("accepted", *REJECTIONS)),
+        return self.ledger(F.col("file"))
+
+    def ledger(self, delivery: Column) -> DataFrame:
+        """Per ``delivery``, an expression of ``file``: accepted and rejected lines, churners and distinct policies."""
+        lines = self.lines.read().select("line_origin.file", "line_status", "pol_num", "churn")
+        entries = self.files.read().select("file").unionByName(lines, allowMissingColumns=True)
+        return entries.groupBy(delivery).agg(
+            F.count_if(F.col("line_status") == "ok").alias("accepted"),
+            *(F.count_if(F.col("line_status") == reason).alias(reason) for reason in REJECTIONS),
             F.count_if(F.col("churn") == 1).alias("churners"),
             F.count_distinct("pol_num").alias("policies"),
         )
@@ -46,14 +52,6 @@ class ExtractLoader(StreamJob):
     def _process(self, text: DataFrame, batch: int) -> None:
         earlier = self.files.read(self.files.batches(until=batch - 1))
         lines_before = earlier.selectExpr("coalesce(sum(lines), 0)").first()[0]
-        lines = checkpointed(identify_lines(text, self.arrivals.folder, lines_before))
-        records, quarantine = sort_out(with_policy_record(check_lines(lines)))
-        sizes = lines.groupBy("file_id", "file").agg(F.count("*").alias("lines"))
-        in_parallel(
-            self.spark,
-            [
-                lambda: self.records.append(records, batch),
-                lambda: self.quarantine.append(quarantine, batch),
-                lambda: self.files.append(sizes, batch),
-            ],
-        )
+        splits = describe_splits(text)
+        self.lines.append(as_stored(with_policy_record(check_lines(identify_lines(text, splits, lines_before)))), batch)
+        self.files.append(splits.groupBy("file").agg(F.sum("lines").alias("lines")), batch)

@@ -27,7 +27,7 @@ class FeedQuality(StatefulJob):
     @property
     def days(self) -> KeyedTable:
         schema = "sent_day date, " + ddl(dict.fromkeys(("deliveries", "messages", *FAULTS), "bigint"))
-        return KeyedTable(self.spark, inside(self.output, "feed_quality"), schema, ["sent_day"])
+        return KeyedTable(self.spark, inside(self.output, "feed_quality"), schema, ["sent_day"], by=[])
 
     def writers(self) -> list[DataStreamWriter]:
         feed = self.arriving(POLICY_FEED).withColumn("sent_day", utc_day(F.col("sent_at")))
@@ -56,7 +56,7 @@ class ScoreMonitor(StatefulJob):
     def months(self) -> KeyedTable:
         counts = ddl(dict.fromkeys((*OUTCOMES, "utility"), "bigint"))
         schema = f"model string, month_start date, {counts}, f1 double, mean_score double"
-        return KeyedTable(self.spark, inside(self.output, "model_months"), schema, ["model", "month_start"])
+        return KeyedTable(self.spark, inside(self.output, "model_months"), schema, ["model", "month_start"], by=[])
 
     def writers(self) -> list[DataStreamWriter]:
         months = (

@@ -60,7 +60,7 @@ class MonthlyChurn(StreamJob):
         super().__init__(spark, arrivals, output)
         self.records = RecordStore(spark, output)
         schema = "month_start date, records bigint, labelled bigint, churn_sum bigint"
-        self.months = KeyedTable(spark, inside(output, "monthly_churn"), schema, ["month_start"])
+        self.months = KeyedTable(spark, inside(output, "monthly_churn"), schema, ["month_start"], by=[])
 
     def writers(self) -> list[DataStreamWriter]:
         return [self.each_batch(self.arriving(POLICY_FEED), "monthly_churn", self._process)]

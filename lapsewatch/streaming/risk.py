@@ -9,28 +9,44 @@ from pyspark.sql.streaming import DataStreamWriter
 from lapsewatch.functions.periods import is_valid_month
 from lapsewatch.models.network import Network
 from lapsewatch.operators.imputation import Fill, column_medians, filled, finite_fill
+from lapsewatch.operators.preparation import Preparation, derive_features
 from lapsewatch.plans.risk import latest_risk
 from lapsewatch.plans.upsert import RecordStore
-from lapsewatch.runtime import broadcast_if_small, checkpointed, in_parallel
-from lapsewatch.schema import AMOUNTS, ATTRIBUTES, KEY_COLUMNS, POLICY_FEED
+from lapsewatch.runtime import checkpointed, in_parallel, with_join_hint
+from lapsewatch.schema import AMOUNTS, ATTRIBUTES, KEY_COLUMNS, POLICY_FEED, RECORD_TYPES
 from lapsewatch.sources import files
 from lapsewatch.sources.batches import KeyedTable
 from lapsewatch.sources.replay import Arrivals
 from lapsewatch.streaming.job import StreamJob
 
+_BYTES_PER_POLICY = 16
+
 
 class LatestRisk(StreamJob):
-    """The current score of every policy that the feed has changed, under a model of raw measures.
+    """The current score of every policy that the feed has changed.
 
-    The first start stores ``history`` and the medians that fill gaps; restarts reuse both.
+    A trained model comes with its ``preparation``. Without one the network takes the raw measures,
+    whose gaps get the medians of ``history``. The first start stores the history, and restarts reuse it.
     """
 
-    def __init__(self, spark: SparkSession, arrivals: Arrivals, output: str, history: DataFrame, network: Network):
+    def __init__(
+        self,
+        spark: SparkSession,
+        arrivals: Arrivals,
+        output: str,
+        history: DataFrame,
+        network: Network,
+        preparation: Preparation | None = None,
+    ):
         super().__init__(spark, arrivals, output)
-        self.network = network
+        self.network, self.preparation = network, preparation
         self.records = RecordStore(spark, output)
         schema = "pol_num bigint, end_record_id bigint, score double"
         self.scores = KeyedTable(spark, files.inside(output, "latest_risk"), schema, ["pol_num"])
+        if preparation:
+            offered = derive_features(self.records.current())
+            if absent := {*preparation.features, *preparation.flagged} - {*offered.features, *offered.may_lack}:
+                raise ValueError(f"The feed does not deliver these inputs of the model: {', '.join(sorted(absent))}")
         self.fills, _ = in_parallel(spark, [lambda: self._fitted_fills(history), lambda: self.records.load(history)])
 
     def writers(self) -> list[DataStreamWriter]:
@@ -40,6 +56,8 @@ class LatestRisk(StreamJob):
         return self.scores.read()
 
     def _fitted_fills(self, history: DataFrame) -> dict[str, Fill]:
+        if self.preparation:
+            return self.preparation.fills
         path = files.inside(self.output, "fills.json")
         if not files.exists(self.spark, path):
             fills = {name: finite_fill(medians) for name, medians in column_medians(history, ATTRIBUTES).items()}
@@ -49,11 +67,16 @@ class LatestRisk(StreamJob):
     def _process(self, feed: DataFrame, batch: int) -> None:
         """A policy loses its score if a correction leaves it too short, or without a changed record."""
         self.records.merge(feed, batch)
-        touched = self.records.touched_policies(after=batch - 1).select("pol_num")
-        dated = self.records.table.read().where(is_valid_month(F.col("year_month_trans")))
-        records = dated.join(broadcast_if_small(touched), "pol_num", "left_semi")
-        records = checkpointed(records.select(*KEY_COLUMNS, *self.network.features, "change"))
+        touched = checkpointed(self.records.touched_policies(after=batch - 1).select("pol_num"))
+        records = self.records.table.look_up(with_join_hint(touched, _BYTES_PER_POLICY * touched.count()))
+        if self.preparation:
+            records = checkpointed(records.select("record_id", *RECORD_TYPES, "change"))
+            features = self.preparation.apply(derive_features(records).rows)
+        else:
+            dated = records.where(is_valid_month(F.col("year_month_trans")))
+            records = checkpointed(dated.select(*KEY_COLUMNS, *self.network.features, "change"))
+            features = filled(records, self.fills)
         changed = records.where("change <> 'kept'").select("pol_num").distinct()
-        scores = latest_risk(filled(records, self.fills), self.network).join(changed, "pol_num")
+        scores = latest_risk(features, self.network).join(changed, "pol_num")
         updates = touched.join(scores, "pol_num", "left").withColumn("retired", F.isnull("end_record_id"))
         self.scores.upsert(updates, batch)

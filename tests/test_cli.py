@@ -1,15 +1,19 @@
 """The jobs as a user starts them."""
 
 import shutil
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 
 from lapsewatch.cli import main
-from lapsewatch.models.store import load_network
+from lapsewatch.models.store import load_network, model_folder
 from lapsewatch.plans import model_selection
+from lapsewatch.plans.risk import RISK_MODEL, score_policies, train_risk_model
+from lapsewatch.plans.upsert import RecordStore
 from lapsewatch.schema import REQUIRED_COLUMNS
 from tests import brute_force
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -30,16 +34,17 @@ def test_training_scoring_and_calling_work_even_if_explaining_fails(spark, extra
     main(["train", extracts, str(output), *options], spark)
     assert "could not be explained\n\nconv, logistic" in (output / "summary.md").read_text()
 
-    records = pq.read_table(output / "records").to_pandas().set_index("record_id")
-    trained_on = records.pol_num[pq.read_table(output / "train_windows")["window_id"].drop_null().to_pylist()]
-    assert set(trained_on).isdisjoint(pq.read_table(output / "test_windows")["pol_num"].to_pylist())
+    accepted, windows = output / "lines" / "line_status=ok", spark.read.parquet(str(output / "windows"))
+    records = pq.read_table(accepted).to_pandas().set_index("record_id")
+    trained_on, tested_on = (windows.where(f"split = '{side}'").toArrow()["window_id"] for side in ("train", "test"))
+    assert set(records.pol_num[trained_on.drop_null().to_pylist()]).isdisjoint(records.pol_num[tested_on.to_pylist()])
 
     model = ["--model", str(output / "models" / "conv")]
-    main(["score", str(output / "records"), str(output), *model], spark)
+    main(["score", str(accepted), str(output), *model], spark)
     scores = pq.read_table(output / "policy_scores").to_pandas()
     assert len(scores) == (records.pol_num.value_counts() >= 4).sum() and scores.score.between(0, 1).all()
 
-    main(["calls", str(output / "records"), str(output), *model, "--share", "0.5"], spark)
+    main(["calls", str(accepted), str(output), *model, "--share", "0.5"], spark)
     risks = [float(call["score"]) for call in brute_force.read_report(output / "call_list")]
     assert risks and risks == sorted(risks, reverse=True)
 
@@ -58,11 +63,30 @@ def test_a_single_file_with_its_own_columns_can_be_trained_on(spark, tmp_path):
     main(["train", str(tmp_path / "book.csv"), str(tmp_path / "run"), *options], spark)
     features = load_network(spark, str(tmp_path / "run" / "models" / "conv")).features
     assert {"no. calls", "no. calls_miss"} <= set(features) and not {"status", "insured_age"} & set(features)
-    assert set(pq.read_table(tmp_path / "run" / "test_windows")["label_month"].to_pylist()) == {*range(202407, 202413)}
+    labelled = pq.read_table(tmp_path / "run" / "windows" / "split=test")["label_month"].to_pylist()
+    assert set(labelled) == {date(2024, month, 28) for month in range(7, 13)}
     (result,) = brute_force.read_report(tmp_path / "run" / "leaderboard")
     assert int(result["samples"]) == 60 * 6 // 5 and float(result["auc_roc"]) > 0.95
 
 
+def test_rescoring_with_a_trained_model_agrees_with_scoring_the_merged_records(spark, small_dir, tmp_path):
+    history, feed = f"{small_dir}/policy_months.parquet", tmp_path / "feed"
+    model = model_folder(str(tmp_path), RISK_MODEL)
+    train_risk_model(spark.read.parquet(history), str(tmp_path))
+    feed.mkdir()
+    shutil.copyfile(f"{small_dir}/policy_feed.parquet", feed / "delivery.parquet")
+    rescore = ["rescore", str(feed), str(tmp_path), "--history", history]
+    with pytest.raises(ValueError, match="does not take 6 records of 8 features"):
+        main([*rescore, "--weights", f"{model}/weights", "--kind", "conv"], spark)
+    main([*rescore, "--model", model], spark)
+
+    streamed = spark.read.parquet(str(tmp_path / "latest_risk" / "changes"))
+    streamed = streamed.where("NOT retired").drop("retired", "batch")
+    scored = score_policies(RecordStore(spark, str(tmp_path)).current(), model, str(tmp_path)).drop("last_churn")
+    assert not streamed.isEmpty()
+    assert_same_rows(streamed, scored.join(streamed, "pol_num", "left_semi"))
+
+
 @pytest.mark.parametrize(
     ("command", "written"),
     [
@@ -73,6 +97,7 @@ def test_a_single_file_with_its_own_columns_can_be_trained_on(spark, tmp_path):
         ("train {data}/policy_months.parquet {out} --parquet --models pooled --epochs 1", "leaderboard"),
         ("evaluate {data}/model_scores.parquet {out}", "roc_curve"),
         ("backtest {data}/policy_months.parquet {out} --quarters 1", "backtest_scores"),
+        ("horizons {data}/policy_months.parquet {out} --horizons 2 900", "horizon_scores"),
         ("merge {feed} {out} --history {data}/policy_months.parquet", "history_features"),
         ("stream {feed} {out} --kind churn", "monthly_churn"),
         (

@@ -1,5 +1,6 @@
 """The end-to-end batch jobs and what they leave in their output folders."""
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -8,13 +9,14 @@ from lapsewatch.models.network import NETWORK_KINDS
 from lapsewatch.plans.backtest import backtest
 from lapsewatch.queries import profiling, training
 from lapsewatch.queries.evaluation_sql import MODEL_LEADERBOARD, RANKING_METRICS, TARGETING_REPORT
+from lapsewatch.queries.loading_sql import CSV_EXTRACT_INGEST
 from lapsewatch.sources.tables import read_table
 from tests import brute_force
 from tests.compare import assert_same_rows, run_sql
 
 
-def test_main_job(spark, small_dir, tmp_path):
-    result = training.train_and_compare(spark, small_dir, str(tmp_path))
+def test_main_job(spark, medium_dir, tmp_path):
+    result = training.train_and_compare(spark, medium_dir, str(tmp_path))
     recomputed = f"""
         SELECT model, board.samples AS test_windows, churners AS test_churners, model_rank, auc_roc, auc_pr,
                board.ks, f1, f1_threshold, cost_threshold, board.recall_at_10, is_best
@@ -24,9 +26,42 @@ def test_main_job(spark, small_dir, tmp_path):
     best = result.where("is_best").first()
     assert best.auc_roc >= 0.7 and f"**{best.model}**" in (tmp_path / "summary.md").read_text()
     assert {folder.name for folder in (tmp_path / "models").iterdir()} == set(NETWORK_KINDS)
-    for report in ("leaderboard", "targeting_report", "lift_table", "attribution_importance", "model_efficiency"):
+    for report in ("leaderboard", "targeting_report", "lift_table", "attribution_importance", "training_history"):
         assert {row["model"] for row in brute_force.read_report(tmp_path / report)} == set(NETWORK_KINDS)
 
+    labels = f"""
+        SELECT churn FROM ({CSV_EXTRACT_INGEST}) WHERE pol_num IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY pol_num ORDER BY year_month_trans NULLS LAST, line_id) > 6
+                AND churn IN (0, 1)"""
+    windows, scores = len(run_sql(labels, medium_dir)), scores.to_pandas()
+    history = {(row["model"], int(row["epoch"])): row for row in brute_force.read_report(tmp_path / "training_history")}
+    assert history.keys() == {(kind, epoch) for kind in NETWORK_KINDS for epoch in range(1, 31)}
+    for model in result.collect():
+        assert (model.train_windows, model.test_windows) == (4 * windows // 5, -(-windows // 5))
+        assert model.auc_roc >= 0.6
+        first, last, own = history[model.model, 1], history[model.model, 30], scores[scores.model == model.model]
+        right = np.where(own.label, own.score, 1 - own.score).clip(1e-7, 1 - 1e-7)
+        loss = -(np.where(own.label, 0.75, 0.25) * (1 - right) ** 2 * np.log(right)).mean()
+        recomputed = [loss, ((own.score >= 0.5) == own.label).mean(), model.auc_roc]
+        assert [float(last[f"test_{name}"]) for name in ("loss", "accuracy", "auc")] == pytest.approx(recomputed)
+        assert 0 <= float(last["train_loss"]) < float(first["train_loss"])
+
+
+def test_every_horizon_gets_its_own_windows_and_model(spark, medium_dir, tmp_path):
+    rows = training.early_warning_by_horizon(spark, medium_dir, str(tmp_path)).orderBy("horizon").collect()
+    assert [row.horizon for row in rows] == [1, 2, 3, 4, 5, 6]
+    for row, least in zip(rows, (0.75, 0.65, 0.6, 0, 0, 0)):
+        labelled = f"""
+            SELECT record_id, lead(churn, {row.horizon}) OVER history AS label
+            FROM policy_months WHERE pol_num IS NOT NULL
+            WINDOW history AS (PARTITION BY pol_num ORDER BY year_month_trans NULLS LAST, record_id)
+            QUALIFY row_number() OVER history >= 6 AND label IN (0, 1)"""
+        labels = run_sql(labelled, medium_dir).to_pandas().set_index("record_id").label
+        scores = pq.read_table(tmp_path / "horizon_scores" / f"horizon={row.horizon}").to_pandas()
+        assert scores.label.tolist() == labels[scores.end_record_id].tolist()
+        assert row[1:4] == (4 * len(labels) // 5, len(scores), scores.label.sum())
+        assert row.auc_roc == pytest.approx(brute_force.roc_area(scores.label, scores.score)) and row.auc_roc >= least
+
 
 def test_profile_writes_every_report(spark, small_dir, tmp_path):
     rows = profiling.profile_report(spark, small_dir, str(tmp_path)).first().num_rows
@@ -55,6 +90,15 @@ def test_backtest_is_blind_to_later_records(spark, medium_dir, tmp_path):
     assert list(alone[1:]) == pytest.approx(list(quarters[0][1:]), rel=1e-12)
 
 
+def test_backtest_scores_every_quarter_and_keeps_none_of_an_earlier_run(spark, small_dir, tmp_path):
+    records = read_table(spark, small_dir, "policy_months")
+    backtest(records, str(tmp_path), quarters=1)
+    quarters = backtest(records.where("year_month_trans > 202400"), str(tmp_path)).orderBy("quarter_start").collect()
+    scores = pq.read_table(tmp_path / "backtest_scores").to_pandas().groupby("quarter_start", observed=True)
+    assert scores.size().to_dict() == {str(row.quarter_start): row.test_windows for row in quarters}
+    assert quarters[0].auc_roc is None and scores.get_group(str(quarters[0].quarter_start)).score.isna().all()
+
+
 def test_a_reloaded_model_scores_as_it_did_before_saving(spark, medium_dir, tmp_path):
     scores = training.save_reload_score(spark, medium_dir, str(tmp_path)).toArrow()
     last_records = """

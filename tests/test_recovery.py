@@ -6,15 +6,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from lapsewatch.models.store import saved_network
 from lapsewatch.plans.upsert import FeatureStore, RecordStore
-from lapsewatch.queries import loading, loading_sql, streams_sql
+from lapsewatch.queries import loading, loading_sql, streams, streams_sql
 from lapsewatch.queries.common_sql import MESSAGES
 from lapsewatch.runtime import local_table
 from lapsewatch.sources import batches
-from lapsewatch.sources.batches import BatchLog, KeyedTable
-from lapsewatch.sources.replay import Arrivals, replay_table
+from lapsewatch.sources.batches import BUCKETS_SETTING, BatchLog, KeyedTable
+from lapsewatch.sources.replay import Arrivals
 from lapsewatch.sources.tables import read_table
 from lapsewatch.streaming.extracts import ExtractLoader
 from lapsewatch.streaming.monitors import FeedQuality, ScoreMonitor
@@ -57,6 +58,51 @@ def test_keyed_table_across_snapshots_and_unfinished_writes(spark, tmp_path, mon
     assert dict(table.read().collect()) == expected[-1] | {9: 9}
 
 
+def test_a_small_batch_reads_and_rewrites_only_its_own_buckets(spark, small_dir, tmp_path, configure, monkeypatch):
+    configure(BUCKETS_SETTING, 16)
+    monkeypatch.setattr(batches, "BATCHES_PER_SNAPSHOT", 2)
+    history, store = read_table(spark, small_dir, "policy_months"), RecordStore(spark, str(tmp_path))
+    store.load(history)
+    moved = history.where("pol_num IS NOT NULL").first()
+    message = read_table(spark, small_dir, "policy_feed").limit(1).withColumn("year_month_trans", F.lit("202501"))
+    read_folders, read = BatchLog.read_folders, set()
+
+    def recording(log, folders):
+        read.update((Path(log.path).name, Path(folder).name) for folder in folders if "bucket=" in folder)
+        return read_folders(log, folders)
+
+    monkeypatch.setattr(BatchLog, "read_folders", recording)
+    for batch in range(6):
+        fields = {"feed_id": batch, "record_id": moved.record_id, "pol_num": 7}
+        store.merge(message.withColumns({name: F.lit(value) for name, value in fields.items()}))
+    touched = store.table.look_up(store.touched_policies())
+    assert touched.count() == history.where(F.col("pol_num") == moved.pol_num).count()
+    assert sorted(layout for layout, _ in read) in (["snapshots", "versions"], ["snapshots", "snapshots", "versions"])
+    rewritten = (tmp_path / "policy_records").glob("*/batch=[0-9]/bucket=*")
+    assert {(folder.parts[-3], folder.name) for folder in rewritten} == read
+
+    assert {Path(folder).parent.name for folder in store.table.superseded()} <= {"batch=-1", "batch=1"}
+    assert not any(f"{folder}/" in path for folder in store.table.superseded() for path in touched.inputFiles())
+    expected = history.selectExpr("record_id", f"if(record_id = {moved.record_id}, 7, pol_num) AS pol_num")
+    for layout in (store.table, store.versions):
+        assert_same_rows(layout.read().select("record_id", "pol_num"), expected)
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "statement"),
+    [
+        (streams.stream_extract_ingest, "loaded_files", streams_sql.STREAM_EXTRACT_INGEST),
+        (streams.stream_feed_quality, "feed_quality", streams_sql.STREAM_FEED_QUALITY),
+    ],
+    ids=["extracts", "feed"],
+)
+def test_a_stream_query_carries_on_in_its_output_folder(spark, odd_dir, tmp_path, monkeypatch, query, table, statement):
+    crash_once(monkeypatch, table, 1, after_writing=False)
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        query(spark, odd_dir, str(tmp_path))
+    assert_same_rows(query(spark, odd_dir, str(tmp_path)), run_sql(statement, odd_dir))
+
+
 def test_refresh_completes_after_a_stop_and_repeats_harmlessly(spark, odd_dir, tmp_path, monkeypatch):
     crash_once(monkeypatch, "history_features", 0, after_writing=False)
     with pytest.raises(InterruptedError):
@@ -108,7 +154,7 @@ def test_stream_survives_a_crash_and_reversed_arrival(
 def test_state_is_partitioned_apart_from_the_session(spark, odd_dir, tmp_path, configure):
     configure("spark.sql.shuffle.partitions", 500)
     configure(STATE_PARTITIONS_SETTING, 2)
-    ScoreMonitor(spark, replay_table(read_table(spark, odd_dir, "model_scores")), str(tmp_path)).catch_up()
+    streams.stream_score_monitor(spark, odd_dir, str(tmp_path))
     assert len(list((tmp_path / "progress" / "model_months" / "state" / "0").glob("[0-9]*"))) == 2
     assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
 
@@ -130,4 +176,4 @@ def test_each_extract_is_loaded_once(spark, tmp_path, monkeypatch):
     os.utime(inbox / "c.csv", (1e9, 1e9))
     ledger = sorted(tuple(row[1:]) for row in loader.catch_up().collect())
     assert ledger == [(0, 1, 0, 0, 0, 0), (2, 0, 0, 0, 0, 2), (2, 0, 1, 0, 1, 1)]
-    assert [row.pol_num for row in loader.records.read().orderBy("record_id").collect()] == [1, 1, 2, 3]
+    assert [row.pol_num for row in loader.loaded().records.orderBy("record_id").collect()] == [1, 1, 2, 3]

@@ -5,15 +5,17 @@ from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from lapsewatch.operators.neighbours import APPROXIMATE_REACH, CellSizes, NeighbourSearch
+from lapsewatch.operators.neighbours import APPROXIMATE_RECALL, CellSizes, NeighbourSearch
 from lapsewatch.operators.rebalancing import Rebalancing
 from lapsewatch.operators.splits import LabelCounts, stratified_holdout
 from lapsewatch.plans.training_set import build_training_set
 from lapsewatch.queries import sampling
-from lapsewatch.runtime import local_table
+from lapsewatch.runtime import checkpointed, local_table
 from lapsewatch.sources.tables import read_table
 from tests import brute_force
 from tests.compare import assert_same_rows, run_sql
@@ -102,16 +104,39 @@ def test_a_tiny_class_gets_all_its_members_as_neighbours(spark, count):
 
 def test_near_neighbours_are_mostly_the_true_ones(spark, medium_dir):
     points = brute_force.windows(medium_dir)
-    found = search(spark, points, reach=APPROXIMATE_REACH, sizes=CellSizes(32, 128, 128))
+    found = search(spark, points, recall=APPROXIMATE_RECALL, sizes=CellSizes(32, 128, 128))
     expected = brute_force.nearest(points)
     assert all(len({other for other, _ in found[key]} - {key}) == 3 for key in points)
     hits = [distance <= expected[key][-1][1] + 1e-9 for key in points for _, distance in found[key]]
     assert np.mean(hits) >= 0.9
 
 
+def test_near_neighbours_of_unstructured_windows_take_linear_work(spark, tmp_path, monkeypatch):
+    """Every vector that is shuffled to a cell returns one row of finds, so those rows measure the work."""
+    nearest, work = NeighbourSearch._nearest, Counter()
+
+    def counting(search, finds):
+        work[count] += (finds := checkpointed(finds)).count()
+        return nearest(search, finds)
+
+    monkeypatch.setattr(NeighbourSearch, "_nearest", counting)
+    for count in (20_000, 40_000):
+        cells, folder = np.random.default_rng(count).random((2 * count, 48)), tmp_path / str(count)
+        x = pa.FixedSizeListArray.from_arrays(pa.FixedSizeListArray.from_arrays(cells.ravel(), 8), 6)
+        labels = np.repeat(np.int32([1, 0]), count)
+        folder.mkdir()
+        windows = pa.table({"window_id": np.arange(2 * count), "x": x, "label": labels})
+        pq.write_table(windows, folder / "window_samples.parquet")
+        found = sampling.approx_minority_neighbours(spark, str(folder)).toArrow().sort_by("window_id")
+        distances = found["distance"].to_numpy().reshape(count, 3)
+        third = np.array([np.partition(np.linalg.norm(cells[:count] - point, axis=1), 3)[3] for point in cells[:300]])
+        assert (distances[:300] <= third[:, None] + 1e-8).mean() >= 0.9
+    assert work[40_000] <= 2.3 * work[20_000]
+
+
 def test_near_neighbours_do_not_depend_on_row_order(spark):
     points = dict(enumerate(np.random.default_rng(0).integers(0, 3, (600, 12)) / 10))
-    options = {"reach": APPROXIMATE_REACH, "sizes": CellSizes(10, 200, 200)}
+    options = {"recall": APPROXIMATE_RECALL, "sizes": CellSizes(10, 200, 200)}
     assert search(spark, points, **options) == search(spark, dict(reversed(points.items())), **options)
 
 

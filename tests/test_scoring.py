@@ -63,17 +63,6 @@ def test_comparison_of_saved_models(spark, odd_dir, tmp_path):
     assert [row["model_rank"] for row in brute_force.read_report(tmp_path / "leaderboard")] == list("1234567")
 
 
-def test_efficiency_covers_every_model_and_window(spark, odd_dir):
-    costs = {row.model: row for row in scoring.model_efficiency(spark, odd_dir).collect()}
-    assert set(costs) == set(LOGITS)
-    assert {row.windows for row in costs.values()} == {len(brute_force.read_rows(odd_dir, "window_samples"))}
-    for kind, row in costs.items():
-        layers = [layer for layer in brute_force.read_rows(odd_dir, "network_weights") if layer["model"] == kind]
-        assert row.parameters == sum(np.count_nonzero(layer["kernel"]) + len(layer["bias"]) for layer in layers)
-        assert row.scoring_seconds > 0
-    assert costs["dense"].working_mb > costs["logistic"].working_mb > 0
-
-
 def test_baseline_is_the_mean_of_the_sample(spark, odd_dir):
     mean = np.mean([row.x for row in sampling.sample_windows(spark, odd_dir).collect()], axis=0)
     expected = {(f"T-{6 - step}", MEASURES[at]): value for (step, at), value in np.ndenumerate(mean)}

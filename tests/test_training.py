@@ -1,7 +1,6 @@
 """Training: right gradients, repeatable results and accuracy on held-out windows."""
 
 from dataclasses import replace
-from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -19,8 +18,8 @@ from lapsewatch.models.store import load_network, model_folder
 from lapsewatch.models.training import Trainer, Training
 from lapsewatch.operators.splits import usable_windows
 from lapsewatch.plans.classifiers import classify_windows
-from lapsewatch.plans.resumable import fit_resumably, train_with_history
-from lapsewatch.plans.settings import Settings
+from lapsewatch.plans.resumable import Run, fit_resumably, train_with_history
+from lapsewatch.plans.settings import ROUTINE, Settings
 from lapsewatch.queries import training
 from lapsewatch.queries.sequences_sql import EARLY_WARNING_SEQUENCES
 from lapsewatch.schema import MEASURES
@@ -64,11 +63,10 @@ def test_weight_gradients_match_finite_differences(kind):
 
 
 def test_sums_over_many_shards_go_through_a_tree(spark, monkeypatch):
-    monkeypatch.setattr(shards_module, "MAX_SHARD_BYTES", 800)
     monkeypatch.setattr(shards_module, "SUMMED_AT_ONCE", 3)
     monkeypatch.setattr(shards_module, "MAX_COLLECTED_BYTES", 100)
     windows = spark.range(1_000).selectExpr("id", "1 AS label", "1D AS weight", "array(array(1e9D + id, 0.1D)) AS x")
-    shards = Shards(windows, 1_000, (1, 2), np.float64)
+    shards = Shards(windows, 1_000, (1, 2), np.float64, shard_rows=50)
     assert shards.count == 20
     (centre,), (spread,) = cell_moments(shards)
     np.testing.assert_allclose([*centre, *spread], [1e9 + 499.5, 0.1, np.arange(1_000).std(), 1], rtol=1e-12)
@@ -111,19 +109,25 @@ def test_partitions_and_arrow_batches_do_not_change_the_model(spark, medium_dir,
     np.testing.assert_array_equal(second.state, first.state)
 
 
-@pytest.mark.parametrize(
-    ("settings", "shard_rows", "expected"),
-    [
-        (Training(), 200, (30, 32, 7)),
-        (Training(), 5_000, (30, 128, 40)),
-        (Training(), 500_000, (30, 256, 1_954)),
-        (Training(batch_size=32), 500_000, (30, 32, 15_625)),
-        (Training(enough_updates=100), 5_000, (3, 128, 40)),
-        (Training(enough_updates=100), 500_000, (2, 256, 1_954)),
-    ],
-)
-def test_the_schedule_follows_the_size_of_the_shards(settings, shard_rows, expected):
-    assert settings.schedule(SimpleNamespace(rows=4 * shard_rows, count=4)) == expected
+@pytest.mark.parametrize(("rows", "shards"), [(100, 1), (4_097, 2), (40_000, 10)])
+def test_more_windows_get_more_shards_but_the_same_epochs(spark, rows, shards):
+    windows = spark.range(rows).selectExpr("id", "int(id % 2) AS label", "1D AS weight", "array(array(id % 2D)) AS x")
+    trainer = Trainer(["logistic"], ["value"], 1, ROUTINE.training)
+    assert trainer.shards(windows, rows).count == shards
+    assert (trainer.fit(windows, rows).epoch, trainer.settings.batch_size) == (5, 32)
+
+
+def test_the_pooled_model_sees_only_averages_and_any_amount_has_a_score(spark, medium_dir, tmp_path):
+    classify_windows(read_table(spark, medium_dir, "window_samples"), str(tmp_path), BRIEF)
+    monthly, yearly, absurd = np.tile([500.0, 500, 0, 0, 0, 1, 40, 100], (3, 6, 1))
+    yearly[:, 1], absurd[:, :5] = [0, 0, 0, 0, 0, 3_000], [1.7e308, -1.7e308, 1e300, -1e300, 1.7e308]
+    scores = load_network(spark, model_folder(str(tmp_path), "pooled")).scores(np.array([monthly, yearly, absurd]))
+    assert scores[0] == pytest.approx(scores[1], abs=1e-12) and 0 <= scores[2] <= 1
+
+
+def test_many_test_churners_are_ranked_well(spark, large_dir, tmp_path):
+    scored = training.train_pooled_classifier(spark, large_dir, str(tmp_path)).toPandas()
+    assert scored[scored.split == "test"].label.sum() >= 250 and held_out_area(scored) >= 0.7
 
 
 @pytest.mark.parametrize("data", ["small_dir", "medium_dir", "odd_dir"])
@@ -181,11 +185,13 @@ def test_a_long_fit_resumes_only_on_the_same_windows(spark, odd_dir, tmp_path, m
     usable = usable_windows(read_table(spark, odd_dir, "window_samples"))
     windows = usable.selectExpr("window_id", "label", "1D AS weight", "x")
     trainer, rows = Trainer(["conv"], MEASURES, settings=BRIEF.training), windows.count()
-    unbroken = trainer.fit(windows, rows)
+    run = Run.on(trainer, windows, rows, windows, rows)
+    unbroken, history = fit_resumably(run, str(tmp_path / "unbroken"))
+    np.testing.assert_array_equal(trainer.fit(windows, rows).state, unbroken.state)
     save, saved = Journal.save, []
 
-    def stop_after_two(journal, progress):
-        save(journal, progress)
+    def stop_after_two(journal, progress, figures):
+        save(journal, progress, figures)
         saved.append(progress.epoch)
         if saved == [1, 2]:
             raise InterruptedError
@@ -193,11 +199,13 @@ def test_a_long_fit_resumes_only_on_the_same_windows(spark, odd_dir, tmp_path, m
     monkeypatch.setattr(Journal, "save", stop_after_two)
     monkeypatch.setattr("lapsewatch.plans.resumable.SECONDS_BETWEEN_SAVES", 0)
     with pytest.raises(InterruptedError):
-        fit_resumably(trainer, windows, rows, str(tmp_path))
-    np.testing.assert_array_equal(fit_resumably(trainer, windows, rows, str(tmp_path)).state, unbroken.state)
+        fit_resumably(run, str(tmp_path))
+    resumed, resumed_history = fit_resumably(run, str(tmp_path))
+    np.testing.assert_array_equal(resumed.state, unbroken.state)
+    assert_same_rows(resumed_history, history, tolerance=1e-12)
     assert saved == [1, 2, 3, 4]
 
-    fit_resumably(trainer, windows.withColumn("weight", F.lit(2.0)), rows, str(tmp_path))
+    fit_resumably(Run.on(trainer, windows.withColumn("weight", F.lit(2.0)), rows, windows, rows), str(tmp_path))
     assert saved == [1, 2, 3, 4] * 2
 
 

@@ -23,6 +23,7 @@ from lapsewatch.sources.tables import parquet_writer
 
 BROADCAST_BYTES_SETTING = "spark.lapsewatch.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
+BROADCAST_READ_TASKS = 8
 DEFAULT_LASTING_PARTITIONS = 16
 MAX_PARALLEL_ACTIONS = 8
 
@@ -97,7 +98,11 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     join is a sort-merge join, whose skewed partitions adaptive execution splits.
     """
     table = checkpointed(table)
-    size = table.selectExpr(f"coalesce(sum({row_bytes(table.schema)}), 0)").first()[0]
+    sizes = table.selectExpr(f"{row_bytes(table.schema)} AS bytes", "spark_partition_id() AS part")
+    size, last_part = sizes.selectExpr("nvl(sum(bytes), 0)", "max(part)").first()
+    is_scattered = last_part is None or last_part >= BROADCAST_READ_TASKS
+    if is_scattered and fits_broadcast(table.sparkSession, size):
+        table = table.coalesce(BROADCAST_READ_TASKS)
     return with_join_hint(table, size)
 
 

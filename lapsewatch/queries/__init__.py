@@ -1,4 +1,4 @@
-"""Ready-made queries over a folder of the six input tables.
+"""Ready-made queries over a folder of the input tables.
 
 Each takes ``(spark, data_dir)`` and returns a DataFrame. Those that also store something accept
 an ``output`` folder, and otherwise use a new one below ``spark.checkpoint.dir``.

@@ -90,7 +90,7 @@ def test_rescoring_with_a_trained_model_agrees_with_scoring_the_merged_records(s
 @pytest.mark.parametrize(
     ("command", "written"),
     [
-        ("ingest {extracts} {out}", "quarantine"),
+        ("ingest {extracts} {out}", "lines"),
         ("profile {data}/policy_months.parquet {out} --parquet", "churn_rate_by_month"),
         ("audit {data}/policy_months.parquet {out}", "policy_audit"),
         ("features {data}/policy_months.parquet {out}", "features"),

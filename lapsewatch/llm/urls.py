@@ -164,6 +164,6 @@ def fit_url_filter(
     sample = drawn.where(F.col("draw") < max_training_rows / available).orderBy("draw").limit(max_training_rows)
     tasks = -(-min(available, max_training_rows) // TRAINING_ROWS_PER_TASK)
     examples = statistics.with_features(sample).select("draw", "label", "features")
-    examples = checkpointed(examples.repartition(tasks, "draw").coalesce(tasks).sortWithinPartitions("draw"))
+    examples = checkpointed(examples.repartition(tasks).sortWithinPartitions("draw"))
     boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.2, seed=seed)
     return UrlFilter(statistics.suffixes, block_rate, boosting.fit(examples))

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.draws import random_long
 from lapsewatch.runtime import broadcast_if_small, staged
 
+# Once no more links than this are left, a pass is quicker in one task than through a shuffle.
+LINKS_FOR_ONE_TASK = 100_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` of the undirected ``links`` (``a``, ``b``) its ``component``, which is one of its nodes.
@@ -15,7 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     renaming is a join that Spark can split, so a node may have any number of links.
     """
     edges, passes = _between_different(links), []
-    while not edges.isEmpty():
+    while remaining := edges.count():
+        edges = edges.coalesce(1) if remaining <= LINKS_FOR_ONE_TASK else edges
         neighbours = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
         choices = broadcast_if_small(neighbours.groupBy("node").agg(_choice(len(passes)).alias("component")))
         passes.append(choices)

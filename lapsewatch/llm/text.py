@@ -6,6 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BETWEEN_PLAIN_WORDS = r"(?U)\P{Alnum}+"
+
 
 def whole_text(text: Column | str = "text") -> Column:
     """The text, empty where it is null."""
@@ -19,7 +21,7 @@ def words(text: Column | str = "text") -> Column:
 
 def plain_words(text: Column | str) -> Column:
     """The lower-cased runs of letters and digits, which ignore case, punctuation and spacing."""
-    return F.array_remove(F.split(F.lower(whole_text(text)), r"(?U)\P{Alnum}+"), "")
+    return F.array_remove(F.split(F.lower(whole_text(text)), BETWEEN_PLAIN_WORDS), "")
 
 
 def document_key() -> Column:

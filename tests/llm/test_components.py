@@ -16,7 +16,8 @@ GRAPHS = {
 
 
 @pytest.mark.parametrize("name", GRAPHS)
-def test_components_are_those_of_a_union_find(spark, name):
+def test_components_are_those_of_a_union_find(spark, name, monkeypatch):
+    monkeypatch.setattr("lapsewatch.llm.components.LINKS_FOR_ONE_TASK", 40)
     links = [(a, b) for a, b in GRAPHS[name] if a != b]
     expected = plain.least_reachable({node for link in links for node in link}, links)
     found = connected_components(local_table(spark, GRAPHS[name], "a bigint, b bigint")).collect()

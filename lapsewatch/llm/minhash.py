@@ -72,10 +72,13 @@ class MinHash:
             least.append(min(int(np.searchsorted(posterior, self.miss_probability)), trials - 1))
         return least
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     def reaches_threshold(self, common: np.ndarray, union: np.ndarray) -> np.ndarray:
         """Whether ``common / union`` is at least the threshold, in exact arithmetic."""
-        threshold = Fraction(self.threshold).limit_denominator(10**6)
-        return threshold.denominator * common >= threshold.numerator * union
+        return self.exact_threshold.denominator * common >= self.exact_threshold.numerator * union
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingles as sorted 64-bit hashes, with A to Z lower-cased."""
@@ -90,6 +93,11 @@ class MinHash:
             sets.append(sorted_distinct(runs[width][start : end - width + 1]))
         return sets
 
+    def shingle_lists(self, texts: pa.Array) -> pa.Array:
+        """``shingle_sets`` as an Arrow column."""
+        sets = self.shingle_sets(texts)
+        return as_lists(np.concatenate(sets).view(np.int64), offsets_of([*map(len, sets)]))
+
     def sketch(self, texts: pa.Array) -> pa.Array:
         """A ``SKETCH`` of each text. Equal sets have the same ``set_id``, and the empty set has none."""
         sets = self.shingle_sets(texts)

@@ -9,10 +9,12 @@ bucket may hold a third of the corpus. Instead:
 3. One cell, or two that share a bucket, form a *meeting*. A task prunes the meeting's candidates by
    their signatures. Only the survivors fetch their texts, and a second task verifies them on full
    sets and returns a spanning forest.
-4. A home of several cells first holds a linear number of random meetings. A large group that these
-   connect becomes a *settled* home, whose cells need not meet one another any more.
+4. A home of several cells is a *crowd*, and is thinned out in linear time before its cells meet.
+   A few random meetings connect its large groups, which become *settled* homes that need not meet
+   themselves. And each set gets a *tier* by its shingles that no other set in a crowd has, which
+   rules out the meetings of texts that only share a template.
 
-No candidate is skipped unless its two sets are known to be connected already.
+A candidate is skipped only if its two sets are known to be connected already, or known to be dissimilar.
 """
 
 import numpy as np
@@ -20,19 +22,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.functions import sql
 from lapsewatch.functions.draws import random_index
 from lapsewatch.llm.blocks import map_texts, string_bytes
 from lapsewatch.llm.components import connected_components, relabel
 from lapsewatch.llm.minhash import SKETCH, MinHash, merge_similar, unpruned
 from lapsewatch.llm.tables import beside, releasing_shuffles
 from lapsewatch.llm.text import document_key
-from lapsewatch.runtime import broadcast_if_small, checkpointed, staged
+from lapsewatch.runtime import broadcast_if_small, checkpointed, in_parallel, staged
 
 CELL_SEATS = 1000
 
 # A long text takes several seats, which bounds the shingles of a cell as well as its sets.
 SHINGLES_PER_SEAT = 500
 
+# Two sets in crowds can be similar only if their tiers add up to no more than this.
+TIERS = 7
+
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), cell_seats: int = CELL_SEATS) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -81,37 +87,70 @@ def _with_leaders(docs: DataFrame, minhash: MinHash, cell_seats: int) -> DataFra
 
 
 def _candidates(sketches: DataFrame) -> DataFrame:
-    """The distinct sets that share a bucket, each with the least hash within two buckets as its ``home``."""
+    """The distinct sets that share a bucket, each with the least hash within two buckets as its ``anchor``."""
     sets = sketches.where("set_id IS NOT NULL").groupBy("set_id", "n_shingles")
     sets = staged(sets.agg(F.min("key").alias("key"), *(F.first(name).alias(name) for name in ("bands", "signature"))))
     entries = sets.select("set_id", F.explode("bands").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.min(F.xxhash64("set_id")).alias("home"), F.count("*").alias("size"))
-    near = entries.join(broadcast_if_small(shared.where("size > 1").drop("size")), "bucket").groupBy("set_id")
-    near = checkpointed(near.agg(F.min("home").alias("home"), F.collect_list("bucket").alias("buckets")))
-    members = near.select("set_id", "home", F.explode("buckets").alias("bucket"))
-    farther = broadcast_if_small(members.groupBy("bucket").agg(F.min("home").alias("home")))
-    homes = members.drop("home").join(farther, "bucket").groupBy("set_id").agg(F.min("home").alias("home"))
+    shared = entries.groupBy("bucket").agg(F.min(F.xxhash64("set_id")).alias("anchor"), F.count("*").alias("size"))
+    least = F.min("anchor").alias("anchor")
+    near = entries.join(broadcast_if_small(shared.where("size > 1").drop("size")), "bucket")
+    near = checkpointed(near.groupBy("set_id").agg(least, F.collect_list("bucket").alias("buckets")))
+    members = near.select("set_id", "anchor", F.explode("buckets").alias("bucket"))
+    farther = broadcast_if_small(members.groupBy("bucket").agg(least))
+    anchors = members.drop("anchor").join(farther, "bucket").groupBy("set_id").agg(least)
     seats = F.ceil(F.col("n_shingles") / SHINGLES_PER_SEAT).alias("seats")
-    candidates = sets.join(broadcast_if_small(homes), "set_id").withColumnRenamed("set_id", "component")
+    candidates = sets.join(broadcast_if_small(anchors), "set_id").withColumnRenamed("set_id", "component")
     return checkpointed(candidates.select("*", seats))
 
 
 def _links(docs: DataFrame, candidates: DataFrame, minhash: MinHash, cell_seats: int) -> DataFrame:
     """Links between sets that connect whatever the similar candidates connect."""
-    seated = _in_cells(candidates.withColumn("settled", F.lit(False)), cell_seats)
+    seated = _in_cells(candidates.withColumn("home", _home("anchor", "false", "int(NULL)")), cell_seats)
     crowds = seated.where("cells > 1")
     if crowds.isEmpty():
         return _hold(_all_meetings(seated), docs, minhash)
 
-    early = _hold(_random_meetings(crowds), docs, minhash)
-    grouped = checkpointed(relabel(candidates, "component", connected_components(early)))
+    thinning = [lambda: _hold(_random_meetings(crowds), docs, minhash), lambda: _tiers(crowds, docs, minhash)]
+    early, tiers = in_parallel(docs.sparkSession, thinning)
+    grouped = checkpointed(relabel(candidates, "component", connected_components(early)).join(tiers, "key", "left"))
     large = grouped.groupBy("component").agg((F.sum("seats") > cell_seats).alias("settled")).where("settled")
-    rehomed = grouped.join(broadcast_if_small(large), "component", "left").withColumns(
-        {"home": F.expr("if(settled, xxhash64('settled', component), home)"), "settled": F.expr("settled IS TRUE")}
-    )
+    home = _home("if(settled, xxhash64(component), anchor)", "settled IS TRUE", "tier")
+    rehomed = grouped.join(broadcast_if_small(large), "component", "left").withColumn("home", home)
     return early.union(_hold(_all_meetings(_in_cells(rehomed, cell_seats)), docs, minhash))
 
 
+def _home(anchor: str, settled: str, tier: str) -> Column:
+    return F.expr(sql.struct(anchor=anchor, settled=settled, tier=tier))
+
+
+def _may_link(home: str, host: str) -> str:
+    same_group = f"{home}.settled AND {host}.settled AND {home}.anchor = {host}.anchor"
+    return f"NOT ({same_group}) AND nvl({home}.tier + {host}.tier, 0) <= {TIERS}"
+
+
+def _tiers(crowds: DataFrame, docs: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each set's ratio of own to shared shingles, in whole steps of which ``TIERS`` make (1 - t) / t.
+
+    Own shingles count in a union but never in an intersection. Two sets therefore reach the
+    threshold t only if their ratios add up to at most (1 - t) / t.
+    """
+    sets = _texts(docs, crowds).withColumn("shingles", map_texts(minhash.shingle_lists, "array<bigint>", "text"))
+    holders = sets.select("key.*", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    sole_holder = F.expr(sql.struct(doc_id="min(doc_id)", version="min(version)"))
+    holders = holders.agg(sole_holder.alias("key"), F.count("*").alias("n"))
+    owned = holders.where("n = 1").groupBy("key").agg(F.count("*").alias("own"))
+    common, union = minhash.exact_threshold.as_integer_ratio()
+    steps = f"{TIERS * common}L * own div nullif({union - common} * (n_shingles - own), 0)"
+    counted = crowds.select("key", "n_shingles").join(owned, "key", "left").fillna(0, ["own"])
+    return broadcast_if_small(counted.selectExpr("key", f"int(least({steps}, {TIERS + 1})) AS tier"))
+
+
+def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``key`` and ``text`` of the rows whose keys are ``wanted``."""
+    texts = docs.select(document_key().alias("key"), "text")
+    return texts.join(broadcast_if_small(wanted.select("key").distinct()), "key")
+
+
 def _in_cells(candidates: DataFrame, cell_seats: int) -> DataFrame:
     """Add the number of ``cells`` of each set's home, and the set's own ``cell``."""
     split = candidates.groupBy("home").agg(F.ceil(F.sum("seats") / cell_seats).alias("cells")).where("cells > 1")
@@ -133,14 +172,14 @@ def _random_meetings(crowds: DataFrame) -> DataFrame:
 def _all_meetings(seated: DataFrame) -> DataFrame:
     """Send each set to every ``other`` cell in which it may have a candidate."""
     entries = seated.select("home", "cells", "cell", F.explode("bands").alias("bucket"))
-    is_border = (F.min("home") != F.max("home")).alias("is_border")
+    is_border = F.expr("min(xxhash64(home)) != max(xxhash64(home)) AS is_border")
     contested = entries.groupBy("bucket").agg(is_border).where("is_border").select("bucket")
     present = checkpointed(entries.distinct().join(broadcast_if_small(contested), "bucket"))
     hosts = present.selectExpr("bucket", "home AS host", "cells AS host_cells").distinct()
-    borders = present.join(hosts, "bucket").where("home != host").groupBy("cell", "host", "host_cells")
-    borders = broadcast_if_small(borders.agg(F.collect_list("bucket").alias("border")))
-    abroad = seated.join(borders, "cell").where(F.arrays_overlap("bands", "border")).drop("border")
-    at_home = seated.where("NOT settled").withColumns({"host": F.col("home"), "host_cells": F.col("cells")})
+    borders = present.join(hosts, "bucket").where("home != host").where(_may_link("home", "host"))
+    borders = borders.groupBy("cell", "host", "host_cells").agg(F.collect_list("bucket").alias("border"))
+    abroad = seated.join(broadcast_if_small(borders), "cell").where(F.arrays_overlap("bands", "border")).drop("border")
+    at_home = seated.where(_may_link("home", "home")).selectExpr("*", "home AS host", "cells AS host_cells")
     visits = at_home.unionByName(abroad).withColumn("number", F.expr("explode(sequence(0L, host_cells - 1))"))
     return visits.withColumn("other", _cell("host", F.col("number")))
 
@@ -161,9 +200,7 @@ def _hold(visits: DataFrame, docs: DataFrame, minhash: MinHash) -> DataFrame:
     screened = guests.selectExpr("meeting", "key", "component", "0L AS seat", "binary('') AS partners").schema
     survivors = guests.groupBy("meeting").applyInArrow(lambda table: _screen(table, minhash, least_matches), screened)
     survivors = checkpointed(survivors)
-    texts = docs.select(document_key().alias("key"), "text")
-    texts = texts.join(broadcast_if_small(survivors.select("key").distinct()), "key").dropDuplicates(["key"])
-    texts = texts.withColumn("text", F.make_valid_utf8("text"))
+    texts = _texts(docs, survivors).dropDuplicates(["key"]).withColumn("text", F.make_valid_utf8("text"))
     meetings = survivors.join(texts.hint("merge"), "key").groupBy("meeting")
     return checkpointed(meetings.applyInArrow(lambda table: _verify(table, minhash), "a string, b string"))
 

@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lapsewatch.llm import queries
+from lapsewatch.llm import near_duplicates, queries
 from lapsewatch.llm.minhash import MinHash, unpruned
 from lapsewatch.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm import corpus, plain
@@ -31,6 +31,16 @@ def test_crowds_around_the_threshold_lose_no_link_in_small_cells(spark, as_if_la
     assert corpus.sorted_rows(found) == expected_rows(texts)
 
 
+def test_a_crowd_that_only_shares_a_template_takes_linear_work(spark, monkeypatch):
+    hold, visits = near_duplicates._hold, []
+    monkeypatch.setattr(near_duplicates, "_hold", lambda rows, *rest: visits.append(rows.count()) or hold(rows, *rest))
+    texts = [f"{corpus.prose('template', 120)} {corpus.prose(number, 20)}" for number in range(600)]
+    texts = dict(enumerate([*texts, texts[3] + " again"]))
+    found = near_duplicate_groups(corpus.table(spark, texts), cell_seats=16)
+    assert corpus.sorted_rows(found) == expected_rows(texts)
+    assert sum(visits) <= 4 * len(texts)
+
+
 def test_the_threshold_is_inclusive_and_only_ascii_case_and_spacing_are_ignored(spark):
     words = [f"w{number}" for number in range(22)]
     on_threshold, below = " ".join(words[:19]), " ".join(word + "b" for word in words[:18])

@@ -3,6 +3,7 @@
 A multinomial logistic regression on the presence of words and word pairs names a paragraph's
 licence family or calls it unknown. Its odds against the unknown class are calibrated on held-out
 examples, and a prediction counts only if the paragraph also has most of one of the family's notices.
+As a paragraph may state several licences, the words of each family's notices are also classified alone.
 """
 
 from collections.abc import Mapping, Sequence
@@ -54,14 +55,24 @@ class LicenseClassifier:
         its ``probability``, ``template_match`` and 0-based number ``paragraph``. ``licenses`` lists
         all confirmed families. A text without any, such as a null one, is ``UNKNOWN`` with nulls
         and an empty list.
+
+        With the default separator, each run of lines between blank ones is read as one text too, so a
+        notice may be wrapped over any number of lines. It then has the number of the run's first line.
+        For ``license``, a paragraph confirmed as a whole goes before a part of one, and that before a run.
         """
-        paragraphs = docs.select(document_key().alias("key"), "text").select(
-            "key", F.posexplode(F.split("text", separator)).alias("paragraph", "text")
-        )
-        judged = checkpointed(self.classify(paragraphs, ["key", "paragraph"]))
+        keys = ["key", "paragraph", "wrapped"]
+        pieces = docs.select(document_key().alias("key"), F.split("text", separator).alias("pieces"))
+        paragraphs = pieces.selectExpr("key", "posexplode(pieces) AS (paragraph, text)", "false AS wrapped")
+        if separator == "\n":
+            paragraphs = paragraphs.union(pieces.select("key", F.inline(_runs(F.col("pieces"))), F.lit(True)))
+        stating = checkpointed(self._with_notice(paragraphs, keys))
+        whole = self._judge(stating.where("NOT wrapped"), keys).withColumn("whole", F.lit(True))
+        parts = self._judge(self._evidence(stating, keys), [*keys, "named"]).where("family = named").drop("named")
+        judged = checkpointed(whole.union(parts.withColumn("whole", F.lit(False))))
         confirmed = judged.where(F.col("confirmed") & (F.col("probability") >= min_probability))
+        ranked = "struct(whole, NOT wrapped, probability, -paragraph, paragraph, family, template_match)"
         found = confirmed.groupBy("key").agg(
-            F.expr("max(struct(probability, -paragraph, paragraph, family, template_match)) AS best"),
+            F.expr(f"max({ranked}) AS best"),
             F.sort_array(F.collect_set("family")).alias("licenses"),
         )
         return beside(docs.select(document_key().alias("key")), F.col("key"), found).select(
@@ -79,6 +90,9 @@ class LicenseClassifier:
         With it come its calibrated ``probability``, that of ``unknown``, the uncalibrated log odds
         ``margin`` against unknown, its best ``template_match`` and whether that has ``confirmed`` it.
         """
+        return self._judge(self._present_grams(paragraphs, keys), keys)
+
+    def _judge(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         weights = constant(list(self.weights), "array<array<double>>")
         logits = F.aggregate(
             "present",
@@ -86,7 +100,7 @@ class LicenseClassifier:
             lambda sums, gram: F.zip_with(sums, weights[gram], lambda total, weight: total + weight),
         )
         count = len(self.families)
-        rows = self._present_grams(paragraphs, keys).withColumn("logits", logits)
+        rows = rows.withColumn("logits", logits)
         rows = rows.selectExpr(*keys, "present", f"logits[{count}] AS rest", f"slice(logits, 1, {count}) AS logits")
         rows = rows.withColumn("top", F.array_max("logits")).selectExpr(
             "*",
@@ -118,10 +132,36 @@ class LicenseClassifier:
         rows = rows.selectExpr(*keys, "stack(2, xxhash64(col), xxhash64(col, get(words, pos + 1))) AS hash")
         return rows.join(known, "hash").groupBy(*keys).agg(F.sort_array(F.collect_set("pos")).alias("present"))
 
-    def _with_notice(self, paragraphs: DataFrame) -> DataFrame:
-        """The ``id`` of the paragraphs that match some notice."""
+    def _with_notice(self, paragraphs: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The ``keys`` and the grams ``present`` of the paragraphs that match some notice."""
         notices = F.flatten(constant(self.templates, "array<array<array<int>>>"))
-        return self._present_grams(paragraphs, ["id"]).where(_best_match(notices) >= self.min_match).select("id")
+        shortest = min(len(grams) for family in self.templates for grams in family)
+        has_enough = F.size("present") >= int(self.min_match * shortest)
+        return self._present_grams(paragraphs, keys).where(has_enough & (_best_match(notices) >= self.min_match))
+
+    def _evidence(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """A row per family ``named`` by a matching notice, in which only the grams of such notices are ``present``.
+
+        Related licences have similar wording, so a notice does not count beside a better match of
+        another family with which it shares a word pair.
+        """
+        wording = [
+            {"family": family, "grams": grams, "pairs": [gram for gram in grams if " " in self.grams[gram]]}
+            for family, templates in zip(self.families, self.templates)
+            for grams in templates
+        ]
+        notices = constant(wording, "array<struct<family: string, grams: array<int>, pairs: array<int>>>")
+        scored = F.transform(notices, lambda notice: notice.withField("share", _best_match(F.array(notice["grams"]))))
+        rows = rows.withColumn("matches", F.filter(scored, lambda notice: notice["share"] >= self.min_match))
+
+        def stands(own: Column) -> Column:
+            rivals = F.filter("matches", lambda other: other["family"] != own["family"])
+            better = F.filter(rivals, lambda other: other["share"] > own["share"])
+            return ~F.exists(better, lambda other: F.arrays_overlap(other["pairs"], own["pairs"]))
+
+        rows = rows.select(*keys, "present", F.inline(F.filter("matches", stands)))
+        evidence = F.array_distinct(F.flatten(F.collect_set(F.array_intersect("grams", "present"))))
+        return rows.groupBy(*keys, F.col("family").alias("named")).agg(F.sort_array(evidence).alias("present"))
 
 
 def fit_license_classifier(
@@ -139,7 +179,7 @@ def fit_license_classifier(
     classifier = _untrained(docs.sparkSession, notices, min_match)
     unknown = len(notices)
     examples = checkpointed(_examples(_sample_paragraphs(docs, sample_paragraphs, seed), notices, seed).repartition(1))
-    mislabelled = classifier._with_notice(examples.where(F.col("label") == unknown))
+    mislabelled = classifier._with_notice(examples.where(F.col("label") == unknown), ["id"]).select("id")
     examples = examples.join(F.broadcast(mislabelled), "id", "left_anti").sortWithinPartitions("id")
     examples = checkpointed(examples.withColumn("held_out", random_share("held out", "id", seed=seed) < HELD_OUT_SHARE))
 
@@ -212,6 +252,20 @@ def _examples(sample: DataFrame, notices: Mapping[str, Sequence[str]], seed: int
     )
 
 
+def _runs(lines: Column) -> Column:
+    """Each run of two or more lines without a blank one, as its first line's number ``paragraph`` and its ``text``."""
+    blanks = F.array_compact(F.transform(lines, lambda line, at: F.when(~line.rlike(r"\S"), at)))
+
+    def between(before: Column, after: Column) -> Column:
+        text = F.concat_ws(" ", F.slice(lines, before + 2, after - before - 1))
+        return F.when(after - before > 2, F.struct((before + 1).alias("paragraph"), text.alias("text")))
+
+    def all_runs(at: Column) -> Column:
+        return F.zip_with(F.array_prepend(at, -1), F.array_append(at, F.size(lines)), between)
+
+    return F.array_compact(once(blanks, all_runs))
+
+
 def _words(text: Column | str) -> Column:
     return plain_words(F.replace(F.lower(text), F.lit("licence"), F.lit("license")))
 

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.draws import DEFAULT_SEED, random_share
 from lapsewatch.llm.blocks import as_lists, hash_strings, map_texts, offsets_of, owners, sorted_distinct, split_words
-from lapsewatch.llm.tables import beside, releasing_shuffles
+from lapsewatch.llm.tables import beside
 from lapsewatch.llm.text import once, whole_text
 from lapsewatch.runtime import checkpointed, fits_broadcast
+from lapsewatch.session import releasing_shuffles
 
 MAX_SUBSETS = 63
 BYTES_PER_TERM = 16

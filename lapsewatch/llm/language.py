@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.blocks import as_lists, map_texts, offsets_of, run_sums, scramble, split_words, string_bytes
-from lapsewatch.llm.tables import releasing_shuffles
 from lapsewatch.llm.text import words
 from lapsewatch.runtime import checkpointed, local_table
+from lapsewatch.session import releasing_shuffles
 
 UNDETERMINED = "und"
 GRAM_BYTES = (2, 4, 6)

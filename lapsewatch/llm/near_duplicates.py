@@ -27,9 +27,10 @@ from lapsewatch.functions.draws import random_index
 from lapsewatch.llm.blocks import map_texts, string_bytes
 from lapsewatch.llm.components import connected_components, relabel
 from lapsewatch.llm.minhash import SKETCH, MinHash, merge_similar, unpruned
-from lapsewatch.llm.tables import beside, releasing_shuffles
+from lapsewatch.llm.tables import beside
 from lapsewatch.llm.text import document_key
 from lapsewatch.runtime import broadcast_if_small, checkpointed, in_parallel, staged
+from lapsewatch.session import releasing_shuffles
 
 CELL_SEATS = 1000
 

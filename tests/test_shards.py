@@ -10,9 +10,10 @@ from lapsewatch.functions.draws import random_long
 from lapsewatch.models import shards as shards_module
 from lapsewatch.models.shards import Shards
 from lapsewatch.models.training import Trainer, Training
-from lapsewatch.plans import backtest, classifiers
+from lapsewatch.plans import backtest, classifiers, horizons
 from lapsewatch.queries import training
 from lapsewatch.runtime import shared_folder
+from lapsewatch.sources.tables import read_table
 
 
 def numbered_windows(spark, rows: int):
@@ -60,3 +61,8 @@ def test_a_fit_gives_back_the_space_of_its_shards(spark):
 def test_a_large_backtest_holds_one_quarter_at_a_time(spark, small_dir, tmp_path, monkeypatch):
     job = partial(training.out_of_time_backtest, spark, small_dir, str(tmp_path))
     assert_fits_take_turns_and_leave_no_windows(spark, monkeypatch, backtest, job)
+
+
+def test_a_large_comparison_holds_one_horizon_at_a_time(spark, small_dir, tmp_path, monkeypatch):
+    job = partial(horizons.compare_horizons, read_table(spark, small_dir, "policy_months"), str(tmp_path), [1, 2])
+    assert_fits_take_turns_and_leave_no_windows(spark, monkeypatch, horizons, job)

@@ -66,3 +66,9 @@ def test_a_large_backtest_holds_one_quarter_at_a_time(spark, small_dir, tmp_path
 def test_a_large_comparison_holds_one_horizon_at_a_time(spark, small_dir, tmp_path, monkeypatch):
     job = partial(horizons.compare_horizons, read_table(spark, small_dir, "policy_months"), str(tmp_path), [1, 2])
     assert_fits_take_turns_and_leave_no_windows(spark, monkeypatch, horizons, job)
+
+
+def test_many_shards_share_few_tasks(spark):
+    shards = Shards(numbered_windows(spark, 3_000), 3_000, (2, 2), shard_rows=10)
+    sizes = shards.map_blocks(lambda block: {"size": [len(block.labels)]}, "size bigint")
+    assert (shards.count, sizes.rdd.getNumPartitions(), sizes.groupBy().sum().first()[0]) == (300, 43, 3_000)

@@ -72,3 +72,11 @@ def test_many_shards_share_few_tasks(spark):
     shards = Shards(numbered_windows(spark, 3_000), 3_000, (2, 2), shard_rows=10)
     sizes = shards.map_blocks(lambda block: {"size": [len(block.labels)]}, "size bigint")
     assert (shards.count, sizes.rdd.getNumPartitions(), sizes.groupBy().sum().first()[0]) == (300, 43, 3_000)
+
+
+def test_features_that_repeat_take_next_to_no_space(spark):
+    step = "flatten(transform(sequence(0, 19), at -> array(double(pmod(hash(id, step, at), 2)), at + 0.1D)))"
+    windows = numbered_windows(spark, 4_000).withColumn("x", F.expr(f"transform(sequence(1, 6), step -> {step})"))
+    earlier = scratch_files(spark, "part-*")
+    Shards(windows, 4_000, (6, 40))
+    assert sum(file.stat().st_size for file in scratch_files(spark, "part-*") - earlier) < 4_000 * 80

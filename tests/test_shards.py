@@ -4,6 +4,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.draws import random_long
@@ -80,3 +81,12 @@ def test_features_that_repeat_take_next_to_no_space(spark):
     earlier = scratch_files(spark, "part-*")
     Shards(windows, 4_000, (6, 40))
     assert sum(file.stat().st_size for file in scratch_files(spark, "part-*") - earlier) < 4_000 * 80
+
+
+@pytest.mark.parametrize("kind", ["dense", "gru", "lstm", "pooled"])
+def test_shards_that_share_a_task_train_the_same_model(spark, monkeypatch, kind):
+    windows = numbered_windows(spark, 600)
+    trainer = Trainer([kind], ["first", "second"], 2, Training(epochs=2, shard_rows=100))
+    apart = trainer.fit(windows, 600)
+    monkeypatch.setattr(shards_module, "ENOUGH_TASKS", 1)
+    np.testing.assert_array_equal(trainer.fit(windows, 600).state, apart.state)

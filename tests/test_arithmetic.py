@@ -2,6 +2,7 @@ import numpy as np
 import pyarrow as pa
 
 from lapsewatch.functions.distances import closest_members
+from lapsewatch.models.network import Network, initial_layers
 
 
 def test_the_nearest_members_are_exact_without_ordering_all_distances(monkeypatch):
@@ -12,3 +13,14 @@ def test_the_nearest_members_are_exact_without_ordering_all_distances(monkeypatc
     nearest = distances.argsort(1, kind="stable")[:, :3]
     np.testing.assert_array_equal(closest_members(points, points, 3, 1e-6).neighbour_ids, nearest.ravel())
     assert max(widths) <= 70
+
+
+def score_of_one_step(kind: str, state_kernel: float) -> float:
+    layers = initial_layers(kind, 1, 2, seed=1)
+    layers["state"][0].fill(state_kernel)
+    layers["state"][1].fill(0.3)
+    return Network(kind, layers, ("first", "second"), 1).scores(np.ones((1, 1, 2)))[0]
+
+
+def test_a_gated_recurrence_does_not_multiply_its_empty_first_state():
+    assert score_of_one_step("gru", np.nan) == score_of_one_step("gru", 0)

@@ -24,3 +24,7 @@ def score_of_one_step(kind: str, state_kernel: float) -> float:
 
 def test_a_gated_recurrence_does_not_multiply_its_empty_first_state():
     assert score_of_one_step("gru", np.nan) == score_of_one_step("gru", 0)
+
+
+def test_a_long_short_term_memory_does_not_multiply_its_empty_first_state():
+    assert score_of_one_step("lstm", np.nan) == score_of_one_step("lstm", 0)

@@ -1,5 +1,6 @@
 """Spark ML classifiers for plain tables with one row per sample."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -15,6 +16,17 @@ from lapsewatch.sources.files import inside
 
 TABULAR_KINDS = ("logistic", "trees")
 
+# A forest caches its samples with a count for every tree, and a task reads all of its own for each level.
+SAMPLES_PER_TASK = 100_000
+
+
+def in_bounded_tasks(samples: DataFrame, rows: int, key: str) -> DataFrame:
+    """Deal out ``rows`` samples by ``key`` if their partitions hold more than ``SAMPLES_PER_TASK`` on average."""
+    tasks = math.ceil(rows / SAMPLES_PER_TASK)
+    if tasks <= samples.rdd.getNumPartitions():
+        return samples
+    return samples.repartition(tasks, key).sortWithinPartitions(key)
+
 
 def fit_classifier(samples: DataFrame, features: Sequence[str], kind: str, seed: int = DEFAULT_SEED) -> PipelineModel:
     """Fit a 'logistic' model or an ensemble of 'trees' to samples with a ``label`` and a ``weight``."""

@@ -1,6 +1,5 @@
 import threading
 from functools import partial
-from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -13,8 +12,8 @@ from lapsewatch.models.shards import Shards
 from lapsewatch.models.training import Trainer, Training
 from lapsewatch.plans import backtest, classifiers, horizons
 from lapsewatch.queries import training
-from lapsewatch.runtime import shared_folder
 from lapsewatch.sources.tables import read_table
+from tests.scratch import scratch_files
 
 
 def numbered_windows(spark, rows: int):
@@ -22,10 +21,6 @@ def numbered_windows(spark, rows: int):
     return spark.range(rows).selectExpr("id", "int(id % 2) AS label", "1D AS weight", f"{x} AS x")
 
 
-def scratch_files(spark, pattern: str) -> set[Path]:
-    return set(Path(shared_folder(spark).removeprefix("file:")).rglob(pattern))
-
-
 def assert_fits_take_turns_and_leave_no_windows(spark, monkeypatch, plan, job) -> None:
     threads = []
 

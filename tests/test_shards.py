@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.draws import random_long
 from lapsewatch.models import shards as shards_module
-from lapsewatch.models.shards import Shards
-from lapsewatch.models.training import Trainer, Training
+from lapsewatch.models.network import LOGITS
+from lapsewatch.models.shards import Block, Shards
+from lapsewatch.models.training import Trainer, Training, _Team
 from lapsewatch.plans import backtest, classifiers, horizons
 from lapsewatch.queries import training
 from lapsewatch.sources.tables import read_table
@@ -85,3 +86,22 @@ def test_shards_that_share_a_task_train_the_same_model(spark, monkeypatch, kind)
     apart = trainer.fit(windows, 600)
     monkeypatch.setattr(shards_module, "ENOUGH_TASKS", 1)
     np.testing.assert_array_equal(trainer.fit(windows, 600).state, apart.state)
+
+
+@pytest.mark.parametrize("batch_size", [32, 100])
+def test_shards_of_several_blocks_learn_in_step_what_they_learn_apart(spark, monkeypatch, batch_size):
+    windows = numbered_windows(spark, 6_150)
+    trainer = Trainer(["pooled", "logistic"], ["first", "second"], 2, Training(2, batch_size, shard_rows=2_050))
+    apart = trainer.fit(windows, 6_150)
+    monkeypatch.setattr(shards_module, "ENOUGH_TASKS", 1)
+    np.testing.assert_array_equal(trainer.fit(windows, 6_150).state, apart.state)
+
+
+def test_one_pass_through_a_small_model_serves_a_stack_of_shards(monkeypatch):
+    sizes, pooled = [], LOGITS["pooled"]
+    monkeypatch.setitem(LOGITS, "pooled", lambda weights, batch: sizes.append(len(batch)) or pooled(weights, batch))
+    trainer = Trainer(["pooled"], ["first", "second"], 2)
+    weights = sum((inputs + 1) * outputs for inputs, outputs in trainer._shapes("pooled").values())
+    blocks = [Block(*(np.ones(shape, np.float32) for shape in ((rows, 2, 2), rows, rows))) for rows in (64, 70, 100)]
+    _Team(trainer, "pooled", np.zeros((3, len(blocks), weights), np.float32), 0).learn(blocks, 32)
+    assert sizes == [96, 96, 6, 32, 4]

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lapsewatch import runtime
 from lapsewatch.operators.preparation import Preparation, derive_features, prepare_features
 from lapsewatch.operators.sequences import latest_windows, sliding_windows, summarise_policies
 from lapsewatch.plans.features import build_feature_table
@@ -73,3 +74,14 @@ def test_a_saved_preparation_reproduces_the_stored_table(spark, odd_dir, tmp_pat
     assert stored.columns[4:] == preparation.model_inputs
     loaded = Preparation.load(spark, str(tmp_path / "preparation"))
     assert_same_rows(loaded.apply(derive_features(records).rows).select(stored.columns), stored, tolerance=0)
+
+
+def test_wide_windows_get_tasks_by_their_size_in_memory(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(runtime, "SORTED_BYTES_PER_TASK", 10_000)
+    features = {f"feature{number}": F.col("id") + number for number in range(20)}
+    keys = ["id", "id AS record_id", "least(id div 10, 30) AS pol_num", "202401 AS year_month_trans", "0 AS churn"]
+    windows = sliding_windows(spark.range(400).selectExpr(*keys).withColumns(features), list(features))
+    assert windows.rdd.getNumPartitions() == 9
+    ends = [end for end in range(399) if end >= 305 or (end < 300 and 5 <= end % 10 < 9)]
+    expected = [(end, [list(range(first, first + 20)) for first in range(end - 5, end + 1)]) for end in ends]
+    assert sorted(windows.select("end_record_id", "x").collect()) == expected
